@@ -25,8 +25,7 @@ def strict_cast_sql(value: str, source_type: str, data_type: str) -> str:
     """Cast like :func:`safe_cast_sql`, but fail the job on a value that does not fit."""
     if source_type == data_type:
         return value
-    complaint = literal(f"{value} does not fit {data_type}: ")
-    failure = f"raise_error(concat({complaint}, CAST({value} AS string)))"
+    failure = f"raise_error({literal(f'A value of {value} does not fit {data_type}')})"
     converted = safe_cast_sql(value, source_type, data_type)
     return f"if({value} IS NULL, NULL, coalesce({converted}, {failure}))"
 
@@ -37,12 +36,11 @@ def amount_sql(number: str) -> str:
 
 
 def _double_to_amount_sql(number: str) -> str:
-    """Spark casts a double to a decimal by way of its text, which is slow.
+    """Spark casts a double to a decimal by way of its text, at ten times the cost of reading it.
 
-    Arithmetic gives the same decimal unless the number is huge or lies near the middle between
-    two thousandths. Only those take the slow way.
+    An interval of that many seconds is cast with integer arithmetic, and gives the same decimal
+    for a whole number of thousandths, which nearly every amount is. The rest take the slow way.
     """
-    thousandths = f"rint({number} * 1e3)"
-    is_clear = f"abs({number}) < 1e10 AND abs({number} * 1e3 - {thousandths}) < 4e-1"
-    scaled = f"CAST(CAST(CAST({thousandths} AS bigint) AS decimal(14,0)) * 0.001 AS {AMOUNT})"
-    return f"if({is_clear}, {scaled}, try_cast({number} AS {AMOUNT}))"
+    is_whole = f"abs({number}) < 1e9 AND rint({number} * 1e3) / 1e3 = {number}"
+    as_seconds = f"CAST(INTERVAL '1' SECOND * {number} AS {AMOUNT})"
+    return f"if({is_whole}, {as_seconds}, try_cast({number} AS {AMOUNT}))"

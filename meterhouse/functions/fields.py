@@ -6,32 +6,36 @@ without a time), so each field is checked against its form before it is cast.
 
 from meterhouse.functions.quoting import matches_sql
 
-TIME_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 NUMBER_FORM = "-?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)"
-WHOLE_NUMBER_FORM = "-?(?:[0-9]++[.]?0*+|[.]0++)"
+# Spelled out, because Java matches these several times faster than ranges and counted repeats.
+TIME_FORM = r"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+NUMBER_CHARACTERS = "[-.0123456789]+"
 
 WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def parse_field_sql(text: str, data_type: str) -> str:
-    """Read ``text`` as ``data_type``; null if it lacks the type's form or exceeds its range."""
+    """Read ``text`` as ``data_type``; null if it lacks the type's form or exceeds its range.
+
+    A time is a real ``YYYY-MM-DD HH:MM:SS``. A number has :data:`NUMBER_FORM`, which is all that
+    a cast accepts of digits, points and minus signs. A whole number's fraction is only zeros.
+    """
     if data_type == "string":
         return text
     value = f"try_cast({text} AS {data_type})"
+    has_form = matches_sql(text, NUMBER_CHARACTERS)
     if data_type == "timestamp_ntz":
-        form = TIME_FORM
+        has_form = f"{matches_sql(text, TIME_FORM)} AND {text} >= '0001'"
     elif data_type in WHOLE_TYPES:
-        form = WHOLE_NUMBER_FORM
-        value = f"try_cast(try_cast({text} AS decimal(19,0)) AS {data_type})"
+        by_decimal = f"try_cast(try_cast({text} AS decimal(19,0)) AS {data_type})"
+        value = f"""CASE WHEN NOT contains({text}, '.') THEN {value}
+                         WHEN endswith(rtrim('0', {text}), '.') THEN {by_decimal} END"""
     elif data_type == "double":
-        form = NUMBER_FORM
         # Only a number of more than 308 digits can overflow to infinity.
-        value = f"if(octet_length({text}) <= 308 OR abs({value}) < double('inf'), {value}, NULL)"
-    elif data_type.startswith("decimal"):
-        form = NUMBER_FORM
-    else:
+        has_form += f" AND (octet_length({text}) <= 308 OR abs({value}) < double('inf'))"
+    elif not data_type.startswith("decimal"):
         raise ValueError(f"Fields cannot be read as {data_type}")
-    return f"if({matches_sql(text, form)}, {value}, NULL)"
+    return f"if({has_form}, {value}, NULL)"
 
 
 def plain_double_sql(number: str) -> str:

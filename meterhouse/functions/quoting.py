@@ -1,5 +1,7 @@
 """Putting names, texts and patterns safely into Spark SQL."""
 
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """Quote a column name, whatever characters it has."""
@@ -11,6 +13,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def array_of(texts: Iterable[str]) -> str:
+    """Quote texts as an array."""
+    return f"array({', '.join(map(literal, texts))})"
+
+
 def matches_sql(text: str, pattern: str) -> str:
     """Test that all of ``text``, to its very last character, fits a regular expression."""
     anchored = rf"^(?:{pattern})\z"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,26 +31,25 @@ def fit_linear_score(
     """
     with folders.scratch_folder(cells.sparkSession, "cells") as scratch:
         cells = folders.cut_lineage(cells, f"{scratch}/rows")
-        seen = (f"sort_array(collect_set({name}))" for name in categories)
-        total_weight, *values = cells.selectExpr("sum(weight)", *seen).first()
+        (total_weight,) = cells.selectExpr("sum(weight)").first()
         if not total_weight:
             raise ValueError("There are no rows to learn from")
 
         indexes = [f"{name}_index" for name in categories]
         indicators = [f"{name}_indicators" for name in categories]
         stages = [
-            StringIndexerModel.from_arrays_of_labels(values, list(categories), indexes, "keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators),
+            StringIndexer(inputCols=list(categories), outputCols=indexes),
+            OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
             VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
             learner.setParams(
                 weightCol="weight", regParam=prior_weight / total_weight, standardization=False
             ),
         ]
-        model = Pipeline(stages=stages).fit(cells).stages[-1]
+        indexer, *_, model = Pipeline(stages=stages).fit(cells).stages
 
     coefficients = (f"{coefficient:.17e}" for coefficient in model.coefficients.toArray())
     terms = [f"{model.intercept:.17e}", *(f"{next(coefficients)} * {name}" for name in numbers)]
-    for name, its_values in zip(categories, values):
-        entries = ", ".join(f"{literal(value)}, {next(coefficients)}" for value in its_values)
+    for name, values in zip(categories, indexer.labelsArray):
+        entries = ", ".join(f"{literal(value)}, {next(coefficients)}" for value in values)
         terms.append(f"coalesce(map({entries})[{name}], 0d)")
     return F.expr(" + ".join(terms))

@@ -1,6 +1,7 @@
 """Clustering zones by the hours of the day at which their pickups happen."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def zone_profile_clusters(
 
 def hourly_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Return each known zone's ``trip_count`` and its ``profile`` of shares by pickup hour."""
-    shares = ", ".join(f"zeroifnull(sum(if(hour = {hour}, count, 0)) / sum(count))" for hour in HOURS)
+    shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in HOURS)
     hourly = (
         trips.where("pickup_datetime IS NOT NULL")
         .groupBy(F.expr("pickup_location_id AS location_id"), F.expr("hour(pickup_datetime) hour"))
@@ -52,11 +53,10 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each profile's ``cluster``, starting afresh whenever k-means leaves one empty."""
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
-    k_means = KMeans(
-        featuresCol="profile", predictionCol="cluster", k=clusters, maxIter=MAX_ITERATIONS, tol=0
-    )
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=MAX_ITERATIONS, tol=0)
     for seed in range(MAX_STARTS):
-        model = k_means.setSeed(seed).fit(profiles)
+        model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
-            return model.transform(profiles)
+            return model.transform(points)
     raise RuntimeError(f"Found no division into {clusters} clusters in {MAX_STARTS} starts")

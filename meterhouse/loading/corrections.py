@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.times import month_of
-from meterhouse.operators.dedup import keep_greatest
+from meterhouse.operators.dedup import keep_greatest, times_first
 from meterhouse.operators.merge import upsert
 from meterhouse.services import RIDE_KEY, Service
 from meterhouse.tables import Warehouse
@@ -17,7 +17,7 @@ def upsert_corrections(warehouse: Warehouse, service: Service, raw: DataFrame) -
     twice or out of order. ``first_file_month`` is when the ride was first delivered.
     """
     table = warehouse.table(f"{service.name}_current_trips", partition_by=["pickup_month"])
-    key = [service.pickup, *(name for name in service.columns(RIDE_KEY) if name != service.pickup)]
+    key = service.columns(RIDE_KEY)
     columns = [*service.columns(), "file_month", "first_file_month"]
 
     def with_partition(rows: DataFrame) -> DataFrame:
@@ -41,8 +41,7 @@ def version_history(deliveries: DataFrame) -> DataFrame:
     one row per ride and month, so the windows never hold more rows than there are months.
     """
     ride = ["service", *RIDE_KEY]
-    by_month = Window.partitionBy(*sorted(ride, key=lambda name: name != "pickup_datetime"))
-    by_month = by_month.orderBy("file_month")
+    by_month = Window.partitionBy(*times_first(deliveries, ride)).orderBy("file_month")
     is_first = F.lag("file_month").over(by_month).isNull()
     is_same = F.col("total_amount").eqNullSafe(F.lag("total_amount").over(by_month))
     return (

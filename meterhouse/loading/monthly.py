@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from meterhouse import folders
 from meterhouse.functions.keys import row_hash_binary, row_hash_hex
+from meterhouse.functions.quoting import array_of
 from meterhouse.months import as_month, months_from_to
 from meterhouse.operators.merge import unseen_rows
-from meterhouse.operators.sizes import broadcast_if_small
 from meterhouse.services import (
     EXACT_TYPES,
     METERED_KEY,
@@ -57,6 +57,16 @@ class LoadProfile:
     hash_type: str
     partition_by: Sequence[str]
 
+    def reading(self, service: Service) -> CsvReading:
+        """Return how the service's files are read."""
+        return CsvReading(service, self.types, self.by_position)
+
+    def keyed(self, rows: DataFrame, service: Service) -> DataFrame:
+        """Put ``unique_row_id`` before the columns of typed trips, and their partition after."""
+        row_id = self.row_hash(rows, service.columns(self.key)).alias("unique_row_id")
+        partition = (F.to_date(service.pickup).alias(name) for name in self.partition_by)
+        return rows.select(row_id, "*", *partition)
+
 
 # Columns by name, and a key that lets a corrected fare or distance in as a new row.
 APPEND_ONLY = LoadProfile(
@@ -105,6 +115,11 @@ def audit_frame(spark: SparkSession, loads: Iterable[MonthLoad]) -> DataFrame:
     return small_frame(spark, loads, MONTH_LOAD_SCHEMA)
 
 
+def with_hex_ids(rows: DataFrame) -> DataFrame:
+    """Make the 16-byte hashes of a partitioned table readable."""
+    return rows.withColumn("unique_row_id", F.expr("lower(hex(unique_row_id))"))
+
+
 @dataclass(frozen=True)
 class MonthlyLoader:
     """Loads the files in ``source/SERVICE/`` into one table per service.
@@ -169,6 +184,12 @@ class MonthlyLoader:
         """Load files that were found elsewhere, one per month, in the order given."""
         return self._load(service, [file.month for file in files], files)
 
+    def stage_batch(self, service: Service, files: Sequence[TripFile]) -> DataFrame:
+        """Replace the service's batch table by the files' typed, hashed and judged lines."""
+        rows = judge_rows(self.spark, files, self.profile.reading(service))
+        batch = self.warehouse.table(f"{service.table_name}_batch")
+        return batch.replace(self.profile.keyed(rows, service))
+
     def _fetch(self, service: Service, months: Sequence[date]) -> list[TripFile]:
         if self.landing is None:
             return list_trip_files(self.spark, self.source, [service], set(months))
@@ -186,8 +207,8 @@ class MonthlyLoader:
     ) -> list[MonthLoad]:
         if not months:
             return []
-        reading = CsvReading(service, self.profile.types, self.profile.by_position)
-        batch, readable = over_readable_files(files, lambda some: self._stage(some, reading))
+        reading = self.profile.reading(service)
+        batch, readable = over_readable_files(files, lambda some: self.stage_batch(service, some))
         verdicts = dict.fromkeys(files, UNREADABLE) | judge_files(batch, readable, reading)
         if self.landing and reading.by_position:
             publish_external_tables(self.warehouse, verdicts)
@@ -199,24 +220,15 @@ class MonthlyLoader:
         added = self._merge(service, rows, with_rows, row_count == 0) if with_rows else {}
         return _account(service, months, by_month, added, row_count)
 
-    def _stage(self, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
-        """Replace the service's batch table by the files' typed, hashed and judged lines."""
-        service = reading.service
-        rows = judge_rows(self.spark, files, reading)
-        row_id = self.profile.row_hash(rows, service.columns(self.profile.key))
-        rows = rows.select(row_id.alias("unique_row_id"), "*")
-        if self.profile.partition_by:
-            rows = rows.withColumn("pickup_date", F.to_date(service.pickup))
-        return self.warehouse.table(f"{service.table_name}_batch").replace(rows)
-
     def _merge(
         self, service: Service, rows: DataFrame, months: Sequence[date], is_first: bool
     ) -> dict[date, tuple[int, int]]:
         """Append the months' unseen rows; return how many rows and pickup dates each added."""
         table = self.table(service)
-        turns = ((service.csv_name(month), turn) for turn, month in enumerate(months))
-        turns = small_frame(self.spark, turns, "filename string, turn int")
-        batch = rows.join(broadcast_if_small(turns), "filename")
+        filenames = [service.csv_name(month) for month in months]
+        batch = rows.where(F.col("filename").isin(filenames)).withColumn(
+            "turn", F.expr(f"array_position({array_of(filenames)}, filename) - 1")
+        )
         stored = table.read() if is_first else self._stored_rows_near(service, batch)
 
         with folders.scratch_folder(self.spark, "merge") as scratch:

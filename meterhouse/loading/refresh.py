@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse import folders
 from meterhouse.services import NUMERIC_TYPES, Service
 from meterhouse.session import run_concurrently
+from meterhouse.sources.landing import readable_path
 from meterhouse.sources.lookups import read_lookup_csv
 from meterhouse.sources.trip_files import TripFile, over_readable_files
 from meterhouse.sources.typed_csv import CsvReading, FileVerdict, judge_files, judge_rows
@@ -21,22 +23,24 @@ log = logging.getLogger(__name__)
 
 def ingest_trips_and_zones(
     warehouse: Warehouse,
-    trips_path: str,
-    zones_path: str,
+    trips_address: str,
+    zones_address: str,
     trips_table: str = "green_taxi",
     zones_table: str = "zones",
 ) -> dict[str, int]:
     """Replace a trip table from Parquet and a zone table from CSV; return their row counts."""
     spark = warehouse.spark
-    readers = {
-        trips_table: lambda: spark.read.parquet(trips_path),
-        zones_table: lambda: read_lookup_csv(spark, zones_path),
+    sources = {
+        trips_table: (trips_address, spark.read.parquet),
+        zones_table: (zones_address, partial(read_lookup_csv, spark)),
     }
 
     def refresh(name: str) -> tuple[str, int]:
-        return name, warehouse.table(name).replace(readers[name]()).count()
+        address, read = sources[name]
+        with readable_path(spark, address) as path:
+            return name, warehouse.table(name).replace(read(path)).count()
 
-    return dict(run_concurrently(spark, refresh, readers))
+    return dict(run_concurrently(spark, refresh, sources))
 
 
 def reload_whole_files(
@@ -54,7 +58,7 @@ def reload_whole_files(
         with folders.scratch_folder(spark, "reload") as scratch:
             judged = folders.cut_lineage(judge_rows(spark, readable, reading), f"{scratch}/rows")
             verdicts = judge_files(judged, readable, reading)
-            rejected = [service.csv_name(file.month) for file in readable if verdicts[file].problem]
+            rejected = [file.csv_name for file in readable if verdicts[file].problem]
             is_kept = F.col("is_good") & ~F.col("filename").isin(rejected)
             rows = judged.where(is_kept).select(*reading.schema)
             table.replace(rows.limit(0))

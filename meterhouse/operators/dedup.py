@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 from meterhouse.functions.quoting import quoted
 
 
+def times_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """Order the columns of a key for grouping.
+
+    Windows, and aggregates of text or structs, sort by the key. That is several times faster
+    when its first column decides nearly every comparison, as a time does.
+    """
+    times = {name for name, data_type in rows.dtypes if data_type.startswith("timestamp")}
+    return sorted(key, key=lambda name: name not in times)
+
+
 def dedup_min(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return one row per key, nulls equal, with each other column's own smallest value.
 
     The result does not depend on row order, and merging it with more rows gives the same as
-    starting over. Name the most varied key column first: the minimum of a text column makes
-    Spark sort, and the sort is fastest when its first column decides.
+    starting over.
     """
     smallest = [
         F.expr(f"min({quoted(name)}) AS {quoted(name)}") for name in rows.columns if name not in key
     ]
     if not smallest:
         return rows.distinct()
-    return rows.groupBy(*key).agg(*smallest).selectExpr(*map(quoted, rows.columns))
+    return rows.groupBy(*times_first(rows, key)).agg(*smallest).selectExpr(*map(quoted, rows.columns))
 
 
 def keep_greatest(
@@ -38,4 +47,4 @@ def keep_greatest(
     rest = [name for name in rows.columns if name not in (*key, *order, *summaries)]
     greatest = F.expr(f"max(struct({', '.join(map(quoted, [*order, *rest]))})) AS greatest")
     extra = [summary.alias(name) for name, summary in summaries.items()]
-    return rows.groupBy(*key).agg(greatest, *extra).select(*key, "greatest.*", *summaries)
+    return rows.groupBy(*times_first(rows, key)).agg(greatest, *extra).select(*key, "greatest.*", *summaries)

@@ -1,5 +1,6 @@
 """Choosing a plan by the size of its input."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +9,13 @@ MAX_BROADCAST_BYTES = 16 << 20
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the planner's size estimate, which for stored rows comes from their files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size_of(_plan_of(rows))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Return the size of all that ``rows`` is computed from, which no join inflates."""
+    leaves = _plan_of(rows).collectLeaves()
+    return sum(_size_of(leaves.apply(place)) for place in range(leaves.size()))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -17,3 +24,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger side is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
     return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+
+
+def _plan_of(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _size_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

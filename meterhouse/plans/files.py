@@ -12,7 +12,6 @@ from meterhouse.plans import inputs
 from meterhouse.services import SERVICES, TEXT_ID_TYPES, TIME, Service, stack_services
 from meterhouse.session import small_frame
 from meterhouse.sources import external, inference, landing
-from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.trip_files import find_trip_files, list_trip_files
 from meterhouse.sources.typed_csv import CsvReading
 from meterhouse.tables import Warehouse
@@ -74,7 +73,7 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each file's columns differ from those of its service's previous file."""
-    files = Dataset(spark, data_dir).read("trip_files")
+    files = inputs.dataset(spark, data_dir).read("trip_files")
     return inference.schema_drift(infer_csv_schemas(spark, data_dir), files)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import folders
 from meterhouse.services import SERVICES, Service
-from meterhouse.session import run_concurrently
+from meterhouse.session import run_concurrently, tune
 from meterhouse.sources.archive import restore_files
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.lookups import write_lookup_csv
@@ -26,14 +26,19 @@ NEW_YEAR = datetime(2020, 1, 1)
 DELIVERED_IN_FIRST_YEAR = f"file_month < DATE '{NEW_YEAR.date()}'"
 
 
+def dataset(spark: SparkSession, data_dir: str) -> Dataset:
+    """Open the raw tables for a job, with the session tuned for it."""
+    return Dataset(tune(spark), data_dir)
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the raw trips of both services under common names."""
-    return Dataset(spark, data_dir).deliveries()
+    return dataset(spark, data_dir).deliveries()
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the staged rows of both services, copies included."""
-    return stage_services(Dataset(spark, data_dir).raw_by_service())
+    return stage_services(dataset(spark, data_dir).raw_by_service())
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the zone dimension."""
-    return models.dim_zones(Dataset(spark, data_dir).read("taxi_zone_lookup"))
+    return models.dim_zones(dataset(spark, data_dir).read("taxi_zone_lookup"))
 
 
 def by_delivery_year(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +66,7 @@ def published_files(
     spark: SparkSession, data_dir: str, service: Service | None = None
 ) -> Iterator[str]:
     """Restore the archived files of one service or both to a folder that lasts for the block."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, data_dir)
     files = data.read("trip_files").where(f"service = '{service.name}'" if service else "true")
     with folders.scratch_folder(spark, "published") as folder:
         restore_files(files, data.read("trip_file_lines"), folder)
@@ -73,5 +78,5 @@ def zone_file(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """Export the zone lookup as CSV to a path that lasts for the block."""
     with folders.scratch_folder(spark, "zones") as folder:
         path = f"{folder}/taxi_zone_lookup.csv"
-        write_lookup_csv(Dataset(spark, data_dir).read("taxi_zone_lookup"), path)
+        write_lookup_csv(dataset(spark, data_dir).read("taxi_zone_lookup"), path)
         yield path

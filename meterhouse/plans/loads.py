@@ -8,12 +8,11 @@ import logging
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterhouse import folders
 from meterhouse.loading import corrections, daily_partitions, refresh
 from meterhouse.loading.catch_up import catch_up
-from meterhouse.loading.monthly import APPEND_ONLY, PARTITIONED, MonthlyLoader
+from meterhouse.loading.monthly import APPEND_ONLY, PARTITIONED, MonthlyLoader, with_hex_ids
 from meterhouse.loading.requests import run_requests
 from meterhouse.months import months_from_to
 from meterhouse.operators.merge import insert_new_rows
@@ -22,7 +21,6 @@ from meterhouse.plans import inputs
 from meterhouse.reports.raw_trips import daily_pickup_totals
 from meterhouse.services import GREEN, METERED_KEY, YELLOW, Service, stack_services
 from meterhouse.session import small_frame
-from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.trip_files import list_trip_files
 from meterhouse.tables import Warehouse
 from meterhouse.warehouse import models
@@ -45,7 +43,7 @@ def load_month_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = folders.new_folder(spark, "landing")
     with inputs.published_files(spark, data_dir) as source:
         loader = MonthlyLoader(Warehouse.fresh(spark), source, PARTITIONED, landing)
-        return _with_hex_ids(_load_all_months(loader))
+        return with_hex_ids(_load_all_months(loader))
 
 
 def scheduled_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +94,14 @@ def backfill_months(
         loader = MonthlyLoader(Warehouse.fresh(spark), source, PARTITIONED)
         loader.load_months(service, [m for m in loader.published_months(service) if m not in gap])
         loader.backfill(service, start_month, end_month)
-    return _with_hex_ids(service.in_common_names(loader.create_table(service).read()))
+    return with_hex_ids(service.in_common_names(loader.create_table(service).read()))
 
 
 def run_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and run the operators' backfill requests, and report on each month of each."""
     with inputs.published_files(spark, data_dir) as source:
         loader = MonthlyLoader(Warehouse.fresh(spark), source, PARTITIONED)
-        return run_requests(loader, Dataset(spark, data_dir).read("backfill_requests"))
+        return run_requests(loader, inputs.dataset(spark, data_dir).read("backfill_requests"))
 
 
 def revenue_from_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +121,7 @@ def revenue_from_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trips_and_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the green trips from Parquet and the zones from CSV, and count both tables."""
-    warehouse, trips_path = Warehouse.fresh(spark), Dataset(spark, data_dir).path(GREEN.table_name)
+    warehouse, trips_path = Warehouse.fresh(spark), inputs.dataset(spark, data_dir).path(GREEN.table_name)
     with inputs.zone_file(spark, data_dir) as zones_path:
         refresh.ingest_trips_and_zones(warehouse, trips_path, zones_path)
         counts = refresh.ingest_trips_and_zones(warehouse, trips_path, zones_path)
@@ -146,14 +144,14 @@ def partitioned_range_query(
     end: datetime = datetime(2019, 2, 1),
 ) -> DataFrame:
     """Store the yellow trips by pickup date, and total a range of pickups from its dates alone."""
-    raw = Dataset(spark, data_dir).raw(YELLOW)
+    raw = inputs.dataset(spark, data_dir).raw(YELLOW)
     stored = daily_partitions.store_by_pickup_date(Warehouse.fresh(spark), YELLOW, raw)
     return daily_pickup_totals(daily_partitions.pickups_between(stored, YELLOW, start, end))
 
 
 def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later yellow deliveries into the first year's, comparing columns, not hashes."""
-    stored, batch = inputs.by_delivery_year(Dataset(spark, data_dir).raw(YELLOW))
+    stored, batch = inputs.by_delivery_year(inputs.dataset(spark, data_dir).raw(YELLOW))
     table = Warehouse.fresh(spark).table(YELLOW.table_name)
     table.replace(stored)
     for _ in range(2):
@@ -164,7 +162,7 @@ def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the yellow deliveries a year at a time, keeping each ride's latest row."""
     warehouse = Warehouse.fresh(spark)
-    first, second = inputs.by_delivery_year(Dataset(spark, data_dir).raw(YELLOW))
+    first, second = inputs.by_delivery_year(inputs.dataset(spark, data_dir).raw(YELLOW))
     corrections.upsert_corrections(warehouse, YELLOW, first)
     return corrections.upsert_corrections(warehouse, YELLOW, second)
 
@@ -183,7 +181,3 @@ def _load_all_months(loader: MonthlyLoader) -> DataFrame:
         return loader.create_table(service).read()
 
     return stack_services(inputs.per_service(loader.spark, load))
-
-
-def _with_hex_ids(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("unique_row_id", F.expr("lower(hex(unique_row_id))"))

@@ -8,7 +8,6 @@ from meterhouse.folders import cut_lineage
 from meterhouse.operators.relational import sort_rows
 from meterhouse.reports.products import avg_price_by_brand
 from meterhouse.sources import products
-from meterhouse.sources.dataset import Dataset
 
 
 def scan_product_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +37,13 @@ def product_price_report(
 
 def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the responses that gave no products, and why, so that they can be fetched again."""
-    parsed = products.parse_responses(Dataset(spark, data_dir).read("product_responses"), ["id"])
+    parsed = products.parse_responses(inputs.dataset(spark, data_dir).read("product_responses"), ["id"])
     return products.unusable(parsed).select("response_id", "fetched_at", "http_status", "problem")
 
 
 def _from_feed(
     spark: SparkSession, data_dir: str, keys: Sequence[str], job: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    parsed = products.parse_responses(Dataset(spark, data_dir).read("product_responses"), keys)
+    parsed = products.parse_responses(inputs.dataset(spark, data_dir).read("product_responses"), keys)
     with products.reporting_unusable(parsed) as feed:
         return cut_lineage(job(feed))

@@ -8,14 +8,13 @@ from meterhouse.operators.relational import sort_rows
 from meterhouse.plans import inputs
 from meterhouse.reports import demand, estimates, raw_trips, revenue, timing
 from meterhouse.services import RIDE_KEY, TIME_COLUMNS, YELLOW
-from meterhouse.sources.dataset import Dataset
 from meterhouse.tables import Warehouse
 from meterhouse.warehouse.zones import ROUTE
 
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every raw yellow trip with the borough and zone at both its ends."""
-    raw = Dataset(spark, data_dir).raw(YELLOW)
+    raw = inputs.dataset(spark, data_dir).raw(YELLOW)
     return raw_trips.trips_with_zones(raw, YELLOW, inputs.zones(spark, data_dir))
 
 
@@ -26,7 +25,7 @@ def preview_trips(spark: SparkSession, data_dir: str, count: int = 100) -> DataF
 
 def daily_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw yellow trips per dropoff day and zone, in that order."""
-    stats = raw_trips.daily_zone_stats(Dataset(spark, data_dir).raw(YELLOW), YELLOW)
+    stats = raw_trips.daily_zone_stats(inputs.dataset(spark, data_dir).raw(YELLOW), YELLOW)
     return sort_rows(stats, "day", "dolocationid")
 
 
@@ -104,7 +103,7 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the first year's yellow rides, and ask it about all later ones."""
     key = YELLOW.columns(RIDE_KEY)
-    loaded, incoming = inputs.by_delivery_year(Dataset(spark, data_dir).raw(YELLOW))
+    loaded, incoming = inputs.by_delivery_year(inputs.dataset(spark, data_dir).raw(YELLOW))
     words = bloom.build_filter(loaded, key, expected_keys=loaded.count())
     stored = Warehouse.fresh(spark).table("loaded_rides_filter").replace(words)
     return bloom.probe_filter(incoming.select(*key).distinct(), key, stored, "maybe_loaded")

@@ -10,7 +10,6 @@ from meterhouse.loading.refresh import reload_good_lines
 from meterhouse.plans import inputs
 from meterhouse.services import GREEN, STAGING_TYPES, YELLOW, Service
 from meterhouse.session import small_frame
-from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.lookups import load_zone_lookup
 from meterhouse.sources.trip_files import list_trip_files
 from meterhouse.sources.typed_csv import CsvReading
@@ -22,12 +21,12 @@ from meterhouse.warehouse.staging import LENIENT_COLUMNS, stage_services, stage_
 
 def stg_green_tripdata(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Stage the green trips; ``strict`` makes a junk code fail the job rather than become null."""
-    return stage_trips(Dataset(spark, data_dir).raw(GREEN), GREEN, strict=strict)
+    return stage_trips(inputs.dataset(spark, data_dir).raw(GREEN), GREEN, strict=strict)
 
 
 def stg_yellow_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the yellow trips, filling the two columns that only green has."""
-    return stage_trips(Dataset(spark, data_dir).raw(YELLOW), YELLOW)
+    return stage_trips(inputs.dataset(spark, data_dir).raw(YELLOW), YELLOW)
 
 
 def int_trips_unioned(spark: SparkSession, data_dir: str, by_name: bool = True) -> DataFrame:
@@ -79,6 +78,13 @@ def build_warehouse_dev(spark: SparkSession, data_dir: str) -> DataFrame:
         return build.warehouse.read("fact_trips")
 
 
+def materialize(spark: SparkSession, data_dir: str, model: str = "dim_vendors") -> DataFrame:
+    """Publish one model with only those that feed it, and read it from the catalog."""
+    with _build(spark, data_dir, "prod") as build:
+        build.run(model, upstream=True)
+        return build.warehouse.read(model)
+
+
 def warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the published files to the stored fact table, setting only bad lines aside."""
     warehouse = Warehouse.fresh(spark)
@@ -96,14 +102,14 @@ def warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the first year's deliveries into the fact table, then the rest; count the changes."""
     warehouse = Warehouse.fresh(spark)
-    staged = stage_services(Dataset(spark, data_dir).raw_by_service(), keep=["file_month"])
+    staged = stage_services(inputs.dataset(spark, data_dir).raw_by_service(), keep=["file_month"])
     incremental.merge_deliveries(warehouse, staged.where(inputs.DELIVERED_IN_FIRST_YEAR))
     return incremental.merge_deliveries(warehouse, staged)
 
 
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the revenue report without the latest delivery, then refresh what that touches."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
+    data, warehouse = inputs.dataset(spark, data_dir), Warehouse.fresh(spark)
     raw, zones = data.raw_by_service(), inputs.zones(spark, data_dir)
     (latest,) = data.deliveries().selectExpr("string(max(file_month))").first()
     is_new = F.col("file_month") == latest
@@ -117,10 +123,10 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @contextmanager
 def _build(spark: SparkSession, data_dir: str, target: str) -> Iterator[WarehouseBuild]:
-    data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark, target)
-    raw_tables = {}
-    for service, raw in data.raw_by_service().items():
-        warehouse.link(service.table_name, data.path(service.table_name), raw.schema)
-        raw_tables[service] = warehouse.full_name(service.table_name)
+    data, warehouse = inputs.dataset(spark, data_dir), Warehouse.fresh(spark, target)
+    raw_tables = {
+        service: warehouse.link(service.table_name, data.path(service.table_name), raw.schema)
+        for service, raw in data.raw_by_service().items()
+    }
     with inputs.zone_file(spark, data_dir) as zones_csv:
         yield WarehouseBuild(warehouse, raw_tables, zones_csv, target)

@@ -7,7 +7,7 @@ from meterhouse.loading.monthly import APPEND_ONLY, MonthlyLoader
 from meterhouse.plans import inputs
 from meterhouse.services import SERVICES, YELLOW, Service, stack_services
 from meterhouse.sources.archive import restore_files
-from meterhouse.sources.dataset import SCHEMAS, Dataset
+from meterhouse.sources.dataset import SCHEMAS
 from meterhouse.streaming import aggregates, trips
 from meterhouse.streaming.files import watch_trip_files
 from meterhouse.streaming.running import replay_table
@@ -17,7 +17,7 @@ from meterhouse.warehouse.incremental import read_facts
 
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files in their order of arrival: those of the first year, then after a restart."""
-    data = Dataset(spark, data_dir)
+    data = inputs.dataset(spark, data_dir)
     files, lines = data.read("trip_files"), data.read("trip_file_lines")
     is_early = f"arrived_at < TIMESTAMP_NTZ '{inputs.NEW_YEAR}'"
     with folders.scratch_folder(spark, "watched") as watched:
@@ -80,7 +80,7 @@ def stream_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay_table(spark, Dataset(spark, data_dir).path(table), SCHEMAS[table])
+    return replay_table(spark, inputs.dataset(spark, data_dir).path(table), SCHEMAS[table])
 
 
 def _raw_streams(spark: SparkSession, data_dir: str) -> dict[Service, DataFrame]:

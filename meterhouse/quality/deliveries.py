@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.casts import amount_sql
 from meterhouse.functions.times import month_number, month_of
+from meterhouse.operators.dedup import times_first
 from meterhouse.operators.profile import profile_columns
 from meterhouse.operators.sizes import broadcast_if_small
 from meterhouse.services import AMOUNT_SUM, RIDE_KEY, SERVICES
@@ -32,7 +33,7 @@ def late_arrivals(deliveries: DataFrame) -> DataFrame:
 
     A ride is reduced to one row per month before its first month is looked for.
     """
-    ride = ["service", *RIDE_KEY]
+    ride = times_first(deliveries, ["service", *RIDE_KEY])
     months_late = month_number("file_month") - month_number("pickup_datetime")
     delivery = Window.partitionBy("service", "file_month")
     return (

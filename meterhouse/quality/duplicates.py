@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from meterhouse.functions.keys import UTC_SUFFIX, row_hash_hex
 from meterhouse.functions.labels import names_that_hold
 from meterhouse.functions.times import month_of
+from meterhouse.operators.dedup import times_first
 from meterhouse.operators.relational import join_nulls_equal, union_all
 from meterhouse.services import BILLED_KEY, GREEN, METERED_KEY, RIDE_KEY
-from meterhouse.warehouse.models import TRIP_DETAILS, TRIP_GROUPING, trip_id
+from meterhouse.warehouse.models import TRIP_DETAILS, TRIP_KEY, trip_id
 
 
 def compare_trip_keys(deliveries: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def dropped_corrections(deliveries: DataFrame) -> DataFrame:
         F.expr("count(*) AS row_count")
     )
     resent = (
-        totals.groupBy(*ride)
+        totals.groupBy(*times_first(totals, ride))
         .agg(
             F.expr("min(file_month) AS first_file_month"),
             F.expr("max(file_month) AS last_file_month"),
@@ -89,7 +90,7 @@ def duplicate_conflicts(staged: DataFrame) -> DataFrame:
     """
     details = sorted(TRIP_DETAILS)
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in details)
-    trips = staged.groupBy(*TRIP_GROUPING).agg(
+    trips = staged.groupBy(*times_first(staged, TRIP_KEY)).agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"min(struct({nulls_last})) AS first_copy"),
         *(F.expr(f"min({name}) AS {name}") for name in details),

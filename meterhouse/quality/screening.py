@@ -52,6 +52,6 @@ def screen_trips(
     judged = with_reasons(trips, zones, limits)
     passing, failing = warehouse.split(judged, "screened_trips", "reasons = ''")
     return (
-        warehouse.link("plausible_trips", passing, trips.schema),
-        warehouse.link("quarantined_trips", failing, judged.schema),
+        warehouse.link("plausible_trips", passing, trips.schema).read(),
+        warehouse.link("quarantined_trips", failing, judged.schema).read(),
     )

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and two conveniences for working with one."""
+"""Starting and tuning a Spark session, and two conveniences for working with one."""
 
 from __future__ import annotations
 
@@ -14,13 +14,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on these settings; speed and memory use do.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Trips take about 20 bytes each in Parquet and ten times that in an aggregation buffer.
-    "spark.sql.files.maxPartitionBytes": "32m",
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,11 +26,34 @@ MAX_CONCURRENT_JOBS = 16
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
+    """Start or join a session with ``settings``, and tune it."""
     builder = SparkSession.builder.appName("meterhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the settings that suit these jobs, wherever the session has not chosen its own.
+
+    They change speed and memory use, never results.
+    """
+    suited = {
+        # The JVM never compiles a longer method, so a wide stage would run ten times slower.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
+        # Split a join's hot partition even if that costs the next step another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        # A trip takes about 20 bytes in Parquet and ten times that while it is deduplicated.
+        "spark.sql.files.maxPartitionBytes": "32m",
+        # List the folders of a table with daily partitions in one wave, not in a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(
+            spark.sparkContext.defaultParallelism, MAX_CONCURRENT_JOBS
+        ),
+    }
+    for key, value in suited.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

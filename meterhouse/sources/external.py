@@ -67,7 +67,7 @@ def query_in_place(warehouse: Warehouse, service: Service, files: Sequence[TripF
         return small_frame(spark, [], ", ".join(["filename string", *columns]))
     stacked = union_all(
         spark.table(warehouse.full_name(external_table_name(file))).selectExpr(
-            f"{literal(service.csv_name(file.month))} AS filename", "*"
+            f"{literal(file.csv_name)} AS filename", "*"
         )
         for file in accepted
     )

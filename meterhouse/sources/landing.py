@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,8 @@ from meterhouse.sources import transfer
 
 log = logging.getLogger(__name__)
 
+REQUEST_SCHEMA = "source string, target string"
+
 
 class Landing(NamedTuple):
     """What became of one requested file: ``landed``, ``missing`` or ``failed``."""
@@ -52,7 +56,7 @@ def land_files(
 
     requests = [(f"{source.rstrip('/')}/{name}.gz", f"{landing}/{name}") for name in names.values()]
     fetched = (
-        small_frame(spark, requests, "source string, target string")
+        small_frame(spark, requests, REQUEST_SCHEMA)
         .mapInArrow(transfer.fetch_files, transfer.FETCH_RESULT)
         .collect()
     )
@@ -65,3 +69,16 @@ def land_files(
             log.warning("Could not land %s: %s", name, problem)
         report.append(Landing(service.name, month, service.csv_name(month), status, size, line_count))
     return report
+
+
+@contextmanager
+def readable_path(spark: SparkSession, address: str) -> Iterator[str]:
+    """Give Spark a path for an address. A web address is downloaded for the length of the block."""
+    if not address.startswith(transfer.WEB_SCHEMES):
+        yield address
+        return
+    with folders.scratch_folder(spark, "download") as folder:
+        target = f"{folder}/content{'.gz' if urlsplit(address).path.endswith('.gz') else ''}"
+        request = small_frame(spark, [(address, target)], REQUEST_SCHEMA)
+        request.mapInArrow(transfer.copy_files, REQUEST_SCHEMA).collect()
+        yield target

@@ -13,6 +13,7 @@ import urllib.request
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -105,6 +106,15 @@ def fetch_files(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(outcomes, schema)
 
 
+def copy_files(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each ``source`` to its ``target`` as it is, and pass the requests on."""
+    for batch in requests:
+        for request in batch.to_pylist():
+            with open_source(request["source"]) as content:
+                write_whole(request["target"], iter(partial(content.read, BLOCK_BYTES), b""))
+        yield batch
+
+
 PACKED_LINES = "file_name string, line_id bigint, packed binary"
 
 

@@ -42,6 +42,10 @@ class TripFile:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def csv_name(self) -> str:
+        return self.name.removesuffix(".gz")
+
     @property
     def column_names(self) -> list[str]:
         return (self.header or "").split(",")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.fields import parse_field_sql
+from meterhouse.functions.quoting import array_of
 from meterhouse.operators.sizes import broadcast_if_small
 from meterhouse.services import Service
 from meterhouse.session import small_frame
@@ -58,30 +59,40 @@ def judge_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRead
     - ``bad_column``: for ``bad_value``, the first malformed column in standard order;
     - ``is_good``: whether it is a row, being neither empty, nor a header, nor bad.
     """
-    schema = reading.schema
-    lines = read_lines(spark, files).join(_layouts(spark, files, reading), "file_name")
-    split = lines.selectExpr("*", "split(line, ',') AS fields")
-    texts = split.selectExpr(
-        "*", *(f"get(fields, positions[{n}]) AS {name}_text" for n, name in enumerate(schema))
-    )
-    typed = texts.selectExpr("*", *(_value_sql(name, kind) for name, kind in schema.items()))
-
+    # Spark computes a subexpression once per projection, however often it is named. Naming the
+    # split in a projection of its own would cost a copy of every field.
+    split, schema = "split(line, ',')", reading.schema
+    fields = {name: f"get({split}, positions[{n}])" for n, name in enumerate(schema)}
+    values = {name: _value_sql(fields[name], schema[name]) for name in schema}
     checked = [name for name in schema if schema[name] != "string" and name not in reading.lenient]
-    malformed = " ".join(f"WHEN {c} IS NULL AND {c}_text != '' THEN '{c}'" for c in checked)
-    too_many = "false" if reading.by_position else "size(fields) > field_count"
-    flawed = typed.selectExpr(
-        "*",
-        "line = header AS is_header",
-        f"""CASE WHEN size(fields) < field_count THEN 'too_few_fields'
-                 WHEN {too_many} THEN 'too_many_fields' END AS bad_shape""",
-        f"CASE {malformed} END AS malformed",
+    faults = (
+        f"if({values[name]} IS NULL AND {fields[name]} != '', {number}, NULL)"
+        for number, name in enumerate(checked)
+    )
+    surplus = "false" if reading.by_position else "surplus_fields > 0"
+    bad_shape = (
+        f"CASE WHEN surplus_fields < 0 THEN 'too_few_fields' WHEN {surplus} THEN 'too_many_fields' END"
     )
-    return flawed.selectExpr(
-        *("file_name", "block", "ordinal", "line", "filename", "is_header"),
-        "coalesce(bad_shape, nvl2(malformed, 'bad_value', NULL)) AS reason",
-        "if(bad_shape IS NULL, malformed, NULL) AS bad_column",
-        "bad_shape IS NULL AND malformed IS NULL AND NOT is_header AND line != '' AS is_good",
-        *schema,
+    place = ("file_name", "block", "ordinal", "line", "filename")
+    return (
+        read_lines(spark, files)
+        .join(_layouts(spark, files, reading), "file_name")
+        .selectExpr(
+            *place,
+            "line = '' AS is_empty",
+            "line = header AS is_header",
+            f"size({split}) - field_count AS surplus_fields",
+            f"least(NULL, {', '.join(faults)}) AS first_fault",
+            *(f"{value} AS {name}" for name, value in values.items()),
+        )
+        .withColumn("bad_shape", F.expr(bad_shape))
+        .selectExpr(
+            *(*place, "is_header"),
+            "coalesce(bad_shape, nvl2(first_fault, 'bad_value', NULL)) AS reason",
+            f"if(bad_shape IS NULL, get({array_of(checked)}, first_fault), NULL) AS bad_column",
+            "bad_shape IS NULL AND first_fault IS NULL AND NOT (is_header OR is_empty) AS is_good",
+            *values,
+        )
     )
 
 
@@ -104,7 +115,7 @@ def judge_files(
     counts = {filename: (good, bad) for filename, good, bad in tallies.collect()}
 
     def verdict(file: TripFile) -> FileVerdict:
-        good, bad = counts.get(file.service.csv_name(file.month), (0, 0))
+        good, bad = counts.get(file.csv_name, (0, 0))
         if not reading.by_position and (missing := file.missing_columns()):
             return FileVerdict(0, f"missing columns: {', '.join(missing)}")
         return FileVerdict(0, f"bad lines: {bad}") if bad else FileVerdict(good, None)
@@ -112,9 +123,8 @@ def judge_files(
     return {file: verdict(file) for file in files}
 
 
-def _value_sql(name: str, data_type: str) -> str:
-    value = parse_field_sql(f"{name}_text", data_type)
-    return f"if({name}_text != '', {value}, NULL) AS {name}"
+def _value_sql(field: str, data_type: str) -> str:
+    return f"if({field} != '', {parse_field_sql(field, data_type)}, NULL)"
 
 
 def _layouts(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
@@ -125,7 +135,7 @@ def _layouts(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading
             shape = len(standard), [standard.index(name) for name in reading.schema]
         else:
             shape = len(file.column_names), file.positions(reading.schema)
-        return file.name, file.service.csv_name(file.month), file.header, *shape
+        return file.name, file.csv_name, file.header, *shape
 
     schema = "file_name string, filename string, header string, field_count int, positions array<int>"
     return broadcast_if_small(small_frame(spark, map(layout, files), schema))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse import folders
 from meterhouse.functions.quoting import literal, quoted
-from meterhouse.operators.sizes import estimated_bytes
+from meterhouse.operators.sizes import input_bytes
 from meterhouse.session import small_frame
 
 # Below this size a partitioned write costs per file rather than per byte.
@@ -62,12 +62,12 @@ class Warehouse:
         """Create or replace a view that other sessions on the same catalog can use."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
 
-    def link(self, name: str, path: str, schema: StructType) -> DataFrame:
+    def link(self, name: str, path: str, schema: StructType) -> Table:
         """Give Parquet files that lie elsewhere a table name here, without copying them."""
         table = Table(self.spark, self.full_name(name), folders.qualified(self.spark, path))
         table.unregister()
         table.register(schema)
-        return table.read()
+        return table
 
     def split(self, rows: DataFrame, name: str, passes: str) -> tuple[str, str]:
         """Replace the folder ``name`` by two: the rows that pass a condition, and all others.
@@ -125,6 +125,8 @@ class Table:
     def read(self) -> DataFrame:
         """Read all rows."""
         if not self._registered():
+            if not self.exists():
+                raise ValueError(f"There is no table {self.name} at {self.location}")
             self.register()
         return self.spark.table(self.name)
 
@@ -216,7 +218,7 @@ class Table:
         """
         if not self.partition_by:
             return rows
-        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        if input_bytes(rows) <= SMALL_WRITE_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 

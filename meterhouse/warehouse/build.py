@@ -17,7 +17,7 @@ from meterhouse.quality.rules import WAREHOUSE_CHECKS
 from meterhouse.services import GREEN, YELLOW, Service
 from meterhouse.session import run_concurrently
 from meterhouse.sources.lookups import load_zone_lookup
-from meterhouse.tables import Warehouse
+from meterhouse.tables import Table, Warehouse
 from meterhouse.warehouse import models
 from meterhouse.warehouse.staging import PickupWindow, staging_view_sql, tag_services
 
@@ -77,10 +77,10 @@ def selection(model: str | None = None, upstream: bool = False) -> list[str]:
 
 @dataclass(frozen=True)
 class WarehouseBuild:
-    """Builds the star schema for a target from raw catalog tables and the zone CSV file."""
+    """Builds the star schema for a target from raw tables, kept anywhere, and the zone CSV file."""
 
     warehouse: Warehouse
-    raw_tables: Mapping[Service, str]
+    raw_tables: Mapping[Service, Table]
     zones_csv: str
     target: str = "prod"
 
@@ -138,8 +138,8 @@ class WarehouseBuild:
         warehouse, spark = self.warehouse, self.warehouse.spark
         inputs = {name: self._available(name) for name in INPUTS[relation]}
         if service := STAGING_VIEWS.get(relation):
-            raw_name = self.raw_tables[service]
-            query = staging_view_sql(spark.table(raw_name), raw_name, service, TARGETS[self.target])
+            raw = self.raw_tables[service]
+            query = staging_view_sql(raw.read(), raw.name, service, TARGETS[self.target])
             warehouse.publish_view(relation, query)
         elif relation in MODEL_VIEWS:
             warehouse.publish_view(relation, MODEL_VIEWS[relation].format(**inputs))
@@ -160,5 +160,5 @@ class WarehouseBuild:
         elif table.exists():
             table.register()
         else:
-            raise LookupError(f"{relation} has not been built; select its upstream models too")
+            raise ValueError(f"{relation} has not been built; select its upstream models too")
         return table.name

@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from meterhouse import folders
 from meterhouse.functions.times import month_of
+from meterhouse.operators.dedup import times_first
 from meterhouse.operators.merge import upsert
 from meterhouse.services import Service
 from meterhouse.session import small_frame
 from meterhouse.tables import Table, Warehouse, in_partitions
 from meterhouse.warehouse import models
-from meterhouse.warehouse.models import TRIP_DETAILS, TRIP_GROUPING
+from meterhouse.warehouse.models import TRIP_DETAILS, TRIP_KEY
 from meterhouse.warehouse.staging import stage_services
 
 FACT_TABLE = "fact_trips_by_month"
@@ -90,11 +91,12 @@ def _merge_steps(stored: DataFrame, pending: DataFrame) -> DataFrame:
     The stored row, which has no month, comes first. A trip has one row per month by now, so the
     window is small however many copies there were.
     """
-    delivered = pending.groupBy(*TRIP_GROUPING, "file_month").agg(
+    key = times_first(pending, TRIP_KEY)
+    delivered = pending.groupBy(*key, "file_month").agg(
         F.expr("count(*) AS copies"), *(F.expr(f"min({c}) AS {c}") for c in TRIP_DETAILS)
     )
-    stored = stored.selectExpr(*TRIP_GROUPING, *TRIP_DETAILS)
-    in_turn = f"PARTITION BY {', '.join(TRIP_GROUPING)} ORDER BY file_month NULLS FIRST"
+    stored = stored.selectExpr(*key, *TRIP_DETAILS)
+    in_turn = f"PARTITION BY {', '.join(key)} ORDER BY file_month NULLS FIRST"
     earlier = f"OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     compared = delivered.unionByName(stored, allowMissingColumns=True).selectExpr(
         "*",
@@ -104,7 +106,7 @@ def _merge_steps(stored: DataFrame, pending: DataFrame) -> DataFrame:
     )
     stays = " AND ".join(f"least({name}, old_{name}) <=> old_{name}" for name in TRIP_DETAILS)
     return compared.selectExpr(
-        *(*TRIP_GROUPING, "file_month", "copies", "is_last"),
+        *(*key, "file_month", "copies", "is_last"),
         f"CASE WHEN is_first THEN 'inserted' WHEN {stays} THEN 'unchanged' ELSE 'updated' END outcome",
         *(f"least({name}, old_{name}) AS {name}" for name in TRIP_DETAILS),
     )

@@ -25,8 +25,6 @@ TRIP_KEY = (
     "fare_amount",
     "total_amount",
 )
-# The same columns with the pickup time first, which settles nearly every comparison of a sort.
-TRIP_GROUPING = ("pickup_datetime", *(name for name in TRIP_KEY if name != "pickup_datetime"))
 # The columns in which copies of a trip may disagree.
 TRIP_DETAILS = tuple(name for name in STAGED_COLUMNS if name not in TRIP_KEY)
 
@@ -93,7 +91,7 @@ def fact_trips(staged: DataFrame) -> DataFrame:
     input, so this also merges new deliveries into an existing table.
     """
     rows = staged.selectExpr("service_type", *STAGED_COLUMNS)
-    return with_id_and_names(dedup_min(rows, TRIP_GROUPING))
+    return with_id_and_names(dedup_min(rows, TRIP_KEY))
 
 
 def with_id_and_names(trips: DataFrame) -> DataFrame:
