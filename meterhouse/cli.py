@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +21,7 @@ from meterhouse.loading.refresh import ingest_trips_and_zones
 from meterhouse.months import as_month, months_from_to
 from meterhouse.operators.relational import sort_rows
 from meterhouse.plans.directory import all_jobs
-from meterhouse.reports.products import avg_price_by_brand
+from meterhouse.reports.products import PRICE_KEYS, avg_price_by_brand
 from meterhouse.services import SERVICES, service_named
 from meterhouse.session import start_session
 from meterhouse.sources import landing, products
@@ -72,9 +74,7 @@ def ingest(spark: SparkSession, args: Arguments) -> bool:
 def convert(spark: SparkSession, args: Arguments) -> bool:
     """Convert the files not converted yet to Parquet, and replace the raw tables by all."""
     report = conversion.convert_to_parquet(spark, args.source, args.parquet)
-    for service in SERVICES:
-        if conversion.complete_outputs(spark, args.parquet, service):
-            conversion.build_raw_table(_warehouse(spark, args), args.parquet, service)
+    conversion.build_raw_tables(_warehouse(spark, args), args.parquet)
     _print_rows(conversion.Conversion._fields, report)
     return _none_failed(report)
 
@@ -94,8 +94,9 @@ def prices(spark: SparkSession, args: Arguments) -> bool:
     """Average the price per brand over JSON responses of the product feed, highest first."""
     with landing.readable_path(spark, args.feed) as path:
         parsed = products.parse_responses(products.read_response_files(spark, path), args.keys)
-        averages = avg_price_by_brand(products.keep_keys(parsed, args.keys))
-        sort_rows(averages, "avg_price", descending=True).show(args.show, truncate=False)
+        kept = products.extract_products(parsed, partial(products.keep_keys, keys=args.keys))
+    averages = sort_rows(avg_price_by_brand(kept), "avg_price", descending=True)
+    averages.show(args.show, truncate=False)
     return True
 
 
@@ -168,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = add("prices", prices, shown)
     argument("feed", help="JSON file, folder of such files, or web address")
-    argument("--keys", nargs="+", default=["brand", "price"], help="product keys to keep")
+    argument("--keys", nargs="+", default=PRICE_KEYS, help="product keys to keep")
 
     argument = add("run", run, shown)
     jobs = sorted(all_jobs())
@@ -187,7 +188,7 @@ def _loader(spark: SparkSession, args: Arguments) -> MonthlyLoader:
     return MonthlyLoader(_warehouse(spark, args), args.source, profile, args.landing)
 
 
-def _months(args: Arguments) -> list:
+def _months(args: Arguments) -> list[date]:
     return months_from_to(args.month, args.last_month or args.month)
 
 

@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable
 
+# Spark replaces ${name} by a setting before it parses, even between quotes.
+ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(name: str) -> str:
     """Quote a column name, whatever characters it has."""
@@ -10,7 +13,7 @@ def quoted(name: str) -> str:
 
 def literal(text: str) -> str:
     """Quote a text value."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(ESCAPES)}'"
 
 
 def array_of(texts: Iterable[str]) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from meterhouse import folders
 from meterhouse.functions.quoting import literal
 
+log = logging.getLogger(__name__)
+
 
 def fit_linear_score(
     learner: LinearRegression | LogisticRegression,
@@ -33,7 +36,8 @@ def fit_linear_score(
         cells = folders.cut_lineage(cells, f"{scratch}/rows")
         (total_weight,) = cells.selectExpr("sum(weight)").first()
         if not total_weight:
-            raise ValueError("There are no rows to learn from")
+            log.warning("There are no rows to learn from, so every score is 0")
+            return F.lit(0.0)
 
         indexes = [f"{name}_index" for name in categories]
         indicators = [f"{name}_indicators" for name in categories]

@@ -5,9 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.loading.monthly import MONTH_LOAD_SCHEMA, MonthLoad, MonthlyLoader, audit_frame
+from meterhouse.loading.monthly import (
+    MONTH_LOAD_SCHEMA,
+    MonthLoad,
+    MonthlyLoader,
+    audit_frame,
+    rows_and_dates_by_file,
+)
 from meterhouse.months import months_from_to
 from meterhouse.services import Service, service_named
 
@@ -34,12 +41,13 @@ def catch_up(
 
 def _recounted(loader: MonthlyLoader, service: Service, loads: list[MonthLoad]) -> list[MonthLoad]:
     """Credit each month with all its stored rows, also those that a stopped run put there."""
-    stored = dict(loader.table(service).read().groupBy("filename").count().collect())
-    counts = [stored.pop(load.filename, 0) for load in loads]
-    before, recounted = sum(stored.values()), []
-    for load, count in zip(loads, counts):
-        recounted.append(
-            load._replace(rows_before=before, rows_inserted=count, rows_after=before + count)
-        )
+    theirs = loader.table(service).read().where(F.col("filename").isin([m.filename for m in loads]))
+    stored = rows_and_dates_by_file(theirs, service)
+    before = loads[-1].rows_after - sum(count for count, _ in stored.values())
+    recounted = []
+    for load in loads:
+        count, dates = stored.get(load.filename, (0, 0))
+        counts = {"rows_before": before, "rows_inserted": count, "rows_after": before + count}
+        recounted.append(load._replace(**counts, dates_touched=dates))
         before += count
     return recounted

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterhouse import folders
 from meterhouse.functions.quoting import literal, quoted
-from meterhouse.services import TIME, Service
+from meterhouse.services import SERVICES, TIME, Service
 from meterhouse.session import run_concurrently
 from meterhouse.sources.inference import infer_columns
 from meterhouse.sources.parquet import scan_parquet_by_name
@@ -95,11 +95,16 @@ def convert_to_parquet(
     return run_concurrently(spark, convert, outputs)
 
 
-def build_raw_table(warehouse: Warehouse, target: str, service: Service) -> DataFrame:
-    """Replace a service's raw table by all its converted months, aligned by column name."""
-    outputs = complete_outputs(warehouse.spark, target, service)
-    rows = scan_parquet_by_name(warehouse.spark, outputs)
-    return warehouse.table(service.table_name).replace(rows)
+def build_raw_tables(warehouse: Warehouse, target: str) -> dict[Service, DataFrame]:
+    """Replace the raw table of each service that has outputs by them all, aligned by name."""
+    spark = warehouse.spark
+    outputs = {s: paths for s in SERVICES if (paths := complete_outputs(spark, target, s))}
+
+    def build(service: Service) -> DataFrame:
+        rows = scan_parquet_by_name(spark, outputs[service])
+        return warehouse.table(service.table_name).replace(rows)
+
+    return dict(zip(outputs, run_concurrently(spark, build, outputs)))
 
 
 def _typed_rows(spark: SparkSession, file: TripFile, columns: Sequence[Row]) -> DataFrame:

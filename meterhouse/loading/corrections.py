@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.times import month_of
 from meterhouse.operators.dedup import keep_greatest, times_first
 from meterhouse.operators.merge import upsert
-from meterhouse.services import RIDE_KEY, Service
+from meterhouse.services import RIDE, RIDE_KEY, Service
 from meterhouse.tables import Warehouse
 
 
@@ -40,17 +40,16 @@ def version_history(deliveries: DataFrame) -> DataFrame:
     ``deliveries`` are raw rows of any services under common names. Copies are first reduced to
     one row per ride and month, so the windows never hold more rows than there are months.
     """
-    ride = ["service", *RIDE_KEY]
-    by_month = Window.partitionBy(*times_first(deliveries, ride)).orderBy("file_month")
+    by_month = Window.partitionBy(*times_first(deliveries, RIDE)).orderBy("file_month")
     is_first = F.lag("file_month").over(by_month).isNull()
     is_same = F.col("total_amount").eqNullSafe(F.lag("total_amount").over(by_month))
     return (
-        deliveries.groupBy(*ride, "file_month")
+        deliveries.groupBy(*RIDE, "file_month")
         .agg(F.max("total_amount").alias("total_amount"))
         .withColumn("starts_version", is_first | ~is_same)
         .where("starts_version")
         .select(
-            *ride,
+            *RIDE,
             F.row_number().over(by_month).alias("version"),
             "total_amount",
             F.col("file_month").alias("valid_from"),

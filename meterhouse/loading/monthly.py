@@ -7,9 +7,11 @@ gets all its rows from the first good file that has it, unless the table has it
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,6 +117,13 @@ def audit_frame(spark: SparkSession, loads: Iterable[MonthLoad]) -> DataFrame:
     return small_frame(spark, loads, MONTH_LOAD_SCHEMA)
 
 
+def rows_and_dates_by_file(rows: DataFrame, service: Service) -> dict[str, tuple[int, int]]:
+    """Count, by ``filename``, the rows and their pickup dates; no date counts as one."""
+    per_date = rows.groupBy("filename", F.to_date(service.pickup)).count()
+    per_file = per_date.groupBy("filename").agg(F.sum("count"), F.count("*"))
+    return {filename: (row_count, dates) for filename, row_count, dates in per_file.collect()}
+
+
 def with_hex_ids(rows: DataFrame) -> DataFrame:
     """Make the 16-byte hashes of a partitioned table readable."""
     return rows.withColumn("unique_row_id", F.expr("lower(hex(unique_row_id))"))
@@ -222,7 +231,7 @@ class MonthlyLoader:
 
     def _merge(
         self, service: Service, rows: DataFrame, months: Sequence[date], is_first: bool
-    ) -> dict[date, tuple[int, int]]:
+    ) -> dict[str, tuple[int, int]]:
         """Append the months' unseen rows; return how many rows and pickup dates each added."""
         table = self.table(service)
         filenames = [service.csv_name(month) for month in months]
@@ -233,12 +242,9 @@ class MonthlyLoader:
 
         with folders.scratch_folder(self.spark, "merge") as scratch:
             unseen = unseen_rows(batch, stored, ["unique_row_id"], scratch, turn="turn")
-            per_date = unseen.groupBy("turn", F.to_date(service.pickup)).count()
-            per_month = per_date.groupBy("turn").agg(F.sum("count"), F.count("*"))
-            counts, _ = run_concurrently(
-                self.spark, lambda job: job(), [per_month.collect, lambda: table.append(unseen)]
-            )
-        return {months[turn]: (inserted, dates) for turn, inserted, dates in counts}
+            jobs = partial(rows_and_dates_by_file, unseen, service), partial(table.append, unseen)
+            added, _ = run_concurrently(self.spark, operator.call, jobs)
+        return added
 
     def _stored_rows_near(self, service: Service, batch: DataFrame) -> DataFrame:
         """Narrow the table to the rows that can share a hash with the batch.
@@ -256,7 +262,7 @@ def _account(
     service: Service,
     months: Sequence[date],
     verdicts: Mapping[date, FileVerdict],
-    added: Mapping[date, tuple[int, int]],
+    added: Mapping[str, tuple[int, int]],
     row_count: int,
 ) -> list[MonthLoad]:
     """Spell one pass out as a load per month. A month that is named again adds nothing."""
@@ -264,7 +270,7 @@ def _account(
     for month in months:
         rows_read, problem = verdicts.get(month, (0, None))
         status = "missing" if month not in verdicts else "failed" if problem else "loaded"
-        inserted, dates = unclaimed.pop(month, (0, 0))
+        inserted, dates = unclaimed.pop(service.csv_name(month), (0, 0))
         load = MonthLoad(
             service=service.name,
             file_month=month,

@@ -1,6 +1,6 @@
-"""Reducing the copies of a record to one row.
+"""Finding the copies of a record, and reducing them to one row.
 
-Both operators are aggregations rather than windows, so copies are combined before the shuffle
+The operators are aggregations rather than windows, so copies are combined before the shuffle
 and a record that was delivered a billion times costs one row per input task.
 """
 
@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.folders import cut_lineage
+from meterhouse.functions.keys import fingerprint
 from meterhouse.functions.quoting import quoted
+from meterhouse.operators.sizes import broadcast_if_small
 
 
 def times_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
@@ -22,6 +25,18 @@ def times_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
     return sorted(key, key=lambda name: name not in times)
 
 
+def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep all rows of each key that occurs more than once, nulls equal.
+
+    Most keys occur once and need no further thought. They are told apart by shuffling eight
+    bytes per row, so a costly analysis of the copies sees only the few rows that remain. A single
+    row whose hash happens to equal another key's remains too.
+    """
+    hashed = rows.withColumn("key_hash", fingerprint(key))
+    repeated = cut_lineage(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
+    return hashed.join(broadcast_if_small(repeated), "key_hash", "left_semi").drop("key_hash")
+
+
 def dedup_min(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return one row per key, nulls equal, with each other column's own smallest value.
 

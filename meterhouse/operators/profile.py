@@ -10,6 +10,10 @@ from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZTy
 from meterhouse.functions.quoting import literal, quoted
 from meterhouse.operators.relational import union_all
 
+COLUMN_TOTALS_SCHEMA = (
+    "column_name string, data_type string, row_count bigint, null_count bigint, value_sum double"
+)
+
 
 def profile_columns(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return one row per group of the ``by`` columns and per other column.

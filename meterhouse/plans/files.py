@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse import folders
 from meterhouse.loading import conversion, quarantine, refresh
 from meterhouse.months import months_from_to
-from meterhouse.operators.profile import column_totals
+from meterhouse.operators.profile import COLUMN_TOTALS_SCHEMA, column_totals
 from meterhouse.operators.relational import union_all
 from meterhouse.plans import inputs
 from meterhouse.services import SERVICES, TEXT_ID_TYPES, TIME, Service, stack_services
@@ -90,9 +90,9 @@ def build_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     converted = folders.new_folder(spark, "parquet")
     with inputs.published_files(spark, data_dir) as source:
         conversion.convert_to_parquet(spark, source, converted)
-
-    def build(service: Service) -> DataFrame:
-        return column_totals(conversion.build_raw_table(warehouse, converted, service))
-
-    described = stack_services(inputs.per_service(spark, build))
-    return described.withColumn("data_type", F.expr(f"replace(data_type, '{TIME}', 'timestamp')"))
+    tables = conversion.build_raw_tables(warehouse, converted)
+    if not tables:
+        return small_frame(spark, [], f"service string, {COLUMN_TOTALS_SCHEMA}")
+    described = stack_services({service: column_totals(rows) for service, rows in tables.items()})
+    plain_type = F.expr(f"replace(data_type, '{TIME}', 'timestamp')")
+    return described.where("row_count > 0").withColumn("data_type", plain_type)

@@ -11,7 +11,7 @@ from meterhouse.operators import dedup, relational
 from meterhouse.operators.profile import column_totals
 from meterhouse.plans import inputs
 from meterhouse.quality.deliveries import CHARGES
-from meterhouse.services import GREEN, METERED_KEY, RIDE_KEY, SERVICES, TEXT_ID_TYPES, Service
+from meterhouse.services import GREEN, METERED_KEY, RIDE, RIDE_KEY, SERVICES, TEXT_ID_TYPES, Service
 from meterhouse.sources import parquet, products
 from meterhouse.sources.dataset import SCHEMAS
 from meterhouse.sources.trip_files import list_trip_files, read_lines
@@ -21,7 +21,6 @@ from meterhouse.warehouse.build import TARGETS
 from meterhouse.warehouse.staging import LENIENT_COLUMNS, YELLOW_CONSTANTS
 from meterhouse.warehouse.zones import join_zone
 
-RIDE = ("service", *RIDE_KEY)
 ROW_COUNT = "count(*) AS row_count"
 
 

@@ -1,18 +1,20 @@
-"""Jobs over the product feed. Each stores its result and logs the unusable responses."""
+"""Jobs over the product feed. The feed is parsed once, and its unusable responses are logged."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.folders import cut_lineage
 from meterhouse.operators.relational import sort_rows
-from meterhouse.reports.products import avg_price_by_brand
+from meterhouse.plans import inputs
+from meterhouse.reports.products import PRICE_KEYS, avg_price_by_brand, require_price_keys
 from meterhouse.sources import products
 
 
 def scan_product_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap the responses into one typed row per product."""
-    return _from_feed(spark, data_dir, products.PRODUCT_KEYS, products.typed_products)
+    feed = _feed(spark, data_dir, products.PRODUCT_KEYS)
+    return products.extract_products(feed, products.typed_products)
 
 
 def keep_product_keys(
@@ -22,28 +24,24 @@ def keep_product_keys(
     default: str = products.ABSENT,
 ) -> DataFrame:
     """Cut the products down to some keys; an absent key gets the default, a null stays null."""
-    return _from_feed(spark, data_dir, keys, lambda feed: products.keep_keys(feed, keys, default))
+    cut_down = partial(products.keep_keys, keys=keys, default=default)
+    return products.extract_products(_feed(spark, data_dir, keys), cut_down)
 
 
 def product_price_report(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("brand", "price")
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = PRICE_KEYS
 ) -> DataFrame:
     """Average the price of each brand's products, highest first."""
-    averages = _from_feed(
-        spark, data_dir, keys, lambda feed: avg_price_by_brand(products.keep_keys(feed, keys))
-    )
+    require_price_keys(keys)
+    averages = avg_price_by_brand(keep_product_keys(spark, data_dir, keys))
     return sort_rows(averages, "avg_price", descending=True)
 
 
 def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the responses that gave no products, and why, so that they can be fetched again."""
-    parsed = products.parse_responses(inputs.dataset(spark, data_dir).read("product_responses"), ["id"])
-    return products.unusable(parsed).select("response_id", "fetched_at", "http_status", "problem")
+    unusable = products.unusable(_feed(spark, data_dir, ["id"]))
+    return unusable.select("response_id", "fetched_at", "http_status", "problem")
 
 
-def _from_feed(
-    spark: SparkSession, data_dir: str, keys: Sequence[str], job: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    parsed = products.parse_responses(inputs.dataset(spark, data_dir).read("product_responses"), keys)
-    with products.reporting_unusable(parsed) as feed:
-        return cut_lineage(job(feed))
+def _feed(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
+    return products.parse_responses(inputs.dataset(spark, data_dir).read("product_responses"), keys)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.casts import amount_sql
 from meterhouse.functions.times import month_number, month_of
-from meterhouse.operators.dedup import times_first
+from meterhouse.operators.dedup import possible_repeats
 from meterhouse.operators.profile import profile_columns
 from meterhouse.operators.sizes import broadcast_if_small
-from meterhouse.services import AMOUNT_SUM, RIDE_KEY, SERVICES
+from meterhouse.services import AMOUNT_SUM, RIDE, SERVICES
 from meterhouse.session import small_frame
 
 # What a billed total is meant to be the sum of.
@@ -31,19 +31,24 @@ CHARGES = (
 def late_arrivals(deliveries: DataFrame) -> DataFrame:
     """Count each delivery's rows by how many months late they are, and those that bring news.
 
-    A ride is reduced to one row per month before its first month is looked for.
+    Only a ride with copies can have been delivered before, and it is reduced to one row per
+    month before its first month is looked for.
     """
-    ride = times_first(deliveries, ["service", *RIDE_KEY])
+    known_rows = (
+        possible_repeats(deliveries, RIDE)
+        .groupBy(*RIDE, "file_month")
+        .agg(F.expr("count(*) AS known_rows"))
+        .withColumn("first_month", F.min("file_month").over(Window.partitionBy(*RIDE)))
+        .where("file_month > first_month")
+    )
     months_late = month_number("file_month") - month_number("pickup_datetime")
     delivery = Window.partitionBy("service", "file_month")
     return (
-        deliveries.groupBy(*ride, "file_month")
-        .agg(F.expr("count(*) AS copies"))
-        .withColumn("first_month", F.min("file_month").over(Window.partitionBy(*ride)))
+        deliveries.unionByName(known_rows, allowMissingColumns=True)
         .groupBy("service", "file_month", months_late.alias("months_late"))
         .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(if(file_month = first_month, copies, 0)) AS first_time_rows"),
+            F.expr("count_if(known_rows IS NULL) AS row_count"),
+            F.expr("sum(coalesce(-known_rows, 1)) AS first_time_rows"),
         )
         .withColumn("share", F.col("row_count") / F.sum("row_count").over(delivery))
         .select("service", "file_month", "months_late", "row_count", "share", "first_time_rows")
@@ -57,7 +62,7 @@ def reconcile_raw_to_fact(deliveries: DataFrame) -> DataFrame:
         for name in ("fare_amount", "trip_distance")
     )
     total = F.expr(f"{amount_sql('total_amount')} AS total")
-    trips = deliveries.groupBy("service", *RIDE_KEY, "passenger_count", *metered, total).count()
+    trips = deliveries.groupBy(*RIDE, "passenger_count", *metered, total).count()
     fates = {
         "raw": "count",
         "no_vendor": "if(vendorid IS NULL, count, 0)",

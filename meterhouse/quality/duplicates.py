@@ -1,25 +1,27 @@
 """Audits of repeated trips: what each key merges, and what is lost or blended by that.
 
 ``deliveries`` are raw rows of any services under common names, with ``service`` and
-``file_month``. Every step starts with an aggregation, so copies are combined before a shuffle.
+``file_month``. Rows without any copy are set aside before the costly steps.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.folders import cut_lineage
 from meterhouse.functions.keys import UTC_SUFFIX, row_hash_hex
 from meterhouse.functions.labels import names_that_hold
 from meterhouse.functions.times import month_of
-from meterhouse.operators.dedup import times_first
+from meterhouse.operators.dedup import possible_repeats, times_first
 from meterhouse.operators.relational import join_nulls_equal, union_all
-from meterhouse.services import BILLED_KEY, GREEN, METERED_KEY, RIDE_KEY
+from meterhouse.services import BILLED_KEY, GREEN, METERED_KEY, RIDE, RIDE_KEY
 from meterhouse.warehouse.models import TRIP_DETAILS, TRIP_KEY, trip_id
 
 
 def compare_trip_keys(deliveries: DataFrame) -> DataFrame:
     """Count, per service and pickup month, the trips that each definition of a trip finds.
 
-    Each key is part of the one before it, so each count is taken from the groups of the last.
+    Each key is part of the one before it, so the rows that it merges are counted from the
+    groups of the last, and then taken off the number of all rows.
     """
     keys = {
         "distinct_rows": GREEN.common_columns,
@@ -27,15 +29,21 @@ def compare_trip_keys(deliveries: DataFrame) -> DataFrame:
         "key7_trips": METERED_KEY,
         "key5_trips": RIDE_KEY,
     }
-    groups, counts = deliveries.selectExpr("*", "1L AS raw_rows"), ["raw_rows"]
-
-    def sums() -> list:
-        return [F.expr(f"sum({name}) AS {name}") for name in counts]
-
-    for name, key in keys.items():
-        groups = groups.groupBy("service", *key).agg(*sums()).selectExpr("*", f"1L AS {name}")
-        counts.insert(1, name)
-    return groups.groupBy("service", month_of("pickup_datetime").alias("pickup_month")).agg(*sums())
+    groups = possible_repeats(deliveries, RIDE).selectExpr("*", "1L AS copies")
+    for step, (name, key) in enumerate(keys.items()):
+        groups = groups.groupBy("service", *key).agg(
+            *(F.expr(f"sum({earlier}) AS {earlier}") for earlier in ["copies", *list(keys)[:step]]),
+            F.expr(f"sum(copies) - 1 AS {name}"),
+        )
+    return (
+        deliveries.selectExpr("service", "pickup_datetime", "true AS is_row")
+        .unionByName(groups.select("service", "pickup_datetime", *keys), allowMissingColumns=True)
+        .groupBy("service", month_of("pickup_datetime").alias("pickup_month"))
+        .agg(
+            F.expr("count(is_row) AS raw_rows"),
+            *(F.expr(f"count(is_row) - zeroifnull(sum({key})) AS {key}") for key in reversed(keys)),
+        )
+    )
 
 
 def row_hash_collisions(deliveries: DataFrame) -> DataFrame:
@@ -60,25 +68,18 @@ def row_hash_collisions(deliveries: DataFrame) -> DataFrame:
 
 def dropped_corrections(deliveries: DataFrame) -> DataFrame:
     """List later deliveries of a ride with a total that its first delivery did not have."""
-    ride = ["service", *RIDE_KEY]
-    totals = deliveries.groupBy(*ride, "file_month", "total_amount").agg(
-        F.expr("count(*) AS row_count")
-    )
-    resent = (
-        totals.groupBy(*times_first(totals, ride))
-        .agg(
-            F.expr("min(file_month) AS first_file_month"),
-            F.expr("max(file_month) AS last_file_month"),
-            F.expr("max(struct(-unix_date(file_month), total_amount)).total_amount AS kept_total"),
-        )
-        .where("first_file_month < last_file_month")
+    copies = possible_repeats(deliveries, RIDE).groupBy(*RIDE, "file_month", "total_amount")
+    totals = cut_lineage(copies.agg(F.expr("count(*) AS row_count")))
+    kept = totals.groupBy(*times_first(totals, RIDE)).agg(
+        F.expr("min(file_month) AS first_file_month"),
+        F.expr("max(struct(-unix_date(file_month), total_amount)).total_amount AS kept_total"),
     )
-    same_total = Window.partitionBy(*ride, "total_amount")
+    same_total = Window.partitionBy(*times_first(totals, RIDE), "total_amount")
     return (
-        join_nulls_equal(totals, resent, ride)
+        join_nulls_equal(totals, kept, RIDE)
         .withColumn("total_first_seen", F.min("file_month").over(same_total))
         .where("total_first_seen > first_file_month")
-        .select(*ride, "file_month", "total_amount", "first_file_month", "kept_total", "row_count")
+        .select(*RIDE, "file_month", "total_amount", "first_file_month", "kept_total", "row_count")
     )
 
 
@@ -90,7 +91,8 @@ def duplicate_conflicts(staged: DataFrame) -> DataFrame:
     """
     details = sorted(TRIP_DETAILS)
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in details)
-    trips = staged.groupBy(*times_first(staged, TRIP_KEY)).agg(
+    copies = possible_repeats(staged, TRIP_KEY)
+    trips = copies.groupBy(*times_first(copies, TRIP_KEY)).agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"min(struct({nulls_last})) AS first_copy"),
         *(F.expr(f"min({name}) AS {name}") for name in details),

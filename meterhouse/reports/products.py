@@ -1,11 +1,21 @@
 """Prices in the product feed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.fields import NUMBER_FORM
 from meterhouse.functions.quoting import matches_sql
 
+PRICE_KEYS = ("brand", "price")
+
+
+def require_price_keys(keys: Collection[str]) -> None:
+    """Refuse a choice of product keys that the price report cannot work with."""
+    if missing := [key for key in PRICE_KEYS if key not in keys]:
+        raise ValueError(f"The price report needs these among the kept keys: {', '.join(missing)}")
+
 
 def avg_price_by_brand(products: DataFrame) -> DataFrame:
     """Average the prices of each brand to two places.
@@ -14,8 +24,7 @@ def avg_price_by_brand(products: DataFrame) -> DataFrame:
     is ignored. The mean is exact, so that half a cent always goes up; only a brand with a price
     beyond twenty digits falls back on floating point.
     """
-    if missing := [key for key in ("brand", "price") if key not in products.columns]:
-        raise ValueError(f"The price report needs these among the kept keys: {', '.join(missing)}")
+    require_price_keys(products.columns)
     prices = products.selectExpr(
         "brand", f"if({matches_sql('price', NUMBER_FORM)}, price, NULL) AS price"
     ).selectExpr("brand", "double(price) AS rough", "try_cast(price AS decimal(38,18)) AS exact")

@@ -118,6 +118,8 @@ SERVICES = (GREEN, YELLOW)
 RIDE_KEY = ("vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid")
 METERED_KEY = (*RIDE_KEY, "fare_amount", "trip_distance")
 BILLED_KEY = (*METERED_KEY, "passenger_count", "total_amount")
+# A ride among the stacked rows of several services.
+RIDE = ("service", *RIDE_KEY)
 
 
 def _column_types(*, ids: str, counts: str, amounts: str, **exceptions: str) -> dict[str, str]:

@@ -7,12 +7,12 @@ stay ``variant`` values, which tell an absent key from an explicit null and ``12
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.folders import cut_lineage
 from meterhouse.functions.json_values import (
     is_json_sql,
     json_integer_sql,
@@ -69,13 +69,17 @@ def unusable(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("problem", F.expr("explode(array_compact(array(problem)))"))
 
 
-@contextmanager
-def reporting_unusable(parsed: DataFrame) -> Iterator[DataFrame]:
-    """Count the unusable responses during the one job that the block runs, and log them."""
+def extract_products(parsed: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the rows that ``shape`` unwraps from parsed responses, and log the unusable ones.
+
+    Both come out of one pass over the feed.
+    """
     seen = Observation()
-    yield parsed.observe(seen, *(F.expr(f"count_if(problem = '{p}') AS {p}") for p in PROBLEMS))
+    counted = parsed.observe(seen, *(F.expr(f"count_if(problem = '{p}') AS {p}") for p in PROBLEMS))
+    stored = cut_lineage(shape(counted))
     if counts := {problem: count for problem, count in seen.get.items() if count}:
         log.warning("Skipped unusable responses: %s", counts)
+    return stored
 
 
 def unwrap_products(parsed: DataFrame) -> DataFrame:

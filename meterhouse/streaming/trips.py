@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.times import month_of
 from meterhouse.operators.relational import join_nulls_equal
 from meterhouse.operators.sizes import broadcast_if_small
-from meterhouse.services import RIDE_KEY, Service
+from meterhouse.services import RIDE, Service
 from meterhouse.streaming.running import start_stream
 from meterhouse.tables import Warehouse
 from meterhouse.warehouse.incremental import create_fact_table, upsert_facts
 from meterhouse.warehouse.staging import stage_services
 
-PAYMENT = ("service", *RIDE_KEY, "amount")
+PAYMENT = (*RIDE, "amount")
 
 
 def track_fact_trips(
@@ -39,7 +38,7 @@ def track_payments(
     """
     ledger = warehouse.table("payment_ledger", partition_by=["kind", "batch_id"])
     payments = deliveries.where("total_amount != 0").selectExpr(
-        *("service", *RIDE_KEY),
+        *RIDE,
         "abs(total_amount) AS amount",
         "if(total_amount < 0, 'reversal', 'charge') AS kind",
     )

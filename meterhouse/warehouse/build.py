@@ -36,6 +36,7 @@ MODEL_VIEWS = {
     "dim_zones": models.ZONES_SQL,
     "monthly_revenue_per_location": models.MONTHLY_REVENUE_SQL,
 }
+VIEWS = {*STAGING_VIEWS, *MODEL_VIEWS}
 # Every relation with those that it reads, in an order in which they can be built.
 INPUTS: dict[str, tuple[str, ...]] = {
     "taxi_zone_lookup": (),
@@ -98,24 +99,30 @@ class WarehouseBuild:
         return self._publish_all(json.loads(remaining)) if remaining else self.run()
 
     def check(self, relations: Sequence[str] = tuple(INPUTS)) -> list[Row]:
-        """Run the declared checks of some published relations. A failure is only reported."""
+        """Run the declared checks of some published relations. A failure is only reported.
+
+        A check against a dimension that has not been built has null failures.
+        """
         checks = [check for check in WAREHOUSE_CHECKS if check.model in relations]
-        needed = {model for check in checks for model, _ in check.needs()}
-        published = {model: self.warehouse.spark.table(self._available(model)) for model in needed}
+        published = {
+            model: self.warehouse.spark.table(self._available(model))
+            for model in {model for check in checks for model, _ in check.needs()}
+            if model in relations or self._can_read(model)
+        }
         results = quality_report(published, checks).collect() if checks else []
-        for model, column, check_name, failures, passed in results:
-            if not passed:
+        for model, column, check_name, failures, _ in results:
+            if failures:
                 log.warning("%s.%s fails %s %s times", model, column, check_name, failures)
         return results
 
     def summarise(self, relations: Sequence[str] = tuple(INPUTS)) -> list[RelationSummary]:
         """Check and count some published relations."""
         spark = self.warehouse.spark
-        results = self.check(relations)
+        results = [result for result in self.check(relations) if result.failures is not None]
         names = {relation: self._available(relation) for relation in relations}
 
         def summary(relation: str) -> RelationSummary:
-            kind = "view" if relation in (*STAGING_VIEWS, *MODEL_VIEWS) else "table"
+            kind = "view" if relation in VIEWS else "table"
             passed = [result.passed for result in results if result.model == relation]
             row_count = spark.table(names[relation]).count()
             return RelationSummary(relation, kind, row_count, len(passed), passed.count(False))
@@ -150,12 +157,17 @@ class WarehouseBuild:
             load_zone_lookup(warehouse.table(relation), self.zones_csv)
         log.info("Published %s", warehouse.full_name(relation))
 
+    def _can_read(self, relation: str) -> bool:
+        if relation in VIEWS:
+            return all(map(self._can_read, INPUTS[relation]))
+        return self.warehouse.table(relation).exists()
+
     def _available(self, relation: str) -> str:
         """Return a relation's catalog name, entering it again if a new session has lost it."""
         table = self.warehouse.table(relation)
         if self.warehouse.spark.catalog.tableExists(table.name):
             return table.name
-        if relation in (*STAGING_VIEWS, *MODEL_VIEWS):
+        if relation in VIEWS:
             self._publish(relation)
         elif table.exists():
             table.register()

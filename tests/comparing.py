@@ -20,6 +20,11 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def sql_rows(data_dir: str, query: str) -> list[tuple]:
+    """Run a query like :func:`run_sql`, and return its rows in their order."""
+    return _rows(run_sql(data_dir, query))
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Require the same columns, types and rows in any order; doubles may differ by rounding."""
     computed = actual.toArrow()
@@ -40,8 +45,11 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Order by the exact columns first, so that rounding in a double cannot reorder rows."""
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
     sortable.sort(key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in sortable])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return _rows(table.sort_by([(field.name, "ascending") for field in sortable]))
+
+
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _is_close(one: object, other: object) -> bool:
