@@ -64,6 +64,12 @@ def find(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(status.getPath().toString(), status.getLen()) for status in found)
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """Return the bytes of all files in and below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Tell whether anything matches a glob pattern."""
     system, location = _locate(spark, pattern)

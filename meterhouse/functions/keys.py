@@ -23,6 +23,13 @@ def row_hash_hex(
     Without a separator, zones 1, 23 hash like zones 12, 3. That is how existing tables are
     keyed; give a ``separator`` for a table that need not match them.
     """
+    return F.md5(row_text(rows, columns, separator=separator, time_suffix=time_suffix))
+
+
+def row_text(
+    rows: DataFrame, columns: Sequence[str], *, separator: str = "", time_suffix: str = ""
+) -> Column:
+    """Return the text that :func:`row_hash_hex` hashes."""
     types = {name.lower(): data_type for name, data_type in rows.dtypes}
 
     def text(name: str) -> str:
@@ -32,7 +39,7 @@ def row_hash_hex(
             return f"concat(CAST({quoted(name)} AS string), {literal(time_suffix)})"
         return f"CAST({quoted(name)} AS string)"
 
-    return _md5_of([text(name) for name in columns], separator, null_text="")
+    return _joined([text(name) for name in columns], separator, null_text="")
 
 
 def row_hash_binary(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -43,7 +50,7 @@ def row_hash_binary(rows: DataFrame, columns: Sequence[str]) -> Column:
 def surrogate_key(columns: Sequence[str]) -> Column:
     """Return a stable hex id for a combination of values, in which null differs from empty."""
     texts = [f"CAST({quoted(name)} AS string)" for name in columns]
-    return _md5_of(texts, SURROGATE_SEPARATOR, SURROGATE_NULL)
+    return F.md5(_joined(texts, SURROGATE_SEPARATOR, SURROGATE_NULL))
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
@@ -55,6 +62,6 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(parts)})")
 
 
-def _md5_of(texts: Sequence[str], separator: str, null_text: str) -> Column:
+def _joined(texts: Sequence[str], separator: str, null_text: str) -> Column:
     parts = (f"coalesce({text}, {literal(null_text)})" for text in texts)
-    return F.expr(f"md5(concat_ws({literal(separator)}, {', '.join(parts)}))")
+    return F.expr(f"concat_ws({literal(separator)}, {', '.join(parts)})")

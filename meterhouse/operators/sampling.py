@@ -6,19 +6,23 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.folders import cut_lineage
+from meterhouse.functions.keys import fingerprint
 from meterhouse.operators.relational import join_nulls_equal
+from meterhouse.operators.sizes import broadcast_if_small
 
 BUCKET_BITS = 16
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], row_id: str, fraction: float, seed: int
+    rows: DataFrame, strata: Sequence[str], key: Sequence[str], fraction: float, seed: int
 ) -> DataFrame:
     """Draw ``fraction`` of each stratum's rows, rounded up, and give each its ``weight``.
 
-    A row's lot is a hash of its unique ``row_id`` and the seed, and the lowest lots are drawn,
-    so the sample does not depend on row order. Lots are counted per bucket of their leading
-    bits. Only the buckets that reach into the sample are joined back and ranked, each alone.
+    A row's lot is a hash of its unique ``key`` and the seed, and the lowest lots are drawn, so
+    the sample does not depend on row order. Counting the lots per bucket of their leading bits
+    shows in which bucket a stratum's sample ends. Only rows up to that bucket are shuffled, and
+    each bucket is ranked alone.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
@@ -27,23 +31,24 @@ def stratified_sample(
         f"(CAST(stratum_size AS decimal(20,0)) * {share.numerator} + {share.denominator - 1})"
         f" DIV {share.denominator}"
     )
-    drawn = rows.withColumn("lot", F.expr(f"xxhash64({seed}L, {row_id})")).withColumn(
-        "bucket", F.shiftright("lot", 64 - BUCKET_BITS)
-    )
+    lot = F.xxhash64(F.lit(seed), fingerprint(key))
+    drawn = rows.withColumns({"lot": lot, "bucket": F.shiftright(lot, 64 - BUCKET_BITS)})
 
     stratum = Window.partitionBy(*strata)
-    buckets = (
+    last_buckets = cut_lineage(
         drawn.groupBy(*strata, "bucket")
         .count()
         .withColumn("ahead", F.sum("count").over(stratum.orderBy("bucket")) - F.col("count"))
         .withColumn("stratum_size", F.sum("count").over(stratum))
-        .selectExpr(*strata, "bucket", "ahead", "stratum_size", f"{quota} AS quota")
-        .where("ahead < quota")
+        .withColumn("quota", F.expr(quota))
+        .where("ahead < quota AND quota <= ahead + count")
+        .withColumnRenamed("bucket", "last_bucket")
     )
-    by_lot = Window.partitionBy("bucket", *strata).orderBy("lot", row_id)
+    by_lot = Window.partitionBy("bucket", *strata).orderBy("lot", *key)
     return (
-        join_nulls_equal(drawn, buckets, [*strata, "bucket"])
-        .withColumn("place", F.col("ahead") + F.row_number().over(by_lot))
-        .where("place <= quota")
+        join_nulls_equal(drawn, broadcast_if_small(last_buckets), strata)
+        .where("bucket <= last_bucket")
+        .withColumn("place", F.row_number().over(by_lot))
+        .where("bucket < last_bucket OR ahead + place <= quota")
         .select(*rows.columns, F.expr("stratum_size / quota AS weight"))
     )

@@ -21,8 +21,8 @@ def with_next_event(
     """
     marks = (
         events.toDF(key, time)
-        .selectExpr(key, time, f"{time} AS event")
-        .union(probes.selectExpr(key, time, "NULL"))
+        .selectExpr(key, time, f"{time} AS event", "false AS is_asked")
+        .union(probes.selectExpr(key, time, "NULL", "true"))
         .where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
         .withColumn("day", F.to_date(time))
     )
@@ -30,8 +30,11 @@ def with_next_event(
     def first_event_after(step: str, *within: str) -> DataFrame:
         later = Window.partitionBy(key, *within).orderBy(F.desc(step))
         later = later.rowsBetween(Window.unboundedPreceding, -1)
-        firsts = marks.groupBy(key, *within, step).agg(F.expr("min(event) AS event"))
-        return firsts.withColumn(f"after_{step}", F.min("event").over(later)).drop("event")
+        firsts = marks.groupBy(key, *within, step).agg(
+            F.expr("min(event) AS event"), F.expr("bool_or(is_asked) AS is_asked")
+        )
+        answered = firsts.withColumn(f"after_{step}", F.min("event").over(later))
+        return answered.where("is_asked").drop("event", "is_asked")
 
     answers = (
         first_event_after(time, "day")

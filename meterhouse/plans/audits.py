@@ -69,7 +69,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the trips that are one ride resent, which exact deduplication keeps apart."""
-    return near_duplicates.cluster_resent_trips(inputs.trips(spark, data_dir))
+    return near_duplicates.cluster_resent_trips(_with_trip_id(inputs.staged(spark, data_dir)))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +95,16 @@ def fare_component_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _models(spark: SparkSession, data_dir: str) -> checks.Models:
     staged = inputs.staged(spark, data_dir)
     return {
-        "staged_trips": staged.withColumn("trip_id", models.trip_id()),
+        "staged_trips": _with_trip_id(staged),
         "fact_trips": models.fact_trips(staged),
         "dim_vendors": models.dim_vendors(staged),
         "dim_zones": inputs.zones(spark, data_dir),
     }
 
 
+def _with_trip_id(staged: DataFrame) -> DataFrame:
+    return staged.withColumn("trip_id", models.trip_id())
+
+
 def _declared(kind: type[checks.Check], *model_names: str) -> list[checks.Check]:
     return [c for c in WAREHOUSE_CHECKS if isinstance(c, kind) and c.model in model_names]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import folders
 from meterhouse.services import SERVICES, Service
-from meterhouse.session import run_concurrently, tune
+from meterhouse.session import run_concurrently, size_shuffles, tune
 from meterhouse.sources.archive import restore_files
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.lookups import write_lookup_csv
@@ -28,7 +28,9 @@ DELIVERED_IN_FIRST_YEAR = f"file_month < DATE '{NEW_YEAR.date()}'"
 
 def dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """Open the raw tables for a job, with the session tuned for it."""
-    return Dataset(tune(spark), data_dir)
+    data = Dataset(tune(spark), data_dir)
+    size_shuffles(spark, lambda: folders.total_size(spark, data_dir))
+    return data
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

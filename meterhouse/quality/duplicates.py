@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.folders import cut_lineage
-from meterhouse.functions.keys import UTC_SUFFIX, row_hash_hex
+from meterhouse.functions.keys import UTC_SUFFIX, row_hash_hex, row_text
 from meterhouse.functions.labels import names_that_hold
 from meterhouse.functions.times import month_of
 from meterhouse.operators.dedup import possible_repeats, times_first
-from meterhouse.operators.relational import join_nulls_equal, union_all
-from meterhouse.services import BILLED_KEY, GREEN, METERED_KEY, RIDE, RIDE_KEY
+from meterhouse.operators.relational import join_nulls_equal
+from meterhouse.services import BILLED_KEY, GREEN, METERED_KEY, RIDE, RIDE_KEY, TIME_COLUMNS
 from meterhouse.warehouse.models import TRIP_DETAILS, TRIP_KEY, trip_id
 
 
@@ -47,12 +47,22 @@ def compare_trip_keys(deliveries: DataFrame) -> DataFrame:
 
 
 def row_hash_collisions(deliveries: DataFrame) -> DataFrame:
-    """Find the load hashes that different trips share, under either load profile."""
+    """Find the load hashes that different trips share, under either load profile.
+
+    Rows with one hash have the same times, whichever of the two is null, and the same text
+    apart from these. That is much cheaper to compare than the hash, whose times must be spelled.
+    """
 
     def collisions(profile: str, key: tuple[str, ...], time_suffix: str) -> DataFrame:
+        parts = {
+            "first_time": F.coalesce(*TIME_COLUMNS),
+            "last_time": F.coalesce(*reversed(TIME_COLUMNS)),
+            "rest": row_text(deliveries, [name for name in key if name not in TIME_COLUMNS]),
+        }
         row_id = row_hash_hex(deliveries, key, time_suffix=time_suffix)
         return (
-            deliveries.groupBy("service", row_id.alias("unique_row_id"), *key)
+            possible_repeats(deliveries.withColumns(parts), ["service", *parts])
+            .groupBy("service", row_id.alias("unique_row_id"), *key)
             .agg(F.expr("count(*) AS copies"), F.expr("min(file_month) AS first_month"))
             .groupBy("service", F.lit(profile).alias("profile"), "unique_row_id")
             .agg(
@@ -63,7 +73,7 @@ def row_hash_collisions(deliveries: DataFrame) -> DataFrame:
             .where("distinct_keys > 1")
         )
 
-    return union_all([collisions("key5", RIDE_KEY, UTC_SUFFIX), collisions("key7", METERED_KEY, "")])
+    return collisions("key5", RIDE_KEY, UTC_SUFFIX).union(collisions("key7", METERED_KEY, ""))
 
 
 def dropped_corrections(deliveries: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ TILE_CELLS = 600
 def cluster_resent_trips(trips: DataFrame, tolerance_seconds: int = 5) -> DataFrame:
     """Return ``trip_id``, ``cluster_id`` and ``cluster_size`` for trips linked to another.
 
-    Links chain without limit. A cluster's id is its smallest trip id.
+    Links chain without limit. A cluster's id is its smallest trip id. ``trips`` may hold exact
+    copies, so staged rows with their trip ids need not be deduplicated first.
     """
     cell_seconds = tolerance_seconds + 1
     timed = filter_not_null(trips, *LANE, "pickup_datetime", "dropoff_datetime").select(
@@ -40,13 +41,13 @@ def cluster_resent_trips(trips: DataFrame, tolerance_seconds: int = 5) -> DataFr
     spans = timed.groupBy(*SPAN).agg(
         F.expr(f"floor(pickup / {cell_seconds}) AS pickup_cell"),
         F.expr("struct(pickup, min(dropoff) AS earliest, max(dropoff) AS latest) AS span"),
-        F.expr("count(*) AS trip_count"),
+        F.expr("count(*) AS row_count"),
     )
     runs = cut_lineage(_runs_within_tiles(spans, tolerance_seconds))
     components = connected_components(_links_between_runs(runs, tolerance_seconds))
 
     members = timed.join(broadcast_if_small(runs.select(*SPAN, "run")), list(SPAN))
-    members = cut_lineage(relabel(members.select("trip_id", "run"), "run", components))
+    members = cut_lineage(relabel(members.select("trip_id", "run").distinct(), "run", components))
     clusters = members.groupBy("run").agg(
         F.expr("min(trip_id) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
@@ -74,7 +75,7 @@ def _runs_within_tiles(spans: DataFrame, tolerance: int) -> DataFrame:
         .withColumns(
             {"previous": F.lag("span").over(in_time), "next_pickup": F.lead("pickup").over(in_time)}
         )
-        .where(f"trip_count > 1 OR {has_neighbour} OR {on_border}")
+        .where(f"row_count > 1 OR {has_neighbour} OR {on_border}")
         .withColumn("run", F.last(F.expr(head), ignorenulls=True).over(in_time))
         .select(*SPAN, "pickup_cell", "span", "run")
     )

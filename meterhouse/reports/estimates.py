@@ -10,6 +10,7 @@ from meterhouse.functions.times import month_key, month_of
 from meterhouse.operators.relational import filter_not_null
 from meterhouse.operators.sampling import stratified_sample
 from meterhouse.services import RIDE_KEY
+from meterhouse.warehouse.models import TRIP_KEY
 
 # A sketch of 2^14 registers takes 16 kB and is off by 0.8% on average.
 SKETCH_BITS = 14
@@ -72,4 +73,4 @@ def frequent_routes(deliveries: DataFrame, min_share: float = 0.002) -> DataFram
 def trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Draw a repeatable, weighted sample that covers every service and pickup month."""
     dated = trips.withColumn("pickup_month", month_of("pickup_datetime"))
-    return stratified_sample(dated, ["service_type", "pickup_month"], "trip_id", fraction, seed)
+    return stratified_sample(dated, ["service_type", "pickup_month"], TRIP_KEY, fraction, seed)

@@ -15,6 +15,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 STARTUP_SETTINGS = {
+    # Loads and streams repeat their plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,6 +24,10 @@ STARTUP_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 16
 
+# About three million trips, which take half a gigabyte while they are deduplicated.
+PARQUET_BYTES_PER_SHUFFLE_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,8 +49,6 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.codegen.hugeMethodLimit": 8000,
         # Split a join's hot partition even if that costs the next step another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
-        # A trip takes about 20 bytes in Parquet and ten times that while it is deduplicated.
-        "spark.sql.files.maxPartitionBytes": "32m",
         # List the folders of a table with daily partitions in one wave, not in a task for each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(
             spark.sparkContext.defaultParallelism, MAX_CONCURRENT_JOBS
@@ -56,6 +60,14 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, parquet_bytes: Callable[[], int]) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session has chosen one."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = min(parquet_bytes() // PARQUET_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, cores))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn bookkeeping rows, such as one per file, into a DataFrame whose size Spark knows."""
     struct = StructType.fromDDL(schema)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse import folders
 from meterhouse.functions.times import month_of
-from meterhouse.operators.dedup import times_first
+from meterhouse.operators.dedup import possible_repeats, times_first
 from meterhouse.operators.merge import upsert
 from meterhouse.services import Service
 from meterhouse.session import small_frame
@@ -21,7 +20,6 @@ from meterhouse.warehouse.staging import stage_services
 
 FACT_TABLE = "fact_trips_by_month"
 DELIVERY = ("service_type", "file_month")
-OUTCOMES = ("inserted", "updated", "unchanged")
 MERGE_LOG_SCHEMA = (
     "service_type string, file_month date, staged_rows bigint, inserted bigint, updated bigint, "
     "unchanged bigint, entry int, finished boolean"
@@ -64,20 +62,16 @@ def merge_deliveries(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     entries = merge_log.read().selectExpr("service_type", "string(file_month)", "finished").collect()
     finished = [delivery for *delivery, is_finished in entries if is_finished]
     pending = staged.where(f"NOT ({in_partitions(DELIVERY, finished)})")
+    counts = sorted(_count_changes(table.read_partitions_of(_with_partition(pending)), pending))
 
-    with folders.scratch_folder(spark, "fact_merge") as scratch:
-        steps = _merge_steps(table.read_partitions_of(_with_partition(pending)), pending)
-        steps = folders.cut_lineage(steps, f"{scratch}/steps")
-        counts = sorted(_count_outcomes(steps).collect())
+    def log_counts(is_finished: bool) -> None:
+        rows = ((*row, n, is_finished) for n, row in enumerate(counts, start=len(entries)))
+        merge_log.append(small_frame(spark, rows, MERGE_LOG_SCHEMA).coalesce(1))
 
-        def log_counts(is_finished: bool) -> None:
-            rows = ((*row, n, is_finished) for n, row in enumerate(counts, start=len(entries)))
-            merge_log.append(small_frame(spark, rows, MERGE_LOG_SCHEMA).coalesce(1))
-
-        if counts:
-            log_counts(is_finished=False)
-            table.rewrite_partitions(_with_partition(models.with_id_and_names(steps.where("is_last"))))
-            log_counts(is_finished=True)
+    if counts:
+        log_counts(is_finished=False)
+        upsert_facts(warehouse, pending.drop("file_month"))
+        log_counts(is_finished=True)
     return _merge_report(merge_log.read())
 
 
@@ -85,40 +79,39 @@ def _with_partition(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pickup_month", month_of("pickup_datetime"))
 
 
-def _merge_steps(stored: DataFrame, pending: DataFrame) -> DataFrame:
-    """Return each trip as it stands after each of its deliveries, with that merge's ``outcome``.
+def _count_changes(stored: DataFrame, pending: DataFrame) -> list[Row]:
+    """Count each delivery's rows, and the trips that it inserts, updates and leaves unchanged.
 
-    The stored row, which has no month, comes first. A trip has one row per month by now, so the
-    window is small however many copies there were.
+    Every row inserts a trip unless it is a further copy, so only copies are looked at closely.
+    They are reduced to one row per trip and month; the stored row has no month and comes first.
     """
-    key = times_first(pending, TRIP_KEY)
-    delivered = pending.groupBy(*key, "file_month").agg(
+    copies = possible_repeats(pending.unionByName(stored, allowMissingColumns=True), TRIP_KEY)
+    key = times_first(copies, TRIP_KEY)
+    monthly = copies.groupBy(*key, "file_month").agg(
         F.expr("count(*) AS copies"), *(F.expr(f"min({c}) AS {c}") for c in TRIP_DETAILS)
     )
-    stored = stored.selectExpr(*key, *TRIP_DETAILS)
-    in_turn = f"PARTITION BY {', '.join(key)} ORDER BY file_month NULLS FIRST"
-    earlier = f"OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    compared = delivered.unionByName(stored, allowMissingColumns=True).selectExpr(
-        "*",
-        f"count(*) {earlier} = 0 AS is_first",
-        f"lead(file_month) OVER ({in_turn}) IS NULL AS is_last",
-        *(f"min({name}) {earlier} AS old_{name}" for name in TRIP_DETAILS),
+    earlier = f"""OVER (PARTITION BY {", ".join(key)} ORDER BY file_month NULLS FIRST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    lowers = " OR ".join(f"coalesce({c} < min({c}) {earlier}, {c} IS NOT NULL)" for c in TRIP_DETAILS)
+    merges = monthly.selectExpr(
+        *DELIVERY, "copies", f"count(*) {earlier} > 0 AS is_known", f"{lowers} AS lowers"
     )
-    stays = " AND ".join(f"least({name}, old_{name}) <=> old_{name}" for name in TRIP_DETAILS)
-    return compared.selectExpr(
-        *(*key, "file_month", "copies", "is_last"),
-        f"CASE WHEN is_first THEN 'inserted' WHEN {stays} THEN 'unchanged' ELSE 'updated' END outcome",
-        *(f"least({name}, old_{name}) AS {name}" for name in TRIP_DETAILS),
+    return (
+        pending.select(*DELIVERY)
+        .unionByName(merges.where("file_month IS NOT NULL"), allowMissingColumns=True)
+        .groupBy(*DELIVERY)
+        .agg(
+            F.expr("count_if(copies IS NULL) AS staged_rows"),
+            F.expr("sum(coalesce(-copies, 1)) + count_if(NOT is_known) AS inserted"),
+            F.expr("count_if(is_known AND lowers) AS updated"),
+            F.expr("count_if(is_known AND NOT lowers) AS unchanged"),
+        )
+        .collect()
     )
 
 
-def _count_outcomes(steps: DataFrame) -> DataFrame:
-    outcomes = (F.expr(f"count_if(outcome = '{outcome}')") for outcome in OUTCOMES)
-    return steps.where("file_month IS NOT NULL").groupBy(*DELIVERY).agg(F.sum("copies"), *outcomes)
-
-
 def _merge_report(merge_log: DataFrame) -> DataFrame:
-    first_entry = F.expr(f"min(struct(entry, staged_rows, {', '.join(OUTCOMES)})) AS first")
+    first_entry = F.expr("min(struct(entry, staged_rows, inserted, updated, unchanged)) AS first")
     so_far = Window.partitionBy("service_type").orderBy("entry")
     return (
         merge_log.groupBy(*DELIVERY)

@@ -132,7 +132,7 @@ def test_a_sample_has_exact_sizes_and_depends_only_on_its_seed(spark):
     rows = small_frame(spark, enumerate(members), "id int, stratum int")
 
     def draw(frame, seed):
-        return bag(stratified_sample(frame, ["stratum"], "id", 0.07, seed))
+        return bag(stratified_sample(frame, ["stratum"], ["id"], 0.07, seed))
 
     sample = draw(rows, 1)
     assert Counter(stratum for _, stratum, _ in sample) == {None: 1, 1: 7, 2: 8, 3: 14000}

@@ -7,7 +7,7 @@ import pytest
 
 from meterhouse import folders
 from meterhouse.operators.merge import MergeAudit, insert_new_rows, replace_by_key
-from meterhouse.session import small_frame, tune
+from meterhouse.session import size_shuffles, small_frame, tune
 from meterhouse.tables import Table
 from tests.builders import Stop, bag, forget_catalog, local_path, values
 
@@ -101,6 +101,14 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_tuning_respects_what_a_session_has_chosen(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
-    assert tune(session).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    assert tune(session).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
     assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
+def test_shuffles_are_sized_once_and_by_the_input(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    for size in (1 << 40, 1):
+        size_shuffles(session, lambda size=size: size)
+        assert session.conf.get("spark.sql.shuffle.partitions") == "16384"
