@@ -4,8 +4,6 @@ Every command prints what it did. It exits with 1 if a file or a data check fail
 scheduler can tell, and with 2 if it was asked for something that cannot be done.
 """
 
-from __future__ import annotations
-
 import argparse
 import logging
 from collections.abc import Callable, Iterable, Sequence

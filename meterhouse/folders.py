@@ -3,8 +3,6 @@
 Only names, sizes and small markers pass through here. Rows are read and written by executors.
 """
 
-from __future__ import annotations
-
 import logging
 import tempfile
 import uuid

@@ -47,7 +47,10 @@ def score_trips(trips: DataFrame, zones: DataFrame, threshold: float = 5.0) -> D
     placed = join_zone(trips, zones, "pickup_location_id", "left", borough="borough")
     measured = cut_lineage(
         placed.withColumn("seconds", trip_seconds()).selectExpr(
-            *("trip_id", "service_type", *ROUTE_PEERS, "borough"),
+            "trip_id",
+            "service_type",
+            *ROUTE_PEERS,
+            "borough",
             "hour(pickup_datetime) AS hour",
             "floor(ln(trip_distance) * 4) AS distance_band",
             *(f"{sql} AS {sign}" for sign, sql in SIGNS.items()),

@@ -55,5 +55,6 @@ def forecast_zone_demand(
     return (
         demand.where("age <= 0")
         .join(forecasts, ["location_id", "weekday"])
-        .selectExpr("location_id", "day", "trip_count actual_trips", "naive_trips", "forecast_trips")
+        .withColumnRenamed("trip_count", "actual_trips")
+        .select("location_id", "day", "actual_trips", "naive_trips", "forecast_trips")
     )

@@ -1,6 +1,4 @@
-"""Fitting a linear MLlib model to weighted cells, and scoring rows with it as a plain expression."""
-
-from __future__ import annotations
+"""Fitting a linear MLlib model to weighted cells, and turning it into a plain expression."""
 
 import logging
 from collections.abc import Sequence

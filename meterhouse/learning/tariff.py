@@ -1,7 +1,5 @@
 """Recovering each service's standard tariff from its trips by least squares."""
 
-from __future__ import annotations
-
 import math
 from fractions import Fraction
 from itertools import combinations_with_replacement

@@ -53,7 +53,7 @@ def predict_durations(
         F.expr("avg(ln(actual_minutes)) AS label"),
         *(F.expr(f"avg({name}) AS {name}") for name in numbers),
     )
-    score = fit_linear_score(LinearRegression(), cells, list(categories), list(numbers), PRIOR_TRIPS)
+    score = fit_linear_score(LinearRegression(), cells, categories, numbers, PRIOR_TRIPS)
     minutes = F.least(F.greatest(F.exp(score), F.lit(1 / 60)), F.lit(limits.max_seconds / 60))
     return later.select("trip_id", "actual_minutes", minutes.alias("predicted_minutes"))
 
@@ -79,7 +79,7 @@ def predict_generous_tips(trips: DataFrame, zones: DataFrame, cutoff: datetime)
 
     outcome = F.expr("double(generous) AS label")
     cells = earlier.groupBy(*categories, outcome).agg(F.expr("count(*) AS weight"))
-    log_odds = fit_linear_score(LogisticRegression(tol=1e-4), cells, list(categories), [], PRIOR_TRIPS)
+    log_odds = fit_linear_score(LogisticRegression(tol=1e-4), cells, categories, (), PRIOR_TRIPS)
     return later.select("trip_id", "generous", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 

@@ -34,7 +34,8 @@ def zone_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
         *ROUTE, trip_seconds().alias("seconds")
     )
     medians = exact_percentiles(durations, ROUTE, "seconds", {"median": 0.5}, interpolate=False)
-    routes = cut_lineage(in_known_zones(medians, zones, *ROUTE).select(*ROUTE, "median").toDF(*EDGE))
+    known = in_known_zones(medians, zones, *ROUTE)
+    routes = cut_lineage(known.select(*ROUTE, "median").toDF(*EDGE))
     paths = graphs.shortest_paths(zones.select("location_id"), routes)
     return paths.join(routes, ["source", "target"], "left").toDF(
         "from_location_id", "to_location_id", "seconds", "legs", "direct_seconds"

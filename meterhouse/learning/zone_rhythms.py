@@ -29,7 +29,9 @@ def zone_profile_clusters(
     )
     squares = "zip_with(profile, centre, (share, usual) -> pow(share - usual, 2))"
     return assigned.join(centres, "cluster").selectExpr(
-        *("location_id", "trip_count", "cluster_id"),
+        "location_id",
+        "trip_count",
+        "cluster_id",
         f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square)) AS distance",
     )
 

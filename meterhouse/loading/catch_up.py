@@ -1,7 +1,5 @@
 """Loading every scheduled month that has not been processed yet, with a stored audit."""
 
-from __future__ import annotations
-
 from datetime import date
 
 from pyspark.sql import DataFrame

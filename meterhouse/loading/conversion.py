@@ -1,7 +1,5 @@
 """Converting monthly CSV files to Parquet once, and building raw tables from the outputs."""
 
-from __future__ import annotations
-
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse import folders
-from meterhouse.functions.quoting import literal, quoted
+from meterhouse.functions.quoting import quoted
 from meterhouse.services import SERVICES, TIME, Service
 from meterhouse.session import run_concurrently
 from meterhouse.sources.inference import infer_columns
@@ -109,7 +107,7 @@ def build_raw_tables(warehouse: Warehouse, target: str) -> dict[Service, DataFra
 
 def _typed_rows(spark: SparkSession, file: TripFile, columns: Sequence[Row]) -> DataFrame:
     """Cast a file's fields to their inferred types, which are known to fit them all."""
-    lines = read_lines(spark, [file]).select("line").where(f"line NOT IN ('', {literal(file.header)})")
+    lines = read_lines(spark, [file]).select("line").where(~F.col("line").isin("", file.header))
     if repeats := columns[0].header_repeats:
         lines = lines.union(spark.range(repeats).select(F.lit(file.header)))
 

@@ -16,7 +16,9 @@ def store_by_pickup_date(warehouse: Warehouse, service: Service, raw: DataFrame)
     return table.replace(raw.withColumn("pickup_date", F.to_date(service.pickup)))
 
 
-def pickups_between(stored: DataFrame, service: Service, start: datetime, end: datetime) -> DataFrame:
+def pickups_between(
+    stored: DataFrame, service: Service, start: datetime, end: datetime
+) -> DataFrame:
     """Read the pickups from ``start`` inclusive to ``end`` exclusive.
 
     Spark cannot tell that ``pickup_date`` follows from the time, so the range is put to both.

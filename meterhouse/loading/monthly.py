@@ -4,8 +4,6 @@ Any number of months is loaded in one pass, with the result of loading them one
 gets all its rows from the first good file that has it, unless the table has it already.
 """
 
-from __future__ import annotations
-
 import logging
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence

@@ -1,7 +1,5 @@
 """Full refreshes: jobs that replace a table by what their input holds now."""
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Sequence
 from functools import partial

@@ -24,7 +24,9 @@ def expand_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns(
         {"first_month": parse_month("start_month"), "last_month": parse_month("end_month")}
     ).select(
-        *("request_id", "requested_at", "service"),
+        "request_id",
+        "requested_at",
+        "service",
         refusal.alias("refusal"),
         F.explode_outer(months).alias("file_month"),
     )
@@ -64,8 +66,11 @@ def run_requests(loader: MonthlyLoader, requests: DataFrame) -> DataFrame:
         (outcome for some in run_concurrently(spark, load, SERVICES) for outcome in some),
         "service string, file_month date, loaded_by bigint, outcome string, inserted bigint",
     )
-    return expanded.join(broadcast_if_small(outcomes), ["service", "file_month"], "left").selectExpr(
-        *("request_id", "file_month", "service"),
+    answered = expanded.join(broadcast_if_small(outcomes), ["service", "file_month"], "left")
+    return answered.selectExpr(
+        "request_id",
+        "file_month",
+        "service",
         "coalesce(refusal, outcome, 'missing') AS status",
         "if(request_id = loaded_by, inserted, 0L) AS rows_inserted",
     )

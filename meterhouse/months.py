@@ -1,7 +1,5 @@
 """Months as job parameters. A month is held as the date of its first day."""
 
-from __future__ import annotations
-
 import re
 from datetime import date
 

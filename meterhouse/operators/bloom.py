@@ -4,8 +4,6 @@ All bits of a key lie in one word (Putze, Sanders and Singler, WEA 2007). Buildi
 is then an aggregation, and asking it is a single join.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame

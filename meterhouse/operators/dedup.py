@@ -48,7 +48,8 @@ def dedup_min(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     ]
     if not smallest:
         return rows.distinct()
-    return rows.groupBy(*times_first(rows, key)).agg(*smallest).selectExpr(*map(quoted, rows.columns))
+    groups = rows.groupBy(*times_first(rows, key))
+    return groups.agg(*smallest).selectExpr(*map(quoted, rows.columns))
 
 
 def keep_greatest(
@@ -62,4 +63,5 @@ def keep_greatest(
     rest = [name for name in rows.columns if name not in (*key, *order, *summaries)]
     greatest = F.expr(f"max(struct({', '.join(map(quoted, [*order, *rest]))})) AS greatest")
     extra = [summary.alias(name) for name, summary in summaries.items()]
-    return rows.groupBy(*times_first(rows, key)).agg(greatest, *extra).select(*key, "greatest.*", *summaries)
+    groups = rows.groupBy(*times_first(rows, key))
+    return groups.agg(greatest, *extra).select(*key, "greatest.*", *summaries)

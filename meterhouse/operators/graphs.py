@@ -74,7 +74,8 @@ def _page_rank_by_joins(
     edges = cut_lineage(edges)
     totals = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS total"))
     size = nodes.count()
-    scores = nodes.join(totals, "node", "left").selectExpr("*", f"1 / {size} AS score", "2d AS change")
+    start = {"score": F.lit(1 / size), "change": F.lit(1.0)}
+    scores = nodes.join(totals, "node", "left").withColumns(start)
     while True:
         scores = cut_lineage(scores)
         change, walking = scores.selectExpr("sum(change)", "sum(nvl2(total, score, 0))").first()

@@ -34,7 +34,10 @@ def profile_columns(rows: DataFrame, by: Sequence[str]) -> DataFrame:
             .groupBy(*by, "column_name", "value")
             .count()
             .selectExpr(
-                *(*by, "column_name", "count", "value IS NULL AS is_null"),
+                *by,
+                "column_name",
+                "count",
+                "value IS NULL AS is_null",
                 f"CAST({number} AS double) AS number",
                 f"CAST({time} AS timestamp_ntz) AS time",
             )
@@ -47,7 +50,10 @@ def profile_columns(rows: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr("sum(count) AS row_count"),
             F.expr("sum(if(is_null, count, 0)) AS null_count"),
             F.expr("count_if(NOT is_null) AS distinct_count"),
-            *(F.expr(f"{end}({c}) AS {end}_{c}") for c in ("number", "time") for end in ("min", "max")),
+            F.expr("min(number) AS min_number"),
+            F.expr("max(number) AS max_number"),
+            F.expr("min(time) AS min_time"),
+            F.expr("max(time) AS max_time"),
         )
     )
 

@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame], *, by_name: bool = True) -> DataFrame
     return reduce(DataFrame.unionByName if by_name else DataFrame.union, frames)
 
 
+def columns_first(rows: DataFrame, *columns: str) -> DataFrame:
+    """Move some columns to the front, such as the partition columns that a table keeps last."""
+    return rows.select(*columns, *(name for name in rows.columns if name not in columns))
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

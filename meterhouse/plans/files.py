@@ -47,7 +47,8 @@ def external_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
         landing.land_files(spark, source, landed, find_trip_files(spark, source))
 
     def query(service: Service) -> DataFrame:
-        return external.query_in_place(warehouse, service, list_trip_files(spark, landed, [service]))
+        files = list_trip_files(spark, landed, [service])
+        return external.query_in_place(warehouse, service, files)
 
     return stack_services(inputs.per_service(spark, query))
 

@@ -1,8 +1,6 @@
 """The inputs that many jobs derive from a dataset folder."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from typing import TypeVar
@@ -58,7 +56,7 @@ def by_delivery_year(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return raw.where(DELIVERED_IN_FIRST_YEAR), raw.where(f"NOT ({DELIVERED_IN_FIRST_YEAR})")
 
 
-def per_service(spark: SparkSession, job: Callable[[Service], Result]) -> Mapping[Service, Result]:
+def per_service(spark: SparkSession, job: Callable[[Service], Result]) -> dict[Service, Result]:
     """Run a job for both services side by side."""
     return dict(zip(SERVICES, run_concurrently(spark, job, SERVICES)))
 

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import folders
 from meterhouse.loading import corrections, daily_partitions, refresh
 from meterhouse.loading.catch_up import catch_up
-from meterhouse.loading.monthly import APPEND_ONLY, PARTITIONED, MonthlyLoader, with_hex_ids
+from meterhouse.loading.monthly import (
+    APPEND_ONLY,
+    PARTITIONED,
+    MonthlyLoader,
+    audit_frame,
+    with_hex_ids,
+)
 from meterhouse.loading.requests import run_requests
 from meterhouse.months import months_from_to
 from meterhouse.operators.merge import insert_new_rows
@@ -49,20 +55,22 @@ def load_month_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do every monthly run of the partitioned load over the warehouse's years, and account."""
     months = months_from_to(inputs.FIRST_DAY, inputs.LAST_DAY)
-    runs = {s: [datetime.combine(month, at) for month in months] for s, at in SCHEDULE.items()}
     with inputs.published_files(spark, data_dir) as source:
         loader = MonthlyLoader(Warehouse.fresh(spark), source, PARTITIONED)
-        loads = inputs.per_service(spark, lambda service: loader.run_scheduled(service, *runs[service]))
-    rows = (
-        (done.service, run, done.filename, done.status, done.rows_read, done.rows_inserted, done.dates_touched)
-        for service in runs
-        for run, done in zip(runs[service], loads[service])
-    )
-    schema = (
-        "service string, logical_date timestamp_ntz, filename string, status string, "
-        "rows_read bigint, rows_inserted bigint, dates_touched bigint"
-    )
-    return small_frame(spark, rows, schema)
+
+        def run_schedule(service: Service) -> DataFrame:
+            runs = (datetime.combine(month, SCHEDULE[service]) for month in months)
+            return audit_frame(spark, loader.run_scheduled(service, *runs)).selectExpr(
+                "service",
+                f"CAST(file_month || ' {SCHEDULE[service]}' AS timestamp_ntz) AS logical_date",
+                "filename",
+                "status",
+                "rows_read",
+                "rows_inserted",
+                "dates_touched",
+            )
+
+        return union_all(inputs.per_service(spark, run_schedule).values())
 
 
 def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +84,13 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
         audits = inputs.per_service(spark, in_two_sittings)
     return union_all(audits.values()).selectExpr(
-        *("service", "file_month", "status", "rows_read AS rows_staged"),
-        *("rows_before", "rows_inserted", "rows_after"),
+        "service",
+        "file_month",
+        "status",
+        "rows_read AS rows_staged",
+        "rows_before",
+        "rows_inserted",
+        "rows_after",
     )
 
 
@@ -121,7 +134,8 @@ def revenue_from_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trips_and_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the green trips from Parquet and the zones from CSV, and count both tables."""
-    warehouse, trips_path = Warehouse.fresh(spark), inputs.dataset(spark, data_dir).path(GREEN.table_name)
+    warehouse = Warehouse.fresh(spark)
+    trips_path = inputs.dataset(spark, data_dir).path(GREEN.table_name)
     with inputs.zone_file(spark, data_dir) as zones_path:
         refresh.ingest_trips_and_zones(warehouse, trips_path, zones_path)
         counts = refresh.ingest_trips_and_zones(warehouse, trips_path, zones_path)

@@ -1,6 +1,7 @@
 SELECT column_name,
        CASE totals.type
-           WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(totals.type)
+           WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+               ELSE lower(totals.type)
        END AS data_type,
        totals.row_count,
        totals.row_count - totals.filled AS null_count,

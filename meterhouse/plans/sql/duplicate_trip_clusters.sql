@@ -2,7 +2,8 @@
 WITH RECURSIVE links AS (
     SELECT one.trip_id, other.trip_id AS partner
     FROM fact_trips AS one
-    JOIN fact_trips AS other USING (service_type, vendor_id, pickup_location_id, dropoff_location_id)
+    JOIN fact_trips AS other USING (service_type, vendor_id, pickup_location_id,
+        dropoff_location_id)
     WHERE abs(date_diff('second', one.pickup_datetime, other.pickup_datetime)) <= 5
       AND abs(date_diff('second', one.dropoff_datetime, other.dropoff_datetime)) <= 5
 ), reached AS (

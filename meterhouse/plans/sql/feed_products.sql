@@ -4,6 +4,7 @@ SELECT *
 FROM (
     SELECT response_id, fetched_at,
            generate_subscripts(items, 1)::INT AS position, unnest(items) AS product
-    FROM (SELECT *, document -> '$.products[*]' AS items FROM judged_responses WHERE problem IS NULL)
+    FROM (SELECT *, document -> '$.products[*]' AS items FROM judged_responses
+        WHERE problem IS NULL)
 )
 WHERE json_type(product) = 'OBJECT'

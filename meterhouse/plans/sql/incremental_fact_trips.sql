@@ -11,8 +11,8 @@ WITH monthly AS (
     FROM monthly
 ), compared AS (
     SELECT service_type, file_month, copies,
-           row(rate_code_id, store_and_fwd_flag, trip_type, extra, mta_tax, tip_amount, tolls_amount,
-               ehail_fee, improvement_surcharge, payment_type)::TEXT AS state,
+           row(rate_code_id, store_and_fwd_flag, trip_type, extra, mta_tax, tip_amount,
+               tolls_amount, ehail_fee, improvement_surcharge, payment_type)::TEXT AS state,
            lag(state) OVER (PARTITION BY trip_id ORDER BY file_month) AS state_before
     FROM merged
 )

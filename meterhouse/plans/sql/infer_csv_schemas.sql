@@ -5,7 +5,8 @@ SELECT file_name, position::INT AS position, column_name,
                 THEN 'bigint'
             WHEN bool_and(text SIMILAR TO '-?(\d+\.?\d*|\.\d+)') THEN 'double'
             WHEN count(text) = count(try_cast(text AS TIMESTAMP))
-                FILTER (text SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d' AND text >= '0001')
+                FILTER (text SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d'
+                    AND text >= '0001')
                 THEN 'timestamp'
             ELSE 'string' END AS data_type,
        count(text) AS value_count,

@@ -2,7 +2,8 @@
 -- uses: fact_trips
 WITH pieces AS (
     SELECT service_type, pickup_datetime, dropoff_datetime,
-           unnest(range(pickup_datetime::DATE::TIMESTAMP, dropoff_datetime, INTERVAL 1 DAY)) AS midnight
+           unnest(range(pickup_datetime::DATE::TIMESTAMP, dropoff_datetime, INTERVAL 1 DAY))
+               AS midnight
     FROM fact_trips
     WHERE dropoff_datetime > pickup_datetime
 ), changes (service_type, midnight, moment, change) AS (
@@ -11,7 +12,8 @@ WITH pieces AS (
     SELECT service_type, midnight, dropoff_datetime, -1 FROM pieces
 ), levels AS (
     SELECT service_type, midnight::DATE AS day,
-           sum(change) OVER (PARTITION BY service_type, midnight ORDER BY moment)::BIGINT AS peak_trips,
+           sum(change) OVER (PARTITION BY service_type, midnight ORDER BY moment)::BIGINT
+               AS peak_trips,
            moment AS peak_at
     FROM changes
 )

@@ -8,7 +8,8 @@ SELECT service,
        coalesce(dates, 0) AS dates_touched
 FROM scheduled_months
 LEFT JOIN files_by_position USING (service, file_month, filename)
-LEFT JOIN (SELECT filename, count(*) AS line_count FROM external_csv_table GROUP BY ALL) USING (filename)
+LEFT JOIN (SELECT filename, count(*) AS line_count FROM external_csv_table GROUP BY ALL)
+    USING (filename)
 LEFT JOIN (
     SELECT filename, count(*) AS inserted, count(DISTINCT [pickup_date]) AS dates
     FROM load_month_partitioned

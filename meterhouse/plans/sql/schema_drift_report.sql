@@ -1,6 +1,7 @@
 -- uses: infer_csv_schemas
 WITH pairs AS (
-    SELECT file_name, lag(file_name) OVER (PARTITION BY service ORDER BY file_month) AS previous_file
+    SELECT file_name, lag(file_name) OVER (PARTITION BY service ORDER BY file_month)
+        AS previous_file
     FROM trip_files
     QUALIFY previous_file IS NOT NULL
 ), sides AS (

@@ -9,14 +9,18 @@ SELECT service, place, column_name,
 FROM (
     SELECT service, generate_subscripts(names, 1) AS place, unnest(names) AS column_name
     FROM (VALUES
-        ('green', ['vendorid', 'lpep_pickup_datetime', 'lpep_dropoff_datetime', 'store_and_fwd_flag',
-                   'ratecodeid', 'pulocationid', 'dolocationid', 'passenger_count', 'trip_distance',
-                   'fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount', 'ehail_fee',
-                   'improvement_surcharge', 'total_amount', 'payment_type', 'trip_type',
-                   'congestion_surcharge']),
-        ('yellow', ['vendorid', 'tpep_pickup_datetime', 'tpep_dropoff_datetime', 'passenger_count',
-                    'trip_distance', 'ratecodeid', 'store_and_fwd_flag', 'pulocationid',
-                    'dolocationid', 'payment_type', 'fare_amount', 'extra', 'mta_tax', 'tip_amount',
-                    'tolls_amount', 'improvement_surcharge', 'total_amount', 'congestion_surcharge'])
+        ('green', [
+            'vendorid', 'lpep_pickup_datetime', 'lpep_dropoff_datetime', 'store_and_fwd_flag',
+            'ratecodeid', 'pulocationid', 'dolocationid', 'passenger_count', 'trip_distance',
+            'fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount', 'ehail_fee',
+            'improvement_surcharge', 'total_amount', 'payment_type', 'trip_type',
+            'congestion_surcharge'
+        ]),
+        ('yellow', [
+            'vendorid', 'tpep_pickup_datetime', 'tpep_dropoff_datetime', 'passenger_count',
+            'trip_distance', 'ratecodeid', 'store_and_fwd_flag', 'pulocationid', 'dolocationid',
+            'payment_type', 'fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount',
+            'improvement_surcharge', 'total_amount', 'congestion_surcharge'
+        ])
     ) AS layouts (service, names)
 )

@@ -6,7 +6,8 @@ SELECT service, ride.*,
        lead(file_month) OVER by_month AS valid_to
 FROM (
     SELECT *
-    FROM (SELECT service, ride, file_month, max(total_amount) AS total_amount FROM rides GROUP BY ALL)
+    FROM (SELECT service, ride, file_month, max(total_amount) AS total_amount
+        FROM rides GROUP BY ALL)
     QUALIFY [total_amount] IS DISTINCT FROM
             lag([total_amount]) OVER (PARTITION BY service, ride ORDER BY file_month)
 )

@@ -10,7 +10,8 @@ WITH RECURSIVE routes (origin, destination, direct_seconds) AS (
     UNION ALL
     SELECT origin, destination, longer.cost
     FROM (
-        SELECT paths.origin, routes.destination, min([cost[1] + direct_seconds, cost[2] + 1]) AS cost
+        SELECT paths.origin, routes.destination, min([cost[1] + direct_seconds, cost[2] + 1])
+            AS cost
         FROM paths
         JOIN routes ON routes.origin = paths.destination AND routes.destination != paths.origin
         GROUP BY ALL

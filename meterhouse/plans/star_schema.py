@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.loading.refresh import reload_good_lines
+from meterhouse.operators.relational import columns_first
 from meterhouse.plans import inputs
 from meterhouse.services import GREEN, STAGING_TYPES, YELLOW, Service
 from meterhouse.session import small_frame
@@ -117,8 +118,8 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.store_revenue(warehouse, {s: rows.where(~is_new) for s, rows in raw.items()}, zones)
     delivery = {service: rows.where(is_new) for service, rows in raw.items()}
     incremental.refresh_revenue(warehouse, raw, delivery, zones)
-    key = ("revenue_month", "pickup_location_id", "service_type")
-    return incremental.revenue_table(warehouse).read().selectExpr(*key, f"* EXCEPT ({', '.join(key)})")
+    report = incremental.revenue_table(warehouse).read()
+    return columns_first(report, "revenue_month", "pickup_location_id", "service_type")
 
 
 @contextmanager

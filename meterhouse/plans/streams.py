@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import folders
 from meterhouse.loading.monthly import APPEND_ONLY, MonthlyLoader
+from meterhouse.operators.relational import columns_first
 from meterhouse.plans import inputs
 from meterhouse.services import SERVICES, YELLOW, Service, stack_services
 from meterhouse.sources.archive import restore_files
@@ -24,7 +25,8 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
         loader = MonthlyLoader(Warehouse.fresh(spark), watched, APPEND_ONLY)
         for arrived in (files.where(is_early), files.where(f"NOT ({is_early})")):
             restore_files(arrived, lines, watched)
-            inputs.per_service(spark, lambda s: watch_trip_files(loader, s, files).awaitTermination())
+            for stream in [watch_trip_files(loader, service, files) for service in SERVICES]:
+                stream.awaitTermination()
     return stack_services({service: loader.table(service).read() for service in SERVICES})
 
 
@@ -38,7 +40,8 @@ def stream_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streaming reversals to the charges that they cancel, whichever comes first."""
     warehouse = Warehouse.fresh(spark)
-    trips.track_payments(warehouse, stack_services(_raw_streams(spark, data_dir))).awaitTermination()
+    deliveries = stack_services(_raw_streams(spark, data_dir))
+    trips.track_payments(warehouse, deliveries).awaitTermination()
     return trips.reversal_matches(warehouse)
 
 
@@ -69,7 +72,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, zones = Warehouse.fresh(spark), inputs.zones(spark, data_dir)
     deliveries = stack_services(_raw_streams(spark, data_dir))
     aggregates.track_delivery_quality(warehouse, deliveries, zones).awaitTermination()
-    return warehouse.read("delivery_quality").selectExpr("service", "* EXCEPT (service)")
+    return columns_first(warehouse.read("delivery_quality"), "service")
 
 
 def stream_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +87,4 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _raw_streams(spark: SparkSession, data_dir: str) -> dict[Service, DataFrame]:
-    return dict(inputs.per_service(spark, lambda service: _stream(spark, data_dir, service.table_name)))
+    return inputs.per_service(spark, lambda service: _stream(spark, data_dir, service.table_name))

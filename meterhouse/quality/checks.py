@@ -4,8 +4,6 @@ However many checks there are, each model is scanned once. Every check picks its
 from that scan, and a single aggregation counts them all.
 """
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -101,7 +99,8 @@ def offending_rows(models: Models, checks: Sequence[Check], shown: Sequence[str]
         raise ValueError("Uniqueness is a matter of values, not rows: use offending_values")
     numbered = dict(enumerate(checks))
     orphans = _without_parents(_suspects(models, numbered, shown), models, numbered)
-    return orphans.join(_described(models, numbered), "check").select("column_name", *shown, "value")
+    described = orphans.join(_described(models, numbered), "check")
+    return described.select("column_name", *shown, "value")
 
 
 def offending_values(models: Models, checks: Sequence[Check]) -> DataFrame:
@@ -132,7 +131,9 @@ def quality_report(models: Models, checks: Sequence[Check]) -> DataFrame:
         )
         failures = F.when(F.col("check").isin(list(map(str, runnable))), F.zeroifnull("found"))
     return report.select(
-        *("model", "column_name", "check_name"),
+        "model",
+        "column_name",
+        "check_name",
         failures.alias("failures"),
         failures.eqNullSafe(0).alias("passed"),
     )

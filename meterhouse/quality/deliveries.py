@@ -82,8 +82,9 @@ def fare_component_audit(deliveries: DataFrame) -> DataFrame:
     """Tell, per delivery and vendor, how often and how far totals differ from their charges."""
     charges = " + ".join(f"coalesce({name}, 0)" for name in CHARGES)
     group = ("service", "file_month", "vendorid")
+    amounts = (f"{amount_sql(name)} AS {name}" for name in (*CHARGES, "total_amount"))
     return (
-        deliveries.selectExpr(*group, *(f"{amount_sql(c)} AS {c}" for c in (*CHARGES, "total_amount")))
+        deliveries.selectExpr(*group, *amounts)
         .selectExpr(*group, f"total_amount - ({charges}) AS difference")
         .groupBy(*group)
         .agg(

@@ -113,6 +113,8 @@ def duplicate_conflicts(staged: DataFrame) -> DataFrame:
     is_a_copy = " AND ".join(f"first_copy.{name} <=> {name}" for name in details)
     return trips.where("conflicting_columns != ''").select(
         trip_id().alias("trip_id"),
-        *("service_type", "row_count", "conflicting_columns"),
+        "service_type",
+        "row_count",
+        "conflicting_columns",
         F.expr(f"NOT ({is_a_copy}) AS is_blend"),
     )

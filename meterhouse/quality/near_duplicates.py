@@ -33,7 +33,8 @@ def cluster_resent_trips(trips: DataFrame, tolerance_seconds: int = 5) -> DataFr
     """
     cell_seconds = tolerance_seconds + 1
     timed = filter_not_null(trips, *LANE, "pickup_datetime", "dropoff_datetime").select(
-        *("trip_id", *LANE),
+        "trip_id",
+        *LANE,
         epoch_seconds("pickup_datetime").alias("pickup"),
         epoch_seconds("dropoff_datetime").alias("dropoff"),
     )
@@ -65,13 +66,13 @@ def _are_linked_sql(one: str, other: str, tolerance: int) -> str:
 def _runs_within_tiles(spans: DataFrame, tolerance: int) -> DataFrame:
     """Keep the spans that may be in a cluster, each with the first span of its ``run``."""
     cells = ("pickup_cell", "dropoff_cell")
-    tile = [F.expr(f"floor({cell} / {TILE_CELLS})") for cell in cells]
-    in_time = Window.partitionBy("pickup_tile", "dropoff_tile", *LANE).orderBy("pickup", "dropoff_cell")
-    on_border = " OR ".join(f"pmod({cell}, {TILE_CELLS}) IN (0, {TILE_CELLS - 1})" for cell in cells)
+    tile = {f"{cell}_tile": F.expr(f"floor({cell} / {TILE_CELLS})") for cell in cells}
+    in_time = Window.partitionBy(*tile, *LANE).orderBy("pickup", "dropoff_cell")
+    on_border = " OR ".join(f"pmod({cell} + 1, {TILE_CELLS}) < 2" for cell in cells)
     has_neighbour = f"least(pickup - previous.pickup, next_pickup - pickup) <= {tolerance}"
     head = f"if({_are_linked_sql('previous', 'span', tolerance)}, NULL, struct({', '.join(SPAN)}))"
     return (
-        spans.withColumns(dict(zip(("pickup_tile", "dropoff_tile"), tile)))
+        spans.withColumns(tile)
         .withColumns(
             {"previous": F.lag("span").over(in_time), "next_pickup": F.lead("pickup").over(in_time)}
         )
@@ -84,7 +85,10 @@ def _runs_within_tiles(spans: DataFrame, tolerance: int) -> DataFrame:
 def _links_between_runs(runs: DataFrame, tolerance: int) -> DataFrame:
     """Look from each span into its own and the next pickup cell, at three dropoff cells."""
     probes = runs.selectExpr(
-        *(*LANE, "span AS probe", "run AS a", "dropoff_cell"),
+        *LANE,
+        "span AS probe",
+        "run AS a",
+        "dropoff_cell",
         "explode(sequence(pickup_cell, pickup_cell + 1)) AS pickup_cell",
     ).withColumn("dropoff_cell", F.expr("explode(sequence(dropoff_cell - 1, dropoff_cell + 1))"))
     return (

@@ -19,11 +19,9 @@ class Limits:
 
     def rules(self) -> dict[str, str]:
         """Return, by name, the conditions that a believable trip meets."""
-        longest = f"INTERVAL '{self.max_seconds}' SECOND"
+        seconds = "CAST(dropoff_datetime - pickup_datetime AS bigint)"
         return {
-            "duration": (
-                f"dropoff_datetime > pickup_datetime AND dropoff_datetime - pickup_datetime <= {longest}"
-            ),
+            "duration": f"{seconds} > 0 AND {seconds} <= {self.max_seconds}",
             "distance": f"trip_distance > 0 AND trip_distance <= {self.max_miles}",
             "fare": f"fare_amount > 0 AND fare_amount <= {self.max_fare}",
         }

@@ -23,11 +23,16 @@ def top_routes_per_month(trips: DataFrame, zones: DataFrame, count: int = 10) ->
     )
     routes = join_zone(routes, zones, "pickup_location_id", pickup_loc=zone_label())
     routes = join_zone(routes, zones, "dropoff_location_id", dropoff_loc=zone_label())
-    busiest = Window.partitionBy("pickup_month", "service_type").orderBy(F.desc("trip_count"), *ROUTE)
+    same_month = Window.partitionBy("pickup_month", "service_type")
+    busiest = same_month.orderBy(F.desc("trip_count"), *ROUTE)
     return routes.select(
-        *("service_type", "pickup_month"),
+        "service_type",
+        "pickup_month",
         F.row_number().over(busiest).alias("route_rank"),
-        *(*ROUTE, "pickup_loc", "dropoff_loc", "trip_count"),
+        *ROUTE,
+        "pickup_loc",
+        "dropoff_loc",
+        "trip_count",
     ).where(f"route_rank <= {count}")
 
 
@@ -75,7 +80,7 @@ def daily_zone_demand(
 def rolling_zone_demand(
     trips: DataFrame, zones: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """Add to each zone's daily pickups a weekly total, and a score against the four weeks before."""
+    """Add to each zone's daily pickups a weekly total, and a score against the weeks before."""
     by_day = Window.partitionBy("location_id").orderBy("day")
     before = by_day.rowsBetween(-BASELINE_DAYS, -1)
     has_history = F.row_number().over(by_day) > BASELINE_DAYS

@@ -28,9 +28,10 @@ def monthly_ride_sketches(deliveries: DataFrame) -> DataFrame:
 
 def distinct_trips_by_period(sketches: DataFrame) -> DataFrame:
     """Combine monthly sketches into estimates per month, per year and for ``all`` time."""
+    periods = F.array("month", F.substring_index("month", "-", 1), F.lit("all"))
     return (
         sketches.withColumn("month", month_key("file_month"))
-        .withColumn("period", F.expr("explode(array(month, substring_index(month, '-', 1), 'all'))"))
+        .withColumn("period", F.explode(periods))
         .groupBy("service", "period")
         .agg(
             F.expr("sum(row_count) AS row_count"),
@@ -49,8 +50,9 @@ def fare_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 95, 99))
             F.expr("count(*) AS trip_count"),
             F.percentile_approx("fare_amount", fractions, QUANTILE_ACCURACY).alias("fares"),
         )
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (place, percent)")
-        .selectExpr("service_type", "pickup_month", "percent", "trip_count", "fares[place] fare_amount")
+        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
+        .withColumn("fare_amount", F.expr("fares[place]"))
+        .select("service_type", "pickup_month", "percent", "trip_count", "fare_amount")
     )
 
 

@@ -35,9 +35,8 @@ def revenue_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def quarterly_revenue_growth(trips: DataFrame) -> DataFrame:
     """Compare each service's revenue in a quarter with that of exactly one year before."""
-    year_before = (
-        Window.partitionBy("service_type", "pickup_quarter").orderBy("pickup_year").rangeBetween(-1, -1)
-    )
+    by_year = Window.partitionBy("service_type", "pickup_quarter").orderBy("pickup_year")
+    year_before = by_year.rangeBetween(-1, -1)
     growth = "try_divide(double(revenue - previous_revenue), double(previous_revenue))"
     return (
         trips.where("pickup_datetime IS NOT NULL")
@@ -64,7 +63,10 @@ def vendor_payment_mix(trips: DataFrame) -> DataFrame:
             F.expr(f"sum(fare_amount) {tippable} AS fares"),
         )
         .selectExpr(
-            *("pickup_month", "service_type", "vendor_id", "payment_type"),
+            "pickup_month",
+            "service_type",
+            "vendor_id",
+            "payment_type",
             f"{vendor_name_sql('vendor_id')} AS vendor_name",
             f"{payment_type_name_sql('payment_type')} AS payment_type_name",
             "trip_count",
@@ -84,6 +86,7 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     routes = join_zone(routes, zones, "pickup_location_id", pickup_borough="borough")
     routes = join_zone(routes, zones, "dropoff_location_id", dropoff_borough="borough")
     both = F.expr("green_trips + yellow_trips")
+    same_origin = Window.partitionBy("pickup_borough")
     return (
         routes.groupBy("pickup_borough", "dropoff_borough")
         .agg(
@@ -91,5 +94,5 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
             F.expr("sum(yellow_trips) AS yellow_trips"),
             F.expr(f"{SUM_OF_TOTALS} AS total_amount"),
         )
-        .withColumn("share_of_origin", both / F.sum(both).over(Window.partitionBy("pickup_borough")))
+        .withColumn("share_of_origin", both / F.sum(both).over(same_origin))
     )

@@ -15,7 +15,7 @@ def route_duration_percentiles(trips: DataFrame) -> DataFrame:
     durations = (
         filter_not_null(trips, *ROUTE)
         .where("dropoff_datetime > pickup_datetime")
-        .select(F.expr("year(pickup_datetime) pickup_year"), *ROUTE, trip_seconds().alias("seconds"))
+        .withColumns({"pickup_year": F.year("pickup_datetime"), "seconds": trip_seconds()})
     )
     fractions = {"median_seconds": 0.5, "p90_seconds": 0.9}
     percentiles = exact_percentiles(durations, ["pickup_year", *ROUTE], "seconds", fractions)

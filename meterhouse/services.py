@@ -1,7 +1,5 @@
 """The two taxi services: their columns, the types these are read as, and what names a trip."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date

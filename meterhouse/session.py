@@ -1,7 +1,5 @@
 """Starting and tuning a Spark session, and two conveniences for working with one."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar

@@ -23,7 +23,7 @@ def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> None:
     root = literal(folders.qualified(files.sparkSession, folder))
     targets = files.selectExpr("file_name", f"concat({root}, '/', {checked}) AS target")
 
-    headers = files.selectExpr("file_name", "CAST(NULL AS bigint) AS line_id", "header_line AS text")
+    headers = files.selectExpr("file_name", "bigint(NULL) AS line_id", "header_line AS text")
     wanted = lines.join(broadcast_if_small(files.select("file_name")), "file_name", "left_semi")
     pieces = (
         headers.union(wanted.select("file_name", "line_id", "line_text"))

@@ -1,7 +1,5 @@
 """A dataset: one folder with the raw tables, each stored as ``NAME.parquet``."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession

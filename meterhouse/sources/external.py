@@ -1,7 +1,5 @@
 """Typed tables laid over landed CSV files, so that these can be queried where they lie."""
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Mapping, Sequence
 

@@ -78,7 +78,10 @@ def infer_columns(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
             "place + 1 AS position",
             "column_name",
             f"{DATA_TYPE_SQL} AS data_type",
-            *("value_count", "null_count", "ragged_lines", "header_repeats"),
+            "value_count",
+            "null_count",
+            "ragged_lines",
+            "header_repeats",
         )
     )
 
@@ -112,7 +115,13 @@ def schema_drift(columns: DataFrame, files: DataFrame) -> DataFrame:
         side("old", "previous_file")
         .join(side("new", "file_name"), ["file_name", "previous_file", "column_name"], "full")
         .selectExpr(
-            *("file_name", "column_name", f"explode({changes}) AS change", "previous_file"),
-            *("old_position", "new_position", "old_type", "new_type"),
+            "file_name",
+            "column_name",
+            f"explode({changes}) AS change",
+            "previous_file",
+            "old_position",
+            "new_position",
+            "old_type",
+            "new_type",
         )
     )

@@ -1,7 +1,5 @@
 """Fetching monthly trip files from their publisher into shared storage."""
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -64,10 +62,10 @@ def land_files(
 
     report = []
     for (service, month), name in names.items():
-        _, status, size, line_count, problem = outcomes[f"{landing}/{name}"]
+        _, *outcome, problem = outcomes[f"{landing}/{name}"]
         if problem:
             log.warning("Could not land %s: %s", name, problem)
-        report.append(Landing(service.name, month, service.csv_name(month), status, size, line_count))
+        report.append(Landing(service.name, month, service.csv_name(month), *outcome))
     return report
 
 

@@ -1,7 +1,5 @@
 """Reading Parquet files whose columns and types differ, which ``mergeSchema`` refuses."""
 
-from __future__ import annotations
-
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 

@@ -4,8 +4,6 @@ Every body is parsed once, inside the JVM, and only the keys asked for leave the
 stay ``variant`` values, which tell an absent key from an explicit null and ``12`` from ``"12"``.
 """
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Callable, Sequence
 
@@ -47,9 +45,8 @@ def parse_responses(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     with a known value after it, exposes anything that trails it.
     """
     product = f"struct<{', '.join(f'{quoted(key)}: variant' for key in keys)}>"
-    parsed = responses.withColumn(
-        "document", F.expr("try_parse_json(if(http_status = 200, '[' || body || ',\"end\"]', NULL))")
-    )
+    wrapped = """if(http_status = 200, concat('[', body, ',"end"]'), NULL)"""
+    parsed = responses.withColumn("document", F.try_parse_json(F.expr(wrapped)))
     is_whole = "try_variant_get(document, '$[1]', 'string') <=> 'end'"
     products = f"try_variant_get(document, '$[0].products', {literal(f'array<{product}>')})"
     unwrapped = parsed.selectExpr(
@@ -98,7 +95,9 @@ def typed_products(parsed: DataFrame) -> DataFrame:
         "response_id",
         "position",
         f"{json_integer_sql('product.id')} AS product_id",
-        *(f"{json_string_sql(f'product.{key}')} AS {key}" for key in ("title", "brand", "category")),
+        f"{json_string_sql('product.title')} AS title",
+        f"{json_string_sql('product.brand')} AS brand",
+        f"{json_string_sql('product.category')} AS category",
         f"{json_number_sql('product.price')} AS price",
         f"{json_integer_sql('product.stock')} AS stock",
         f"{json_strings_sql('product.tags')} AS tags",

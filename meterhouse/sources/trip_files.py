@@ -1,7 +1,5 @@
 """Finding monthly trip files and reading them as lines."""
 
-from __future__ import annotations
-
 import logging
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -17,15 +15,17 @@ from pyspark.sql import functions as F
 from meterhouse import folders
 from meterhouse.months import as_month
 from meterhouse.services import SERVICES, Service, service_named
+from meterhouse.session import MAX_SHUFFLE_PARTITIONS
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 FILE_NAME = re.compile(r"(green|yellow)_tripdata_((?!0000)\d{4}-(?:0[1-9]|1[0-2]))\.csv(?:\.gz)?")
-# This much gzip is a fair share for one task: about 100,000 lines.
-PACKED_BYTES_PER_TASK = 2 << 20
-MAX_TASKS_PER_CORE = 4
+# Gzip hides how many lines it holds: copies of one line shrink several hundred times. So even
+# this little is worth a core, and ordinary lines give a task about a million at the upper size.
+MIN_PACKED_BYTES_PER_TASK = 64 << 10
+MAX_PACKED_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -97,15 +97,16 @@ def list_trip_files(
 ) -> list[TripFile]:
     """Find the files of some services and months, by default all, and read their headers."""
     found = find_trip_files(spark, folder, services).items()
-    return open_trip_files(spark, (e for (_, month), e in found if months is None or month in months))
+    wanted = (entry for (_, month), entry in found if months is None or month in months)
+    return open_trip_files(spark, wanted)
 
 
 def read_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
     """Read every line, headers included, as ``file_name``, ``block``, ``ordinal`` and ``line``.
 
     ``ordinal`` rises by one from line to line within a ``block``, the part of a file that one
-    task read. One task must unpack a whole gzip file, so if a file is more than its share, its
-    lines are dealt out before they are parsed.
+    task read. One task must unpack a whole gzip file, but that is a tenth of the cost of parsing
+    it, so its lines are dealt out to many.
     """
     lines = spark.read.text([file.path for file in files], lineSep="\n").selectExpr(
         "_metadata.file_name AS file_name",
@@ -113,12 +114,12 @@ def read_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
         "monotonically_increasing_id() AS ordinal",
         "value AS line",
     )
-    packed = [file.size for file in files if file.name.endswith(".gz")]
-    cores = spark.sparkContext.defaultParallelism
-    if max(packed, default=0) <= max(PACKED_BYTES_PER_TASK, sum(packed) / cores):
-        return lines
-    tasks = min(sum(packed) // PACKED_BYTES_PER_TASK + cores, MAX_TASKS_PER_CORE * cores)
-    return lines.repartition(tasks, F.expr("ordinal DIV 1024"))
+    packed = sum(file.size for file in files if file.name.endswith(".gz"))
+    tasks = max(
+        min(packed // MIN_PACKED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism),
+        min(packed // MAX_PACKED_BYTES_PER_TASK, MAX_SHUFFLE_PARTITIONS),
+    )
+    return lines.repartition(tasks, F.expr("ordinal DIV 256")) if tasks > 1 else lines
 
 
 def over_readable_files(

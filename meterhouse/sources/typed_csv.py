@@ -5,8 +5,6 @@ hold. Here the lines of all files are read in one scan and joined to a table wit
 file, which says where that file keeps each column. Trip files use no quoting.
 """
 
-from __future__ import annotations
-
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -70,9 +68,8 @@ def judge_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRead
         for number, name in enumerate(checked)
     )
     surplus = "false" if reading.by_position else "surplus_fields > 0"
-    bad_shape = (
-        f"CASE WHEN surplus_fields < 0 THEN 'too_few_fields' WHEN {surplus} THEN 'too_many_fields' END"
-    )
+    bad_shape = f"""CASE WHEN surplus_fields < 0 THEN 'too_few_fields'
+                         WHEN {surplus} THEN 'too_many_fields' END"""
     place = ("file_name", "block", "ordinal", "line", "filename")
     return (
         read_lines(spark, files)
@@ -87,7 +84,8 @@ def judge_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRead
         )
         .withColumn("bad_shape", F.expr(bad_shape))
         .selectExpr(
-            *(*place, "is_header"),
+            *place,
+            "is_header",
             "coalesce(bad_shape, nvl2(first_fault, 'bad_value', NULL)) AS reason",
             f"if(bad_shape IS NULL, get({array_of(checked)}, first_fault), NULL) AS bad_column",
             "bad_shape IS NULL AND first_fault IS NULL AND NOT (is_header OR is_empty) AS is_good",
@@ -137,5 +135,7 @@ def _layouts(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading
             shape = len(file.column_names), file.positions(reading.schema)
         return file.name, file.csv_name, file.header, *shape
 
-    schema = "file_name string, filename string, header string, field_count int, positions array<int>"
+    schema = (
+        "file_name string, filename string, header string, field_count int, positions array<int>"
+    )
     return broadcast_if_small(small_frame(spark, map(layout, files), schema))

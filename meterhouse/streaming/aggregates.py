@@ -4,8 +4,6 @@ Each job starts a stream that maintains one table of the warehouse. ``every`` is
 interval, as :func:`~meterhouse.streaming.running.start_stream` describes it.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,7 +112,11 @@ def track_product_catalog(
     latest = keep_greatest(
         filter_not_null(sightings, "product_id"), ["product_id"], recency, times_seen=F.count("*")
     ).selectExpr(
-        *("product_id", "brand", "price", "fetched_at", "times_seen"),
+        "product_id",
+        "brand",
+        "price",
+        "fetched_at",
+        "times_seen",
         f"pmod(hash(product_id), {CATALOG_BUCKETS}) AS bucket",
     )
     return keep_current(latest, table, ["product_id"], every)

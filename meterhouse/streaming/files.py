@@ -1,7 +1,5 @@
 """Watching a folder, and loading each newly published trip file once."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +34,8 @@ def watch_trip_files(
         .schema(FILE_SCHEMA)
         .options(pathGlobFilter=f"{service.table_name}_*.csv.gz", maxFileAge=ANY_AGE)
         .load(watched)
-        .selectExpr("path", "length", "substring_index(path, '/', -1) file_name", "modificationTime")
+        .drop("content")
+        .withColumn("file_name", F.substring_index("path", "/", -1))
     )
 
     def load(files: DataFrame, _batch_id: int) -> None:

@@ -1,7 +1,5 @@
 """Starting streams, and replaying a stored table as one."""
 
-from __future__ import annotations
-
 import math
 from collections.abc import Callable, Sequence
 
@@ -24,7 +22,7 @@ def replay_table(spark: SparkSession, path: str, schema: str, batches: int = 3)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
     files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).load(path, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
 def start_stream(

@@ -1,7 +1,5 @@
 """Streams that must remember every trip, and so keep their state in stored tables."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame

@@ -180,7 +180,8 @@ class Table:
     def describe(self) -> DataFrame:
         """Return one row per column: ``position``, ``column_name`` and ``data_type``."""
         columns = ((place, *column) for place, column in enumerate(self.read().dtypes, start=1))
-        return small_frame(self.spark, columns, "position int, column_name string, data_type string")
+        schema = "position int, column_name string, data_type string"
+        return small_frame(self.spark, columns, schema)
 
     def definition(self) -> str:
         """Return the ``CREATE TABLE`` statement of the table."""

@@ -1,7 +1,5 @@
 """Publishing the star schema in a catalog namespace, and testing what was published."""
 
-from __future__ import annotations
-
 import json
 import logging
 from collections.abc import Mapping, Sequence

@@ -1,7 +1,5 @@
 """Keeping the fact table and the revenue report current without rebuilding them."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, Window
@@ -59,7 +57,8 @@ def merge_deliveries(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     merge_log = warehouse.table("fact_trips_merges")
     merge_log.ensure(StructType.fromDDL(MERGE_LOG_SCHEMA))
 
-    entries = merge_log.read().selectExpr("service_type", "string(file_month)", "finished").collect()
+    progress = merge_log.read().selectExpr("service_type", "string(file_month)", "finished")
+    entries = progress.collect()
     finished = [delivery for *delivery, is_finished in entries if is_finished]
     pending = staged.where(f"NOT ({in_partitions(DELIVERY, finished)})")
     counts = sorted(_count_changes(table.read_partitions_of(_with_partition(pending)), pending))
@@ -92,7 +91,9 @@ def _count_changes(stored: DataFrame, pending: DataFrame) -> list[Row]:
     )
     earlier = f"""OVER (PARTITION BY {", ".join(key)} ORDER BY file_month NULLS FIRST
                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    lowers = " OR ".join(f"coalesce({c} < min({c}) {earlier}, {c} IS NOT NULL)" for c in TRIP_DETAILS)
+    lowers = " OR ".join(
+        f"coalesce({name} < min({name}) {earlier}, {name} IS NOT NULL)" for name in TRIP_DETAILS
+    )
     merges = monthly.selectExpr(
         *DELIVERY, "copies", f"count(*) {earlier} > 0 AS is_known", f"{lowers} AS lowers"
     )

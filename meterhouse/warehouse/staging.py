@@ -4,8 +4,6 @@ The raw columns may be numbers, decimals or text, so the same models serve the r
 the tables that the monthly loads fill.
 """
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -85,7 +83,8 @@ def stage_services(raw: Mapping[Service, DataFrame], keep: Sequence[str] = ()) -
 def tag_services(staged: Mapping[Service, DataFrame]) -> DataFrame:
     """Stack staged trips by column name, after a ``service_type`` column."""
     return union_all(
-        rows.selectExpr(f"'{service.name}' AS service_type", "*") for service, rows in staged.items()
+        rows.selectExpr(f"'{service.name}' AS service_type", "*")
+        for service, rows in staged.items()
     )
 
 

@@ -5,11 +5,12 @@ It is made up for the tests, with its damaged lines and broken JSON.
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from meterhouse.months import as_month
 from meterhouse.services import GREEN, YELLOW
 from meterhouse.sources.dataset import SCHEMAS
 from tests.builders import PICKUP, USUAL_TRIP, ZONES, line, raw_rows, timed, trip
@@ -22,7 +23,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-MONTHS = [date(2019, 1, 1), date(2019, 3, 1), date(2019, 12, 1), date(2020, 1, 1), date(2020, 12, 1)]
+MONTHS = [as_month(text) for text in ("2019-01", "2019-03", "2019-12", "2020-01", "2020-12")]
 # Midnights, the ends of months and years, both daylight saving changes, and a clock before 1970.
 MOMENTS = [
     datetime(1969, 12, 31, 23, 59, 50),
@@ -117,7 +118,12 @@ def _files(chance):
             spelled(payment_type="CRD", vendorid=2),
             spelled(congestion_surcharge="0\r", vendorid=4),
             spelled(pulocationid="Z1"),
-            *(header, header, "", " ", spelled()[:40], spelled() * 50),
+            header,
+            header,
+            "",
+            " ",
+            spelled()[:40],
+            spelled() * 50,
         ]
         respelled = [
             spelled(fare_amount="7.", passenger_count="2.00", extra=".5", payment_type="1."),
@@ -138,7 +144,7 @@ def _files(chance):
         for month, (first_line, texts) in contents.items():
             name = f"{service.table_name}_{month}.csv.gz"
             arrived = datetime(chance.choice([2019, 2020]), chance.choice([1, 12]), 1)
-            files.append((name, service.name, date.fromisoformat(f"{month}-01"), arrived, first_line))
+            files.append((name, service.name, as_month(month), arrived, first_line))
             lines += [(3 * (len(lines) + n) - 100, name, text) for n, text in enumerate(texts)]
     return files, lines
 

@@ -17,7 +17,7 @@ def run(warehouse, tmp_path, capsys):
     publish(source, "2019-02", [trip(vendorid=2)])
     publish(source, "2019-03", ["a bad line"])
     publish(source, "2019-01", [trip(ratecodeid="junk")], GREEN)
-    zones.write_text("LocationID,Borough,Zone,service_zone\n1,North,Quay,Core\n23,South,Mill,Core\n")
+    zones.write_text("LocationID,Borough,Zone,service_zone\n1,North,Quay,\n23,South,Mill,\n")
     places = {
         "SOURCE": ["--source", str(source)],
         "WAREHOUSE": ["--warehouse", warehouse.folder, "--namespace", warehouse.namespace],
@@ -34,7 +34,8 @@ def run(warehouse, tmp_path, capsys):
 
 @pytest.mark.parametrize("profile", ["", "--partitioned"])
 def test_from_monthly_loads_to_the_warehouse(run, profile):
-    status, loads = run(f"load yellow SOURCE WAREHOUSE {profile} --month 2019-1 --last-month 2019-3")
+    months = "--month 2019-1 --last-month 2019-3"
+    status, loads = run(f"load yellow SOURCE WAREHOUSE {profile} {months}")
     assert (status, [load[3] for load in loads]) == (1, ["loaded", "loaded", "failed"])
     assert run(f"watch green SOURCE WAREHOUSE {profile}")[0] == 0
 

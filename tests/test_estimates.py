@@ -21,11 +21,11 @@ def test_distinct_trips_are_within_five_percent(spark, data_dir):
         data_dir,
         f"""SELECT service, period, count(*), count(DISTINCT ride)
             FROM ({statement("rides")}),
-                 unnest([strftime(file_month, '%Y-%m'), strftime(file_month, '%Y'), 'all']) p(period)
+                 unnest([strftime(file_month, '%Y-%m'), year(file_month)::TEXT, 'all']) p(period)
             GROUP BY ALL""",
     )
-    estimated = reports.approx_distinct_trips(spark, data_dir).collect()
-    for (*period, estimate), (*expected, trips) in zip(sorted(estimated), sorted(exact), strict=True):
+    estimated = sorted(reports.approx_distinct_trips(spark, data_dir).collect())
+    for (*period, estimate), (*expected, trips) in zip(estimated, sorted(exact), strict=True):
         assert period == expected
         assert abs(estimate - trips) <= max(0.05 * trips, 2)
 

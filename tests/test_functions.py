@@ -94,7 +94,8 @@ def test_numbers_must_fit_their_type(spark, data_type, largest, too_large):
 def test_times_must_be_real_and_complete(spark):
     bad = ["2019-02-30 00:00:00", "2019-01-01 24:00:00", "0000-01-01 00:00:00", "2019-01-01"]
     bad += ["2019-1-1 00:00:00", "2019-01-01 00:00:00.5", "2019-01-01 00:00:00 "]
-    read = apply(spark, parse_field_sql("x", "timestamp_ntz"), ["2019-03-10 02:30:00", *bad], "string")
+    texts = ["2019-03-10 02:30:00", *bad]
+    read = apply(spark, parse_field_sql("x", "timestamp_ntz"), texts, "string")
     assert read == [datetime(2019, 3, 10, 2, 30), *[None] * len(bad)]
 
 
@@ -144,7 +145,8 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
         return apply(spark, expression, moments, "timestamp_ntz")
 
     assert at(times.truncate_day("x")) == [datetime(2019, 3, 10), datetime(1969, 12, 31)]
-    assert at(times.slot_start("x", 1800)) == [moment.replace(minute=30, second=0) for moment in moments]
+    half_hours = [datetime(2019, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 30)]
+    assert at(times.slot_start("x", 1800)) == half_hours
     assert at(times.epoch_seconds("x")) == [1552185900, -1]
     assert at(times.month_key("x")) == ["2019-03", "1969-12"]
 
@@ -152,12 +154,15 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
 def test_month_ranges_cross_years_and_may_be_empty(spark):
     months = [date(2019, 11, 1), date(2019, 12, 1), date(2020, 1, 1)]
     in_spark = times.month_range("DATE '2019-11-30'", "x")
-    assert apply(spark, in_spark, [date(2020, 1, 5), date(2019, 10, 1), None], "date") == [months, [], []]
+    ends = [date(2020, 1, 5), date(2019, 10, 1), None]
+    assert apply(spark, in_spark, ends, "date") == [months, [], []]
     assert months_from_to("2019-11", "2020-1") == months
     assert months_from_to("2020-01", "2019-11") == []
 
 
-@pytest.mark.parametrize("text", ["2019-13", "2019-00", "0000-01", "19-01", "2019-01 ", "May", None])
+@pytest.mark.parametrize(
+    "text", ["2019-13", "2019-00", "0000-01", "19-01", "2019-01 ", "May", None]
+)
 def test_mistyped_months_are_refused(spark, text):
     assert apply(spark, times.parse_month("x"), [text], "string") == [None]
     with pytest.raises(ValueError, match="Invalid month"):

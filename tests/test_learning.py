@@ -1,6 +1,5 @@
 """Models against direct solutions, held-out trips and planted faults."""
 
-import itertools
 import random
 from datetime import date, datetime, timedelta
 
@@ -33,7 +32,8 @@ def trips(data_dir):
 
 @pytest.fixture(scope="module")
 def zones(data_dir):
-    return run_sql(data_dir, statement("dim_zones")).to_pandas().set_index("location_id").sort_index()
+    lookup = run_sql(data_dir, statement("dim_zones")).to_pandas()
+    return lookup.set_index("location_id").sort_index()
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +90,7 @@ def test_every_zone_is_nearest_to_its_own_cluster(spark, data_dir, trips, zones)
     profiles = counts.div(counts.sum(axis=1), axis=0)
     centres = profiles.groupby(found.cluster_id.to_numpy()).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
-    assert list(centres.index) == sorted(found.reset_index().groupby("cluster_id").location_id.min())
+    assert all(label == members.index.min() for label, members in found.groupby("cluster_id"))
     assert len(centres) == 4
     assert found.distance.to_numpy() == pytest.approx(distances.min(axis=1))
 
@@ -98,7 +98,8 @@ def test_every_zone_is_nearest_to_its_own_cluster(spark, data_dir, trips, zones)
 @pytest.mark.parametrize(("hours", "ids"), [((8, 8, 8), [1, 1, 1]), ((8, 9, 8), [1, 1, 3])])
 def test_there_are_no_more_clusters_than_different_profiles(spark, hours, ids):
     rides = [timed(PICKUP.replace(hour=h), pulocationid=zone) for h, zone in zip(hours, (1, 3, 12))]
-    found = zone_rhythms.zone_profile_clusters(fact_frame(spark, rides), zone_frame(spark), min_trips=1)
+    facts = fact_frame(spark, rides)
+    found = zone_rhythms.zone_profile_clusters(facts, zone_frame(spark), min_trips=1)
     assert values(found, "cluster_id") == ids
 
 
@@ -147,9 +148,11 @@ def test_tip_chances_rank_well_and_are_calibrated(spark, data_dir, trips):
 def test_tip_chances_ignore_the_tip_and_cope_with_unseen_values(spark):
     unseen = {"pulocationid": None, "dolocationid": 999, "passenger_count": None}
     rides = [trip(tip_amount=0.0), trip(tip_amount=5.0, vendorid=2), trip(pulocationid=3)]
-    rides += [timed(datetime(2020, 5, 2), tip_amount=t, total_amount=t, **unseen) for t in (0.0, 9.0)]
+    later = datetime(2020, 5, 2)
+    rides += [timed(later, tip_amount=tip, total_amount=tip, **unseen) for tip in (0.0, 9.0)]
     facts, zones = fact_frame(spark, rides), zone_frame(spark)
-    low, high = values(trip_models.predict_generous_tips(facts, zones, inputs.NEW_YEAR), "probability")
+    predicted = trip_models.predict_generous_tips(facts, zones, inputs.NEW_YEAR)
+    low, high = values(predicted, "probability")
     assert 0 < low == high < 1
 
 

@@ -86,7 +86,8 @@ def test_loading_again_in_a_new_session_adds_nothing(warehouse, source, profile)
 
     forget_catalog(warehouse)
     again = loader.backfill(YELLOW, "2019-01", "2019-03")
-    assert {(load.rows_before, load.rows_inserted, load.rows_after) for load in again} == {(4, 0, 4)}
+    for load in again:
+        assert (load.rows_before, load.rows_inserted, load.rows_after) == (4, 0, 4)
 
 
 @pytest.mark.parametrize(("service", "month"), [("blue", "2019-01"), ("yellow", "2019-13")])
@@ -143,8 +144,12 @@ def test_conversion_redoes_only_what_was_cut_short(spark, tmp_path):
     (unfinished / "part-0.parquet").write_text("PAR1")
 
     report = convert_to_parquet(spark, source, target)
-    failed = ("failed", None, None)
-    assert [entry[1:] for entry in report] == [("skipped", 2, 2), ("converted", 3, 1), failed, failed]
+    assert [entry[1:] for entry in report] == [
+        ("skipped", 2, 2),
+        ("converted", 3, 1),
+        ("failed", None, None),
+        ("failed", None, None),
+    ]
     assert set(done.iterdir()) == files
     assert spark.read.parquet(str(done)).dtypes == [("N", "bigint"), ("Text", "string")]
     assert values(spark.read.parquet(str(unfinished)), "N") == ["1.5", "N", "N"]
@@ -156,7 +161,8 @@ def test_quarantined_lines_keep_their_numbers_in_a_file_of_many_blocks(
     spark, warehouse, tmp_path, configure
 ):
     lines = [trip()] * 1000
-    lines[0], lines[400], lines[401], lines[999] = "cut", "", trip(extra="?", tip_amount="?"), "x," * 30
+    lines[0], lines[400], lines[999] = "cut", "", "x," * 30
+    lines[401] = trip(extra="?", tip_amount="?")
     publish(tmp_path, "2019-01", lines)
     landing = str(tmp_path / "landing")
     land_files(spark, str(tmp_path), landing, [(YELLOW, date(2019, 1, 1))])

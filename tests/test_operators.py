@@ -118,7 +118,8 @@ def test_the_next_event_may_be_days_away_or_never_come(spark, chance):
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     moments = [START + timedelta(seconds=second) for second in (0, 0, 60, 119, 180, 181, 1000)]
     events = small_frame(spark, [(1, moment) for moment in moments], "key int, at timestamp_ntz")
-    sessions = timeline.sessions_from_slots(timeline.activity_slots(events, "key", "at", 60), "key", 60)
+    slots = timeline.activity_slots(events, "key", "at", 60)
+    sessions = timeline.sessions_from_slots(slots, "key", 60)
     assert set(bag(sessions.drop("key"))) == {
         (moments[0], moments[3], 4),
         (moments[4], moments[5], 2),

@@ -91,8 +91,12 @@ def hot_rows(spark, configure, monkeypatch):
     )
     moment = "TIMESTAMP_NTZ '2019-01-01' + INTERVAL '1' MINUTE * (id * (id % 2))"
     rows = spark.range(60000, numPartitions=8).selectExpr(
-        *("'yellow' AS service", "1L AS vendorid", "1L AS pulocationid", "1L AS dolocationid"),
-        *(f"{moment} AS pickup_datetime", f"{moment} AS dropoff_datetime"),
+        "'yellow' AS service",
+        "1L AS vendorid",
+        "1L AS pulocationid",
+        "1L AS dolocationid",
+        f"{moment} AS pickup_datetime",
+        f"{moment} AS dropoff_datetime",
         "add_months(DATE '2019-01-01', int(id % 3)) AS file_month",
         "sqrt(id) AS total_amount",
     )

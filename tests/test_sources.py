@@ -23,7 +23,7 @@ from meterhouse.sources.lookups import load_zone_lookup, read_lookup_csv
 from meterhouse.sources.parquet import scan_parquet_by_name
 from meterhouse.sources.trip_files import list_trip_files
 from meterhouse.sources.typed_csv import CsvReading, judge_files, judge_rows
-from tests.builders import bag, line, publish, trip, values
+from tests.builders import bag, line, publish, trip
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
 FILES = "service string, file_name string, header_line string"
@@ -34,8 +34,8 @@ def test_a_file_restored_by_many_tasks_has_its_lines_in_order(spark, tmp_path, c
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [f"{number} €\r" if number % 7 else "" for number in range(30000)]
     lines = [("big.gz", 5 * number - 99, text) for number, text in enumerate(texts)]
-    files = [("green", "big.gz", "head"), ("yellow", "bare.gz", "only")]
-    restore_files(small_frame(spark, files, FILES), small_frame(spark, lines[::-1], LINES), str(tmp_path))
+    files = small_frame(spark, [("green", "big.gz", "head"), ("yellow", "bare.gz", "only")], FILES)
+    restore_files(files, small_frame(spark, lines[::-1], LINES), str(tmp_path))
 
     restored = {path.name: gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*/*")}
     assert restored == {"big.gz": "\n".join(["head", *texts, ""]).encode(), "bare.gz": b"only\n"}
@@ -80,7 +80,7 @@ def test_fetching_from_the_web(tmp_path, monkeypatch, code, status):
 
 
 def test_a_large_packed_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(trip_files, "PACKED_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(trip_files, "MAX_PACKED_BYTES_PER_TASK", 1000)
     publish(tmp_path, JANUARY, [trip()] * 20000)
     files, reading = list_trip_files(spark, str(tmp_path)), CsvReading(YELLOW, TEXT_ID_TYPES)
     rows = judge_rows(spark, files, reading)
@@ -116,9 +116,11 @@ def test_inference_takes_the_narrowest_type_that_fits_all_values(spark, tmp_path
     first, second, types = zip(*columns.values())
     lines = [",".join(first), "", "ragged,line", ",".join(second)]
     publish(tmp_path, JANUARY, lines, GREEN, header=",".join(columns))
-    inferred = infer_columns(spark, list_trip_files(spark, str(tmp_path))).sort("position").collect()
+    files = list_trip_files(spark, str(tmp_path))
+    inferred = infer_columns(spark, files).sort("position").collect()
     assert tuple(column.data_type for column in inferred) == types
-    assert (inferred[0].ragged_lines, inferred[-1].value_count, inferred[-1].null_count) == (1, 0, 2)
+    assert inferred[0].ragged_lines == 1
+    assert (inferred[-1].value_count, inferred[-1].null_count) == (0, 2)
 
 
 def test_drifting_parquet_files_align_by_name_in_any_order(spark, tmp_path):
@@ -175,7 +177,8 @@ def test_average_prices_are_exact(spark):
     prices = [("up", "1.005"), ("down", "-1"), ("down", "-1.01"), ("vast", "1" + "0" * 30)]
     prices += [(None, "3"), (None, "1e3"), (None, "N/A"), ("none", None)]
     averages = avg_price_by_brand(small_frame(spark, prices, "brand string, price string"))
-    assert dict(averages.collect()) == {"up": 1.01, "down": -1.01, "vast": 1e30, None: 3, "none": None}
+    expected = {"up": 1.01, "down": -1.01, "vast": 1e30, None: 3, "none": None}
+    assert dict(averages.collect()) == expected
 
 
 def test_the_price_report_names_a_key_that_was_not_kept(spark):

@@ -40,7 +40,8 @@ def test_appending_matches_columns_by_name_and_keeps_repeats(spark, table):
 
 
 def test_a_table_describes_itself(table):
-    assert set(bag(table.describe())) == {(1, "id", "int"), (2, "note", "string"), (3, "day", "date")}
+    columns = {(1, "id", "int"), (2, "note", "string"), (3, "day", "date")}
+    assert set(bag(table.describe())) == columns
     assert "PARTITIONED BY (day)" in table.definition()
 
 

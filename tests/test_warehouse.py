@@ -37,7 +37,8 @@ def test_only_green_forgives_junk_codes_and_only_unless_strict(spark):
     junk = [trip(payment_type=2**40)]
     green = raw_frame(spark, junk, GREEN)
     assert values(stage_trips(green, GREEN), "payment_type") == [None]
-    for staged in (stage_trips(green, GREEN, strict=True), stage_trips(raw_frame(spark, junk), YELLOW)):
+    yellow = raw_frame(spark, junk, YELLOW)
+    for staged in (stage_trips(green, GREEN, strict=True), stage_trips(yellow, YELLOW)):
         with pytest.raises(SparkRuntimeException, match="payment_type does not fit int"):
             staged.collect()
 
@@ -84,7 +85,8 @@ def test_each_kind_of_check_counts_its_own_failures(spark):
 
 
 def test_screening_puts_each_trip_in_exactly_one_table(spark, warehouse):
-    trips = fact_frame(spark, [trip(), trip(fare_amount=7.5), trip(pulocationid=9, trip_distance=None)])
+    rides = [trip(), trip(fare_amount=7.5), trip(pulocationid=9, trip_distance=None)]
+    trips = fact_frame(spark, rides)
     passing, failing = screen_trips(warehouse, trips, zone_frame(spark), Limits(max_fare=7))
     assert values(failing, "reasons") == ["distance,zone", "fare"]
     assert bag(passing) + bag(failing.drop("reasons")) == bag(trips)
@@ -148,9 +150,13 @@ def test_a_retry_builds_only_what_is_left(build, monkeypatch):
 def test_merging_deliveries_gives_the_same_in_any_number_of_runs(spark, warehouse, monkeypatch):
     other = timed(datetime(2019, 2, 2), extra=None)
     deliveries = [
-        *(trip(), trip(), other | {"file_month": FEBRUARY}),
-        *(trip(file_month=FEBRUARY, tip_amount=9.0), trip(file_month=MARCH, tip_amount=0.0)),
-        *(other | {"file_month": MARCH, "extra": 1.0}, trip(file_month=MARCH, pickup_datetime=None)),
+        trip(),
+        trip(),
+        other | {"file_month": FEBRUARY},
+        trip(file_month=FEBRUARY, tip_amount=9.0),
+        trip(file_month=MARCH, tip_amount=0.0),
+        other | {"file_month": MARCH, "extra": 1.0},
+        trip(file_month=MARCH, pickup_datetime=None),
     ]
     staged = stage_services(raw_frames(spark, deliveries), keep=["file_month"])
     rewrite = Table.rewrite_partitions
@@ -171,7 +177,8 @@ def test_merging_deliveries_gives_the_same_in_any_number_of_runs(spark, warehous
 
 def test_a_refresh_writes_only_the_touched_slices(spark, warehouse):
     zones, february = zone_frame(spark), timed(datetime(2019, 2, 1))
-    before, delivery = [trip(), february], [february, trip(pickup_datetime=None), trip(vendorid=None)]
+    before = [trip(), february]
+    delivery = [february, trip(pickup_datetime=None), trip(vendorid=None)]
     incremental.store_revenue(warehouse, raw_frames(spark, before), zones)
     table = incremental.revenue_table(warehouse)
     untouched = local_path(table.location) / "service_type=yellow" / f"revenue_month={JANUARY}"
