@@ -6,7 +6,7 @@ Only names, sizes and small markers pass through here. Rows are read and written
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# What Spark leaves in a folder that it has written to, finished or not.
+SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
 MAX_FIRST_LINE_BYTES = 1 << 20
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -49,10 +51,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def create(spark: SparkSession, folder: str) -> None:
-    """Make ``folder`` and its parents unless they exist."""
+def create(spark: SparkSession, folder: str) -> str:
+    """Make ``folder`` unless it exists, and return where it really is, past any mount table."""
     system, location = _locate(spark, folder)
     system.mkdirs(location)
+    return system.resolvePath(location).toString()
 
 
 def find(spark: SparkSession, pattern: str) -> list[Entry]:
@@ -131,9 +134,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a folder with a name of its own in the shared folder."""
-    folder = f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex[:16]}"
-    create(spark, folder)
-    return folder
+    return create(spark, f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex[:16]}")
 
 
 @contextmanager
@@ -156,6 +157,15 @@ def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     system.delete(location, True)
 
 
+def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Have Spark write ``rows`` in place of its earlier output, but of nothing else."""
+    spark = rows.sparkSession
+    if any_match(spark, f"{folder}/*") and not any_match(spark, f"{folder}/{SPARK_OUTPUT}"):
+        raise ValueError(f"Refusing to replace {folder}, which Spark did not write")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(folder)
+
+
 def cut_lineage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and return them as read from there.
 

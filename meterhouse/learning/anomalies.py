@@ -3,15 +3,19 @@
 A trip can be within every fixed limit and still be wrong: nine miles on a two-mile route, or
 three times the usual price per mile. Three signs are measured, each as a logarithm:
 
-- ``detour``: the distance, against the route's usual one;
-- ``overcharge``: the fare per mile, against the usual one for the route and rate;
+- ``detour``: the distance;
+- ``overcharge``: the fare per mile;
 - ``meter_fault``: the time per mile, whether too long or too short.
 
-"Usual" is the median among a trip's peers, shifted by what the pickup's borough and hour do to
-all trips. Medians and quartiles are used because the anomalies are among the training data.
+What is usual is taken off in steps: the median among trips of that borough and hour, then of that
+length and rate, then of that route. What is left is measured against the spread among the same
+peers, so a route to a catch-all zone, on which any distance is usual, raises no alarm. Medians
+and quartiles are used because the anomalies are among the trips that are learnt from.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.folders import cut_lineage
@@ -25,75 +29,67 @@ SIGNS = {
     "overcharge": "ln(fare_amount) - ln(trip_distance)",
     "meter_fault": "ln(seconds) - ln(trip_distance)",
 }
-ROUTE_PEERS = (*ROUTE, "rate_code_id")
-# On a route with too few trips, the peers are all trips of about the same length.
-DISTANCE_PEERS = ("distance_band", "rate_code_id")
-SETTING = ("borough", "hour")
+PER_MILE_SIGNS = ("overcharge", "meter_fault")
 
 MIN_PEERS = 8
 QUANTILE_ACCURACY = 200
 # The quartiles of a normal distribution lie this many standard deviations apart.
 QUARTILE_DEVIATIONS = 1.349
-# However alike the trips are, a difference of 5% is never more than one deviation.
-MIN_DEVIATION = 0.05
+# However alike a few peers happen to be, a difference of 10% is at most one deviation.
+MIN_DEVIATION = 0.1
 
 
 def score_trips(trips: DataFrame, zones: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Give every trip a score per sign, in deviations from the usual, and the largest of them.
 
-    ``reason`` names the largest sign if it reaches ``threshold``. A sign is null where it cannot
-    be measured, such as without a positive distance; the fixed limits catch those trips.
+    ``reason`` names the largest sign if it reaches ``threshold``. A sign is null for a trip with
+    too few peers, or without a positive distance; the fixed limits catch the latter.
     """
     placed = join_zone(trips, zones, "pickup_location_id", "left", borough="borough")
-    measured = cut_lineage(
-        placed.withColumn("seconds", trip_seconds()).selectExpr(
-            "trip_id",
-            "service_type",
-            *ROUTE_PEERS,
-            "borough",
-            "hour(pickup_datetime) AS hour",
-            "floor(ln(trip_distance) * 4) AS distance_band",
-            *(f"{sql} AS {sign}" for sign, sql in SIGNS.items()),
-        )
-    )
-    compared = _with_quartiles(measured, measured, ROUTE_PEERS, "route")
-    compared = _with_quartiles(compared, measured, DISTANCE_PEERS, "band")
-    usual = {sign: f"coalesce(route_{sign}[1], band_{sign}[1])" for sign in SIGNS}
-    usual["detour"] = "route_detour[1]"
-    residuals = compared.withColumns({sign: F.expr(f"{sign} - {usual[sign]}") for sign in SIGNS})
-
-    spreads = _with_quartiles(residuals, residuals, SETTING, "setting")
-    spreads = _with_quartiles(spreads, residuals, ("service_type",), "service")
-    scores = {sign: _deviations_sql(sign) for sign in SIGNS}
-    scores["meter_fault"] = f"abs({scores['meter_fault']})"
-    largest = ", ".join(f"named_struct('score', {sign}_score, 'sign', '{sign}')" for sign in SIGNS)
-    return (
-        spreads.selectExpr("trip_id", "service_type", *(f"{scores[s]} AS {s}_score" for s in SIGNS))
-        .withColumn("largest", F.expr(f"greatest({largest})"))
-        .selectExpr(
-            "* EXCEPT (largest)",
-            "largest.score AS anomaly_score",
-            f"if(largest.score >= {threshold}, largest.sign, NULL) AS reason",
-        )
+    measured = placed.withColumn("seconds", trip_seconds()).selectExpr(
+        "trip_id",
+        "service_type",
+        *ROUTE,
+        "rate_code_id",
+        "borough",
+        "hour(pickup_datetime) AS hour",
+        "floor(ln(trip_distance) * 4) AS distance_band",
+        *(f"{sql} AS {sign}" for sign, sql in SIGNS.items()),
+        *(f"double(NULL) AS {sign}_spread" for sign in SIGNS),
     )
+    unusual = cut_lineage(measured)
+    unusual = _less_the_usual(unusual, ["hour", "borough"], PER_MILE_SIGNS)
+    unusual = _less_the_usual(unusual, ["distance_band", "rate_code_id"], PER_MILE_SIGNS)
+    unusual = _less_the_usual(unusual, [*ROUTE, "rate_code_id"], SIGNS)
+
+    scores = {sign: _deviations(sign) for sign in SIGNS}
+    scores["meter_fault"] = F.abs(scores["meter_fault"])
+    largest = F.greatest(*(f"{sign}_score" for sign in SIGNS))
+    reason = F.coalesce(*(F.when(F.col(f"{sign}_score") == largest, sign) for sign in SIGNS))
+    return unusual.select(
+        "trip_id", "service_type", *(scores[sign].alias(f"{sign}_score") for sign in SIGNS)
+    ).withColumns({"anomaly_score": largest, "reason": F.when(largest >= threshold, reason)})
 
 
-def _with_quartiles(
-    rows: DataFrame, sample: DataFrame, peers: tuple[str, ...], prefix: str
-) -> DataFrame:
-    """Add each sign's three quartiles among a row's peers in ``sample``, if there are enough."""
+def _less_the_usual(rows: DataFrame, peers: Sequence[str], signs: Collection[str]) -> DataFrame:
+    """Where a row has enough peers, take their median off each sign and note their spread."""
     quartiles = (
-        F.expr(
-            f"if(count({sign}) >= {MIN_PEERS}, "
-            f"percentile_approx({sign}, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY}), NULL)"
-        ).alias(f"{prefix}_{sign}")
-        for sign in SIGNS
+        F.when(
+            F.count(sign) >= MIN_PEERS,
+            F.percentile_approx(sign, [0.25, 0.5, 0.75], QUANTILE_ACCURACY),
+        ).alias(f"{sign}_quartiles")
+        for sign in signs
     )
-    learnt = cut_lineage(sample.groupBy(*peers).agg(*quartiles))
-    return join_nulls_equal(rows, broadcast_if_small(learnt), peers, "left")
+    learnt = cut_lineage(rows.groupBy(*peers).agg(*quartiles))
+    changes = {}
+    for sign in signs:
+        lower, median, upper = (F.col(f"{sign}_quartiles")[place] for place in range(3))
+        changes[sign] = F.col(sign) - F.zeroifnull(median)
+        changes[f"{sign}_spread"] = F.coalesce(upper - lower, f"{sign}_spread")
+    compared = join_nulls_equal(rows, broadcast_if_small(learnt), peers, "left")
+    return compared.withColumns(changes).select(*rows.columns)
 
 
-def _deviations_sql(sign: str) -> str:
-    quartiles = f"coalesce(setting_{sign}, service_{sign})"
-    deviation = f"({quartiles}[2] - {quartiles}[0]) / {QUARTILE_DEVIATIONS}"
-    return f"({sign} - {quartiles}[1]) / greatest({deviation}, {MIN_DEVIATION})"
+def _deviations(sign: str) -> Column:
+    deviation = f"greatest({sign}_spread / {QUARTILE_DEVIATIONS}, {MIN_DEVIATION})"
+    return F.expr(f"if({sign}_spread IS NULL, NULL, {sign} / {deviation})")

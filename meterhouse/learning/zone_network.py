@@ -1,14 +1,12 @@
 """Zones as a network of trips: importance, travel times and service areas."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from meterhouse.folders import cut_lineage
 from meterhouse.functions.times import trip_seconds
 from meterhouse.operators import graphs
-from meterhouse.operators.communities import improve_communities, modularity
+from meterhouse.operators.communities import find_communities
 from meterhouse.operators.percentiles import exact_percentiles
-from meterhouse.session import small_frame
 from meterhouse.warehouse.zones import ROUTE, in_known_zones, route_counts
 
 EDGE = ("source", "target", "weight")
@@ -45,26 +43,8 @@ def zone_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Group the zones that have traffic into areas whose trips mostly stay inside.
 
-    The search starts once from single zones and once from the boroughs, and the division with
-    the higher ``modularity`` is kept. A community's id is its smallest zone id.
+    The division is at least as good as that into boroughs.
     """
-    schema = "location_id bigint, trip_count bigint, community_id bigint, modularity double"
-    flows = route_counts(trips, zones).where(BETWEEN_ZONES).toDF(*EDGE)
-    matrix = graphs.as_matrix(zones.select("location_id"), flows, graphs.MAX_MATRIX_NODES)
-    if matrix is None:
-        raise ValueError(f"Communities are found among at most {graphs.MAX_MATRIX_NODES} zones")
-
-    weights = matrix.weights + matrix.weights.T
-    has_traffic = weights.any(axis=1)
-    ids, weights = matrix.nodes[has_traffic], weights[has_traffic][:, has_traffic]
-    if not len(ids):
-        return small_frame(trips.sparkSession, [], schema)
-
-    boroughs = dict(zones.selectExpr("location_id", "xxhash64(borough)").collect())
-    by_borough = np.unique([boroughs[zone] for zone in ids], return_inverse=True)[1]
-    divisions = (improve_communities(weights, start) for start in (np.arange(len(ids)), by_borough))
-    labels = max(divisions, key=lambda division: modularity(weights, division))
-    smallest = ids[np.unique(labels, return_index=True)[1]]
-    score = modularity(weights, labels)
-    rows = ((*zone, score) for zone in zip(ids, weights.sum(axis=1), smallest[labels]))
-    return small_frame(trips.sparkSession, rows, schema)
+    flows = route_counts(trips, zones).toDF(*EDGE)
+    communities = find_communities(flows, zones.select("location_id", "borough"))
+    return communities.toDF("location_id", "trip_count", "community_id", "modularity")

@@ -33,7 +33,7 @@ def catch_up(
     finished = {month for (month,) in audit.read().select("file_month").collect()}
     if pending := [month for month in scheduled if month not in finished]:
         loads = _recounted(loader, service, loader.load_months(service, pending))
-        audit.append(audit_frame(loader.spark, loads).coalesce(1))
+        audit.append(audit_frame(loader.spark, loads))
     return audit.read()
 
 

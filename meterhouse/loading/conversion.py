@@ -86,7 +86,7 @@ def convert_to_parquet(
             return Conversion(entry.name, "failed")
         its_columns = columns[entry.name]
         rows = _typed_rows(spark, files[entry.name], its_columns)
-        rows.write.mode("overwrite").parquet(outputs[entry])
+        folders.replace_parquet(rows, outputs[entry])
         row_count = its_columns[0].value_count + its_columns[0].null_count
         return Conversion(entry.name, "converted", row_count, len(its_columns))
 

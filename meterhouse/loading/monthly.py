@@ -4,6 +4,7 @@ Any number of months is loaded in one pass, with the result of loading them one
 gets all its rows from the first good file that has it, unless the table has it already.
 """
 
+import json
 import logging
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -20,7 +21,7 @@ from meterhouse import folders
 from meterhouse.functions.keys import row_hash_binary, row_hash_hex
 from meterhouse.functions.quoting import array_of
 from meterhouse.months import as_month, months_from_to
-from meterhouse.operators.merge import unseen_rows
+from meterhouse.operators.merge import contested_keys, unseen_rows
 from meterhouse.services import (
     EXACT_TYPES,
     METERED_KEY,
@@ -43,6 +44,7 @@ from meterhouse.tables import Table, Warehouse, in_partitions
 
 log = logging.getLogger(__name__)
 
+ROW_ID = ("unique_row_id",)
 UNREADABLE = FileVerdict(0, "content that cannot be read")
 
 
@@ -193,9 +195,9 @@ class MonthlyLoader:
 
     def stage_batch(self, service: Service, files: Sequence[TripFile]) -> DataFrame:
         """Replace the service's batch table by the files' typed, hashed and judged lines."""
+        self._finish_stopped_merge(service)
         rows = judge_rows(self.spark, files, self.profile.reading(service))
-        batch = self.warehouse.table(f"{service.table_name}_batch")
-        return batch.replace(self.profile.keyed(rows, service))
+        return self._batch_table(service).replace(self.profile.keyed(rows, service))
 
     def _fetch(self, service: Service, months: Sequence[date]) -> list[TripFile]:
         if self.landing is None:
@@ -214,36 +216,67 @@ class MonthlyLoader:
     ) -> list[MonthLoad]:
         if not months:
             return []
+        table = self.create_table(service)
         reading = self.profile.reading(service)
         batch, readable = over_readable_files(files, lambda some: self.stage_batch(service, some))
         verdicts = dict.fromkeys(files, UNREADABLE) | judge_files(batch, readable, reading)
         if self.landing and reading.by_position:
             publish_external_tables(self.warehouse, verdicts)
 
-        by_month = {file.month: verdict for file, verdict in verdicts.items()}
-        with_rows = [m for m in dict.fromkeys(months) if m in by_month and by_month[m].row_count]
-        rows = batch.where("is_good").drop("is_good", "is_header")
-        row_count = self.create_table(service).read().count()
-        added = self._merge(service, rows, with_rows, row_count == 0) if with_rows else {}
-        return _account(service, months, by_month, added, row_count)
+        by_name = {file.csv_name: verdict for file, verdict in verdicts.items()}
+        requested = dict.fromkeys(service.csv_name(month) for month in months)
+        with_rows = [name for name in requested if name in by_name and by_name[name].row_count]
+        row_count = table.read().count()
+        added = self._merge(service, with_rows, is_first=row_count == 0) if with_rows else {}
+        return _account(service, months, by_name, added, row_count)
 
     def _merge(
-        self, service: Service, rows: DataFrame, months: Sequence[date], is_first: bool
+        self, service: Service, filenames: list[str], is_first: bool
     ) -> dict[str, tuple[int, int]]:
-        """Append the months' unseen rows; return how many rows and pickup dates each added."""
-        table = self.table(service)
-        filenames = [service.csv_name(month) for month in months]
-        batch = rows.where(F.col("filename").isin(filenames)).withColumn(
-            "turn", F.expr(f"array_position({array_of(filenames)}, filename) - 1")
-        )
+        """Append the files' unseen rows; return how many rows and pickup dates each added."""
+        table, batch = self.table(service), self._staged_rows(service, filenames)
         stored = table.read() if is_first else self._stored_rows_near(service, batch)
+        marker = self._merge_marker(service)
 
-        with folders.scratch_folder(self.spark, "merge") as scratch:
-            unseen = unseen_rows(batch, stored, ["unique_row_id"], scratch, turn="turn")
+        with folders.recovery_folder(self.spark, f"{table.location}.merges") as saved:
+            contested = folders.cut_lineage(contested_keys(batch, stored, ROW_ID, "turn"), saved)
+            folders.write_marker(self.spark, marker, json.dumps([saved, filenames]))
+            unseen = unseen_rows(batch, contested, ROW_ID, "turn")
             jobs = partial(rows_and_dates_by_file, unseen, service), partial(table.append, unseen)
             added, _ = run_concurrently(self.spark, operator.call, jobs)
+            folders.write_marker(self.spark, marker)
         return added
 
+    def _finish_stopped_merge(self, service: Service) -> None:
+        """Add what is lacking if the last merge stopped while its files were being committed.
+
+        Merging again would not do: one stored row of a hash would keep all its copies out.
+        """
+        unfinished = folders.read_marker(self.spark, self._merge_marker(service))
+        if not unfinished:
+            return
+        saved, filenames = json.loads(unfinished)
+        table = self.create_table(service)
+        table.rescan()
+        batch, contested = self._staged_rows(service, filenames), self.spark.read.parquet(saved)
+        arrived = table.read().where(F.col("filename").isin(filenames))
+        due = unseen_rows(batch, contested, ROW_ID, "turn").select(*arrived.columns)
+        table.append(folders.cut_lineage(due.exceptAll(arrived)))
+        folders.write_marker(self.spark, self._merge_marker(service))
+
+    def _merge_marker(self, service: Service) -> str:
+        return f"{self.table(service).location}.merges/unfinished"
+
+    def _batch_table(self, service: Service) -> Table:
+        return self.warehouse.table(f"{service.table_name}_batch")
+
+    def _staged_rows(self, service: Service, filenames: list[str]) -> DataFrame:
+        """Read the staged rows of some files, each with its file's ``turn`` in the list."""
+        staged = self._batch_table(service).read()
+        rows = staged.where(F.col("is_good") & F.col("filename").isin(filenames))
+        turn = F.expr(f"array_position({array_of(filenames)}, filename) - 1")
+        return rows.drop("is_good", "is_header").withColumn("turn", turn)
+
     def _stored_rows_near(self, service: Service, batch: DataFrame) -> DataFrame:
         """Narrow the table to the rows that can share a hash with the batch.
 
@@ -259,20 +292,21 @@ class MonthlyLoader:
 def _account(
     service: Service,
     months: Sequence[date],
-    verdicts: Mapping[date, FileVerdict],
+    verdicts: Mapping[str, FileVerdict],
     added: Mapping[str, tuple[int, int]],
     row_count: int,
 ) -> list[MonthLoad]:
     """Spell one pass out as a load per month. A month that is named again adds nothing."""
     unclaimed, loads = dict(added), []
     for month in months:
-        rows_read, problem = verdicts.get(month, (0, None))
-        status = "missing" if month not in verdicts else "failed" if problem else "loaded"
-        inserted, dates = unclaimed.pop(service.csv_name(month), (0, 0))
+        filename = service.csv_name(month)
+        rows_read, problem = verdicts.get(filename, (0, None))
+        status = "missing" if filename not in verdicts else "failed" if problem else "loaded"
+        inserted, dates = unclaimed.pop(filename, (0, 0))
         load = MonthLoad(
             service=service.name,
             file_month=month,
-            filename=service.csv_name(month),
+            filename=filename,
             status=status,
             problem=problem,
             rows_read=rows_read,
@@ -282,9 +316,9 @@ def _account(
             dates_touched=dates,
         )
         if problem:
-            log.warning("Rejected %s, which has %s", load.filename, problem)
+            log.warning("Rejected %s, which has %s", filename, problem)
         else:
-            log.info("%s %s: %d + %d rows", load.filename, status, row_count, inserted)
+            log.info("%s %s: %d + %d rows", filename, status, row_count, inserted)
         loads.append(load)
         row_count = load.rows_after
     return loads

@@ -1,22 +1,86 @@
-"""Communities of high modularity in a small weighted graph (Blondel et al., J. Stat. Mech. 2008).
+"""Communities of high modularity in a weighted graph (Blondel et al., J. Stat. Mech. 2008).
 
-``weights`` is a symmetric matrix, and ``labels`` gives each node its community's number.
+The search moves one node at a time, so it runs on a matrix of a checked size. In a larger graph,
+Spark first folds each node into one of the strongest nodes. That costs little, because none of
+the other nodes has more than a small share of the weight.
 """
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterhouse.folders import cut_lineage
+from meterhouse.operators.components import relabel
+from meterhouse.operators.graphs import MAX_MATRIX_NODES, as_matrix
+from meterhouse.session import small_frame
 
 MIN_GAIN = 1e-12
 
 
-def modularity(weights: np.ndarray, labels: np.ndarray) -> float:
+def find_communities(
+    edges: DataFrame, guess: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES
+) -> DataFrame:
+    """Return ``node``, ``strength``, ``community`` and ``modularity`` for each node with an edge.
+
+    Edges count in both directions. ``guess`` gives every node a known grouping as its second
+    column; the search starts from that and from single nodes, and keeps the better division. A
+    community's id is its smallest node.
+    """
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
+    links = cut_lineage(edges.where("source != target").selectExpr(both_ways, "weight"))
+    nodes = links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))
+    if guess.count() <= max_matrix_nodes:
+        members = nodes.withColumn("hub", F.col("node"))
+    else:
+        members = cut_lineage(_with_hubs(nodes, links, max_matrix_nodes))
+        hubs = members.select("node", "hub")
+        links = relabel(relabel(links, "source", hubs), "target", hubs)
+
+    hub_rows = members.groupBy("hub").agg(F.expr("min(node) AS smallest"))
+    hub_rows = cut_lineage(hub_rows.join(guess.toDF("hub", "guess"), "hub"))
+    hub_links = links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
+    divided = _divide(hub_rows, hub_links, max_matrix_nodes)
+    return members.join(divided, "hub").select("node", "strength", "community", "modularity")
+
+
+def _with_hubs(nodes: DataFrame, links: DataFrame, hub_count: int) -> DataFrame:
+    """Add each node's ``hub``: itself, the hub it is tied to most, or else the weakest hub."""
+    hubs = cut_lineage(nodes.orderBy(F.desc("strength"), "node").limit(hub_count))
+    (weakest,) = hubs.selectExpr("min_by(node, strength)").first()
+    ties = links.join(hubs.selectExpr("node AS target"), "target").unionByName(
+        hubs.selectExpr("node AS source", "node AS target", "strength + 1 AS weight")
+    )
+    closest = ties.groupBy(F.expr("source AS node")).agg(
+        F.expr("max(struct(weight, target)).target AS hub")
+    )
+    return nodes.join(closest, "node", "left").withColumn("hub", F.coalesce("hub", F.lit(weakest)))
+
+
+def _divide(hubs: DataFrame, links: DataFrame, max_hubs: int) -> DataFrame:
+    schema = "hub bigint, community bigint, modularity double"
+    ids, weights = as_matrix(hubs.select("hub"), links, max_hubs)
+    if not len(ids):
+        return small_frame(hubs.sparkSession, [], schema)
+
+    in_order = sorted(hubs.select("hub", "smallest", F.xxhash64("guess")).collect())
+    _, smallest, guess = np.array(in_order).T
+    shares = weights / weights.sum()
+    divisions = [_improve(shares, _renumbered(start)) for start in (ids, guess)]
+    labels = max(divisions, key=lambda division: _modularity(shares, division))
+    names = [smallest[labels == label].min() for label in range(labels.max() + 1)]
+    score = _modularity(shares, labels)
+    rows = ((hub, names[label], score) for hub, label in zip(ids, labels))
+    return small_frame(hubs.sparkSession, rows, schema)
+
+
+def _modularity(shares: np.ndarray, labels: np.ndarray) -> float:
     """Return the share of weight inside communities, less the share that chance would put there."""
-    shares = _between_communities(weights, labels) / weights.sum()
-    return float(shares.trace() - np.square(shares.sum(axis=1)).sum())
+    between = _between_communities(shares, labels)
+    return float(between.trace() - np.square(between.sum(axis=1)).sum())
 
 
-def improve_communities(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _improve(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Move nodes and merge communities until neither raises the modularity."""
-    shares = weights / weights.sum()
     while True:
         labels = _move_nodes(shares, labels)
         apart = np.arange(labels.max() + 1)
@@ -26,13 +90,8 @@ def improve_communities(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
         labels = merged[labels]
 
 
-def _between_communities(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    members = np.eye(labels.max() + 1)[labels]
-    return members.T @ weights @ members
-
-
 def _move_nodes(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move each node to the community where it gains most, until none gains; renumber from 0."""
+    """Move each node to the community where it gains most, until none gains."""
     strength = shares.sum(axis=1)
     surplus = shares - np.outer(strength, strength)
     np.fill_diagonal(surplus, 0)
@@ -43,4 +102,13 @@ def _move_nodes(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
             gains = np.bincount(labels, its_surplus, minlength=len(labels))
             if gains.max() > gains[labels[node]] + MIN_GAIN:
                 labels[node], is_settled = gains.argmax(), False
+    return _renumbered(labels)
+
+
+def _between_communities(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    members = np.eye(labels.max() + 1)[labels]
+    return members.T @ shares @ members
+
+
+def _renumbered(labels: np.ndarray) -> np.ndarray:
     return np.unique(labels, return_inverse=True)[1]

@@ -23,41 +23,48 @@ class MergeAudit(NamedTuple):
     rows_after: int
 
 
-def unseen_rows(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], scratch: str, turn: str = "0"
+def contested_keys(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], turn: str = "0"
 ) -> DataFrame:
-    """Return the batch rows whose key, nulls equal, has not been seen before them.
-
-    Rows that share a new key all stay. A batch may hold several deliveries, numbered from 0 by
-    the expression ``turn``; the result is then that of merging them one after another.
+    """List the keys, nulls equal, that occur in more than one turn, with their ``first_turn``.
 
-    Only keys are shuffled, with their copies combined first. The few keys that occur in more
-    than one turn are written to the folder ``scratch`` and decide which rows go. So the batch
-    usually needs no shuffle, and the result does not read ``stored``: it stays the same while
-    it is being appended there, however often its tasks are retried.
+    The stored rows had the first turn. A batch may hold several deliveries, whose turns the
+    expression ``turn`` counts from 0. Only keys are shuffled, with their copies combined first.
     """
     names = [quoted(name) for name in key]
     sightings = batch.selectExpr(*names, f"{turn} AS turn").union(
         stored.selectExpr(*names, f"{STORED_TURN} AS turn")
     )
-    contested = (
+    return (
         sightings.groupBy(*names)
         .agg(F.expr("min(turn) AS first_turn"), F.expr("max(turn) AS last_turn"))
         .where("first_turn < last_turn")
         .drop("last_turn")
     )
-    contested = broadcast_if_small(folders.cut_lineage(contested, f"{scratch}/contested"))
-    marked = join_nulls_equal(batch, contested, key, "left")
+
+
+def unseen_rows(
+    batch: DataFrame, contested: DataFrame, key: Sequence[str], turn: str = "0"
+) -> DataFrame:
+    """Keep the batch rows whose key no earlier turn had; rows that share a new key all stay.
+
+    ``contested`` is the stored result of :func:`contested_keys`. It is usually small enough for
+    the batch to need no shuffle. And as the result does not read the table, it stays the same
+    while it is appended there, however often its tasks are retried.
+    """
+    marked = join_nulls_equal(batch, broadcast_if_small(contested), key, "left")
     return marked.where(f"first_turn IS NULL OR first_turn = {turn}").drop("first_turn")
 
 
 def insert_new_rows(table: Table, batch: DataFrame, key: Sequence[str]) -> MergeAudit:
     """Append the batch rows whose key the table lacks. Nothing is updated or deleted."""
-    table.ensure(batch.schema)
+    if not table.exists():
+        table.ensure(batch.schema)
     stored = table.read()
     before = stored.count()
     with folders.scratch_folder(table.spark, "merge") as scratch:
-        inserted = table.append(unseen_rows(batch, stored, key, scratch))
+        contested = folders.cut_lineage(contested_keys(batch, stored, key), f"{scratch}/contested")
+        inserted = table.append(unseen_rows(batch, contested, key))
     return MergeAudit(before, inserted, before + inserted)
 
 
@@ -69,7 +76,7 @@ def upsert(
     A row's partition must follow from its key. Other partitions are neither read nor written,
     and a stop at any point loses no stored row.
     """
-    table.ensure(batch.schema)
+    table.ensure(combine(batch, batch).schema)
     table.rewrite_partitions(combine(table.read_partitions_of(batch), batch))
 
 

@@ -20,7 +20,7 @@ def restore_files(files: DataFrame, lines: DataFrame, folder: str) -> None:
     """
     path = "concat(service, '/', file_name)"
     checked = f"if({matches_sql(path, PLAIN_PATH)}, {path}, raise_error('Bad name ' || {path}))"
-    root = literal(folders.qualified(files.sparkSession, folder))
+    root = literal(folders.create(files.sparkSession, folder))
     targets = files.selectExpr("file_name", f"concat({root}, '/', {checked}) AS target")
 
     headers = files.selectExpr("file_name", "bigint(NULL) AS line_id", "header_line AS text")

@@ -47,7 +47,7 @@ def land_files(
     """
     if not source.startswith(transfer.WEB_SCHEMES):
         source = folders.qualified(spark, source)
-    landing = folders.qualified(spark, landing)
+    landing = folders.create(spark, landing)
     names = {(s, month): f"{s.name}/{s.csv_name(month)}" for s, month in wanted}
     if not names:
         return []

@@ -1,7 +1,7 @@
 """Parquet tables and views in the Spark catalog, kept together under one folder.
 
-Every table is an external table over ``<folder>/<name>``, so its rows outlive a session even
-where the catalog does not. A table must have one writer at a time.
+Every table is an external table over ``<folder>/<name>``, with its layout noted beside it, so it
+outlives a session even where the catalog does not. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -76,7 +76,8 @@ class Warehouse:
         :meth:`link` can give table names.
         """
         location = f"{self.folder}/{_plain_name(name)}"
-        _overwrite(rows.selectExpr("*", f"({passes}) IS TRUE AS passes"), location, ["passes"])
+        marked = rows.selectExpr("*", f"({passes}) IS TRUE AS passes")
+        folders.replace_parquet(marked, location, ["passes"])
         paths = f"{location}/passes=true", f"{location}/passes=false"
         for path in paths:
             folders.create(self.spark, path)
@@ -97,26 +98,35 @@ class Table:
         return self._registered() or folders.exists(self.spark, self.location)
 
     def ensure(self, schema: StructType) -> None:
-        """Create the table if it is absent, keeping whatever rows it has."""
-        if not self._registered():
-            self.register(schema)
+        """Create the table if it is absent. If not, it keeps its rows and must have this schema."""
+        layout = self._layout_sql(schema)
+        recorded = folders.read_marker(self.spark, self._layout_marker)
+        if not recorded:
             folders.create(self.spark, self.location)
+            folders.write_marker(self.spark, self._layout_marker, layout)
+        elif recorded != layout:
+            raise ValueError(f"{self.name} exists with another layout: {recorded}")
+        if not self._registered():
+            self.register()
         self._finish_rewrite()
 
     def register(self, schema: StructType | None = None) -> None:
-        """Enter the folder in the catalog; without a schema, that of its files applies."""
-        layout = "USING parquet"
-        if schema is not None:
-            columns = (f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-            layout = f"({', '.join(columns)}) {layout}"
-            if self.partition_by:
-                layout += f" PARTITIONED BY ({', '.join(self.partition_by)})"
+        """Enter the folder in the catalog: with a schema, as created, or as its files are."""
+        if schema is None:
+            layout = folders.read_marker(self.spark, self._layout_marker) or "USING parquet"
+        else:
+            layout = self._layout_sql(schema)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} {layout} "
             f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {literal(self.location)}"
         )
+        self.rescan()
+
+    def rescan(self) -> None:
+        """Make the catalog see all files and partitions that are in the folder."""
         if self._has_partitions():
             self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
     def unregister(self) -> None:
         """Take the table out of the catalog. Its files stay."""
@@ -143,9 +153,9 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table's columns and rows by ``rows``, and read it back."""
         self.unregister()
-        _overwrite(self._clustered(rows), self.location, self.partition_by)
+        folders.replace_parquet(self._clustered(rows), self.location, self.partition_by)
         self._forget_rewrite()
-        self.register(rows.schema)
+        folders.write_marker(self.spark, self._layout_marker, self._layout_sql(rows.schema))
         return self.read()
 
     def append(self, rows: DataFrame) -> int:
@@ -187,6 +197,18 @@ class Table:
         """Return the ``CREATE TABLE`` statement of the table."""
         return self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
 
+    def _layout_sql(self, schema: StructType) -> str:
+        fields = sorted(schema, key=lambda field: field.name in self.partition_by)
+        columns = (f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+        layout = f"({', '.join(columns)}) USING parquet"
+        if self.partition_by:
+            layout += f" PARTITIONED BY ({', '.join(self.partition_by)})"
+        return layout
+
+    @property
+    def _layout_marker(self) -> str:
+        return f"{self.location}.layout"
+
     @property
     def _rewrite_marker(self) -> str:
         return f"{self.location}.rewrites/unfinished"
@@ -243,8 +265,3 @@ def in_partitions(columns: Sequence[str], partitions: Iterable[Sequence[str | No
         for prefix, values in choices.items()
     )
     return " OR ".join(clauses) or "false"
-
-
-def _overwrite(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(location)

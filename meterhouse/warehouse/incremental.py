@@ -65,7 +65,7 @@ def merge_deliveries(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     def log_counts(is_finished: bool) -> None:
         rows = ((*row, n, is_finished) for n, row in enumerate(counts, start=len(entries)))
-        merge_log.append(small_frame(spark, rows, MERGE_LOG_SCHEMA).coalesce(1))
+        merge_log.append(small_frame(spark, rows, MERGE_LOG_SCHEMA))
 
     if counts:
         log_counts(is_finished=False)

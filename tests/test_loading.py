@@ -16,7 +16,7 @@ from meterhouse.loading.refresh import reload_good_lines, reload_whole_files
 from meterhouse.services import YELLOW
 from meterhouse.sources.landing import land_files
 from meterhouse.sources.trip_files import list_trip_files
-from meterhouse.tables import Warehouse
+from meterhouse.tables import Table, Warehouse
 from tests.builders import (
     PICKUP,
     Stop,
@@ -90,6 +90,27 @@ def test_loading_again_in_a_new_session_adds_nothing(warehouse, source, profile)
         assert (load.rows_before, load.rows_inserted, load.rows_after) == (4, 0, 4)
 
 
+@PROFILES
+def test_a_load_that_stopped_half_committed_is_completed(warehouse, tmp_path, profile, monkeypatch):
+    publish(tmp_path, "2019-01", [trip(tip_amount=1.0), trip(tip_amount=2.0), trip(tip_amount=2.0)])
+    loader, append = MonthlyLoader(warehouse, str(tmp_path), profile), Table.append
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "append", lambda table, rows: stop(append(table, rows.limit(2))))
+        loader.load_month(YELLOW, "2019-01")
+
+    forget_catalog(warehouse)
+    assert loader.load_month(YELLOW, "2019-01").rows_after == 3
+    assert values(loader.table(YELLOW).read(), "tip_amount") == [1, 2, 2]
+
+
+def test_a_table_keeps_to_the_profile_it_was_created_with(warehouse, source):
+    MonthlyLoader(warehouse, source, APPEND_ONLY).create_table(YELLOW)
+    forget_catalog(warehouse)
+    with pytest.raises(ValueError, match="another layout"):
+        MonthlyLoader(warehouse, source, PARTITIONED).load_month(YELLOW, "2019-01")
+    assert warehouse.read(YELLOW.table_name).isEmpty()
+
+
 @pytest.mark.parametrize(("service", "month"), [("blue", "2019-01"), ("yellow", "2019-13")])
 def test_invalid_parameters_are_refused_before_any_write(warehouse, source, service, month):
     with pytest.raises(ValueError, match="expected"):

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from meterhouse.operators import bloom, graphs, timeline
+from meterhouse.operators.communities import find_communities
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.operators.profile import profile_columns
@@ -182,6 +183,17 @@ def test_shortest_paths_prefer_fewer_legs(spark, graph, limit):
     assert bag(graphs.shortest_paths(spark.range(10), edges, limit)) == Counter(expected)
 
 
+@pytest.mark.parametrize("limit", [12, 4], ids=["whole", "folded"])
+def test_communities_part_at_the_weak_link(spark, limit):
+    groups = range(6), range(6, 12)
+    links = [(a, b, 1 + b % 6) for group in groups for a, b in itertools.combinations(group, 2)]
+    edges = small_frame(spark, [*links, (0, 6, 1), (3, 3, 99)], EDGES)
+    found = find_communities(edges, spark.range(12).selectExpr("id", "id % 2"), limit).collect()
+    assert {row.node: row.community for row in found} == {n: min(g) for g in groups for n in g}
+    inside = sum(weight for _, _, weight in links)
+    assert found[0].modularity == pytest.approx(inside / (inside + 1) - 0.5)
+
+
 def test_a_profile_counts_both_zeros_as_one_value(spark):
     rows = small_frame(spark, [(1, 0.0), (1, -0.0), (1, None), (1, 2.0)], "key int, x double")
     assert set(bag(profile_columns(rows, ["key"]))) == {(1, "x", 4, 1, 2, 0.0, 2.0, None, None)}

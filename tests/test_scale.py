@@ -8,7 +8,7 @@ import pytest
 from meterhouse import folders
 from meterhouse.loading.daily_partitions import pickups_between, store_by_pickup_date
 from meterhouse.operators import sizes
-from meterhouse.operators.merge import unseen_rows
+from meterhouse.operators.merge import contested_keys, unseen_rows
 from meterhouse.operators.timeline import with_next_event
 from meterhouse.plans import audits, inputs, inspection, reports
 from meterhouse.quality.duplicates import dropped_corrections
@@ -85,6 +85,7 @@ def hot_rows(spark, configure, monkeypatch):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         }
@@ -103,10 +104,10 @@ def hot_rows(spark, configure, monkeypatch):
     return folders.cut_lineage(rows)
 
 
-def test_a_merge_splits_a_hot_key(spark, hot_rows):
-    stored = hot_rows.where("month(file_month) = 1")
-    unseen = unseen_rows(hot_rows, stored, ["pickup_datetime"], folders.new_folder(spark, "test"))
-    assert "skew=true" in plan_of(unseen)
+def test_a_merge_splits_a_hot_key(hot_rows):
+    stored, key = hot_rows.where("month(file_month) = 1"), ["pickup_datetime"]
+    contested = folders.cut_lineage(contested_keys(hot_rows, stored, key))
+    assert "skew=true" in plan_of(unseen_rows(hot_rows, contested, key))
 
 
 def test_the_search_for_corrections_splits_a_hot_ride(hot_rows):

@@ -51,6 +51,15 @@ def test_a_name_cannot_lead_out_of_the_warehouse(warehouse, name):
         warehouse.table(name)
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, warehouse):
+    letter = local_path(warehouse.folder) / "letters" / "first.txt"
+    letter.parent.mkdir()
+    letter.touch()
+    with pytest.raises(ValueError, match="Refusing"):
+        warehouse.table("letters").replace(spark.range(1))
+    assert letter.exists()
+
+
 def test_reading_an_absent_table_says_so(warehouse):
     with pytest.raises(ValueError, match="no table"):
         warehouse.read("absent")
