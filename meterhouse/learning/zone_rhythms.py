@@ -11,6 +11,8 @@ from meterhouse.warehouse.zones import in_known_zones
 HOURS = range(24)
 MAX_ITERATIONS = 1000
 MAX_STARTS = 20
+# A centre that moves less than this has kept its zones, and differs only by rounding.
+SETTLED = 1e-10
 
 
 def zone_profile_clusters(
@@ -56,7 +58,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=MAX_ITERATIONS, tol=0)
+    k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=MAX_ITERATIONS, tol=SETTLED)
     for seed in range(MAX_STARTS):
         model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):

@@ -16,6 +16,8 @@ from meterhouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Lines that were run together have far more trailing fields than the reader allows by default.
+CSV_OPTIONS = r"header true, quote '', lineSep '\n', maxColumns 1000000"
 # Files may write a whole number as 2.0, which Spark's CSV reader takes only as a decimal.
 DECLARED_AS = {"bigint": "decimal(19,0)"}
 
@@ -41,7 +43,7 @@ def publish_external_tables(warehouse: Warehouse, verdicts: Mapping[TripFile, Fi
         columns = (f"{name} {DECLARED_AS.get(kind, kind)}" for name, kind in schema.items())
         warehouse.spark.sql(
             f"CREATE TABLE {table.name} ({', '.join(columns)}) USING csv "
-            rf"OPTIONS (header true, quote '', lineSep '\n') LOCATION {literal(file.path)}"
+            f"OPTIONS ({CSV_OPTIONS}) LOCATION {literal(file.path)}"
         )
 
     run_concurrently(warehouse.spark, publish, verdicts)

@@ -89,7 +89,8 @@ def test_a_large_packed_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatc
 
 
 def test_external_tables_bind_by_position_and_leave_the_files_alone(spark, warehouse, tmp_path):
-    publish(tmp_path, JANUARY, [line(trip(passenger_count="2.0")) + ",more"], header="any,header")
+    long_line = line(trip(passenger_count="2.0")) + ",more" * 30000
+    publish(tmp_path, JANUARY, [long_line], header="any,header")
     publish(tmp_path, FEBRUARY, [trip(), "1,2"])
     landing = tmp_path / "landing"
     land_files(spark, str(tmp_path), str(landing), [(YELLOW, JANUARY), (YELLOW, FEBRUARY)])
