@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from meterhouse.loading import conversion
@@ -43,7 +44,7 @@ def load(spark: SparkSession, args: Arguments) -> bool:
     """Load one month of a service, or backfill a range; a repeat adds nothing."""
     report = _loader(spark, args).load_months(args.service, _months(args))
     _print_rows(MonthLoad._fields, report)
-    return _none_failed(report)
+    return all(month.status == "loaded" for month in report)
 
 
 def catch_up_months(spark: SparkSession, args: Arguments) -> bool:
@@ -116,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("meterhouse").setLevel(logging.INFO)
     try:
         return 0 if args.command(start_session(args.master), args) else 1
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.error(str(error))
 
 
@@ -124,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     def options() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stored, source, months, loading, shown = (options() for _ in range(5))
+    stored, source, months, loading, lands, shown = (options() for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--namespace", default="trips", help="their namespace in the catalog")
     source.add_argument("--source", required=True, help="folder or address with SERVICE/FILE")
@@ -132,11 +133,12 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("--last-month", type=as_month, help="last month of a range, inclusive")
     loading.add_argument("service", type=service_named, help="green or yellow")
     loading.add_argument("--partitioned", action="store_true", help="use the partitioned profile")
-    loading.add_argument("--landing", help="folder to unpack the files into first")
+    lands.add_argument("--landing", help="folder to unpack the files into first")
     shown.add_argument("--show", type=int, default=20, help="number of rows to print")
 
     parser = argparse.ArgumentParser(prog="meterhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.set_defaults(landing=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> Callable:
@@ -147,8 +149,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     add("land", land, source, months)("--landing", required=True, help="folder to unpack into")
-    add("load", load, loading, source, stored, months)
-    add("catch-up", catch_up_months, loading, source, stored, months)
+    add("load", load, loading, source, lands, stored, months)
+    add("catch-up", catch_up_months, loading, source, lands, stored, months)
     add("watch", watch, loading, source, stored)("--every", help="keep watching, as '5 minutes'")
     add("convert", convert, source, stored)("--parquet", required=True, help="folder for outputs")
 

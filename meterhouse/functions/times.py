@@ -4,12 +4,16 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass a wall-clock
 session's zone, which shifts the hours that daylight saving skips. Nothing here does.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterhouse.functions.quoting import matches_sql
 from meterhouse.months import MONTH_FORM
 
+Period = Literal["day", "week", "month"]
+
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -18,9 +22,16 @@ def truncate_day(time: str) -> Column:
     return F.expr(f"CAST(CAST({time} AS date) AS timestamp_ntz)")
 
 
+def period_of(time: str, period: Period) -> Column:
+    """Return the first date of the day, week or month that a time lies in."""
+    day = f"CAST({time} AS date)"
+    firsts = {"day": day, "week": f"trunc({day}, 'week')", "month": f"trunc({day}, 'month')"}
+    return F.expr(firsts[period])
+
+
 def month_of(time: str) -> Column:
     """Return the first day of a time's month."""
-    return F.expr(f"trunc(CAST({time} AS date), 'month')")
+    return period_of(time, "month")
 
 
 def seconds_between(start: str, end: str) -> Column:

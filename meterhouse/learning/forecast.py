@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.folders import cut_lineage
@@ -31,30 +31,24 @@ def forecast_zone_demand(
     )
     history = demand.where("age > 0")
 
-    zone_weekdays = history.groupBy("location_id", "weekday").agg(
-        F.expr("sum(trip_count) FILTER (WHERE age <= 7) AS naive_trips"),
+    faded = F.expr(f"sum(trip_count * pow(0.5, age / {SHARE_HALF_LIFE_DAYS})) AS faded")
+    weekdays = history.groupBy("weekday").agg(
         F.expr(f"sum(trip_count) FILTER (WHERE age <= {7 * LEVEL_WEEKS}) AS recent"),
         F.expr("sum(trip_count) AS yearly"),
-        F.expr(f"sum(trip_count * pow(0.5, age / {SHARE_HALF_LIFE_DAYS})) AS faded"),
+        faded,
     )
-    # Seven rows, one per weekday.
-    city_weekdays = (
-        zone_weekdays.groupBy("weekday")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("recent", "yearly", "faded")))
-        .agg(
-            F.expr("collect_list(struct(weekday, yearly)) AS weekdays"),
-            F.expr(f"try_divide(sum(recent) / {LEVEL_WEEKS}, sum(yearly) * sum(faded)) AS scale"),
-        )
-        .selectExpr("inline(weekdays)", "scale")
-        .selectExpr("weekday", "zeroifnull(yearly * scale) AS trips_per_faded_trip")
-    )
-    zone_weight = F.sum("faded").over(Window.partitionBy("location_id"))
-    forecasts = zone_weekdays.join(F.broadcast(city_weekdays), "weekday").withColumn(
-        "forecast_trips", zone_weight * F.col("trips_per_faded_trip")
+    _, recent, yearly, city_faded = zip(*sorted(weekdays.collect()))
+    city_trips = [sum(recent) / LEVEL_WEEKS * count / max(sum(yearly), 1) for count in yearly]
+    zone_share = F.zeroifnull(F.try_divide("faded", F.lit(sum(city_faded))))
+
+    last_week = history.where("age <= 7").selectExpr(
+        "location_id", "weekday", "trip_count AS naive_trips"
     )
     return (
         demand.where("age <= 0")
-        .join(forecasts, ["location_id", "weekday"])
+        .join(last_week, ["location_id", "weekday"])
+        .join(history.groupBy("location_id").agg(faded), "location_id")
+        .withColumn("forecast_trips", F.lit(city_trips)[F.col("weekday")] * zone_share)
         .withColumnRenamed("trip_count", "actual_trips")
         .select("location_id", "day", "actual_trips", "naive_trips", "forecast_trips")
     )

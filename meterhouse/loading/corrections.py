@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.times import month_of
+from meterhouse.functions.times import Period, period_of
 from meterhouse.operators.dedup import keep_greatest, times_first
 from meterhouse.operators.merge import upsert
 from meterhouse.services import RIDE, RIDE_KEY, Service
 from meterhouse.tables import Warehouse
 
 
-def upsert_corrections(warehouse: Warehouse, service: Service, raw: DataFrame) -> DataFrame:
+def upsert_corrections(
+    warehouse: Warehouse, service: Service, raw: DataFrame, period: Period = "month"
+) -> DataFrame:
     """Upsert raw trips into ``SERVICE_current_trips``, which has one row per ride.
 
     The latest ``file_month`` wins, and within it the largest total. Batches may therefore come
-    twice or out of order. ``first_file_month`` is when the ride was first delivered.
+    twice or out of order. ``first_file_month`` is when the ride was first delivered. The table
+    is partitioned by the ``period`` of the pickup, and only touched partitions are rewritten.
     """
-    table = warehouse.table(f"{service.name}_current_trips", partition_by=["pickup_month"])
+    table = warehouse.table(f"{service.name}_current_trips", partition_by=[f"pickup_{period}"])
     key = service.columns(RIDE_KEY)
     columns = [*service.columns(), "file_month", "first_file_month"]
 
     def with_partition(rows: DataFrame) -> DataFrame:
-        return rows.select(*columns).withColumn("pickup_month", month_of(service.pickup))
+        return rows.select(*columns, period_of(service.pickup, period).alias(*table.partition_by))
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
         rows = stored.unionByName(batch).select(*columns)

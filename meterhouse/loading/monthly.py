@@ -21,7 +21,7 @@ from meterhouse import folders
 from meterhouse.functions.keys import row_hash_binary, row_hash_hex
 from meterhouse.functions.quoting import array_of
 from meterhouse.months import as_month, months_from_to
-from meterhouse.operators.merge import contested_keys, unseen_rows
+from meterhouse.operators.merge import contested_keys, on_days_of, unseen_rows
 from meterhouse.services import (
     EXACT_TYPES,
     METERED_KEY,
@@ -33,14 +33,15 @@ from meterhouse.services import (
 from meterhouse.session import run_concurrently, small_frame
 from meterhouse.sources.external import publish_external_tables
 from meterhouse.sources.landing import land_files
+from meterhouse.sources.transfer import WEB_SCHEMES
 from meterhouse.sources.trip_files import (
     TripFile,
     find_trip_files,
     list_trip_files,
     over_readable_files,
 )
-from meterhouse.sources.typed_csv import CsvReading, FileVerdict, judge_files, judge_rows
-from meterhouse.tables import Table, Warehouse, in_partitions
+from meterhouse.sources.typed_csv import CsvReading, FileVerdict, checked_rows, file_verdicts
+from meterhouse.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -145,6 +146,10 @@ class MonthlyLoader:
     profile: LoadProfile = APPEND_ONLY
     landing: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.source.startswith(WEB_SCHEMES) and not self.landing:
+            raise ValueError("Files from a web address need a landing folder")
+
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
@@ -194,9 +199,9 @@ class MonthlyLoader:
         return self._load(service, [file.month for file in files], files)
 
     def stage_batch(self, service: Service, files: Sequence[TripFile]) -> DataFrame:
-        """Replace the service's batch table by the files' typed, hashed and judged lines."""
+        """Replace the service's batch table by the files' typed, hashed and checked lines."""
         self._finish_stopped_merge(service)
-        rows = judge_rows(self.spark, files, self.profile.reading(service))
+        rows = checked_rows(self.spark, files, self.profile.reading(service))
         return self._batch_table(service).replace(self.profile.keyed(rows, service))
 
     def _fetch(self, service: Service, months: Sequence[date]) -> list[TripFile]:
@@ -219,7 +224,7 @@ class MonthlyLoader:
         table = self.create_table(service)
         reading = self.profile.reading(service)
         batch, readable = over_readable_files(files, lambda some: self.stage_batch(service, some))
-        verdicts = dict.fromkeys(files, UNREADABLE) | judge_files(batch, readable, reading)
+        verdicts = dict.fromkeys(files, UNREADABLE) | file_verdicts(batch, readable, reading)
         if self.landing and reading.by_position:
             publish_external_tables(self.warehouse, verdicts)
 
@@ -280,13 +285,11 @@ class MonthlyLoader:
     def _stored_rows_near(self, service: Service, batch: DataFrame) -> DataFrame:
         """Narrow the table to the rows that can share a hash with the batch.
 
-        Rows with one hash have the same first time in it: the pickup, or without one the
-        dropoff. So a load costs what its own dates hold, not what the whole history does.
+        Rows with one hash have the same first time: the pickup, or without one the dropoff.
         """
-        first_day = f"CAST(coalesce({service.pickup}, {service.dropoff}) AS date) AS day"
-        days = batch.selectExpr(first_day).distinct().selectExpr("CAST(day AS string)").collect()
+        first_time = f"coalesce({service.pickup}, {service.dropoff})"
         stored_day = "pickup_date" if self.profile.partition_by else f"to_date({service.pickup})"
-        return self.table(service).read().where(in_partitions([stored_day], [*days, [None]]))
+        return self.table(service).read().where(on_days_of(batch, first_time, stored_day))
 
 
 def _account(

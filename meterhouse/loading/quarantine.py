@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.services import TEXT_ID_TYPES, Service
 from meterhouse.sources.trip_files import TripFile
-from meterhouse.sources.typed_csv import CsvReading, judge_lines
+from meterhouse.sources.typed_csv import CsvReading, checked_lines
 from meterhouse.tables import Warehouse
 
 
@@ -21,7 +21,7 @@ def quarantine_bad_lines(
     numbered from a count per block, so no file is ever sorted.
     """
     reading = CsvReading(service, TEXT_ID_TYPES)
-    lines = judge_lines(warehouse.spark, files, reading)
+    lines = checked_lines(warehouse.spark, files, reading)
     lines = lines.withColumn("line", F.expr("if(is_good, NULL, line)"))
     good, others = warehouse.split(lines, f"{service.name}_lines", "is_good")
     good_schema = lines.select("filename", *reading.schema).schema

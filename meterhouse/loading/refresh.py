@@ -13,7 +13,7 @@ from meterhouse.session import run_concurrently
 from meterhouse.sources.landing import readable_path
 from meterhouse.sources.lookups import read_lookup_csv
 from meterhouse.sources.trip_files import TripFile, over_readable_files
-from meterhouse.sources.typed_csv import CsvReading, FileVerdict, judge_files, judge_rows
+from meterhouse.sources.typed_csv import CsvReading, FileVerdict, checked_rows, file_verdicts
 from meterhouse.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def reload_whole_files(
 ) -> dict[TripFile, FileVerdict]:
     """Empty the table and append every row of every faultless file, with numbers for ids.
 
-    The files are parsed and judged before the table is touched. Returns how many rows each
+    The files are parsed and checked before the table is touched. Returns how many rows each
     readable file added, or why it added none.
     """
     spark = table.spark
@@ -54,11 +54,11 @@ def reload_whole_files(
 
     def reload(readable: list[TripFile]) -> dict[TripFile, FileVerdict]:
         with folders.scratch_folder(spark, "reload") as scratch:
-            judged = folders.cut_lineage(judge_rows(spark, readable, reading), f"{scratch}/rows")
-            verdicts = judge_files(judged, readable, reading)
+            checked = folders.cut_lineage(checked_rows(spark, readable, reading), f"{scratch}/rows")
+            verdicts = file_verdicts(checked, readable, reading)
             rejected = [file.csv_name for file in readable if verdicts[file].problem]
             is_kept = F.col("is_good") & ~F.col("filename").isin(rejected)
-            rows = judged.where(is_kept).select(*reading.schema)
+            rows = checked.where(is_kept).select(*reading.schema)
             table.replace(rows.limit(0))
             log.info("Appended %d rows to %s", table.append(rows), table.name)
         return verdicts
@@ -76,9 +76,9 @@ def reload_good_lines(table: Table, files: Sequence[TripFile], reading: CsvReadi
     The bad lines are counted in the same pass and reported in the log.
     """
     seen = Observation()
-    judged = judge_rows(table.spark, files, reading)
-    judged = judged.observe(seen, F.expr("count_if(NOT is_good) AS others"))
-    stored = table.replace(judged.where("is_good").drop("is_good", "is_header"))
+    checked = checked_rows(table.spark, files, reading)
+    checked = checked.observe(seen, F.expr("count_if(NOT is_good) AS others"))
+    stored = table.replace(checked.where("is_good").drop("is_good", "is_header"))
     if bad_lines := seen.get.get("others", 0) - sum(1 for file in files if file.header):
         log.warning("Set %d bad %s lines aside", bad_lines, reading.service.name)
     return stored

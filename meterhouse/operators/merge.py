@@ -5,12 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from meterhouse import folders
 from meterhouse.functions.quoting import quoted
 from meterhouse.operators.relational import join_nulls_equal
 from meterhouse.operators.sizes import broadcast_if_small
-from meterhouse.tables import Table
+from meterhouse.tables import Table, in_partitions
 
 STORED_TURN = -1
 
@@ -23,6 +24,15 @@ class MergeAudit(NamedTuple):
     rows_after: int
 
 
+def on_days_of(batch: DataFrame, batch_time: str, stored_day: str) -> str:
+    """Build the condition that ``stored_day`` is null, or the date of one of a batch's times.
+
+    Where a time is part of the key, this spares a merge the shuffle of the table's whole history.
+    """
+    days = batch.selectExpr(f"CAST({batch_time} AS date) AS day").distinct()
+    return in_partitions([stored_day], [*days.selectExpr("string(day)").collect(), [None]])
+
+
 def contested_keys(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], turn: str = "0"
 ) -> DataFrame:
@@ -62,6 +72,8 @@ def insert_new_rows(table: Table, batch: DataFrame, key: Sequence[str]) -> Merge
         table.ensure(batch.schema)
     stored = table.read()
     before = stored.count()
+    if times := [name for name in key if isinstance(batch.schema[name].dataType, TimestampNTZType)]:
+        stored = stored.where(on_days_of(batch, quoted(times[0]), f"to_date({quoted(times[0])})"))
     with folders.scratch_folder(table.spark, "merge") as scratch:
         contested = folders.cut_lineage(contested_keys(batch, stored, key), f"{scratch}/contested")
         inserted = table.append(unseen_rows(batch, contested, key))

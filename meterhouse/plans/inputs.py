@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import folders
+from meterhouse.functions.times import Period
 from meterhouse.services import SERVICES, Service
 from meterhouse.session import run_concurrently, size_shuffles, tune
 from meterhouse.sources.archive import restore_files
@@ -22,6 +23,8 @@ Result = TypeVar("Result")
 FIRST_DAY, LAST_DAY = date(2019, 1, 1), date(2020, 12, 31)
 NEW_YEAR = datetime(2020, 1, 1)
 DELIVERED_IN_FIRST_YEAR = f"file_month < DATE '{NEW_YEAR.date()}'"
+# From this size on, two years of daily partitions still have files of a good size.
+MAX_BYTES_BY_MONTH = 32 << 30
 
 
 def dataset(spark: SparkSession, data_dir: str) -> Dataset:
@@ -31,6 +34,11 @@ def dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return data
 
 
+def upsert_period(spark: SparkSession, data_dir: str) -> Period:
+    """Choose how finely a table of all trips is partitioned for upserts, by the dataset's size."""
+    return "month" if folders.total_size(spark, data_dir) <= MAX_BYTES_BY_MONTH else "day"
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the raw trips of both services under common names."""
     return dataset(spark, data_dir).deliveries()

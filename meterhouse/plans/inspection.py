@@ -1,5 +1,7 @@
-"""Small jobs that show one step of the way from raw row to report, for finding out why a number
-came out as it did: which rows a filter keeps, what a row hashes to, what a code is called.
+"""Small jobs that each show one step of the way from raw row to report.
+
+They are for finding out why a number came out as it did: which rows a filter keeps, what a row
+hashes to, what a code is called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from meterhouse.services import GREEN, METERED_KEY, RIDE, RIDE_KEY, SERVICES, TE
 from meterhouse.sources import parquet, products
 from meterhouse.sources.dataset import SCHEMAS
 from meterhouse.sources.trip_files import list_trip_files, read_lines
-from meterhouse.sources.typed_csv import CsvReading, bad_line_count, judge_rows
+from meterhouse.sources.typed_csv import CsvReading, bad_line_count, checked_rows
 from meterhouse.warehouse import models
 from meterhouse.warehouse.build import TARGETS
 from meterhouse.warehouse.staging import LENIENT_COLUMNS, YELLOW_CONSTANTS
@@ -61,7 +63,7 @@ def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def per_file(service: Service) -> DataFrame:
             files = list_trip_files(spark, source, [service])
-            rows = judge_rows(spark, files, CsvReading(service, TEXT_ID_TYPES))
+            rows = checked_rows(spark, files, CsvReading(service, TEXT_ID_TYPES))
             return rows.groupBy("filename").agg(
                 F.count_if("is_good").alias("row_count"), bad_line_count().alias("bad_lines")
             )

@@ -175,10 +175,10 @@ def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the yellow deliveries a year at a time, keeping each ride's latest row."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse, period = Warehouse.fresh(spark), inputs.upsert_period(spark, data_dir)
     first, second = inputs.by_delivery_year(inputs.dataset(spark, data_dir).raw(YELLOW))
-    corrections.upsert_corrections(warehouse, YELLOW, first)
-    return corrections.upsert_corrections(warehouse, YELLOW, second)
+    corrections.upsert_corrections(warehouse, YELLOW, first, period)
+    return corrections.upsert_corrections(warehouse, YELLOW, second, period)
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

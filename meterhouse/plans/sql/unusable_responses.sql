@@ -1,2 +1,2 @@
--- uses: judged_responses
-SELECT response_id, fetched_at, http_status, problem FROM judged_responses WHERE problem IS NOT NULL
+-- uses: checked_responses
+SELECT response_id, fetched_at, http_status, problem FROM checked_responses WHERE problem IS NOT NULL

@@ -15,9 +15,11 @@ from meterhouse.sources.lookups import load_zone_lookup
 from meterhouse.sources.trip_files import list_trip_files
 from meterhouse.sources.typed_csv import CsvReading
 from meterhouse.tables import Warehouse
-from meterhouse.warehouse import incremental, models
+from meterhouse.warehouse import models
 from meterhouse.warehouse.build import SUMMARY_SCHEMA, WarehouseBuild
+from meterhouse.warehouse.incremental import IncrementalFacts
 from meterhouse.warehouse.staging import LENIENT_COLUMNS, stage_services, stage_trips
+from meterhouse.warehouse.stored_revenue import refresh_revenue, revenue_table, store_revenue
 
 
 def stg_green_tripdata(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -102,10 +104,10 @@ def warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the first year's deliveries into the fact table, then the rest; count the changes."""
-    warehouse = Warehouse.fresh(spark)
+    facts = IncrementalFacts(Warehouse.fresh(spark), inputs.upsert_period(spark, data_dir))
     staged = stage_services(inputs.dataset(spark, data_dir).raw_by_service(), keep=["file_month"])
-    incremental.merge_deliveries(warehouse, staged.where(inputs.DELIVERED_IN_FIRST_YEAR))
-    return incremental.merge_deliveries(warehouse, staged)
+    facts.merge_deliveries(staged.where(inputs.DELIVERED_IN_FIRST_YEAR))
+    return facts.merge_deliveries(staged)
 
 
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +117,10 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     (latest,) = data.deliveries().selectExpr("string(max(file_month))").first()
     is_new = F.col("file_month") == latest
 
-    incremental.store_revenue(warehouse, {s: rows.where(~is_new) for s, rows in raw.items()}, zones)
+    store_revenue(warehouse, {s: rows.where(~is_new) for s, rows in raw.items()}, zones)
     delivery = {service: rows.where(is_new) for service, rows in raw.items()}
-    incremental.refresh_revenue(warehouse, raw, delivery, zones)
-    report = incremental.revenue_table(warehouse).read()
+    refresh_revenue(warehouse, raw, delivery, zones)
+    report = revenue_table(warehouse).read()
     return columns_first(report, "revenue_month", "pickup_location_id", "service_type")
 
 

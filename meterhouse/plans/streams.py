@@ -13,7 +13,7 @@ from meterhouse.streaming import aggregates, trips
 from meterhouse.streaming.files import watch_trip_files
 from meterhouse.streaming.running import replay_table
 from meterhouse.tables import Warehouse
-from meterhouse.warehouse.incremental import read_facts
+from meterhouse.warehouse.incremental import IncrementalFacts
 
 
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact table current from streams of both services' raw trips."""
-    warehouse = Warehouse.fresh(spark)
-    trips.track_fact_trips(warehouse, _raw_streams(spark, data_dir)).awaitTermination()
-    return read_facts(warehouse)
+    facts = IncrementalFacts(Warehouse.fresh(spark), inputs.upsert_period(spark, data_dir))
+    trips.track_fact_trips(facts, _raw_streams(spark, data_dir)).awaitTermination()
+    return facts.read()
 
 
 def stream_reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@
 ``file_month``. Rows without any copy are set aside before the costly steps.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.folders import cut_lineage
@@ -29,21 +29,18 @@ def compare_trip_keys(deliveries: DataFrame) -> DataFrame:
         "key7_trips": METERED_KEY,
         "key5_trips": RIDE_KEY,
     }
-    groups = possible_repeats(deliveries, RIDE).selectExpr("*", "1L AS copies")
-    for step, (name, key) in enumerate(keys.items()):
-        groups = groups.groupBy("service", *key).agg(
-            *(F.expr(f"sum({earlier}) AS {earlier}") for earlier in ["copies", *list(keys)[:step]]),
-            F.expr(f"sum(copies) - 1 AS {name}"),
-        )
-    return (
-        deliveries.selectExpr("service", "pickup_datetime", "true AS is_row")
-        .unionByName(groups.select("service", "pickup_datetime", *keys), allowMissingColumns=True)
-        .groupBy("service", month_of("pickup_datetime").alias("pickup_month"))
-        .agg(
-            F.expr("count(is_row) AS raw_rows"),
-            *(F.expr(f"count(is_row) - zeroifnull(sum({key})) AS {key}") for key in reversed(keys)),
-        )
-    )
+    groups, summed = possible_repeats(deliveries, RIDE).selectExpr("*", "1L AS copies"), ["copies"]
+    for name, key in keys.items():
+        merged = F.expr(f"sum(copies) - 1 AS merged_{name}")
+        groups = groups.groupBy("service", *key).agg(*map(_sum_of, summed), merged)
+        summed.append(f"merged_{name}")
+
+    month = month_of("pickup_datetime").alias("pickup_month")
+    raw_rows = deliveries.groupBy("service", month).agg(F.expr("count(*) AS raw_rows"))
+    merged_rows = groups.groupBy("service", month).agg(*map(_sum_of, summed))
+    trips = (f"raw_rows - zeroifnull(merged_{name}) AS {name}" for name in reversed(keys))
+    counted = join_nulls_equal(raw_rows, merged_rows, ["service", "pickup_month"], "left")
+    return counted.selectExpr(*raw_rows.columns, *trips)
 
 
 def row_hash_collisions(deliveries: DataFrame) -> DataFrame:
@@ -118,3 +115,7 @@ def duplicate_conflicts(staged: DataFrame) -> DataFrame:
         "conflicting_columns",
         F.expr(f"NOT ({is_a_copy}) AS is_blend"),
     )
+
+
+def _sum_of(name: str) -> Column:
+    return F.expr(f"sum({name}) AS {name}")

@@ -47,9 +47,9 @@ def screen_trips(
     warehouse: Warehouse, trips: DataFrame, zones: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> tuple[DataFrame, DataFrame]:
     """Replace ``plausible_trips`` and ``quarantined_trips`` in one pass, and return both."""
-    judged = with_reasons(trips, zones, limits)
-    passing, failing = warehouse.split(judged, "screened_trips", "reasons = ''")
+    checked = with_reasons(trips, zones, limits)
+    passing, failing = warehouse.split(checked, "screened_trips", "reasons = ''")
     return (
         warehouse.link("plausible_trips", passing, trips.schema).read(),
-        warehouse.link("quarantined_trips", failing, judged.schema).read(),
+        warehouse.link("quarantined_trips", failing, checked.schema).read(),
     )

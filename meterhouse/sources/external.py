@@ -11,7 +11,7 @@ from meterhouse.operators.relational import union_all
 from meterhouse.services import EXACT_TYPES, Service
 from meterhouse.session import run_concurrently, small_frame
 from meterhouse.sources.trip_files import TripFile, over_readable_files
-from meterhouse.sources.typed_csv import CsvReading, FileVerdict, judge_files, judge_rows
+from meterhouse.sources.typed_csv import CsvReading, FileVerdict, checked_rows, file_verdicts
 from meterhouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,9 +53,11 @@ def query_in_place(warehouse: Warehouse, service: Service, files: Sequence[TripF
     """Check a service's landed files, lay a table over each good one, and stack those tables."""
     spark = warehouse.spark
     reading = CsvReading(service, EXACT_TYPES, by_position=True)
-    verdicts, _ = over_readable_files(
-        files, lambda readable: judge_files(judge_rows(spark, readable, reading), readable, reading)
-    )
+
+    def check(readable: list[TripFile]) -> dict[TripFile, FileVerdict]:
+        return file_verdicts(checked_rows(spark, readable, reading), readable, reading)
+
+    verdicts, _ = over_readable_files(files, check)
     for file, verdict in verdicts.items():
         if verdict.problem:
             log.warning("No table for %s, which has %s", file.name, verdict.problem)

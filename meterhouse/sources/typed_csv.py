@@ -46,7 +46,7 @@ class FileVerdict(NamedTuple):
     problem: str | None
 
 
-def judge_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
+def checked_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
     """Type every line of ``files``.
 
     Besides the typed columns and those of :func:`read_lines`, a line has:
@@ -94,21 +94,21 @@ def judge_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRead
     )
 
 
-def judge_rows(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
+def checked_rows(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
     """Type the non-empty lines, keeping only ``filename``, ``is_header`` and ``is_good`` beside."""
-    lines = judge_lines(spark, files, reading).where("line != ''")
+    lines = checked_lines(spark, files, reading).where("line != ''")
     return lines.select("filename", *reading.schema, "is_header", "is_good")
 
 
 def bad_line_count() -> Column:
-    """Count the bad lines among one file's judged rows. Only its first header is not one."""
+    """Count the bad lines among one file's checked rows. Only its first header is not one."""
     return F.expr("count_if(NOT is_good) - least(count_if(is_header), 1)")
 
 
-def judge_files(
+def file_verdicts(
     rows: DataFrame, files: Sequence[TripFile], reading: CsvReading
 ) -> dict[TripFile, FileVerdict]:
-    """Judge files by their judged rows: one bad line or one missing column rejects a file."""
+    """Sum up the checked rows of each file: one bad line or one missing column rejects it."""
     tallies = rows.groupBy("filename").agg(F.count_if("is_good"), bad_line_count())
     counts = {filename: (good, bad) for filename, good, bad in tallies.collect()}
 

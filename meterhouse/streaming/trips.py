@@ -11,19 +11,18 @@ from meterhouse.operators.sizes import broadcast_if_small
 from meterhouse.services import RIDE, Service
 from meterhouse.streaming.running import start_stream
 from meterhouse.tables import Warehouse
-from meterhouse.warehouse.incremental import create_fact_table, upsert_facts
+from meterhouse.warehouse.incremental import IncrementalFacts
 from meterhouse.warehouse.staging import stage_services
 
 PAYMENT = (*RIDE, "amount")
 
 
 def track_fact_trips(
-    warehouse: Warehouse, raw: Mapping[Service, DataFrame], every: str | None = None
+    facts: IncrementalFacts, raw: Mapping[Service, DataFrame], every: str | None = None
 ) -> StreamingQuery:
     """Upsert streams of raw trips into the fact table, however late a copy of a trip comes."""
     staged = stage_services(raw)
-    table = create_fact_table(warehouse, staged)
-    return start_stream(staged, table, lambda batch, _: upsert_facts(warehouse, batch), every)
+    return start_stream(staged, facts.create(staged), lambda batch, _: facts.upsert(batch), every)
 
 
 def track_payments(

@@ -1,22 +1,18 @@
-"""Keeping the fact table and the revenue report current without rebuilding them."""
+"""Keeping the fact table current by merging deliveries into it instead of rebuilding it."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.functions.times import month_of
+from meterhouse.functions.times import Period, period_of
+from meterhouse.operators import merge
 from meterhouse.operators.dedup import possible_repeats, times_first
-from meterhouse.operators.merge import upsert
-from meterhouse.services import Service
 from meterhouse.session import small_frame
 from meterhouse.tables import Table, Warehouse, in_partitions
-from meterhouse.warehouse import models
-from meterhouse.warehouse.models import TRIP_DETAILS, TRIP_KEY
-from meterhouse.warehouse.staging import stage_services
+from meterhouse.warehouse.models import TRIP_DETAILS, TRIP_KEY, fact_trips
 
-FACT_TABLE = "fact_trips_by_month"
 DELIVERY = ("service_type", "file_month")
 MERGE_LOG_SCHEMA = (
     "service_type string, file_month date, staged_rows bigint, inserted bigint, updated bigint, "
@@ -24,65 +20,76 @@ MERGE_LOG_SCHEMA = (
 )
 
 
-def create_fact_table(warehouse: Warehouse, staged: DataFrame) -> Table:
-    """Return the fact table for rows like ``staged``. All copies of a trip share a partition."""
-    table = warehouse.table(FACT_TABLE, partition_by=["pickup_month"])
-    table.ensure(_with_partition(models.fact_trips(staged)).schema)
-    return table
+@dataclass(frozen=True)
+class IncrementalFacts:
+    """The table ``current_fact_trips``, partitioned by the ``period`` of the pickup.
 
+    All copies of a trip share a partition, and a merge rewrites only the partitions that it
+    touches. So the larger the table, the shorter the period should be.
+    """
 
-def read_facts(warehouse: Warehouse) -> DataFrame:
-    """Read the incrementally kept fact table in the columns of the fact model."""
-    return warehouse.read(FACT_TABLE).drop("pickup_month")
+    warehouse: Warehouse
+    period: Period = "month"
 
+    @property
+    def table(self) -> Table:
+        return self.warehouse.table("current_fact_trips", [f"pickup_{self.period}"])
 
-def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Merge staged rows into the fact table. Merging the same rows again changes nothing."""
-    table = create_fact_table(warehouse, staged)
+    def read(self) -> DataFrame:
+        """Read the table in the columns of the fact model."""
+        return self.table.read().drop(*self.table.partition_by)
 
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return _with_partition(models.fact_trips(stored.selectExpr(*batch.columns).union(batch)))
+    def create(self, staged: DataFrame) -> Table:
+        """Create the table for rows like ``staged`` if it is absent."""
+        self.table.ensure(self._with_partition(fact_trips(staged)).schema)
+        return self.table
 
-    upsert(table, _with_partition(staged), combine)
+    def upsert(self, staged: DataFrame) -> None:
+        """Merge staged rows into the table. Merging the same rows again changes nothing."""
 
+        def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            rows = stored.unionByName(batch, allowMissingColumns=True)
+            return self._with_partition(fact_trips(rows))
 
-def merge_deliveries(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Merge the deliveries in ``staged`` that are not finished yet; report on all so far.
+        merge.upsert(self.table, self._with_partition(staged), combine)
 
-    ``staged`` rows carry their ``file_month``. Any number of deliveries is merged in one pass,
-    with the counts that merging them by ascending month would give. The counts are logged before
-    the table changes and confirmed after, so a restart repeats the merge but keeps the counts.
-    """
-    spark, table = warehouse.spark, create_fact_table(warehouse, staged)
-    merge_log = warehouse.table("fact_trips_merges")
-    merge_log.ensure(StructType.fromDDL(MERGE_LOG_SCHEMA))
+    def merge_deliveries(self, staged: DataFrame) -> DataFrame:
+        """Merge the deliveries in ``staged`` that are not finished yet; report on all so far.
 
-    progress = merge_log.read().selectExpr("service_type", "string(file_month)", "finished")
-    entries = progress.collect()
-    finished = [delivery for *delivery, is_finished in entries if is_finished]
-    pending = staged.where(f"NOT ({in_partitions(DELIVERY, finished)})")
-    counts = sorted(_count_changes(table.read_partitions_of(_with_partition(pending)), pending))
+        ``staged`` rows carry their ``file_month``. Any number of deliveries is merged in one
+        pass, with the counts that merging them by ascending month would give. The counts are
+        logged before the table changes and confirmed after, so a restart repeats the merge but
+        keeps the counts.
+        """
+        table, merge_log = self.create(staged), self.warehouse.table("current_fact_trips_merges")
+        merge_log.ensure(StructType.fromDDL(MERGE_LOG_SCHEMA))
+        progress = merge_log.read().selectExpr("service_type", "string(file_month)", "finished")
+        entries = progress.collect()
+        finished = [delivery for *delivery, is_finished in entries if is_finished]
 
-    def log_counts(is_finished: bool) -> None:
-        rows = ((*row, n, is_finished) for n, row in enumerate(counts, start=len(entries)))
-        merge_log.append(small_frame(spark, rows, MERGE_LOG_SCHEMA))
+        pending = staged.where(f"NOT ({in_partitions(DELIVERY, finished)})")
+        stored = table.read_partitions_of(self._with_partition(pending))
+        counts = sorted(_count_changes(stored, pending).collect())
 
-    if counts:
-        log_counts(is_finished=False)
-        upsert_facts(warehouse, pending.drop("file_month"))
-        log_counts(is_finished=True)
-    return _merge_report(merge_log.read())
+        def log_counts(is_finished: bool) -> None:
+            rows = ((*row, n, is_finished) for n, row in enumerate(counts, start=len(entries)))
+            merge_log.append(small_frame(table.spark, rows, MERGE_LOG_SCHEMA))
 
+        if counts:
+            log_counts(is_finished=False)
+            self.upsert(pending)
+            log_counts(is_finished=True)
+        return _merge_report(merge_log.read())
 
-def _with_partition(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("pickup_month", month_of("pickup_datetime"))
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(*self.table.partition_by, period_of("pickup_datetime", self.period))
 
 
-def _count_changes(stored: DataFrame, pending: DataFrame) -> list[Row]:
+def _count_changes(stored: DataFrame, pending: DataFrame) -> DataFrame:
     """Count each delivery's rows, and the trips that it inserts, updates and leaves unchanged.
 
-    Every row inserts a trip unless it is a further copy, so only copies are looked at closely.
-    They are reduced to one row per trip and month; the stored row has no month and comes first.
+    A row without any copy inserts a trip, so only the others are looked at closely. They are
+    reduced to one row per trip and month; the stored row has no month and comes first.
     """
     copies = possible_repeats(pending.unionByName(stored, allowMissingColumns=True), TRIP_KEY)
     key = times_first(copies, TRIP_KEY)
@@ -97,17 +104,14 @@ def _count_changes(stored: DataFrame, pending: DataFrame) -> list[Row]:
     merges = monthly.selectExpr(
         *DELIVERY, "copies", f"count(*) {earlier} > 0 AS is_known", f"{lowers} AS lowers"
     )
-    return (
-        pending.select(*DELIVERY)
-        .unionByName(merges.where("file_month IS NOT NULL"), allowMissingColumns=True)
-        .groupBy(*DELIVERY)
-        .agg(
-            F.expr("count_if(copies IS NULL) AS staged_rows"),
-            F.expr("sum(coalesce(-copies, 1)) + count_if(NOT is_known) AS inserted"),
-            F.expr("count_if(is_known AND lowers) AS updated"),
-            F.expr("count_if(is_known AND NOT lowers) AS unchanged"),
-        )
-        .collect()
+    outcomes = merges.groupBy(*DELIVERY).agg(
+        F.expr("sum(copies) - count_if(NOT is_known) AS repeats"),
+        F.expr("count_if(is_known AND lowers) AS updated"),
+        F.expr("count_if(is_known AND NOT lowers) AS unchanged"),
+    )
+    counted = pending.groupBy(*DELIVERY).count().join(outcomes, list(DELIVERY), "left").fillna(0)
+    return counted.selectExpr(
+        *DELIVERY, "count AS staged_rows", "count - repeats AS inserted", "updated", "unchanged"
     )
 
 
@@ -122,45 +126,3 @@ def _merge_report(merge_log: DataFrame) -> DataFrame:
         .withColumn("fact_rows", F.sum("inserted").over(so_far))
         .drop("entry")
     )
-
-
-def revenue_table(warehouse: Warehouse) -> Table:
-    """Return the stored revenue report, with one partition per service and month."""
-    return warehouse.table("monthly_revenue", partition_by=["service_type", "revenue_month"])
-
-
-def store_revenue(warehouse: Warehouse, raw: Mapping[Service, DataFrame], zones: DataFrame) -> None:
-    """Replace the stored revenue report by one built from all raw trips."""
-    revenue_table(warehouse).replace(_revenue(raw, zones, refreshed=False))
-
-
-def refresh_revenue(
-    warehouse: Warehouse,
-    raw: Mapping[Service, DataFrame],
-    delivery: Mapping[Service, DataFrame],
-    zones: DataFrame,
-) -> None:
-    """Rebuild the slices of the stored report that a delivery touches, marked as ``refreshed``.
-
-    ``raw`` has all trips, the delivery among them. Copies of a trip share its pickup month, so
-    a slice is rebuilt from that month's rows alone, and the ranges reach the scan.
-    """
-    table = revenue_table(warehouse)
-    delivered = stage_services(delivery).withColumn("revenue_month", month_of("pickup_datetime"))
-    touched = table.partitions_of(delivered)
-
-    def in_month(pickup: str, month: str | None) -> str:
-        start = f"TIMESTAMP_NTZ '{month}'"
-        in_range = f"{pickup} >= {start} AND {pickup} < {start} + INTERVAL '1' MONTH"
-        return in_range if month else f"{pickup} IS NULL"
-
-    def touched_rows(service: Service) -> DataFrame:
-        tests = [in_month(service.pickup, month) for name, month in touched if name == service.name]
-        return raw[service].where(" OR ".join(tests) or "false")
-
-    table.replace_partitions(_revenue({s: touched_rows(s) for s in raw}, zones, refreshed=True))
-
-
-def _revenue(raw: Mapping[Service, DataFrame], zones: DataFrame, refreshed: bool) -> DataFrame:
-    report = models.monthly_revenue_per_location(models.fact_trips(stage_services(raw)), zones)
-    return report.withColumn("refreshed", F.lit(refreshed))

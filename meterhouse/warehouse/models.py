@@ -90,12 +90,7 @@ def fact_trips(staged: DataFrame) -> DataFrame:
     Where copies disagree, each column takes its own smallest value. Fact rows may be among the
     input, so this also merges new deliveries into an existing table.
     """
-    rows = staged.selectExpr("service_type", *STAGED_COLUMNS)
-    return with_id_and_names(dedup_min(rows, TRIP_KEY))
-
-
-def with_id_and_names(trips: DataFrame) -> DataFrame:
-    """Turn deduplicated staged rows into fact rows."""
+    trips = dedup_min(staged.selectExpr("service_type", *STAGED_COLUMNS), TRIP_KEY)
     return trips.withColumn("trip_id", trip_id()).selectExpr(
         "trip_id",
         f"{vendor_name_sql('vendor_id')} AS vendor_name",

@@ -75,7 +75,9 @@ def test_prices(run, tmp_path):
     [
         "load blue SOURCE WAREHOUSE --month 2019-01",
         "load green SOURCE WAREHOUSE --month 2019-13",
+        "load green --source https://example.org WAREHOUSE --month 2019-01",
         "build WAREHOUSE ZONES",
+        "build WAREHOUSE --zones absent.csv",
     ],
 )
 def test_an_impossible_request_ends_with_status_two(run, command):

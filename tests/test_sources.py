@@ -22,7 +22,7 @@ from meterhouse.sources.landing import land_files
 from meterhouse.sources.lookups import load_zone_lookup, read_lookup_csv
 from meterhouse.sources.parquet import scan_parquet_by_name
 from meterhouse.sources.trip_files import list_trip_files
-from meterhouse.sources.typed_csv import CsvReading, judge_files, judge_rows
+from meterhouse.sources.typed_csv import CsvReading, checked_rows, file_verdicts
 from tests.builders import bag, line, publish, trip
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
@@ -83,9 +83,9 @@ def test_a_large_packed_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatc
     monkeypatch.setattr(trip_files, "MAX_PACKED_BYTES_PER_TASK", 1000)
     publish(tmp_path, JANUARY, [trip()] * 20000)
     files, reading = list_trip_files(spark, str(tmp_path)), CsvReading(YELLOW, TEXT_ID_TYPES)
-    rows = judge_rows(spark, files, reading)
+    rows = checked_rows(spark, files, reading)
     assert max(bag(rows, "spark_partition_id()").values()) < 10000
-    assert list(judge_files(rows, files, reading).values()) == [(20000, None)]
+    assert list(file_verdicts(rows, files, reading).values()) == [(20000, None)]
 
 
 def test_external_tables_bind_by_position_and_leave_the_files_alone(spark, warehouse, tmp_path):

@@ -17,7 +17,7 @@ from meterhouse.sources.dataset import SCHEMAS
 from meterhouse.streaming import aggregates, trips
 from meterhouse.streaming.files import watch_trip_files
 from meterhouse.streaming.running import replay_table
-from meterhouse.warehouse.incremental import read_facts
+from meterhouse.warehouse.incremental import IncrementalFacts
 from tests.builders import Stop, bag, forget_catalog, publish, trip, values
 from tests.comparing import assert_same_table, run_sql
 
@@ -31,8 +31,10 @@ def raw(streams):
 # By statement: how to start the stream, and how to read what it has stored.
 STREAMS = {
     "stream_fact_trips": (
-        lambda warehouse, streams, _: trips.track_fact_trips(warehouse, raw(streams)),
-        read_facts,
+        lambda warehouse, streams, _: trips.track_fact_trips(
+            IncrementalFacts(warehouse, "week"), raw(streams)
+        ),
+        lambda warehouse: IncrementalFacts(warehouse, "week").read(),
     ),
     "stream_reversal_matches": (
         lambda warehouse, streams, _: trips.track_payments(warehouse, stack_services(raw(streams))),

@@ -12,8 +12,9 @@ from meterhouse.quality.screening import Limits, screen_trips
 from meterhouse.services import GREEN, YELLOW
 from meterhouse.session import small_frame
 from meterhouse.tables import Table
-from meterhouse.warehouse import incremental, models
+from meterhouse.warehouse import models, stored_revenue
 from meterhouse.warehouse.build import INPUTS, WarehouseBuild, selection
+from meterhouse.warehouse.incremental import IncrementalFacts
 from meterhouse.warehouse.staging import stage_services, stage_trips
 from tests.builders import (
     Stop,
@@ -147,7 +148,8 @@ def test_a_retry_builds_only_what_is_left(build, monkeypatch):
     assert [summary.row_count for summary in build.summarise()] == [1, 1, 2, 3, 1, 1, 3, 3]
 
 
-def test_merging_deliveries_gives_the_same_in_any_number_of_runs(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("period", ["month", "day"])
+def test_merging_deliveries_gives_the_same_after_a_stop(spark, warehouse, monkeypatch, period):
     other = timed(datetime(2019, 2, 2), extra=None)
     deliveries = [
         trip(),
@@ -159,34 +161,34 @@ def test_merging_deliveries_gives_the_same_in_any_number_of_runs(spark, warehous
         trip(file_month=MARCH, pickup_datetime=None),
     ]
     staged = stage_services(raw_frames(spark, deliveries), keep=["file_month"])
-    rewrite = Table.rewrite_partitions
+    facts, rewrite = IncrementalFacts(warehouse, period), Table.rewrite_partitions
 
-    incremental.merge_deliveries(warehouse, staged.where(staged.file_month == JANUARY))
+    facts.merge_deliveries(staged.where(staged.file_month == JANUARY))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, "rewrite_partitions", lambda *arguments: stop(rewrite(*arguments)))
-        incremental.merge_deliveries(warehouse, staged.where(staged.file_month <= FEBRUARY))
+        facts.merge_deliveries(staged.where(staged.file_month <= FEBRUARY))
     for _ in range(2):
-        report = incremental.merge_deliveries(warehouse, staged)
+        report = facts.merge_deliveries(staged)
         assert bag(report.drop("service_type")) == {
             (JANUARY, 2, 1, 0, 0, 1): 1,
             (FEBRUARY, 2, 1, 0, 1, 2): 1,
             (MARCH, 3, 1, 2, 0, 3): 1,
         }
-        assert bag(incremental.read_facts(warehouse)) == bag(models.fact_trips(staged))
+        assert bag(facts.read()) == bag(models.fact_trips(staged))
 
 
 def test_a_refresh_writes_only_the_touched_slices(spark, warehouse):
     zones, february = zone_frame(spark), timed(datetime(2019, 2, 1))
     before = [trip(), february]
     delivery = [february, trip(pickup_datetime=None), trip(vendorid=None)]
-    incremental.store_revenue(warehouse, raw_frames(spark, before), zones)
-    table = incremental.revenue_table(warehouse)
+    stored_revenue.store_revenue(warehouse, raw_frames(spark, before), zones)
+    table = stored_revenue.revenue_table(warehouse)
     untouched = local_path(table.location) / "service_type=yellow" / f"revenue_month={JANUARY}"
     files = set(untouched.iterdir())
 
     for _ in range(2):
         raw = raw_frames(spark, before + delivery)
-        incremental.refresh_revenue(warehouse, raw, raw_frames(spark, delivery), zones)
+        stored_revenue.refresh_revenue(warehouse, raw, raw_frames(spark, delivery), zones)
         assert bag(table.read(), "revenue_month", "trip_count", "refreshed") == {
             (JANUARY, 1, False): 1,
             (FEBRUARY, 1, True): 1,
