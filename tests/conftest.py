@@ -8,6 +8,14 @@ from meterhouse.tables import Warehouse
 from tests.awkward_dataset import write_awkward_dataset
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--all-datasets",
+        action="store_true",
+        help="compare every job with its SQL on the generated datasets as well",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state is compared with that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -10,6 +11,28 @@ from tests.comparing import assert_same_table, run_sql
 
 JOBS = all_jobs()
 JOBS_AT_ONCE = 4
+# Every job runs on the awkward dataset. These always run on generated data too.
+MAIN_JOBS = (
+    "build_warehouse",
+    "daily_zone_stats",
+    "fact_trips",
+    "ingest_trips_and_zones",
+    "load_month",
+    "monthly_revenue_per_location",
+    "product_price_report",
+    "quality_report",
+    "trips_with_zones",
+    "warehouse_from_files",
+)
+
+
+def pytest_generate_tests(metafunc):
+    names = sorted(statement_names() & set(JOBS))
+    if metafunc.config.getoption("--all-datasets", default=False):
+        cases = list(product(names, ["awkward", "tiny", "small"]))
+    else:
+        cases = [*product(names, ["awkward"]), *product(MAIN_JOBS, ["tiny"])]
+    metafunc.parametrize(("name", "dataset"), cases)
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +48,6 @@ def results(request, spark, datasets):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["tiny", "awkward"])
-@pytest.mark.parametrize("name", sorted(statement_names() & set(JOBS)))
 def test_job_matches_its_statement(results, datasets, name, dataset):
     expected = run_sql(datasets[dataset], statement(name))
     assert_same_table(results[name, dataset].result(), expected)
