@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from meterhouse import folders
+from meterhouse import folders, tables
 from meterhouse.loading.daily_partitions import pickups_between, store_by_pickup_date
 from meterhouse.operators import sizes
 from meterhouse.operators.merge import contested_keys, unseen_rows
@@ -13,7 +13,7 @@ from meterhouse.operators.timeline import with_next_event
 from meterhouse.plans import audits, inputs, inspection, reports
 from meterhouse.quality.duplicates import dropped_corrections
 from meterhouse.services import YELLOW
-from tests.builders import raw_frame, timed, trip
+from tests.builders import bag, raw_frame, timed, trip
 
 SHUFFLE = r"Exchange (hash|range)partitioning"
 
@@ -118,3 +118,13 @@ def test_the_search_for_the_next_event_splits_a_hot_second(hot_rows):
     events = hot_rows.select("pulocationid", "pickup_datetime")
     followed = with_next_event(hot_rows, "dolocationid", "dropoff_datetime", events, "next")
     assert "skew=true" in plan_of(followed)
+
+
+def test_a_hot_partition_is_written_by_several_tasks(warehouse, hot_rows, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", 0)
+    dated = hot_rows.selectExpr("*", "to_date(pickup_datetime) AS day")
+    table = warehouse.table("dated", partition_by=["day"])
+    table.ensure(dated.schema)
+    assert table.append(dated) == 60000
+    rows_per_file = bag(table.read().where("day = '2019-01-01'"), "input_file_name()")
+    assert max(rows_per_file.values()) < rows_per_file.total() / 4

@@ -18,12 +18,12 @@ from meterhouse.sources import products, transfer, trip_files
 from meterhouse.sources.archive import restore_files
 from meterhouse.sources.external import query_in_place
 from meterhouse.sources.inference import infer_columns
-from meterhouse.sources.landing import land_files
+from meterhouse.sources.landing import land_files, readable_path
 from meterhouse.sources.lookups import load_zone_lookup, read_lookup_csv
 from meterhouse.sources.parquet import scan_parquet_by_name
 from meterhouse.sources.trip_files import list_trip_files
 from meterhouse.sources.typed_csv import CsvReading, checked_rows, file_verdicts
-from tests.builders import bag, line, publish, trip
+from tests.builders import bag, line, local_path, publish, trip
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
 FILES = "service string, file_name string, header_line string"
@@ -79,6 +79,16 @@ def test_fetching_from_the_web(tmp_path, monkeypatch, code, status):
     assert len(list(tmp_path.iterdir())) == (code == 200)
 
 
+def test_a_download_lasts_for_its_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transfer, "WEB_SCHEMES", ("file://",))
+    original = tmp_path / "zones.csv"
+    original.write_text("id\n1\n")
+    with readable_path(spark, original.as_uri()) as path:
+        assert bag(read_lookup_csv(spark, path)) == {(1,): 1}
+    assert not local_path(path).exists()
+    assert original.exists()
+
+
 def test_a_large_packed_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(trip_files, "MAX_PACKED_BYTES_PER_TASK", 1000)
     publish(tmp_path, JANUARY, [trip()] * 20000)
