@@ -40,7 +40,7 @@ class ChainCrf:
             model = cls._of(flat)
             log_odds = model.log_odds(features, bounds)
             marginals, pairs, log_partition = model._infer(log_odds, bounds)
-            score = log_odds @ labels + (model.transitions * observed_pairs).sum()
+            score = log_odds @ (labels - 0.5) + (model.transitions * observed_pairs).sum()
             error = (marginals - labels) * (1 - (log_odds / MAX_LOG_ODDS) ** 2)
             errors = np.array([np.roll(error * follows, -1), error, np.roll(error, 1) * follows])
             gradient = [(errors @ features).ravel(), [error.sum()], (pairs - observed_pairs).ravel()]
