@@ -203,8 +203,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     repeated or not. Columns of the new names are replaced, all others are kept, and an empty
     table stays empty.
     """
-    encoder = _encoder(vocabulary)
-    return with_text_columns(docs, encoder, "ids binary, n_tokens long", MERGE_CHUNK_BYTES)
+    schema = "ids binary, n_tokens long"
+    return with_text_columns(docs, encoder(vocabulary), schema, MERGE_CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -222,17 +222,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Do :func:`encode` and then :func:`decode` in one Python worker instead of two."""
-    encoder = _encoder(vocabulary)
+    encode_texts = encoder(vocabulary)
 
     def run(texts: pa.Array) -> Columns:
-        encoded = encoder(texts)
+        encoded = encode_texts(texts)
         return {**encoded, "decoded": _decode(vocabulary, encoded["ids"])}
 
     schema = "ids binary, n_tokens long, decoded binary"
     return with_text_columns(docs, run, schema, MERGE_CHUNK_BYTES)
 
 
-def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], Columns]:
+def encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], Columns]:
+    """Return the function with which one task turns texts into ``ids`` and ``n_tokens``."""
     ids_of = Memo(lambda pre_tokens: _TokenList(vocabulary, pre_tokens).merge_all())
 
     def run(texts: pa.Array) -> Columns:

@@ -74,6 +74,30 @@ FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
+BASE_PHRASES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(words[2:]) AS second, unnest(words[3:]) AS third,
+        unnest(range(len(words))) AS place
+    FROM texts
+), places AS (
+    SELECT *, CASE WHEN [word, second] = ['cc', 'by'] THEN 'cc-by'
+        WHEN [word, second, third] = ['general', 'public', 'license'] THEN 'gpl'
+        WHEN [word, second, third] = ['all', 'rights', 'reserved'] THEN 'reserved' END AS label
+    FROM words
+)
+SELECT doc_id, count(word) AS n_words, count(label) AS n_base,
+    min(place) FILTER (label IS NOT NULL) AS first_word,
+    max(place) FILTER (label IS NOT NULL) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM documents LEFT JOIN places USING (doc_id)
+GROUP BY doc_id
+"""
+
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector

@@ -20,7 +20,7 @@ LOOK_ALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 INNER_SIGNS = "@$!*"
 WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF@$!*]")
 # Typographic marks, with the ASCII ones that they are read as. Invisible characters vanish.
-PLAIN_MARKS = {"[“”„«»]": '"', "[‘’–—…¡¿ ]": " ", "[­​-‍]": ""}
+PLAIN_MARKS = {"[“”„«»]": '"', "[‘’–—…¡¿\u00a0]": " ", "[\u00ad\u200b-\u200d]": ""}
 
 STEM_LETTERS = (5, 7)
 MIN_TOXIC_DOCUMENTS = 2
