@@ -32,6 +32,8 @@ from meterhouse.llm.support.tasks import Columns, map_chunks, valid_text, with_t
 DOCUMENTS_PER_CHAIN = 3
 # A feature that hardly varies in the sample must not be blown up by standardising it.
 MIN_SPREAD = 0.05
+# Shares among a few words say little, so a line of this many words counts half.
+HALF_TRUST_WORDS = 6
 PENALTY = 3.0
 
 
@@ -46,7 +48,7 @@ class QualityModel:
     def judge(self, texts: pa.Array) -> Columns:
         """Return the ``quality`` of each text, and the probability that each line is good."""
         lines = Lines.of(texts)
-        good = self.crf.marginals((lines.features - self.means) / self.spreads, lines.bounds)
+        good = self.crf.marginals(_scaled(lines.features, self.means, self.spreads), lines.bounds)
         total = partial(np.bincount, owners_of(lines.bounds), minlength=len(texts))
         return {
             "quality": total(good * lines.sizes) / np.maximum(total(lines.sizes), 1),
@@ -77,7 +79,7 @@ def fit_quality_model(
     count = max(len(features), 1)
     means = features.sum(axis=0) / count
     spreads = np.maximum(np.sqrt(((features - means) ** 2).sum(axis=0) / count), MIN_SPREAD)
-    crf = ChainCrf.fit((features - means) / spreads, line_labels, chains, PENALTY)
+    crf = ChainCrf.fit(_scaled(features, means, spreads), line_labels, chains, PENALTY)
     return QualityModel(crf, means, spreads)
 
 
@@ -103,6 +105,11 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     return scored.where(F.col(name) >= threshold).drop(name)
 
 
+def _scaled(features: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    words = np.exp(features[:, [FEATURE_NAMES.index("log_words")]])
+    return (features - means) / spreads * words / (words + HALF_TRUST_WORDS)
+
+
 def _excerpts(max_lines: int, chunk: pa.RecordBatch) -> Columns:
     lines = Lines.of(chunk["text"])
     counts = np.diff(lines.bounds)

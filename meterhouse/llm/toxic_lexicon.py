@@ -22,13 +22,13 @@ WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF@$!*]")
 # Typographic marks, with the ASCII ones that they are read as. Invisible characters vanish.
 PLAIN_MARKS = {"[“”„«»]": '"', "[‘’–—…¡¿\u00a0]": " ", "[\u00ad\u200b-\u200d]": ""}
 
-STEM_LETTERS = (5, 7)
+STEM_LETTERS = (4, 5, 7)
 MIN_TOXIC_DOCUMENTS = 2
-MIN_PRECISION = 0.6
+MIN_PRECISION = 0.5
 # A term must make its documents' labels this much likelier than chance does, as a logarithm.
 MIN_EVIDENCE = 6.0
-# The model of a true term: this share of its documents is toxic.
-TERM_PRECISION = 0.95
+# A term is under suspicion if one earlier term has this share of its toxic documents.
+EXPLAINED_SHARE = 0.6
 MAX_CANDIDATES = 50_000
 MAX_CANDIDATES_PER_DOCUMENT = 500
 
@@ -72,43 +72,48 @@ def plain(words: pa.Array) -> pa.Array:
 def learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[Term]:
     """Choose the words and stems that mark the documents with ``label`` 1 of a bounded sample.
 
-    Terms are taken by falling evidence. A term must keep enough of it without the documents of
-    any one earlier term. That turns away the harmless words of a toxic text that was copied often.
+    Words and then stems are taken by falling evidence. A term that mostly comes with one earlier
+    term must have enough evidence without that one's documents. This turns away the harmless words
+    of a toxic text that was copied often, and the stem of a single word.
     """
-    for_toxic = np.log(TERM_PRECISION / toxic_share)
-    for_clean = np.log((1 - TERM_PRECISION) / (1 - toxic_share))
+
+    def evidence(toxic, clean, log):
+        """Compare, for columns or for numbers, a term's own share of toxic with that of all."""
+        precision = (toxic + toxic_share / 10) / (toxic + clean + 1 / 10)
+        against = clean * log((1 - precision) / (1 - toxic_share))
+        return toxic * log(precision / toxic_share) + against
+
     counts = map_chunks(sample, _count_terms, "spelling string, toxic long, clean long")
     toxic, clean = F.col("toxic"), F.col("clean")
     candidates = (
         counts.groupBy("spelling")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .withColumn("evidence", toxic * float(for_toxic) + clean * float(for_clean))
+        .withColumn("evidence", evidence(toxic, clean, F.log))
         .where((toxic >= MIN_TOXIC_DOCUMENTS) & (toxic >= MIN_PRECISION * (toxic + clean)))
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "spelling")
         .limit(MAX_CANDIDATES)
+        .orderBy(F.col("spelling").endswith(STEM_MARK), F.desc("evidence"), F.desc("spelling"))
         .toArrow()
     )
     find = partial(_candidates_held, candidates["spelling"].combine_chunks())
     held = map_chunks(sample.where("label = 1"), find, "candidates array<int>").toArrow()
     numbers, bounds = flat_lists(held["candidates"].combine_chunks())
-    documents = pd.Series(owners_of(bounds)).groupby(numbers).indices
     owners = owners_of(bounds)
+    documents = pd.Series(owners).groupby(numbers).indices
 
     terms: list[Term] = []
     has_term = np.zeros((held.num_rows, max_terms), bool)
-    is_word = np.zeros(max_terms, bool)
     for number, candidate in enumerate(candidates.to_pylist()):
         if len(terms) == max_terms:
             break
         rows = owners[documents.get(number, [])]
-        shared = has_term[rows, : len(terms)].sum(axis=0)
-        is_stem = candidate["spelling"].endswith(STEM_MARK)
-        # A word is surer than its stem, so a stem does not explain it away.
-        explained = shared.max(initial=0, where=is_word[: len(terms)] | is_stem)
-        if (len(rows) - explained) * for_toxic + candidate["clean"] * for_clean >= MIN_EVIDENCE:
-            has_term[rows, len(terms)], is_word[len(terms)] = True, not is_stem
-            terms.append(Term(candidate["spelling"], candidate["toxic"], candidate["clean"]))
+        explained = has_term[rows, : len(terms)].sum(axis=0).max(initial=0)
+        rest, clean = len(rows) - explained, candidate["clean"]
+        stands_alone = rest >= clean and evidence(rest, clean, np.log) >= MIN_EVIDENCE
+        if explained < EXPLAINED_SHARE * len(rows) or stands_alone:
+            has_term[rows, len(terms)] = True
+            terms.append(Term(candidate["spelling"], candidate["toxic"], clean))
     return terms
 
 

@@ -129,16 +129,15 @@ class ToxicityModel:
     unexplained_log_odds: float
 
     def features(self, hits: pd.DataFrame, label: np.ndarray | None = None) -> np.ndarray:
-        """Describe hits. With the ``label`` of a sample document, its own counts are left out."""
+        """Describe hits. With the ``label`` of a sample document, it is no witness for itself."""
         own_toxic, own_clean = (0, 0) if label is None else (label, 1 - label)
         term, edits = hits.term.to_numpy(), hits.edits.to_numpy()
         is_counted, is_stem = edits == 0, self.lexicon.is_stem[term]
         toxic = np.maximum(self.lexicon.toxic[term] - own_toxic * is_counted, 0)
-        clean = np.maximum(self.lexicon.clean[term] - own_clean * is_counted, 0)
         clean_uses = self.clean_uses.reindex(hits.word, fill_value=0).to_numpy() - own_clean
         derived = hits.assign(
             any_hit=1,
-            term_log_odds=np.log((toxic + 0.5) / (clean + 0.5)).clip(max=3),
+            term_log_odds=np.log((toxic + 0.5) / (self.lexicon.clean[term] + 0.5)).clip(max=4),
             stem=is_stem,
             edits_among_look_alikes=edits * np.log1p(self.look_alikes[term]),
             ordinary_word=(clean_uses > 0) & (is_stem | ~is_counted),
