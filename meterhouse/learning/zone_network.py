@@ -34,7 +34,7 @@ def zone_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     medians = exact_percentiles(durations, ROUTE, "seconds", {"median": 0.5}, interpolate=False)
     known = in_known_zones(medians, zones, *ROUTE)
     routes = cut_lineage(known.select(*ROUTE, "median").toDF(*EDGE))
-    paths = graphs.shortest_paths(zones.select("location_id"), routes)
+    paths = graphs.shortest_paths(routes)
     return paths.join(routes, ["source", "target"], "left").toDF(
         "from_location_id", "to_location_id", "seconds", "legs", "direct_seconds"
     )

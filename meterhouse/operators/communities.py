@@ -1,114 +1,128 @@
 """Communities of high modularity in a weighted graph (Blondel et al., J. Stat. Mech. 2008).
 
-The search moves one node at a time, so it runs on a matrix of a checked size. In a larger graph,
-Spark first folds each node into one of the strongest nodes. That costs little, because none of
-the other nodes has more than a small share of the weight.
+In each round every node finds its best move by a join with the edges, and a share of the nodes
+make theirs at once. Moves can spoil each other, so a round counts only if the modularity has
+risen, and is otherwise tried again with fewer movers. The best move is always among them, so the
+search ends, and only where no move gains. Merging communities is the same search on the graph
+that has one node for each.
 """
 
-import numpy as np
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.folders import cut_lineage
 from meterhouse.operators.components import relabel
-from meterhouse.operators.graphs import MAX_MATRIX_NODES, as_matrix
-from meterhouse.session import small_frame
+from meterhouse.operators.sizes import broadcast_if_small
+
+MIN_GAIN = 1e-10
+
+
+class _Division(NamedTuple):
+    """Each ``node`` with its ``strength``, ``community``, ``best`` other one and ``gain`` there."""
 
-MIN_GAIN = 1e-12
+    nodes: DataFrame
+    modularity: float
+    best_gain: float
+    best_mover: int
 
 
-def find_communities(
-    edges: DataFrame, guess: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES
-) -> DataFrame:
+def find_communities(edges: DataFrame, guess: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Return ``node``, ``strength``, ``community`` and ``modularity`` for each node with an edge.
 
-    Edges count in both directions. ``guess`` gives every node a known grouping as its second
-    column; the search starts from that and from single nodes, and keeps the better division. A
-    community's id is its smallest node.
+    Edges count in both directions. No move of a node and no merge of two communities would raise
+    the modularity by more than ``min_gain``. ``guess`` gives every node a known grouping as its
+    second column, and the result is at least as good. A community's id is its smallest node.
     """
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    links = cut_lineage(edges.where("source != target").selectExpr(both_ways, "weight"))
-    nodes = links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))
-    if guess.count() <= max_matrix_nodes:
-        members = nodes.withColumn("hub", F.col("node"))
-    else:
-        members = cut_lineage(_with_hubs(nodes, links, max_matrix_nodes))
-        hubs = members.select("node", "hub")
-        links = relabel(relabel(links, "source", hubs), "target", hubs)
-
-    hub_rows = members.groupBy("hub").agg(F.expr("min(node) AS smallest"))
-    hub_rows = cut_lineage(hub_rows.join(guess.toDF("hub", "guess"), "hub"))
-    hub_links = links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
-    divided = _divide(hub_rows, hub_links, max_matrix_nodes)
-    return members.join(divided, "hub").select("node", "strength", "community", "modularity")
-
-
-def _with_hubs(nodes: DataFrame, links: DataFrame, hub_count: int) -> DataFrame:
-    """Add each node's ``hub``: itself, the hub it is tied to most, or else the weakest hub."""
-    hubs = cut_lineage(nodes.orderBy(F.desc("strength"), "node").limit(hub_count))
-    (weakest,) = hubs.selectExpr("min_by(node, strength)").first()
-    ties = links.join(hubs.selectExpr("node AS target"), "target").unionByName(
-        hubs.selectExpr("node AS source", "node AS target", "strength + 1 AS weight")
-    )
-    closest = ties.groupBy(F.expr("source AS node")).agg(
-        F.expr("max(struct(weight, target)).target AS hub")
-    )
-    return nodes.join(closest, "node", "left").withColumn("hub", F.coalesce("hub", F.lit(weakest)))
-
-
-def _divide(hubs: DataFrame, links: DataFrame, max_hubs: int) -> DataFrame:
-    schema = "hub bigint, community bigint, modularity double"
-    ids, weights = as_matrix(hubs.select("hub"), links, max_hubs)
-    if not len(ids):
-        return small_frame(hubs.sparkSession, [], schema)
-
-    in_order = sorted(hubs.select("hub", "smallest", F.xxhash64("guess")).collect())
-    _, smallest, guess = np.array(in_order).T
-    shares = weights / weights.sum()
-    divisions = [_improve(shares, _renumbered(start)) for start in (ids, guess)]
-    labels = max(divisions, key=lambda division: _modularity(shares, division))
-    names = [smallest[labels == label].min() for label in range(labels.max() + 1)]
-    score = _modularity(shares, labels)
-    rows = ((hub, names[label], score) for hub, label in zip(ids, labels))
-    return small_frame(hubs.sparkSession, rows, schema)
-
-
-def _modularity(shares: np.ndarray, labels: np.ndarray) -> float:
-    """Return the share of weight inside communities, less the share that chance would put there."""
-    between = _between_communities(shares, labels)
-    return float(between.trace() - np.square(between.sum(axis=1)).sum())
-
-
-def _improve(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move nodes and merge communities until neither raises the modularity."""
-    while True:
-        labels = _move_nodes(shares, labels)
-        apart = np.arange(labels.max() + 1)
-        merged = _move_nodes(_between_communities(shares, labels), apart)
-        if merged.max() == labels.max():
-            return labels
-        labels = merged[labels]
-
-
-def _move_nodes(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move each node to the community where it gains most, until none gains."""
-    strength = shares.sum(axis=1)
-    surplus = shares - np.outer(strength, strength)
-    np.fill_diagonal(surplus, 0)
-    labels, is_settled = labels.copy(), False
-    while not is_settled:
-        is_settled = True
-        for node, its_surplus in enumerate(surplus):
-            gains = np.bincount(labels, its_surplus, minlength=len(labels))
-            if gains.max() > gains[labels[node]] + MIN_GAIN:
-                labels[node], is_settled = gains.argmax(), False
-    return _renumbered(labels)
-
-
-def _between_communities(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    members = np.eye(labels.max() + 1)[labels]
-    return members.T @ shares @ members
-
-
-def _renumbered(labels: np.ndarray) -> np.ndarray:
-    return np.unique(labels, return_inverse=True)[1]
+    links = _summed(edges.where("source != target").selectExpr(both_ways, "weight"))
+    (total,) = links.selectExpr("double(sum(weight))").first()
+    search = _Search(links, total or 1.0, min_gain)
+    division = search.improve(search.apart())
+
+    grouped = division.nodes["node", "strength"].join(guess.toDF("node", "guess"), "node", "left")
+    known = search.weigh(grouped.withColumn("community", F.xxhash64("guess")))
+    if known.modularity > division.modularity:
+        division = search.improve(known)
+
+    names = division.nodes.groupBy("community").agg(F.expr("min(node) AS name"))
+    named = relabel(division.nodes["node", "strength", "community"], "community", names)
+    return named.withColumn("modularity", F.lit(division.modularity))
+
+
+class _Search(NamedTuple):
+    """A graph's ``links`` in both directions, their ``total`` weight, and the gain that counts."""
+
+    links: DataFrame
+    total: float
+    min_gain: float
+
+    def apart(self) -> _Division:
+        """Give every node a community of its own."""
+        nodes = self.links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))
+        return self.weigh(nodes.withColumn("community", F.col("node")))
+
+    def improve(self, division: _Division) -> _Division:
+        """Move nodes and merge communities until neither raises the modularity."""
+        while True:
+            division = self.move_nodes(division)
+            labels = division.nodes["node", "community"]
+            between = _summed(relabel(relabel(self.links, "source", labels), "target", labels))
+            coarse = self._replace(links=between)
+            if (unmerged := coarse.apart()).best_gain <= self.min_gain:
+                return division
+            merged = coarse.move_nodes(unmerged).nodes["node", "community"]
+            division = self.weigh(relabel(division.nodes, "community", merged))
+
+    def move_nodes(self, division: _Division) -> _Division:
+        """Move nodes to the community where they gain most, until none gains."""
+        share = 0.5
+        while division.best_gain > self.min_gain:
+            draw = F.pmod(F.xxhash64("node", F.lit(division.modularity)), 1 << 30) / (1 << 30)
+            is_drawn = (F.col("gain") > self.min_gain) & (draw < share)
+            moves = is_drawn | (F.col("node") == division.best_mover)
+            community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+            trial = self.weigh(division.nodes.withColumn("community", community))
+            if trial.modularity >= division.modularity + division.best_gain / 2:
+                division, share = trial, min(1.5 * share, 1)
+            else:
+                share /= 2
+        return division
+
+    def weigh(self, nodes: DataFrame) -> _Division:
+        """Find the modularity of a division, and each node's best move from it.
+
+        A node's surplus in a community is its weight to the other members, less what chance would
+        give it. Its own loop, and what chance would make of that, move along with it.
+        """
+        nodes = nodes["node", "strength", "community"]
+        homes = broadcast_if_small(nodes.selectExpr("node AS target", "community AS option"))
+        ties = (
+            self.links.union(nodes.selectExpr("node", "node", "0"))
+            .join(homes, "target")
+            .groupBy(F.expr("source AS node"), "option")
+            .agg(F.expr("sum(weight) weight"), F.expr("sum(if(source = target, weight, 0)) loop"))
+        )
+        sizes = nodes.groupBy(F.expr("community AS option")).agg(F.expr("sum(strength) AS size"))
+        by_chance = f"strength / {self.total}D * (size - if(option = community, strength, 0))"
+        options = (
+            ties.join(broadcast_if_small(sizes), "option")
+            .join(broadcast_if_small(nodes), "node")
+            .withColumn("surplus", F.expr(f"(weight - loop - {by_chance}) / {self.total}D"))
+        )
+        at_home = "sum(if(option = community, surplus, 0))"
+        of_itself = f"sum(loop) / {self.total}D - pow(strength / {self.total}D, 2)"
+        weighed = cut_lineage(
+            options.groupBy("node", "strength", "community").agg(
+                F.expr("max(struct(surplus, option)).option AS best"),
+                F.expr(f"2 * (max(surplus) - {at_home}) AS gain"),
+                F.expr(f"{at_home} + {of_itself} AS part"),
+            )
+        )
+        modularity, best = weighed.selectExpr("sum(part)", "max(struct(gain, node))").first()
+        return _Division(weighed, round(modularity or 0.0, 13), *(best or (0.0, None)))
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return cut_lineage(links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))

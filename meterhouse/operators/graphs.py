@@ -1,144 +1,86 @@
 """PageRank and shortest paths over edges with a ``source``, a ``target`` and a ``weight``.
 
-A graph that summarises a fact table by a dimension, such as trips between zones, does not grow
-with the facts. Up to :data:`MAX_MATRIX_NODES` nodes, which is checked, it is held as a matrix,
-because hundreds of steps cost less there than one Spark stage. A larger graph gets the same
-answers from joins, with each step written to shared storage.
+Both repeat a join with the edges and an aggregation, and write each round to shared storage.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.folders import cut_lineage
-from meterhouse.session import small_frame
-
-# A matrix of this many nodes takes 32 MB.
-MAX_MATRIX_NODES = 2048
-
-
-class Matrix(NamedTuple):
-    """A graph's ascending node ids, and the weight from each to each: 0 without an edge."""
-
-    nodes: np.ndarray
-    weights: np.ndarray
-
+from meterhouse.operators.sizes import broadcast_if_small
 
-def as_matrix(nodes: DataFrame, edges: DataFrame, max_nodes: int) -> Matrix | None:
-    """Fetch a graph with whole weights and at most one edge per ordered pair, if it is small."""
-    ids = np.sort(nodes.limit(max_nodes + 1).toArrow()[0].to_numpy())
-    if len(ids) > max_nodes:
-        return None
-    source, target, weight = edges.select("source", "target", "weight").toArrow().columns
-    weights = np.zeros((len(ids), len(ids)), dtype=np.int64)
-    weights[ids.searchsorted(source), ids.searchsorted(target)] = weight
-    return Matrix(ids, weights)
+STEPS_PER_ROUND = 8
+# A path is ranked by one number: its cost, then its legs, then whether it is new.
+LEG_UNIT, COST_UNIT = 2, 1 << 21
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_matrix_nodes: int = MAX_MATRIX_NODES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """Return each ``node`` with its ``score``: the long-run share of a random walk's visits.
 
     With probability ``damping`` the walk follows an edge, chosen by weight. Otherwise, and
-    always from a node without edges, it jumps to any node. Steps are repeated until all scores
-    together change by no more than ``tolerance``.
+    always from a node without edges, it jumps to any node. Rounds of several steps are repeated
+    until one changes all scores together by no more than ``tolerance``.
     """
-    matrix = as_matrix(nodes, edges, max_matrix_nodes)
-    if matrix is None:
-        return _page_rank_by_joins(nodes.toDF("node"), edges, damping, tolerance)
-
-    size = max(len(matrix.nodes), 1)
-    moves = damping * matrix.weights / matrix.weights.sum(axis=1, keepdims=True).clip(min=1)
-    scores, change = np.full(len(matrix.nodes), 1 / size), np.inf
+    moves = cut_lineage(_moves(nodes.toDF("node"), edges, damping))
+    scores = moves.where("source IS NULL").selectExpr("target AS node", "chance AS score")
+    change = float("inf")
     while change > tolerance:
-        followed = scores @ moves
-        updated = followed + (1 - followed.sum()) / size
-        scores, change = updated, np.abs(updated - scores).sum()
-    return small_frame(nodes.sparkSession, zip(matrix.nodes, scores), "node bigint, score double")
-
-
-def _page_rank_by_joins(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    edges = cut_lineage(edges)
-    totals = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS total"))
-    size = nodes.count()
-    start = {"score": F.lit(1 / size), "change": F.lit(1.0)}
-    scores = nodes.join(totals, "node", "left").withColumns(start)
-    while True:
+        before = scores
+        for _ in range(STEPS_PER_ROUND):
+            moved = scores.join(broadcast_if_small(moves), F.expr("node <=> source"))
+            arrivals = moved.groupBy(F.expr("target AS node"))
+            scores = arrivals.agg(F.expr("sum(score * chance) AS score"))
         scores = cut_lineage(scores)
-        change, walking = scores.selectExpr("sum(change)", "sum(nvl2(total, score, 0))").first()
-        if change <= tolerance:
-            return scores.select("node", "score")
-        arriving = (
-            edges.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr("sum(score * weight / total) AS arriving"))
-        )
-        updated = damping * F.zeroifnull("arriving") + (1 - damping * walking) / size
-        scores = scores.join(arriving, "node", "left").select(
-            "node", "total", updated.alias("score"), F.abs(updated - F.col("score")).alias("change")
-        )
+        changes = scores.union(before.selectExpr("node", "-score")).groupBy("node").sum("score")
+        (change,) = changes.select(F.sum(F.abs(changes[1]))).first()
 
+    visits = scores.where("node IS NOT NULL")
+    (total,) = visits.selectExpr("sum(score)").first()
+    return visits.withColumn("score", F.col("score") / total)
 
-def shortest_paths(
-    nodes: DataFrame, edges: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES
-) -> DataFrame:
-    """Return ``source``, ``target``, ``cost`` and ``legs`` for all connected pairs of nodes.
 
-    Weights are positive whole numbers. ``cost`` is the least total weight of a path between
-    two different nodes, and ``legs`` the fewest edges among the paths of that cost.
-    """
-    matrix = as_matrix(nodes, edges, max_matrix_nodes)
-    if matrix is None:
-        return _shortest_paths_by_joins(edges)
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Return the ``chance`` of each move of the walk.
 
-    # One number orders paths by cost and then by legs, as no path has as many legs as nodes.
-    ids, base, unreachable = matrix.nodes, len(matrix.nodes), np.iinfo(np.int64).max // 2
-    shared = nodes.sparkSession.sparkContext.broadcast(
-        np.where(matrix.weights > 0, matrix.weights * base + 1, unreachable)
+    A jump goes by way of one more node, null. That leaves the shares among the real nodes as they
+    are, and lets a step do without a sum over all of them.
+    """
+    totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
+    follows = edges.join(totals, "source").selectExpr(
+        "source", "target", f"{damping}D * weight / total AS chance"
     )
+    jumps = nodes.join(totals, F.expr("node = source"), "left").selectExpr(
+        "node", "NULL", f"nvl2(total, 1 - {damping}D, 1D)"
+    )
+    landings = nodes.selectExpr("NULL", "node", f"{damping}D / {max(nodes.count(), 1)}")
+    waiting = nodes.sparkSession.range(1).selectExpr("NULL", "NULL", f"1 - {damping}D")
+    return follows.union(jumps).union(landings).union(waiting)
 
-    def from_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source in (node for batch in batches for node in batch[0].to_pylist()):
-            improved = ids == source
-            best = np.where(improved, 0, unreachable)
-            while improved.any():
-                onward = (best[improved, None] + shared.value[improved]).min(axis=0)
-                improved, best = onward < best, np.minimum(best, onward)
-            reached = (best > 0) & (best < unreachable)
-            cost, legs = np.divmod(best[reached], base)
-            columns = [np.full(len(cost), source), ids[reached], cost, legs.astype(np.int32)]
-            yield pa.record_batch(columns, ["source", "target", "cost", "legs"])
-
-    sources = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism)
-    return sources.mapInArrow(from_sources, "source bigint, target bigint, cost bigint, legs int")
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Return ``source``, ``target``, ``cost`` and ``legs`` for all connected pairs of nodes.
 
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend the paths that the last step improved by one edge, until none improves."""
-    edges = cut_lineage(edges.where("source != target"))
-    onward = edges.selectExpr("source AS target", "target AS next_stop", "weight")
-    paths = edges.selectExpr("source", "target", "weight AS cost", "1 AS legs", "true AS improved")
-    while not paths.where("improved").isEmpty():
+    Weights are positive whole numbers. ``cost`` is the least total weight of a path between
+    two different nodes, and ``legs`` the fewest edges among the paths of that cost. Each round
+    extends the paths that the last one improved by one edge, until none improves.
+    """
+    length = f"bigint(weight) * {COST_UNIT} + {LEG_UNIT}"
+    onward = cut_lineage(
+        edges.where("source != target").selectExpr(
+            "source AS target", "target AS next_stop", f"{length} AS length"
+        )
+    )
+    paths = onward.selectExpr("target AS source", "next_stop AS target", "length + 1 AS rank")
+    while not (improved := paths.where("rank % 2 = 1")).isEmpty():
         longer = (
-            paths.where("improved")
-            .join(onward, "target")
+            improved.repartition("source")
+            .join(broadcast_if_small(onward), "target")
             .where("source != next_stop")
-            .selectExpr("source", "next_stop", "cost + weight", "legs + 1", "true")
+            .selectExpr("source", "next_stop", "rank + length")
         )
-        known = paths.withColumn("improved", F.lit(False)).union(longer).groupBy("source", "target")
-        best = known.agg(F.expr("min(struct(cost, legs, improved)) AS best"))
-        paths = cut_lineage(best.select("source", "target", "best.*"))
-    return paths.drop("improved")
+        known = paths.withColumn("rank", F.expr("rank - rank % 2")).union(longer)
+        paths = cut_lineage(known.groupBy("source", "target").agg(F.expr("min(rank) AS rank")))
+    legs = f"int(rank % {COST_UNIT} DIV {LEG_UNIT}) AS legs"
+    return paths.selectExpr("source", "target", f"rank DIV {COST_UNIT} AS cost", legs)

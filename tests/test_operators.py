@@ -157,43 +157,61 @@ def graph(chance):
     return {(chance.randrange(8), chance.randrange(9)): chance.randint(1, 4) for _ in range(22)}
 
 
-EITHER_METHOD = pytest.mark.parametrize("limit", [10, 9], ids=["matrix", "joins"])
-
-
-@EITHER_METHOD
-def test_page_rank_solves_the_walk(spark, graph, limit):
+def test_page_rank_solves_the_walk(spark, graph):
     weights = np.array([[graph.get((a, b), 0) for b in range(10)] for a in range(10)], dtype=float)
     weights[~weights.any(axis=1)] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
     expected = np.linalg.solve(np.eye(10) - 0.85 * moves.T, np.full(10, 0.015))
 
     edges = small_frame(spark, [(*pair, weight) for pair, weight in graph.items()], EDGES)
-    scores = graphs.page_rank(spark.range(10), edges, tolerance=1e-4, max_matrix_nodes=limit)
-    assert [score for _, score in sorted(scores.collect())] == pytest.approx(expected, abs=1e-3)
+    scores = graphs.page_rank(spark.range(10), edges, tolerance=1e-5)
+    assert [score for _, score in sorted(scores.collect())] == pytest.approx(expected, abs=1e-4)
 
 
-@EITHER_METHOD
-def test_shortest_paths_prefer_fewer_legs(spark, graph, limit):
+def test_shortest_paths_prefer_fewer_legs(spark, graph):
     best = defaultdict(lambda: (math.inf, 0), {pair: (cost, 1) for pair, cost in graph.items()})
     for via, a, b in itertools.product(range(10), repeat=3):
         best[a, b] = min(best[a, b], tuple(np.add(best[a, via], best[via, b])))
     expected = [(a, b, *path) for (a, b), path in best.items() if a != b and path[0] < math.inf]
 
     edges = small_frame(spark, [(*pair, weight) for pair, weight in graph.items()], EDGES)
-    assert bag(graphs.shortest_paths(spark.range(10), edges, limit)) == Counter(expected)
+    assert bag(graphs.shortest_paths(edges)) == Counter(expected)
 
 
-@pytest.mark.parametrize("limit", [12, 4], ids=["whole", "folded"])
-def test_communities_part_at_the_weak_link(spark, limit):
+def test_communities_part_at_the_weak_link(spark):
     groups = range(6), range(6, 12)
     links = [(a, b, 1 + b % 6) for group in groups for a, b in itertools.combinations(group, 2)]
     edges = small_frame(spark, [*links, (0, 6, 1), (3, 3, 99)], EDGES)
-    found = find_communities(edges, spark.range(12).selectExpr("id", "id % 2"), limit).collect()
+    found = find_communities(edges, spark.range(12).selectExpr("id", "id % 2")).collect()
     assert {row.node: row.community for row in found} == {n: min(g) for g in groups for n in g}
     inside = sum(weight for _, _, weight in links)
     assert found[0].modularity == pytest.approx(inside / (inside + 1) - 0.5)
 
 
+def test_no_move_or_merge_improves_the_communities_of_thousands_of_nodes(spark, chance):
+    size, clique = 2400, 12
+    pairs = [(a, b, 3) for a in range(size) for b in range(a - a % clique, a)]
+    pairs += [(*chance.sample(range(size), 2), 1) for _ in range(size // 2)]
+    guess = spark.range(size).selectExpr("id", "id % 7")
+    found = sorted(find_communities(small_frame(spark, pairs, EDGES), guess).collect())
+
+    shares = np.zeros((size, size))
+    for a, b, weight in pairs:
+        shares[[a, b], [b, a]] += weight
+    shares /= shares.sum()
+    surplus = shares - np.outer(shares.sum(axis=1), shares.sum(axis=1))
+    labels = np.array([row.community for row in found])
+    members = labels[:, None] == np.unique(labels)
+    between = members.T @ surplus @ members
+    assert found[0].modularity == pytest.approx(between.trace())
+    assert found[0].modularity > 0.95
+
+    np.fill_diagonal(surplus, 0)
+    np.fill_diagonal(between, 0)
+    pull = surplus @ members
+    assert 2 * max((pull.max(axis=1) - pull[members]).max(), between.max()) <= 1e-9
+
+
 def test_a_profile_counts_both_zeros_as_one_value(spark):
     rows = small_frame(spark, [(1, 0.0), (1, -0.0), (1, None), (1, 2.0)], "key int, x double")
     assert set(bag(profile_columns(rows, ["key"]))) == {(1, "x", 4, 1, 2, 0.0, 2.0, None, None)}
