@@ -7,10 +7,12 @@ three times the usual price per mile. Three signs are measured, each as a logari
 - ``overcharge``: the fare per mile;
 - ``meter_fault``: the time per mile, whether too long or too short.
 
-What is usual is taken off in steps: the median among trips of that borough and hour, then of that
-length and rate, then of that route. What is left is measured against the spread among the same
-peers, so a route to a catch-all zone, on which any distance is usual, raises no alarm. Medians
-and quartiles are used because the anomalies are among the trips that are learnt from.
+What is usual is taken off in steps from wide circles of peers to narrow ones: the median of the
+service, of that borough and hour, of that length and rate, of that pair of boroughs, of that
+route, and of that route and rate. A circle with too few peers is left out. What is left is
+measured against the spread in the last circle, so a route to a catch-all zone, on which any
+distance is usual, raises no alarm. Medians and quartiles are used because the anomalies are among
+the trips that are learnt from.
 """
 
 from collections.abc import Collection, Sequence
@@ -42,24 +44,28 @@ MIN_DEVIATION = 0.1
 def score_trips(trips: DataFrame, zones: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Give every trip a score per sign, in deviations from the usual, and the largest of them.
 
-    ``reason`` names the largest sign if it reaches ``threshold``. A sign is null for a trip with
-    too few peers, or without a positive distance; the fixed limits catch the latter.
+    ``reason`` names the largest sign if it reaches ``threshold``. A sign is null only for a trip
+    without a positive distance, fare or duration to take it from; the fixed limits catch those.
     """
     placed = join_zone(trips, zones, "pickup_location_id", "left", borough="borough")
+    placed = join_zone(placed, zones, "dropoff_location_id", "left", to_borough="borough")
     measured = placed.withColumn("seconds", trip_seconds()).selectExpr(
         "trip_id",
         "service_type",
         *ROUTE,
         "rate_code_id",
         "borough",
+        "to_borough",
         "hour(pickup_datetime) AS hour",
         "floor(ln(trip_distance) * 4) AS distance_band",
         *(f"{sql} AS {sign}" for sign, sql in SIGNS.items()),
         *(f"double(NULL) AS {sign}_spread" for sign in SIGNS),
     )
-    unusual = cut_lineage(measured)
+    unusual = _less_the_usual(cut_lineage(measured), ["service_type"], SIGNS, min_peers=1)
     unusual = _less_the_usual(unusual, ["hour", "borough"], PER_MILE_SIGNS)
     unusual = _less_the_usual(unusual, ["distance_band", "rate_code_id"], PER_MILE_SIGNS)
+    unusual = _less_the_usual(unusual, ["borough", "to_borough"], ["detour"])
+    unusual = _less_the_usual(unusual, ROUTE, ["detour"])
     unusual = _less_the_usual(unusual, [*ROUTE, "rate_code_id"], SIGNS)
 
     scores = {sign: _deviations(sign) for sign in SIGNS}
@@ -71,11 +77,13 @@ def score_trips(trips: DataFrame, zones: DataFrame, threshold: float = 5.0) -> D
     ).withColumns({"anomaly_score": largest, "reason": F.when(largest >= threshold, reason)})
 
 
-def _less_the_usual(rows: DataFrame, peers: Sequence[str], signs: Collection[str]) -> DataFrame:
+def _less_the_usual(
+    rows: DataFrame, peers: Sequence[str], signs: Collection[str], min_peers: int = MIN_PEERS
+) -> DataFrame:
     """Where a row has enough peers, take their median off each sign and note their spread."""
     quartiles = (
         F.when(
-            F.count(sign) >= MIN_PEERS,
+            F.count(sign) >= min_peers,
             F.percentile_approx(sign, [0.25, 0.5, 0.75], QUANTILE_ACCURACY),
         ).alias(f"{sign}_quartiles")
         for sign in signs

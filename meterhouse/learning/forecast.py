@@ -9,7 +9,7 @@ from meterhouse.folders import cut_lineage
 from meterhouse.reports.demand import daily_zone_demand
 
 # A year of whole weeks shows how demand divides among weekdays and zones.
-HISTORY_DAYS = 52 * 7
+HISTORY_WEEKS = 52
 # The last weeks show how large it is now.
 LEVEL_WEEKS = 8
 # In a zone's share of demand, a day counts half as much as one this many days later.
@@ -17,15 +17,21 @@ SHARE_HALF_LIFE_DAYS = 180
 
 
 def forecast_zone_demand(
-    trips: DataFrame, zones: DataFrame, first_day: date, last_day: date
+    trips: DataFrame,
+    zones: DataFrame,
+    first_day: date,
+    last_day: date,
+    history_weeks: int = HISTORY_WEEKS,
 ) -> DataFrame:
-    """Forecast every zone and day of a range from the trips picked up before it.
+    """Forecast every zone and day of a range from the ``history_weeks`` before it.
 
     A forecast is the city's recent weekly demand, times the weekday's share of a week, times
     the zone's share of the city. Each factor rests on many trips, so even a quiet zone gets a
     steady figure. ``naive_trips`` repeats the last week before the range, for comparison.
     """
-    demand = daily_zone_demand(trips, zones, first_day - timedelta(HISTORY_DAYS), last_day)
+    if history_weeks < LEVEL_WEEKS:
+        raise ValueError(f"A forecast needs at least {LEVEL_WEEKS} weeks of history")
+    demand = daily_zone_demand(trips, zones, first_day - timedelta(weeks=history_weeks), last_day)
     demand = cut_lineage(demand).selectExpr(
         "*", f"datediff(DATE '{first_day}', day) AS age", "weekday(day) AS weekday"
     )

@@ -26,10 +26,13 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_rhythms.zone_profile_clusters(*_trips_and_zones(spark, data_dir))
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, history_weeks: int = forecast.HISTORY_WEEKS
+) -> DataFrame:
     """Forecast each zone's daily pickups in the warehouse's last month from the days before."""
+    trips, zones = _trips_and_zones(spark, data_dir)
     last_month = inputs.LAST_DAY.replace(day=1), inputs.LAST_DAY
-    return forecast.forecast_zone_demand(*_trips_and_zones(spark, data_dir), *last_month)
+    return forecast.forecast_zone_demand(trips, zones, *last_month, history_weeks)
 
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:

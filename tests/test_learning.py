@@ -184,6 +184,11 @@ def test_the_forecast_does_not_look_ahead(spark, data_dir):
     assert knowing.forecast_trips.to_numpy() == pytest.approx(blind.forecast_trips.to_numpy())
 
 
+def test_every_trip_with_a_distance_has_a_detour_score(spark, data_dir, trips):
+    scored = by_key(learning.trip_anomaly_scores(spark, data_dir), "trip_id")
+    assert scored.detour_score.notna().to_dict() == (trips.trip_distance > 0).to_dict()
+
+
 def test_planted_faults_stand_out_but_rush_hour_does_not(spark):
     chance = random.Random(5)
 
