@@ -8,25 +8,31 @@ import argparse
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from meterhouse.loading import conversion
-from meterhouse.loading.catch_up import catch_up
+from meterhouse.loading import compaction, conversion, withdrawal
+from meterhouse.loading.catch_up import catch_up, month_outcomes
 from meterhouse.loading.monthly import APPEND_ONLY, PARTITIONED, MonthLoad, MonthlyLoader
 from meterhouse.loading.refresh import ingest_trips_and_zones
 from meterhouse.months import as_month, months_from_to
-from meterhouse.operators.relational import sort_rows
 from meterhouse.plans.directory import all_jobs
-from meterhouse.reports.products import PRICE_KEYS, avg_price_by_brand
+from meterhouse.reports.products import PRICE_KEYS, price_report
 from meterhouse.services import SERVICES, service_named
 from meterhouse.session import start_session
 from meterhouse.sources import landing, products
 from meterhouse.streaming.files import watch_trip_files
 from meterhouse.tables import Warehouse
-from meterhouse.warehouse.build import INPUTS, TARGETS, RelationSummary, WarehouseBuild, selection
+from meterhouse.warehouse.build import TARGETS, WarehouseBuild
+from meterhouse.warehouse.published import (
+    CHECK_SCHEMA,
+    INPUTS,
+    RelationSummary,
+    check_warehouse,
+    selection,
+)
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], bool]
@@ -48,9 +54,9 @@ def load(spark: SparkSession, args: Arguments) -> bool:
 
 
 def catch_up_months(spark: SparkSession, args: Arguments) -> bool:
-    """Load the months of a range that have not been processed yet, and show the audit."""
+    """Load the months of a range that are not loaded yet, and show how each has ended."""
     audit = catch_up(_loader(spark, args), args.service, args.month, args.last_month or args.month)
-    report = sorted(audit.collect(), key=lambda month: month.file_month)
+    report = sorted(month_outcomes(audit).collect(), key=lambda month: month.file_month)
     _print_rows(MonthLoad._fields, report)
     return _none_failed(month for month in report if month.file_month in _months(args))
 
@@ -61,6 +67,19 @@ def watch(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def withdraw(spark: SparkSession, args: Arguments) -> bool:
+    """Take a loaded month out of its table, and let in the rows that it had kept out."""
+    withdrawal.withdraw(_loader(spark, args), args.service, args.month)
+    return True
+
+
+def compact(spark: SparkSession, args: Arguments) -> bool:
+    """Merge the small files in each partition of a service's loaded table."""
+    report = compaction.compact(_loader(spark, args).table(args.service), args.file_bytes)
+    _print_rows(report.columns, report.sort(report.columns[0]).collect())
+    return True
+
+
 def ingest(spark: SparkSession, args: Arguments) -> bool:
     """Replace a trip table from Parquet and a zone table from CSV."""
     counts = ingest_trips_and_zones(
@@ -72,7 +91,7 @@ def ingest(spark: SparkSession, args: Arguments) -> bool:
 
 def convert(spark: SparkSession, args: Arguments) -> bool:
     """Convert the files not converted yet to Parquet, and replace the raw tables by all."""
-    report = conversion.convert_to_parquet(spark, args.source, args.parquet)
+    report = conversion.convert_to_parquet(spark, args.source, args.parquet, None, args.quoted)
     conversion.build_raw_tables(_warehouse(spark, args), args.parquet)
     _print_rows(conversion.Conversion._fields, report)
     return _none_failed(report)
@@ -89,12 +108,17 @@ def build(spark: SparkSession, args: Arguments) -> bool:
     return not any(relation.checks_failed for relation in report)
 
 
+def check(spark: SparkSession, args: Arguments) -> bool:
+    """Run the data checks on the star schema as it stands, without building anything."""
+    report = check_warehouse(_warehouse(spark, args), args.select)
+    _print_rows(StructType.fromDDL(CHECK_SCHEMA).names, report)
+    return all(result.passed for result in report)
+
+
 def prices(spark: SparkSession, args: Arguments) -> bool:
     """Average the price per brand over JSON responses of the product feed, highest first."""
     with landing.readable_path(spark, args.feed) as path:
-        parsed = products.parse_responses(products.read_response_files(spark, path), args.keys)
-        kept = products.extract_products(parsed, partial(products.keep_keys, keys=args.keys))
-    averages = sort_rows(avg_price_by_brand(kept), "avg_price", descending=True)
+        averages = price_report(products.read_response_files(spark, path), args.keys)
     averages.show(args.show, truncate=False)
     return True
 
@@ -125,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     def options() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stored, source, months, loading, lands, shown = (options() for _ in range(6))
+    stored, source, months, loading, lands, reads, shown = (options() for _ in range(7))
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--namespace", default="trips", help="their namespace in the catalog")
     source.add_argument("--source", required=True, help="folder or address with SERVICE/FILE")
@@ -134,11 +158,12 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("service", type=service_named, help="green or yellow")
     loading.add_argument("--partitioned", action="store_true", help="use the partitioned profile")
     lands.add_argument("--landing", help="folder to unpack the files into first")
+    reads.add_argument("--quoted", action="store_true", help="allow quoted fields and CRLF")
     shown.add_argument("--show", type=int, default=20, help="number of rows to print")
 
     parser = argparse.ArgumentParser(prog="meterhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.set_defaults(landing=None)
+    parser.set_defaults(source="", landing=None, quoted=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> Callable:
@@ -149,10 +174,18 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     add("land", land, source, months)("--landing", required=True, help="folder to unpack into")
-    add("load", load, loading, source, lands, stored, months)
-    add("catch-up", catch_up_months, loading, source, lands, stored, months)
-    add("watch", watch, loading, source, stored)("--every", help="keep watching, as '5 minutes'")
-    add("convert", convert, source, stored)("--parquet", required=True, help="folder for outputs")
+    add("load", load, loading, source, lands, reads, stored, months)
+    add("catch-up", catch_up_months, loading, source, lands, reads, stored, months)
+    add("withdraw", withdraw, loading, stored)("--month", type=as_month, required=True)
+
+    argument = add("watch", watch, loading, source, reads, stored)
+    argument("--every", help="keep watching, as '5 minutes'")
+
+    argument = add("convert", convert, source, reads, stored)
+    argument("--parquet", required=True, help="folder for outputs")
+
+    argument = add("compact", compact, loading, stored)
+    argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="size to aim at")
 
     argument = add("ingest", ingest, stored)
     argument("--trips", required=True, help="path or web address of the trips, as Parquet")
@@ -167,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("--upstream", action="store_true", help="and the models that feed it")
     argument("--retry", action="store_true", help="build only what the last run left")
 
+    argument = add("check", check, stored)
+    argument("--select", choices=INPUTS, metavar="MODEL", help="check only this model")
+
     argument = add("prices", prices, shown)
     argument("feed", help="JSON file, folder of such files, or web address")
     argument("--keys", nargs="+", default=PRICE_KEYS, help="product keys to keep")

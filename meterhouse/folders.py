@@ -4,10 +4,12 @@ Only names, sizes and small markers pass through here. Rows are read and written
 """
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import cache
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +22,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
 MAX_FIRST_LINE_BYTES = 1 << 20
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# What Hadoop's gzip readers and zlib say about damaged content, as opposed to a failed read.
+DAMAGE = re.compile(
+    r"(?:IO|EOF|Zip)Exception: ("
+    r"Unexpected end of (?:ZLIB )?input stream|not a gzip file|gzip data not compressed.*"
+    r"|unknown (?:gzip format.*|compression method|header flags set)"
+    r"|gzip (?:header|stream) CRC failure|stored gzip size.*|incorrect (?:header|data|length) check"
+    r"|invalid (?:block|stored|code|bit|literal|distance).*|too many length or distance symbols)"
+)
 
 
 class Entry(NamedTuple):
@@ -93,14 +103,21 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def first_lines(spark: SparkSession, paths: Iterable[str]) -> Iterator[str | None]:
+def damage_behind(error: Exception) -> str | None:
+    """Say what is wrong with a file's content, if that is why reading it failed."""
+    found = DAMAGE.search(str(error))
+    return found[1] if found else None
+
+
+def first_lines(spark: SparkSession, paths: Iterable[str]) -> Iterator[tuple[str, str | None]]:
     """Read the first line of each text file, unpacking no more of it than that takes.
 
-    A file that cannot be read or unpacked gives ``None``.
+    Each comes with the damage that kept it from being unpacked, if any. Every other read error is
+    raised, because it says nothing about the file and may be gone at the next try.
     """
     hadoop = spark._jvm.org.apache.hadoop
     codecs = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
-    line_reader, line = hadoop.util.LineReader, hadoop.io.Text()
+    line_reader, line, limit = hadoop.util.LineReader, hadoop.io.Text(), MAX_FIRST_LINE_BYTES
     for path in paths:
         system, location = _locate(spark, path)
         codec = codecs.getCodec(location)
@@ -108,12 +125,15 @@ def first_lines(spark: SparkSession, paths: Iterable[str]) -> Iterator[str | Non
             with closing(system.open(location)) as stored:
                 stream = codec.createInputStream(stored) if codec else stored
                 with closing(line_reader(stream, b"\n")) as reader:
-                    reader.readLine(line, MAX_FIRST_LINE_BYTES, MAX_FIRST_LINE_BYTES)
+                    reader.readLine(line, limit + 1, limit + 1)
         except Py4JJavaError as error:
-            log.warning("Cannot read %s: %s", path, error.java_exception)
-            yield None
+            if not (damage := damage_behind(error)):
+                raise
+            yield "", damage
         else:
-            yield line.toString().removeprefix(BYTE_ORDER_MARK)
+            if line.getLength() > limit:
+                raise ValueError(f"The first line of {path} is longer than {limit} bytes")
+            yield line.toString().removeprefix(BYTE_ORDER_MARK), None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -124,14 +144,23 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    is_local = context.master.startswith("local")
     if folder:
-        return qualified(spark, folder)
-    if not context.master.startswith("local"):
+        folder = qualified(spark, folder)
+        if folder.startswith("file:") and not is_local:
+            _warn_once(f"{folder} is a local path: it must be one mount that all machines share")
+        return folder
+    if not is_local:
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
     return context.getCheckpointDir()
 
 
+@cache
+def _warn_once(message: str) -> None:
+    log.warning(message)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a folder with a name of its own in the shared folder."""
     return create(spark, f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex[:16]}")
@@ -149,19 +178,48 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 @contextmanager
-def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Name a new folder in ``parent`` that is removed only if the block succeeds."""
-    folder = f"{parent}/{uuid.uuid4().hex[:16]}"
-    yield folder
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
+def recovery_folder(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:
+    """Name a new folder in ``parent``. It is removed after the block unless ``marker`` names it."""
+    name = uuid.uuid4().hex[:16]
+    try:
+        yield f"{parent}/{name}"
+    finally:
+        if name not in read_marker(spark, marker):
+            system, location = _locate(spark, f"{parent}/{name}")
+            system.delete(location, True)
 
 
-def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Have Spark write ``rows`` in place of its earlier output, but of nothing else."""
-    spark = rows.sparkSession
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move what Spark wrote below ``source`` to the same places below ``target``.
+
+    Nothing is replaced, and running it again moves what an interrupted call has left.
+    """
+    system, source_path = _locate(spark, source)
+    path_type = spark._jvm.org.apache.hadoop.fs.Path
+
+    def move(folder, destination) -> None:
+        for status in system.listStatus(folder):
+            path = status.getPath()
+            if (name := path.getName()).startswith(("_", ".")):
+                continue
+            there = path_type(destination, name)
+            if status.isDirectory() and system.exists(there):
+                move(path, there)
+            elif not system.rename(path, there):
+                raise OSError(f"Cannot move {path.toString()} to {there.toString()}")
+
+    move(source_path, path_type(target))
+
+
+def require_spark_output(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that is not empty and does not look as if Spark had written it."""
     if any_match(spark, f"{folder}/*") and not any_match(spark, f"{folder}/{SPARK_OUTPUT}"):
         raise ValueError(f"Refusing to replace {folder}, which Spark did not write")
+
+
+def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Have Spark write ``rows`` in place of its earlier output, but of nothing else."""
+    require_spark_output(rows.sparkSession, folder)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(folder)
 

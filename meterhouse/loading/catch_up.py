@@ -1,12 +1,13 @@
-"""Loading every scheduled month that has not been processed yet, with a stored audit."""
+"""Loading every scheduled month that has not been loaded yet, with a stored audit."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.loading.monthly import (
+    LOADED,
     MONTH_LOAD_SCHEMA,
     MonthLoad,
     MonthlyLoader,
@@ -20,26 +21,43 @@ from meterhouse.services import Service, service_named
 def catch_up(
     loader: MonthlyLoader, service: Service | str, first_month: date | str, last_month: date | str
 ) -> DataFrame:
-    """Load the months of a range that the service's audit table lacks, and return that table.
+    """Try the months of a range that are not loaded yet, and return the service's audit table.
 
-    The audit is the only record of progress. It gets one row per month, also for a missing or
-    failed one, after the trips are stored. A run that stops before then is simply repeated.
+    The audit is the only record of progress. It gets a row for each try, with its ``run_number``,
+    after the trips are stored. A month whose file was missing or failed is tried again by every
+    later run, and a run that stops before its audit is simply repeated.
     """
     service = service_named(service)
     scheduled = months_from_to(first_month, last_month)
     audit = loader.warehouse.table(f"{service.table_name}_audit")
-    audit.ensure(StructType.fromDDL(MONTH_LOAD_SCHEMA))
+    audit.ensure(StructType.fromDDL(f"run_number int, {MONTH_LOAD_SCHEMA}"))
 
-    finished = {month for (month,) in audit.read().select("file_month").collect()}
+    progress = audit.read().groupBy("file_month").agg(
+        F.max("run_number").alias("last_run"), F.bool_or(F.col("status") == LOADED).alias("is_done")
+    )
+    months = progress.collect()
+    finished = {month.file_month for month in months if month.is_done}
     if pending := [month for month in scheduled if month not in finished]:
         loads = _recounted(loader, service, loader.load_months(service, pending))
-        audit.append(audit_frame(loader.spark, loads))
+        run_number = F.lit(max((month.last_run for month in months), default=0) + 1)
+        audit.append(audit_frame(loader.spark, loads).withColumn("run_number", run_number))
     return audit.read()
 
 
+def month_outcomes(audit: DataFrame) -> DataFrame:
+    """Reduce an audit to one row per month: the first try that ended as its latest one did."""
+    tries = Window.partitionBy("service", "file_month")
+    latest = F.max_by("status", "run_number").over(tries)
+    decisive = F.min(F.when(F.col("status") == F.col("latest"), F.col("run_number"))).over(tries)
+    marked = audit.withColumn("latest", latest).withColumn("decisive", decisive)
+    return marked.where("run_number = decisive").select(*MonthLoad._fields)
+
+
 def _recounted(loader: MonthlyLoader, service: Service, loads: list[MonthLoad]) -> list[MonthLoad]:
     """Credit each month with all its stored rows, also those that a stopped run put there."""
-    theirs = loader.table(service).read().where(F.col("filename").isin([m.filename for m in loads]))
+    is_theirs = F.col("filename").isin([load.filename for load in loads if load.status == LOADED])
+    batch = loader.batch_table(service).read().where(is_theirs)
+    theirs = loader.table(service).read_partitions_of(batch).where(is_theirs)
     stored = rows_and_dates_by_file(theirs, service)
     before = loads[-1].rows_after - sum(count for count, _ in stored.values())
     recounted = []

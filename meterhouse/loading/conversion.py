@@ -17,6 +17,7 @@ from meterhouse.sources.inference import infer_columns
 from meterhouse.sources.parquet import scan_parquet_by_name
 from meterhouse.sources.trip_files import (
     TripFile,
+    fields_sql,
     find_trip_files,
     open_trip_files,
     over_readable_files,
@@ -54,13 +55,17 @@ def complete_outputs(spark: SparkSession, target: str, service: Service) -> list
 
 
 def convert_to_parquet(
-    spark: SparkSession, source: str, target: str, months: Collection[date] | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    months: Collection[date] | None = None,
+    quoted_fields: bool = False,
 ) -> list[Conversion]:
     """Convert each file in ``source`` that has no complete output in ``target`` yet.
 
     An output keeps its file's column names and order, with types inferred from all values. One
     scan infers the types of all files, and the outputs are then written side by side. A file
-    with a line of the wrong field count fails and leaves no output.
+    that is damaged or has a line of the wrong field count fails and leaves no output.
     """
     found = find_trip_files(spark, source)
     outputs = {
@@ -69,10 +74,11 @@ def convert_to_parquet(
         if months is None or month in months
     }
     pending = [e for e, path in outputs.items() if not folders.exists(spark, f"{path}/{COMPLETE}")]
-    inferred, readable = over_readable_files(
-        open_trip_files(spark, pending), lambda files: infer_columns(spark, files).collect()
+    inferred, opened = over_readable_files(
+        open_trip_files(spark, pending, quoted_fields),
+        lambda readable: infer_columns(spark, readable).collect(),
     )
-    files = {file.name: file for file in readable}
+    files = {file.name: file for file in opened if not file.damage}
     columns = defaultdict(list)
     for column in sorted(inferred, key=lambda column: column.position):
         columns[column.file_name].append(column)
@@ -107,13 +113,14 @@ def build_raw_tables(warehouse: Warehouse, target: str) -> dict[Service, DataFra
 
 def _typed_rows(spark: SparkSession, file: TripFile, columns: Sequence[Row]) -> DataFrame:
     """Cast a file's fields to their inferred types, which are known to fit them all."""
-    lines = read_lines(spark, [file]).select("line").where(~F.col("line").isin("", file.header))
+    lines = read_lines(spark, [file]).where(~F.col("line").isin("", file.header_line))
+    records = lines.selectExpr(f"{fields_sql([file])} AS fields")
     if repeats := columns[0].header_repeats:
-        lines = lines.union(spark.range(repeats).select(F.lit(file.header)))
+        records = records.union(spark.range(repeats).select(F.lit(file.column_names)))
 
     def value_sql(column: Row) -> str:
         data_type = TIME if column.data_type == "timestamp" else column.data_type
         field = f"nullif(fields[{column.position - 1}], '')"
         return f"CAST({field} AS {data_type}) AS {quoted(column.column_name)}"
 
-    return lines.selectExpr("split(line, ',') AS fields").selectExpr(*map(value_sql, columns))
+    return records.selectExpr(*map(value_sql, columns))

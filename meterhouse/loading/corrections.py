@@ -17,23 +17,18 @@ def upsert_corrections(
 
     The latest ``file_month`` wins, and within it the largest total. Batches may therefore come
     twice or out of order. ``first_file_month`` is when the ride was first delivered. The table
-    is partitioned by the ``period`` of the pickup, and only touched partitions are rewritten.
+    is partitioned by the ``period`` of the pickup, and only changed partitions are rewritten.
     """
     table = warehouse.table(f"{service.name}_current_trips", partition_by=[f"pickup_{period}"])
     key = service.columns(RIDE_KEY)
     columns = [*service.columns(), "file_month", "first_file_month"]
 
-    def with_partition(rows: DataFrame) -> DataFrame:
-        return rows.select(*columns, period_of(service.pickup, period).alias(*table.partition_by))
+    def current(rows: DataFrame) -> DataFrame:
+        order, first = ["file_month", "total_amount"], F.min("first_file_month")
+        latest = keep_greatest(rows.select(*columns), key, order, first_file_month=first)
+        return latest.select(*columns, period_of(service.pickup, period).alias(*table.partition_by))
 
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        rows = stored.unionByName(batch).select(*columns)
-        order = ["file_month", "total_amount"]
-        return with_partition(
-            keep_greatest(rows, key, order, first_file_month=F.min("first_file_month"))
-        )
-
-    upsert(table, with_partition(raw.withColumn("first_file_month", F.col("file_month"))), combine)
+    upsert(table, current(raw.withColumn("first_file_month", F.col("file_month"))), key, current)
     return table.read().select(*columns)
 
 

@@ -4,9 +4,7 @@ Any number of months is loaded in one pass, with the result of loading them one
 gets all its rows from the first good file that has it, unless the table has it already.
 """
 
-import json
 import logging
-import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -20,8 +18,9 @@ from pyspark.sql.types import StructType
 from meterhouse import folders
 from meterhouse.functions.keys import row_hash_binary, row_hash_hex
 from meterhouse.functions.quoting import array_of
+from meterhouse.functions.times import Period, period_of
 from meterhouse.months import as_month, months_from_to
-from meterhouse.operators.merge import contested_keys, on_days_of, unseen_rows
+from meterhouse.operators.merge import insert_new_rows
 from meterhouse.services import (
     EXACT_TYPES,
     METERED_KEY,
@@ -30,23 +29,26 @@ from meterhouse.services import (
     Service,
     service_named,
 )
-from meterhouse.session import run_concurrently, small_frame
+from meterhouse.session import small_frame
 from meterhouse.sources.external import publish_external_tables
 from meterhouse.sources.landing import land_files
 from meterhouse.sources.transfer import WEB_SCHEMES
-from meterhouse.sources.trip_files import (
-    TripFile,
-    find_trip_files,
-    list_trip_files,
-    over_readable_files,
+from meterhouse.sources.trip_files import TripFile, find_trip_files, list_trip_files
+from meterhouse.sources.typed_csv import (
+    CHECK_SCHEMA,
+    CsvReading,
+    FileVerdict,
+    checked_rows,
+    good_rows,
+    judge_files,
 )
-from meterhouse.sources.typed_csv import CsvReading, FileVerdict, checked_rows, file_verdicts
 from meterhouse.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 ROW_ID = ("unique_row_id",)
-UNREADABLE = FileVerdict(0, "content that cannot be read")
+NO_FILE = FileVerdict(0, None)
+LOADED = "loaded"
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ class LoadProfile:
     key: Sequence[str]
     row_hash: Callable[[DataFrame, Sequence[str]], Column]
     hash_type: str
-    partition_by: Sequence[str]
+    partition: str
+    period: Period
 
     def reading(self, service: Service) -> CsvReading:
         """Return how the service's files are read."""
@@ -67,8 +70,18 @@ class LoadProfile:
     def keyed(self, rows: DataFrame, service: Service) -> DataFrame:
         """Put ``unique_row_id`` before the columns of typed trips, and their partition after."""
         row_id = self.row_hash(rows, service.columns(self.key)).alias("unique_row_id")
-        partition = (F.to_date(service.pickup).alias(name) for name in self.partition_by)
-        return rows.select(row_id, "*", *partition)
+        partition = period_of(service.pickup, self.period).alias(self.partition)
+        return rows.select(row_id, "*", partition)
+
+    def places(self, rows: DataFrame, service: Service) -> DataFrame:
+        """Name the partitions in which a stored row can have the hash of one of ``rows``.
+
+        Rows with one hash have the same first time. But the hash cannot tell which time a row
+        lacks, so one that has only a pickup may equal one that has none.
+        """
+        first_time = period_of(f"coalesce({service.pickup}, {service.dropoff})", self.period)
+        if_complete = F.when(F.col(service.dropoff).isNotNull(), F.col(self.partition))
+        return rows.select(F.explode(F.array(first_time, if_complete)).alias(self.partition))
 
 
 # Columns by name, and a key that lets a corrected fare or distance in as a new row.
@@ -78,7 +91,8 @@ APPEND_ONLY = LoadProfile(
     key=METERED_KEY,
     row_hash=row_hash_hex,
     hash_type="string",
-    partition_by=(),
+    partition="pickup_month",
+    period="month",
 )
 # Columns by position, exact amounts, and a key under which the first delivery of a ride stands.
 PARTITIONED = LoadProfile(
@@ -87,7 +101,8 @@ PARTITIONED = LoadProfile(
     key=RIDE_KEY,
     row_hash=row_hash_binary,
     hash_type="binary",
-    partition_by=("pickup_date",),
+    partition="pickup_date",
+    period="day",
 )
 
 
@@ -135,16 +150,18 @@ class MonthlyLoader:
     """Loads the files in ``source/SERVICE/`` into one table per service.
 
     With a ``landing`` folder, files are first fetched and unpacked there, and ``source`` may be
-    a web address. Those read by position then stay queryable as external tables.
+    a web address. Those read by position then stay queryable as external tables. ``quoted`` is
+    for files with quoted fields or CRLF line ends.
 
-    A file with a bad line fails as a whole and leaves the table unchanged. Neither that nor a
-    missing file stops another month. No row is dropped for its date.
+    A file that is damaged or has a bad line fails as a whole and leaves the table unchanged.
+    Neither that nor a missing file stops another month. No row is dropped for its date.
     """
 
     warehouse: Warehouse
     source: str
     profile: LoadProfile = APPEND_ONLY
     landing: str | None = None
+    quoted: bool = False
 
     def __post_init__(self) -> None:
         if self.source.startswith(WEB_SCHEMES) and not self.landing:
@@ -156,18 +173,31 @@ class MonthlyLoader:
 
     def table(self, service: Service) -> Table:
         """Return the table that a service's months are loaded into."""
-        return self.warehouse.table(service.table_name, self.profile.partition_by)
+        return self.warehouse.table(service.table_name, [self.profile.partition])
+
+    def read(self, service: Service) -> DataFrame:
+        """Read what has been loaded of a service."""
+        return self.create_table(service).read().drop(APPEND_ONLY.partition)
+
+    def batch_table(self, service: Service) -> Table:
+        """Return the table with each month's checked lines as last read, a partition for each."""
+        return self.warehouse.table(f"{service.table_name}_batch", ["filename"])
+
+    def state_marker(self, service: Service, filename: str) -> str:
+        """Return the marker that reads :data:`LOADED` while a file counts as part of the table."""
+        return f"{self.table(service).base}.files/{filename}"
 
     def create_table(self, service: Service) -> Table:
-        """Create a service's table if it is absent, keeping its rows if it is not."""
+        """Create a service's table and its batch table if absent, keeping their rows if not."""
         columns = {
             "unique_row_id": self.profile.hash_type,
             "filename": "string",
             **service.schema(self.profile.types),
-            **dict.fromkeys(self.profile.partition_by, "date"),
+            self.profile.partition: "date",
         }
-        table = self.table(service)
-        table.ensure(StructType.fromDDL(", ".join(map(" ".join, columns.items()))))
+        table, schema = self.table(service), ", ".join(map(" ".join, columns.items()))
+        table.ensure(StructType.fromDDL(schema))
+        self.batch_table(service).ensure(StructType.fromDDL(f"{schema}, {CHECK_SCHEMA}"))
         return table
 
     def published_months(self, service: Service) -> list[date]:
@@ -198,99 +228,66 @@ class MonthlyLoader:
         """Load files that were found elsewhere, one per month, in the order given."""
         return self._load(service, [file.month for file in files], files)
 
-    def stage_batch(self, service: Service, files: Sequence[TripFile]) -> DataFrame:
-        """Replace the service's batch table by the files' typed, hashed and checked lines."""
-        self._finish_stopped_merge(service)
+    def stage_batch(
+        self, service: Service, files: Sequence[TripFile]
+    ) -> tuple[DataFrame, dict[TripFile, FileVerdict]]:
+        """Replace the batches of the files' months by their typed, hashed and checked lines.
+
+        Returns these lines, and a verdict on every file.
+        """
+        self.create_table(service)
+        return judge_files(files, self.profile.reading(service), partial(self._stage, service))
+
+    def _stage(self, service: Service, files: Sequence[TripFile]) -> DataFrame:
         rows = checked_rows(self.spark, files, self.profile.reading(service))
-        return self._batch_table(service).replace(self.profile.keyed(rows, service))
+        # A file without any line must still take the place of its month's last batch.
+        if blank := [(file.csv_name,) for file in files if not file.header]:
+            names = small_frame(self.spark, blank, "filename string")
+            rows = rows.unionByName(names, allowMissingColumns=True)
+        rows, batches = self.profile.keyed(rows, service), self.batch_table(service)
+        batches.replace_partitions(rows, clustered=False)
+        staged = batches.read().select(*rows.columns)
+        return staged.where(F.col("filename").isin([file.csv_name for file in files]))
 
     def _fetch(self, service: Service, months: Sequence[date]) -> list[TripFile]:
         if self.landing is None:
-            return list_trip_files(self.spark, self.source, [service], set(months))
+            return list_trip_files(self.spark, self.source, [service], set(months), self.quoted)
         fetches = land_files(self.spark, self.source, self.landing, ((service, m) for m in months))
         landed = {fetch.file_month for fetch in fetches if fetch.status == "landed"}
-        unreadable = [
-            TripFile(service, fetch.file_month, fetch.filename, size=0, header=None)
+        failed = [
+            TripFile(service, fetch.file_month, fetch.filename, 0, "", damage=fetch.problem)
             for fetch in fetches
             if fetch.status == "failed"
         ]
-        return list_trip_files(self.spark, self.landing, [service], landed) + unreadable
+        return list_trip_files(self.spark, self.landing, [service], landed, self.quoted) + failed
 
     def _load(
         self, service: Service, months: Sequence[date], files: Sequence[TripFile]
     ) -> list[MonthLoad]:
         if not months:
             return []
-        table = self.create_table(service)
-        reading = self.profile.reading(service)
-        batch, readable = over_readable_files(files, lambda some: self.stage_batch(service, some))
-        verdicts = dict.fromkeys(files, UNREADABLE) | file_verdicts(batch, readable, reading)
-        if self.landing and reading.by_position:
+        table, (staged, verdicts) = self.table(service), self.stage_batch(service, files)
+        if self.landing and self.profile.by_position:
             publish_external_tables(self.warehouse, verdicts)
 
         by_name = {file.csv_name: verdict for file, verdict in verdicts.items()}
         requested = dict.fromkeys(service.csv_name(month) for month in months)
-        with_rows = [name for name in requested if name in by_name and by_name[name].row_count]
-        row_count = table.read().count()
-        added = self._merge(service, with_rows, is_first=row_count == 0) if with_rows else {}
+        accepted = [name for name in requested if name in by_name and not by_name[name].problem]
+        row_count, added = table.row_count(), {}
+        if accepted:
+            batch = good_rows(staged).where(F.col("filename").isin(accepted))
+            insert_new_rows(
+                table,
+                batch,
+                ROW_ID,
+                places=self.profile.places(batch, service),
+                turn=f"array_position({array_of(accepted)}, filename) - 1",
+                inspect=lambda new_rows: added.update(rows_and_dates_by_file(new_rows, service)),
+            )
+        for name in accepted:
+            folders.write_marker(self.spark, self.state_marker(service, name), LOADED)
         return _account(service, months, by_name, added, row_count)
 
-    def _merge(
-        self, service: Service, filenames: list[str], is_first: bool
-    ) -> dict[str, tuple[int, int]]:
-        """Append the files' unseen rows; return how many rows and pickup dates each added."""
-        table, batch = self.table(service), self._staged_rows(service, filenames)
-        stored = table.read() if is_first else self._stored_rows_near(service, batch)
-        marker = self._merge_marker(service)
-
-        with folders.recovery_folder(self.spark, f"{table.location}.merges") as saved:
-            contested = folders.cut_lineage(contested_keys(batch, stored, ROW_ID, "turn"), saved)
-            folders.write_marker(self.spark, marker, json.dumps([saved, filenames]))
-            unseen = unseen_rows(batch, contested, ROW_ID, "turn")
-            jobs = partial(rows_and_dates_by_file, unseen, service), partial(table.append, unseen)
-            added, _ = run_concurrently(self.spark, operator.call, jobs)
-            folders.write_marker(self.spark, marker)
-        return added
-
-    def _finish_stopped_merge(self, service: Service) -> None:
-        """Add what is lacking if the last merge stopped while its files were being committed.
-
-        Merging again would not do: one stored row of a hash would keep all its copies out.
-        """
-        unfinished = folders.read_marker(self.spark, self._merge_marker(service))
-        if not unfinished:
-            return
-        saved, filenames = json.loads(unfinished)
-        table = self.create_table(service)
-        table.rescan()
-        batch, contested = self._staged_rows(service, filenames), self.spark.read.parquet(saved)
-        arrived = table.read().where(F.col("filename").isin(filenames))
-        due = unseen_rows(batch, contested, ROW_ID, "turn").select(*arrived.columns)
-        table.append(folders.cut_lineage(due.exceptAll(arrived)))
-        folders.write_marker(self.spark, self._merge_marker(service))
-
-    def _merge_marker(self, service: Service) -> str:
-        return f"{self.table(service).location}.merges/unfinished"
-
-    def _batch_table(self, service: Service) -> Table:
-        return self.warehouse.table(f"{service.table_name}_batch")
-
-    def _staged_rows(self, service: Service, filenames: list[str]) -> DataFrame:
-        """Read the staged rows of some files, each with its file's ``turn`` in the list."""
-        staged = self._batch_table(service).read()
-        rows = staged.where(F.col("is_good") & F.col("filename").isin(filenames))
-        turn = F.expr(f"array_position({array_of(filenames)}, filename) - 1")
-        return rows.drop("is_good", "is_header").withColumn("turn", turn)
-
-    def _stored_rows_near(self, service: Service, batch: DataFrame) -> DataFrame:
-        """Narrow the table to the rows that can share a hash with the batch.
-
-        Rows with one hash have the same first time: the pickup, or without one the dropoff.
-        """
-        first_time = f"coalesce({service.pickup}, {service.dropoff})"
-        stored_day = "pickup_date" if self.profile.partition_by else f"to_date({service.pickup})"
-        return self.table(service).read().where(on_days_of(batch, first_time, stored_day))
-
 
 def _account(
     service: Service,
@@ -303,8 +300,8 @@ def _account(
     unclaimed, loads = dict(added), []
     for month in months:
         filename = service.csv_name(month)
-        rows_read, problem = verdicts.get(filename, (0, None))
-        status = "missing" if filename not in verdicts else "failed" if problem else "loaded"
+        rows_read, problem, _ = verdicts.get(filename, NO_FILE)
+        status = "missing" if filename not in verdicts else "failed" if problem else LOADED
         inserted, dates = unclaimed.pop(filename, (0, 0))
         load = MonthLoad(
             service=service.name,
@@ -318,10 +315,7 @@ def _account(
             rows_after=row_count + inserted,
             dates_touched=dates,
         )
-        if problem:
-            log.warning("Rejected %s, which has %s", filename, problem)
-        else:
-            log.info("%s %s: %d + %d rows", filename, status, row_count, inserted)
+        log.info("%s %s: %d + %d rows", filename, status, row_count, inserted)
         loads.append(load)
         row_count = load.rows_after
     return loads

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.services import TEXT_ID_TYPES, Service
-from meterhouse.sources.trip_files import TripFile
+from meterhouse.session import small_frame
+from meterhouse.sources.trip_files import TripFile, over_readable_files
 from meterhouse.sources.typed_csv import CsvReading, checked_lines
 from meterhouse.tables import Warehouse
 
@@ -18,12 +19,17 @@ def quarantine_bad_lines(
 
     The quarantine has each bad line's ``file_name``, ``line_number``, ``reason``,
     ``column_name`` and whole ``line_text``. The files are parsed and written once. Lines are
-    numbered from a count per block, so no file is ever sorted.
+    numbered from a count per block, so no file is ever sorted. A damaged file gives no good row,
+    and one entry without a line number: its reason is ``failed`` and its text the cause.
     """
     reading = CsvReading(service, TEXT_ID_TYPES)
-    lines = checked_lines(warehouse.spark, files, reading)
-    lines = lines.withColumn("line", F.expr("if(is_good, NULL, line)"))
-    good, others = warehouse.split(lines, f"{service.name}_lines", "is_good")
+
+    def split(readable: list[TripFile]) -> tuple[DataFrame, str, str]:
+        lines = checked_lines(warehouse.spark, readable, reading)
+        lines = lines.withColumn("line", F.expr("if(is_good, NULL, line)"))
+        return lines, *warehouse.split(lines, f"{service.name}_lines", "is_good")
+
+    (lines, good, others), files = over_readable_files(files, split)
     good_schema = lines.select("filename", *reading.schema).schema
     warehouse.link(f"{service.name}_good_rows", good, good_schema)
 
@@ -47,4 +53,10 @@ def quarantine_bad_lines(
             "line AS line_text",
         )
     )
-    return warehouse.table(f"{service.name}_quarantine").replace(numbered.where("line_number > 1"))
+    failed = small_frame(
+        warehouse.spark,
+        ((file.name, "failed", file.damage) for file in files if file.damage),
+        "file_name string, reason string, line_text string",
+    )
+    entries = numbered.where("line_number > 1").unionByName(failed, allowMissingColumns=True)
+    return warehouse.table(f"{service.name}_quarantine").replace(entries)

@@ -1,8 +1,14 @@
-"""Full refreshes: jobs that replace a table by what their input holds now."""
+"""Full refreshes: jobs that replace a table by what their input holds now.
+
+A refresh that fails or stops leaves the table as it was.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,12 +19,32 @@ from meterhouse.session import run_concurrently
 from meterhouse.sources.landing import readable_path
 from meterhouse.sources.lookups import read_lookup_csv
 from meterhouse.sources.trip_files import TripFile, over_readable_files
-from meterhouse.sources.typed_csv import CsvReading, FileVerdict, checked_rows, file_verdicts
+from meterhouse.sources.typed_csv import (
+    CsvReading,
+    FileVerdict,
+    bad_line_count,
+    checked_rows,
+    damage_verdict,
+    good_rows,
+    judge_files,
+)
 from meterhouse.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class Reload(NamedTuple):
+    """A refreshed table's rows, the number of bad lines set aside, and the files that failed."""
+
+    rows: DataFrame
+    bad_lines: int
+    failed: dict[TripFile, FileVerdict]
+
+
+class RefreshError(ValueError):
+    """A refresh was refused for faults in its input, and has changed nothing."""
+
+
 def ingest_trips_and_zones(
     warehouse: Warehouse,
     trips_address: str,
@@ -46,39 +72,54 @@ def reload_whole_files(
 ) -> dict[TripFile, FileVerdict]:
     """Empty the table and append every row of every faultless file, with numbers for ids.
 
-    The files are parsed and checked before the table is touched. Returns how many rows each
-    readable file added, or why it added none.
+    Both steps take effect together. Returns how many rows each file added, or why it added none.
     """
-    spark = table.spark
     reading = CsvReading(service, NUMERIC_TYPES)
-
-    def reload(readable: list[TripFile]) -> dict[TripFile, FileVerdict]:
-        with folders.scratch_folder(spark, "reload") as scratch:
-            checked = folders.cut_lineage(checked_rows(spark, readable, reading), f"{scratch}/rows")
-            verdicts = file_verdicts(checked, readable, reading)
-            rejected = [file.csv_name for file in readable if verdicts[file].problem]
-            is_kept = F.col("is_good") & ~F.col("filename").isin(rejected)
-            rows = checked.where(is_kept).select(*reading.schema)
-            table.replace(rows.limit(0))
-            log.info("Appended %d rows to %s", table.append(rows), table.name)
-        return verdicts
-
-    verdicts, _ = over_readable_files(files, reload)
-    for file, verdict in verdicts.items():
-        if verdict.problem:
-            log.warning("Rejected %s, which has %s", file.name, verdict.problem)
+    with _storing_checked_rows(table, reading) as check:
+        checked, verdicts = judge_files(files, reading, check)
+        accepted = [file.csv_name for file, verdict in verdicts.items() if not verdict.problem]
+        rows = good_rows(checked).where(F.col("filename").isin(accepted)).drop("filename")
+        table.replace(rows.limit(0), rows)
+    log.info("Appended %d rows to %s", sum(v.row_count for v in verdicts.values()), table.name)
     return verdicts
 
 
-def reload_good_lines(table: Table, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
-    """Replace the table by the good lines of all files, each with its ``filename``.
+def reload_good_lines(table: Table, files: Sequence[TripFile], reading: CsvReading) -> Reload:
+    """Replace the table by the good lines of all undamaged files, each with its ``filename``.
 
-    The bad lines are counted in the same pass and reported in the log.
+    The bad lines are counted in the same pass.
     """
-    seen = Observation()
-    checked = checked_rows(table.spark, files, reading)
-    checked = checked.observe(seen, F.expr("count_if(NOT is_good) AS others"))
-    stored = table.replace(checked.where("is_good").drop("is_good", "is_header"))
-    if bad_lines := seen.get.get("others", 0) - sum(1 for file in files if file.header):
+
+    def reload(readable: list[TripFile]) -> tuple[DataFrame, int]:
+        seen = Observation()
+        checked = checked_rows(table.spark, readable, reading)
+        counted = checked.observe(seen, F.expr("count_if(NOT is_good) AS others"))
+        stored = table.replace(good_rows(counted))
+        return stored, seen.get.get("others", 0) - sum(1 for file in readable if file.header)
+
+    (stored, bad_lines), files = over_readable_files(files, reload)
+    if bad_lines:
         log.warning("Set %d bad %s lines aside", bad_lines, reading.service.name)
-    return stored
+    return Reload(stored, bad_lines, {file: damage_verdict(file) for file in files if file.damage})
+
+
+def reload_all_lines(table: Table, files: Sequence[TripFile], reading: CsvReading) -> Reload:
+    """Do :func:`reload_good_lines`, but raise :class:`RefreshError` rather than leave out any."""
+    with _storing_checked_rows(table, reading) as check:
+        checked, files = over_readable_files(files, check)
+        tallies = checked.groupBy("filename").agg(bad_line_count()).collect()
+        faults = [f"{name} has bad lines: {bad}" for name, bad in tallies if bad]
+        faults += [f"{file.name} cannot be read: {file.damage}" for file in files if file.damage]
+        if faults:
+            raise RefreshError(f"{table.name} was not refreshed: {'; '.join(sorted(faults))}")
+        return Reload(table.replace(good_rows(checked)), 0, {})
+
+
+@contextmanager
+def _storing_checked_rows(
+    table: Table, reading: CsvReading
+) -> Iterator[Callable[[list[TripFile]], DataFrame]]:
+    """Give a function that parses files once, into rows that last for the block."""
+    with folders.scratch_folder(table.spark, "reload") as scratch:
+        spark, paths = table.spark, (f"{scratch}/{attempt}" for attempt in count())
+        yield lambda files: folders.cut_lineage(checked_rows(spark, files, reading), next(paths))

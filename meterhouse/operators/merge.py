@@ -1,17 +1,19 @@
 """Merging a batch into a stored table: insert-only, or as an upsert."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from meterhouse import folders
 from meterhouse.functions.quoting import quoted
 from meterhouse.operators.relational import join_nulls_equal
 from meterhouse.operators.sizes import broadcast_if_small
-from meterhouse.tables import Table, in_partitions
+from meterhouse.session import run_concurrently
+from meterhouse.tables import Table
 
 STORED_TURN = -1
 
@@ -24,15 +26,6 @@ class MergeAudit(NamedTuple):
     rows_after: int
 
 
-def on_days_of(batch: DataFrame, batch_time: str, stored_day: str) -> str:
-    """Build the condition that ``stored_day`` is null, or the date of one of a batch's times.
-
-    Where a time is part of the key, this spares a merge the shuffle of the table's whole history.
-    """
-    days = batch.selectExpr(f"CAST({batch_time} AS date) AS day").distinct()
-    return in_partitions([stored_day], [*days.selectExpr("string(day)").collect(), [None]])
-
-
 def contested_keys(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], turn: str = "0"
 ) -> DataFrame:
@@ -66,36 +59,62 @@ def unseen_rows(
     return marked.where(f"first_turn IS NULL OR first_turn = {turn}").drop("first_turn")
 
 
-def insert_new_rows(table: Table, batch: DataFrame, key: Sequence[str]) -> MergeAudit:
-    """Append the batch rows whose key the table lacks. Nothing is updated or deleted."""
+def insert_new_rows(
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    *,
+    places: DataFrame | None = None,
+    turn: str = "0",
+    inspect: Callable[[DataFrame], None] = lambda _: None,
+) -> MergeAudit:
+    """Append the batch rows whose key the table lacks. Nothing is updated or deleted.
+
+    ``places`` are rows that belong in every partition that can hold one of the batch's keys, and
+    only those partitions are opened. Where the partition follows from the key, that is the batch
+    itself. ``turn`` is as in :func:`contested_keys`, and ``inspect`` is shown the new rows while
+    they are written. A merge that was stopped is completed first, or else one stored row of a
+    key would keep its copies out.
+    """
     if not table.exists():
         table.ensure(batch.schema)
-    stored = table.read()
-    before = stored.count()
-    if times := [name for name in key if isinstance(batch.schema[name].dataType, TimestampNTZType)]:
-        stored = stored.where(on_days_of(batch, quoted(times[0]), f"to_date({quoted(times[0])})"))
+    table.finish_change()
+    before = table.row_count()
+    stored = table.read_partitions_of(places) if before and places is not None else table.read()
     with folders.scratch_folder(table.spark, "merge") as scratch:
-        contested = folders.cut_lineage(contested_keys(batch, stored, key), f"{scratch}/contested")
-        inserted = table.append(unseen_rows(batch, contested, key))
+        contested = contested_keys(batch, stored, key, turn)
+        unseen = unseen_rows(batch, folders.cut_lineage(contested, f"{scratch}/keys"), key, turn)
+        jobs = partial(table.append, unseen), partial(inspect, unseen)
+        inserted, _ = run_concurrently(table.spark, operator.call, jobs)
     return MergeAudit(before, inserted, before + inserted)
 
 
 def upsert(
-    table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Replace the partitions that a batch touches by ``combine(their rows, batch)``.
+    """Merge a batch with one row per key, at a cost that follows what it changes.
 
-    A row's partition must follow from its key. Other partitions are neither read nor written,
-    and a stop at any point loses no stored row.
+    New keys are appended, and only partitions in which a stored row really changes are rewritten.
+    ``combine`` makes one row of a key's stored and new row; without it the new row wins. A row's
+    partition must follow from its key. A stop loses no stored row, and a repeat changes nothing.
     """
-    table.ensure(combine(batch, batch).schema)
-    table.rewrite_partitions(combine(table.read_partitions_of(batch), batch))
-
-
-def replace_by_key(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
-    """Upsert a batch with one row per key, each taking the place of the stored row."""
-
-    def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return join_nulls_equal(stored, fresh.select(*key), key, "left_anti").unionByName(fresh)
 
-    upsert(table, batch, combine)
+    def matching(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_nulls_equal(rows, broadcast_if_small(others.select(*key)), key, how)
+
+    table.ensure(batch.schema)
+    with folders.scratch_folder(table.spark, "upsert") as scratch:
+        batch = folders.cut_lineage(batch, f"{scratch}/batch")
+        known = matching(table.read_partitions_of(batch), batch).select(*batch.columns)
+        known = folders.cut_lineage(known, f"{scratch}/known")
+        if not known.isEmpty():
+            resent = matching(batch, known)
+            merged = combine(known.union(resent)).select(*batch.columns) if combine else resent
+            changed = folders.cut_lineage(merged.subtract(known), f"{scratch}/changed")
+            if not changed.isEmpty():
+                unchanged = matching(table.read_partitions_of(changed), changed, "left_anti")
+                table.rewrite_partitions(unchanged.unionByName(changed))
+        table.append(matching(batch, known, "left_anti"))

@@ -23,7 +23,7 @@ def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = [(service, month) for month in months for service in SERVICES]
     with inputs.published_files(spark, data_dir) as source:
         report = landing.land_files(spark, source, folders.new_folder(spark, "landing"), wanted)
-    return small_frame(spark, report, landing.LANDING_SCHEMA)
+    return small_frame(spark, report, landing.LANDING_SCHEMA).drop("problem")
 
 
 def scan_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def scan_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         def scan(service: Service) -> DataFrame:
             files = list_trip_files(spark, source, [service])
             table = warehouse.table(service.table_name)
-            return refresh.reload_good_lines(table, files, CsvReading(service, TEXT_ID_TYPES))
+            return refresh.reload_good_lines(table, files, CsvReading(service, TEXT_ID_TYPES)).rows
 
         return stack_services(inputs.per_service(spark, scan))
 
@@ -68,8 +68,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the name and type of each column of each file from all its values."""
     with inputs.published_files(spark, data_dir) as source:
-        columns = inference.infer_columns(spark, list_trip_files(spark, source))
-        return folders.cut_lineage(columns.drop("ragged_lines", "header_repeats"))
+        return inference.describe_files(spark, list_trip_files(spark, source))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

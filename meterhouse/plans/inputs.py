@@ -8,13 +8,14 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import folders
-from meterhouse.functions.times import Period
 from meterhouse.services import SERVICES, Service
-from meterhouse.session import run_concurrently, size_shuffles, tune
+from meterhouse.session import run_concurrently, tune
 from meterhouse.sources.archive import restore_files
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.lookups import write_lookup_csv
+from meterhouse.tables import Warehouse
 from meterhouse.warehouse import models
+from meterhouse.warehouse.build import WarehouseBuild
 from meterhouse.warehouse.staging import stage_services
 
 Result = TypeVar("Result")
@@ -23,20 +24,11 @@ Result = TypeVar("Result")
 FIRST_DAY, LAST_DAY = date(2019, 1, 1), date(2020, 12, 31)
 NEW_YEAR = datetime(2020, 1, 1)
 DELIVERED_IN_FIRST_YEAR = f"file_month < DATE '{NEW_YEAR.date()}'"
-# From this size on, two years of daily partitions still have files of a good size.
-MAX_BYTES_BY_MONTH = 32 << 30
 
 
 def dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """Open the raw tables for a job, with the session tuned for it."""
-    data = Dataset(tune(spark), data_dir)
-    size_shuffles(spark, lambda: folders.total_size(spark, data_dir))
-    return data
-
-
-def upsert_period(spark: SparkSession, data_dir: str) -> Period:
-    """Choose how finely a table of all trips is partitioned for upserts, by the dataset's size."""
-    return "month" if folders.total_size(spark, data_dir) <= MAX_BYTES_BY_MONTH else "day"
+    return Dataset(tune(spark), data_dir)
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +80,15 @@ def zone_file(spark: SparkSession, data_dir: str) -> Iterator[str]:
         path = f"{folder}/taxi_zone_lookup.csv"
         write_lookup_csv(dataset(spark, data_dir).read("taxi_zone_lookup"), path)
         yield path
+
+
+@contextmanager
+def warehouse_build(spark: SparkSession, data_dir: str, target: str) -> Iterator[WarehouseBuild]:
+    """Set up a build over the raw tables in a new warehouse. It can run during the block."""
+    data, warehouse = dataset(spark, data_dir), Warehouse.fresh(spark, target)
+    raw_tables = {
+        service: warehouse.link(service.table_name, data.path(service.table_name), raw.schema)
+        for service, raw in data.raw_by_service().items()
+    }
+    with zone_file(spark, data_dir) as zones_csv:
+        yield WarehouseBuild(warehouse, raw_tables, zones_csv, target)

@@ -4,6 +4,8 @@ They are for finding out why a number came out as it did: which rows a filter ke
 hashes to, what a code is called.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,20 @@ from meterhouse.operators import dedup, relational
 from meterhouse.operators.profile import column_totals
 from meterhouse.plans import inputs
 from meterhouse.quality.deliveries import CHARGES
-from meterhouse.services import GREEN, METERED_KEY, RIDE, RIDE_KEY, SERVICES, TEXT_ID_TYPES, Service
+from meterhouse.services import (
+    GREEN,
+    METERED_KEY,
+    RIDE,
+    RIDE_KEY,
+    SERVICES,
+    TEXT_ID_TYPES,
+    Service,
+    stack_services,
+)
+from meterhouse.session import small_frame
 from meterhouse.sources import parquet, products
 from meterhouse.sources.dataset import SCHEMAS
-from meterhouse.sources.trip_files import list_trip_files, read_lines
+from meterhouse.sources.trip_files import TripFile, list_trip_files, over_readable_files, read_lines
 from meterhouse.sources.typed_csv import CsvReading, bad_line_count, checked_rows
 from meterhouse.warehouse import models
 from meterhouse.warehouse.build import TARGETS
@@ -34,12 +46,13 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the green trips with the schema of their files instead of the declared one."""
-    return spark.read.parquet(inputs.dataset(spark, data_dir).path(GREEN.table_name))
+    """Read each service's trips with the schema of their files instead of the declared one."""
+    data = inputs.dataset(spark, data_dir)
+    return stack_services({one: spark.read.parquet(data.path(one.table_name)) for one in SERVICES})
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored columns of the green trips with their types, nulls and sums."""
+    """List the stored columns of the trips with their types, nulls and sums."""
     return column_totals(scan_parquet(spark, data_dir))
 
 
@@ -51,24 +64,24 @@ def scan_parquet_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines of each packed file without landing it, and measure the longest."""
-    with inputs.published_files(spark, data_dir) as source:
-        files = read_lines(spark, list_trip_files(spark, source)).groupBy("file_name")
-        longest = F.expr("max(length(line)) AS longest_line")
-        return folders.cut_lineage(files.agg(F.expr("count(*) AS line_count"), longest))
+
+    def measure(_: Service, files: list[TripFile]) -> DataFrame:
+        counts = F.expr("count(*) AS line_count"), F.expr("max(length(line)) AS longest_line")
+        return read_lines(spark, files).groupBy("file_name").agg(*counts)
+
+    return _per_file(spark, data_dir, measure, lambda file: file.name)
 
 
 def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace rows and bad lines back to the files that they came in."""
-    with inputs.published_files(spark, data_dir) as source:
 
-        def per_file(service: Service) -> DataFrame:
-            files = list_trip_files(spark, source, [service])
-            rows = checked_rows(spark, files, CsvReading(service, TEXT_ID_TYPES))
-            return rows.groupBy("filename").agg(
-                F.count_if("is_good").alias("row_count"), bad_line_count().alias("bad_lines")
-            )
+    def measure(service: Service, files: list[TripFile]) -> DataFrame:
+        rows = checked_rows(spark, files, CsvReading(service, TEXT_ID_TYPES))
+        return rows.groupBy("filename").agg(
+            F.count_if("is_good").alias("row_count"), bad_line_count().alias("bad_lines")
+        )
 
-        return folders.cut_lineage(relational.union_all(map(per_file, SERVICES)))
+    return _per_file(spark, data_dir, measure, lambda file: file.csv_name)
 
 
 def unwrap_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +209,24 @@ def month_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(counts, ["service", "file_month"], "left").selectExpr(
         "service", "file_month", "zeroifnull(count) AS row_count"
     )
+
+
+def _per_file(
+    spark: SparkSession,
+    data_dir: str,
+    measure: Callable[[Service, list[TripFile]], DataFrame],
+    name_of: Callable[[TripFile], str],
+) -> DataFrame:
+    """Store a row of measures for each file. A damaged file's row has only its name."""
+    with inputs.published_files(spark, data_dir) as source:
+
+        def of_service(service: Service) -> DataFrame:
+            rows, files = over_readable_files(
+                list_trip_files(spark, source, [service]),
+                lambda readable: folders.cut_lineage(measure(service, readable)),
+            )
+            names = ([name_of(file)] for file in files if file.damage)
+            failed = small_frame(spark, names, f"{rows.columns[0]} string")
+            return rows.unionByName(failed, allowMissingColumns=True)
+
+        return relational.union_all(inputs.per_service(spark, of_service).values())

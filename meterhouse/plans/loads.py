@@ -10,8 +10,9 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import folders
+from meterhouse.functions.times import Period, month_of
 from meterhouse.loading import corrections, daily_partitions, refresh
-from meterhouse.loading.catch_up import catch_up
+from meterhouse.loading.catch_up import catch_up, month_outcomes
 from meterhouse.loading.monthly import (
     APPEND_ONLY,
     PARTITIONED,
@@ -74,7 +75,7 @@ def scheduled_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up to the end of 2019, later to July 2021, and return the audit of both sittings."""
+    """Catch up to the end of 2019, later to July 2021, and say how each month has ended."""
     with inputs.published_files(spark, data_dir) as source:
         loader = MonthlyLoader(Warehouse.fresh(spark), source, APPEND_ONLY)
 
@@ -83,7 +84,7 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
             return catch_up(loader, service, inputs.FIRST_DAY, "2021-07")
 
         audits = inputs.per_service(spark, in_two_sittings)
-    return union_all(audits.values()).selectExpr(
+    return month_outcomes(union_all(audits.values())).selectExpr(
         "service",
         "file_month",
         "status",
@@ -107,7 +108,7 @@ def backfill_months(
         loader = MonthlyLoader(Warehouse.fresh(spark), source, PARTITIONED)
         loader.load_months(service, [m for m in loader.published_months(service) if m not in gap])
         loader.backfill(service, start_month, end_month)
-    return with_hex_ids(service.in_common_names(loader.create_table(service).read()))
+    return with_hex_ids(service.in_common_names(loader.read(service)))
 
 
 def run_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def revenue_from_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def load(service: Service) -> DataFrame:
             loader.load_months(service, loader.published_months(service))
-            return loader.create_table(service).read()
+            return loader.read(service)
 
         loaded = inputs.per_service(spark, load)
     trips = warehouse.table("fact_trips").replace(models.fact_trips(stage_services(loaded)))
@@ -165,17 +166,21 @@ def partitioned_range_query(
 
 def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later yellow deliveries into the first year's, comparing columns, not hashes."""
-    stored, batch = inputs.by_delivery_year(inputs.dataset(spark, data_dir).raw(YELLOW))
-    table = Warehouse.fresh(spark).table(YELLOW.table_name)
+    raw = inputs.dataset(spark, data_dir).raw(YELLOW)
+    stored, batch = inputs.by_delivery_year(raw.withColumn("pickup_month", month_of(YELLOW.pickup)))
+    table = Warehouse.fresh(spark).table(YELLOW.table_name, partition_by=["pickup_month"])
     table.replace(stored)
     for _ in range(2):
-        log.info("Merged: %s", insert_new_rows(table, batch, YELLOW.columns(METERED_KEY)))
-    return table.read()
+        audit = insert_new_rows(table, batch, YELLOW.columns(METERED_KEY), places=batch)
+        log.info("Merged: %s", audit)
+    return table.read().select(*raw.columns)
 
 
-def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_trip_corrections(
+    spark: SparkSession, data_dir: str, period: Period = "month"
+) -> DataFrame:
     """Upsert the yellow deliveries a year at a time, keeping each ride's latest row."""
-    warehouse, period = Warehouse.fresh(spark), inputs.upsert_period(spark, data_dir)
+    warehouse = Warehouse.fresh(spark)
     first, second = inputs.by_delivery_year(inputs.dataset(spark, data_dir).raw(YELLOW))
     corrections.upsert_corrections(warehouse, YELLOW, first, period)
     return corrections.upsert_corrections(warehouse, YELLOW, second, period)
@@ -192,6 +197,6 @@ def _load_all_months(loader: MonthlyLoader) -> DataFrame:
         if months := loader.published_months(service):
             loader.load_months(service, months)
             loader.load_month(service, months[-1])
-        return loader.create_table(service).read()
+        return loader.read(service)
 
     return stack_services(inputs.per_service(loader.spark, load))

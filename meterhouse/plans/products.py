@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators.relational import sort_rows
 from meterhouse.plans import inputs
-from meterhouse.reports.products import PRICE_KEYS, avg_price_by_brand, require_price_keys
+from meterhouse.reports.products import PRICE_KEYS, price_report
 from meterhouse.sources import products
 
 
@@ -32,9 +31,7 @@ def product_price_report(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = PRICE_KEYS
 ) -> DataFrame:
     """Average the price of each brand's products, highest first."""
-    require_price_keys(keys)
-    averages = avg_price_by_brand(keep_product_keys(spark, data_dir, keys))
-    return sort_rows(averages, "avg_price", descending=True)
+    return price_report(inputs.dataset(spark, data_dir).read("product_responses"), keys)
 
 
 def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:

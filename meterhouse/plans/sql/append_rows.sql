@@ -1 +1,2 @@
-SELECT * FROM green_tripdata
+-- uses: delivered
+SELECT * FROM delivered

@@ -1,4 +1,4 @@
 -- uses: catch_up_load
-SELECT file_month, status, rows_inserted, rows_after
+SELECT service, file_month, status, rows_inserted, rows_after
 FROM catch_up_load
-WHERE service = 'green' AND year(file_month) <= 2020
+WHERE year(file_month) <= 2020

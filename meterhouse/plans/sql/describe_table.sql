@@ -1,3 +1,4 @@
+-- uses: delivered
 SELECT column_name,
        CASE totals.type
            WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
@@ -13,6 +14,6 @@ FROM (
         'filled': count(COLUMNS(*)),
         'total': sum(try_cast(COLUMNS(*)::TEXT AS DOUBLE))
     }
-    FROM green_tripdata
+    FROM delivered
 )
 UNPIVOT (totals FOR column_name IN (COLUMNS(*)))

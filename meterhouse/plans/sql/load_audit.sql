@@ -1,9 +1,11 @@
 -- uses: insert_new_rows
-SELECT unnest([1, 2]) AS batch,
+SELECT service,
+       unnest([1, 2]) AS batch,
        unnest([0, early]) AS rows_before,
        unnest([early, total - early]) AS rows_inserted,
        unnest([early, total]) AS rows_after
 FROM (
-    SELECT count(*) FILTER (year(file_month) < 2020) AS early, count(*) AS total
+    SELECT service, count(*) FILTER (year(file_month) < 2020) AS early, count(*) AS total
     FROM insert_new_rows
+    GROUP BY service
 )

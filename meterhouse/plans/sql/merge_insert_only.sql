@@ -1,6 +1,5 @@
 -- uses: hashed_rides
-SELECT key5_hash AS unique_row_id, * EXCLUDE (service, ride, key5_hash, key7_hash),
+SELECT service, key5_hash AS unique_row_id, * EXCLUDE (service, ride, key5_hash, key7_hash),
        pickup_datetime::DATE AS pickup_date
 FROM hashed_rides
-WHERE service = 'green'
-QUALIFY rank() OVER (PARTITION BY key5_hash ORDER BY year(file_month) >= 2020) = 1
+QUALIFY rank() OVER (PARTITION BY service, key5_hash ORDER BY year(file_month) >= 2020) = 1

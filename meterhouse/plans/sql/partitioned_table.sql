@@ -1 +1,2 @@
-SELECT *, lpep_pickup_datetime::DATE AS pickup_date FROM green_tripdata
+-- uses: delivered
+SELECT *, pickup_datetime::DATE AS pickup_date FROM delivered

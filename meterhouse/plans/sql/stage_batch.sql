@@ -1,6 +1,6 @@
 -- uses: scan_csv_by_name
-SELECT md5(concat(vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid,
+SELECT service,
+       md5(concat(vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid,
                   fare_amount, trip_distance)) AS unique_row_id,
        * EXCLUDE (service)
 FROM scan_csv_by_name
-WHERE service = 'green'

@@ -1,11 +1,9 @@
 """Jobs that build and maintain the star schema."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.functions.times import Period
 from meterhouse.loading.refresh import reload_good_lines
 from meterhouse.operators.relational import columns_first
 from meterhouse.plans import inputs
@@ -16,8 +14,8 @@ from meterhouse.sources.trip_files import list_trip_files
 from meterhouse.sources.typed_csv import CsvReading
 from meterhouse.tables import Warehouse
 from meterhouse.warehouse import models
-from meterhouse.warehouse.build import SUMMARY_SCHEMA, WarehouseBuild
 from meterhouse.warehouse.incremental import IncrementalFacts
+from meterhouse.warehouse.published import SUMMARY_SCHEMA
 from meterhouse.warehouse.staging import LENIENT_COLUMNS, stage_services, stage_trips
 from meterhouse.warehouse.stored_revenue import refresh_revenue, revenue_table, store_revenue
 
@@ -68,14 +66,14 @@ def monthly_revenue_per_location(spark: SparkSession, data_dir: str) -> DataFram
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and test the whole star schema for production, and summarise each relation."""
-    with _build(spark, data_dir, "prod") as build:
+    with inputs.warehouse_build(spark, data_dir, "prod") as build:
         build.run()
         return small_frame(spark, build.summarise(), SUMMARY_SCHEMA)
 
 
 def build_warehouse_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and test the star schema for development, and return its one month of facts."""
-    with _build(spark, data_dir, "dev") as build:
+    with inputs.warehouse_build(spark, data_dir, "dev") as build:
         build.run()
         build.check()
         return build.warehouse.read("fact_trips")
@@ -83,7 +81,7 @@ def build_warehouse_dev(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize(spark: SparkSession, data_dir: str, model: str = "dim_vendors") -> DataFrame:
     """Publish one model with only those that feed it, and read it from the catalog."""
-    with _build(spark, data_dir, "prod") as build:
+    with inputs.warehouse_build(spark, data_dir, "prod") as build:
         build.run(model, upstream=True)
         return build.warehouse.read(model)
 
@@ -96,15 +94,17 @@ def warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         def load(service: Service) -> DataFrame:
             reading = CsvReading(service, STAGING_TYPES, lenient=LENIENT_COLUMNS[service])
             files = list_trip_files(spark, source, [service])
-            return reload_good_lines(warehouse.table(service.table_name), files, reading)
+            return reload_good_lines(warehouse.table(service.table_name), files, reading).rows
 
         raw = inputs.per_service(spark, load)
     return warehouse.table("fact_trips").replace(models.fact_trips(stage_services(raw)))
 
 
-def incremental_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_fact_trips(
+    spark: SparkSession, data_dir: str, period: Period = "month"
+) -> DataFrame:
     """Merge the first year's deliveries into the fact table, then the rest; count the changes."""
-    facts = IncrementalFacts(Warehouse.fresh(spark), inputs.upsert_period(spark, data_dir))
+    facts = IncrementalFacts(Warehouse.fresh(spark), period)
     staged = stage_services(inputs.dataset(spark, data_dir).raw_by_service(), keep=["file_month"])
     facts.merge_deliveries(staged.where(inputs.DELIVERED_IN_FIRST_YEAR))
     return facts.merge_deliveries(staged)
@@ -122,14 +122,3 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_revenue(warehouse, raw, delivery, zones)
     report = revenue_table(warehouse).read()
     return columns_first(report, "revenue_month", "pickup_location_id", "service_type")
-
-
-@contextmanager
-def _build(spark: SparkSession, data_dir: str, target: str) -> Iterator[WarehouseBuild]:
-    data, warehouse = inputs.dataset(spark, data_dir), Warehouse.fresh(spark, target)
-    raw_tables = {
-        service: warehouse.link(service.table_name, data.path(service.table_name), raw.schema)
-        for service, raw in data.raw_by_service().items()
-    }
-    with inputs.zone_file(spark, data_dir) as zones_csv:
-        yield WarehouseBuild(warehouse, raw_tables, zones_csv, target)

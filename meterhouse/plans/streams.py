@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import folders
+from meterhouse.functions.times import Period
 from meterhouse.loading.monthly import APPEND_ONLY, MonthlyLoader
 from meterhouse.operators.relational import columns_first
 from meterhouse.plans import inputs
@@ -10,6 +11,7 @@ from meterhouse.services import SERVICES, YELLOW, Service, stack_services
 from meterhouse.sources.archive import restore_files
 from meterhouse.sources.dataset import SCHEMAS
 from meterhouse.streaming import aggregates, trips
+from meterhouse.streaming.catalog import ProductCatalog
 from meterhouse.streaming.files import watch_trip_files
 from meterhouse.streaming.running import replay_table
 from meterhouse.tables import Warehouse
@@ -27,12 +29,12 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
             restore_files(arrived, lines, watched)
             for stream in [watch_trip_files(loader, service, files) for service in SERVICES]:
                 stream.awaitTermination()
-    return stack_services({service: loader.table(service).read() for service in SERVICES})
+    return stack_services({service: loader.read(service) for service in SERVICES})
 
 
-def stream_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_trips(spark: SparkSession, data_dir: str, period: Period = "month") -> DataFrame:
     """Keep the fact table current from streams of both services' raw trips."""
-    facts = IncrementalFacts(Warehouse.fresh(spark), inputs.upsert_period(spark, data_dir))
+    facts = IncrementalFacts(Warehouse.fresh(spark), period)
     trips.track_fact_trips(facts, _raw_streams(spark, data_dir)).awaitTermination()
     return facts.read()
 
@@ -77,9 +79,9 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each product's latest brand and price current from the stream of responses."""
-    warehouse, responses = Warehouse.fresh(spark), _stream(spark, data_dir, "product_responses")
-    aggregates.track_product_catalog(warehouse, responses).awaitTermination()
-    return warehouse.read("product_catalog").drop("bucket")
+    catalog = ProductCatalog(Warehouse.fresh(spark))
+    catalog.track(_stream(spark, data_dir, "product_responses")).awaitTermination()
+    return catalog.read()
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

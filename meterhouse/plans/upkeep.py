@@ -1,86 +1,196 @@
-"""Single steps of keeping tables, each run on its own over the green trips."""
+"""Steps of keeping tables, each run on its own over the trips of both services."""
+
+import logging
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterhouse.loading.daily_partitions import store_by_pickup_date
+from meterhouse import folders
+from meterhouse.loading import compaction, daily_partitions, refresh, withdrawal
 from meterhouse.loading.monthly import (
     APPEND_ONLY,
     PARTITIONED,
+    ROW_ID,
     LoadProfile,
     MonthlyLoader,
     audit_frame,
     with_hex_ids,
 )
 from meterhouse.operators import merge
+from meterhouse.operators.relational import join_nulls_equal
 from meterhouse.plans import inputs
-from meterhouse.services import GREEN
+from meterhouse.services import GREEN, TEXT_ID_TYPES, YELLOW, Service, stack_services
 from meterhouse.session import small_frame
 from meterhouse.sources.trip_files import list_trip_files
+from meterhouse.sources.typed_csv import CsvReading, good_rows
 from meterhouse.tables import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
+WITHDRAWN_MONTHS = {YELLOW: "2019-09", GREEN: "2020-11"}
+
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips as a table, in place of whatever it held."""
-    return Warehouse.fresh(spark).table(GREEN.table_name).replace(_raw(spark, data_dir))
+    """Store each service's trips as a table, in place of whatever it held."""
+
+    def replace(warehouse: Warehouse, service: Service, raw: DataFrame) -> DataFrame:
+        return warehouse.table(service.table_name).replace(raw)
+
+    return _for_raw_trips(spark, data_dir, replace)
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each year's deliveries as they are, creating the table if it is absent."""
-    table = Warehouse.fresh(spark).table(GREEN.table_name)
-    for year in inputs.by_delivery_year(_raw(spark, data_dir)):
-        table.ensure(year.schema)
-        table.append(year)
-    return table.read()
+    """Append each year's deliveries as they are, creating the tables if they are absent."""
+
+    def append(warehouse: Warehouse, service: Service, raw: DataFrame) -> DataFrame:
+        table = warehouse.table(service.table_name)
+        for year in inputs.by_delivery_year(raw):
+            table.ensure(year.schema)
+            table.append(year)
+        return table.read()
+
+    return _for_raw_trips(spark, data_dir, append)
 
 
 def partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips in a table partitioned by pickup date."""
-    return store_by_pickup_date(Warehouse.fresh(spark), GREEN, _raw(spark, data_dir))
+    """Store the trips in tables partitioned by pickup date."""
+    return _for_raw_trips(spark, data_dir, daily_partitions.store_by_pickup_date)
 
 
 def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all files without merging them, and return the good rows with their hashes."""
-    with inputs.published_files(spark, data_dir, GREEN) as source:
-        loader = MonthlyLoader(Warehouse.fresh(spark), source, APPEND_ONLY)
-        batch = loader.stage_batch(GREEN, list_trip_files(spark, source, [GREEN]))
-    return GREEN.in_common_names(batch.where("is_good").drop("is_good", "is_header"))
+
+    def stage(loader: MonthlyLoader, service: Service) -> DataFrame:
+        staged, _ = loader.stage_batch(service, list_trip_files(spark, loader.source, [service]))
+        return good_rows(staged).drop(APPEND_ONLY.partition)
+
+    return _for_files(spark, data_dir, APPEND_ONLY, stage)
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the append-only table with all the warehouse's months, and account for each."""
-    with inputs.published_files(spark, data_dir, GREEN) as source:
-        loader = MonthlyLoader(Warehouse.fresh(spark), source, APPEND_ONLY)
-        loads = loader.backfill(GREEN, inputs.FIRST_DAY, inputs.LAST_DAY)
-    return audit_frame(spark, loads).select("file_month", "status", "rows_inserted", "rows_after")
+    """Backfill the append-only tables with all the warehouse's months, and account for each."""
+
+    def load(loader: MonthlyLoader, service: Service) -> DataFrame:
+        loads = audit_frame(spark, loader.backfill(service, inputs.FIRST_DAY, inputs.LAST_DAY))
+        return loads.select("file_month", "status", "rows_inserted", "rows_after")
+
+    return _for_files(spark, data_dir, APPEND_ONLY, load)
 
 
 def insert_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each year's deliveries insert-only on the seven-column hash; return the table."""
-    table, _ = _merge_years(spark, data_dir, APPEND_ONLY)
-    return GREEN.in_common_names(table.read())
+    """Merge each year's deliveries insert-only on the seven-column hash; return the tables."""
+    merged = _for_raw_trips(spark, data_dir, lambda *raw: _merge_years(APPEND_ONLY, *raw)[0].read())
+    return merged.drop(APPEND_ONLY.partition)
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each year's deliveries on the five-column hash into a partitioned table; return it."""
-    table, _ = _merge_years(spark, data_dir, PARTITIONED)
-    return with_hex_ids(GREEN.in_common_names(table.read()))
+    """Merge each year's deliveries on the five-column hash into daily partitions; return them."""
+    merged = _for_raw_trips(spark, data_dir, lambda *raw: _merge_years(PARTITIONED, *raw)[0].read())
+    return with_hex_ids(merged)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows before, in and after each of the merges of :func:`insert_new_rows`."""
-    _, audits = _merge_years(spark, data_dir, APPEND_ONLY)
-    rows = ((batch, *audit) for batch, audit in enumerate(audits, start=1))
-    schema = "batch int, rows_before bigint, rows_inserted bigint, rows_after bigint"
-    return small_frame(spark, rows, schema)
-
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.dataset(spark, data_dir).raw(GREEN)
+    def audit(warehouse: Warehouse, service: Service, raw: DataFrame) -> DataFrame:
+        _, audits = _merge_years(APPEND_ONLY, warehouse, service, raw)
+        rows = ((batch, *counts) for batch, counts in enumerate(audits, start=1))
+        schema = "batch int, rows_before bigint, rows_inserted bigint, rows_after bigint"
+        return small_frame(spark, rows, schema)
+
+    return _for_raw_trips(spark, data_dir, audit)
+
+
+def compact_trip_tables(
+    spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Store each delivery in files of its own by pickup date, then merge each date's files."""
+
+    def compact(warehouse: Warehouse, service: Service, raw: DataFrame) -> DataFrame:
+        table = daily_partitions.append_deliveries(warehouse, service, raw)
+        files = compaction.compact(table, target_bytes)
+        counts = "count(*) AS row_count", "count(DISTINCT file_month) AS deliveries"
+        contents = table.read().groupBy(*table.partition_by).agg(*map(F.expr, counts))
+        return join_nulls_equal(contents, files, table.partition_by)
+
+    return _for_raw_trips(spark, data_dir, compact)
+
+
+def refresh_with_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the first year, strictly from all files, then leniently; total each outcome."""
+
+    def refresh_thrice(loader: MonthlyLoader, service: Service) -> DataFrame:
+        table = loader.warehouse.table(service.table_name)
+        files = list_trip_files(spark, loader.source, [service])
+        refreshes = (
+            (refresh.reload_good_lines, [f for f in files if f.month < inputs.NEW_YEAR.date()]),
+            (refresh.reload_all_lines, files),
+            (refresh.reload_good_lines, files),
+        )
+        outcomes = []
+        for number, (reload, its_files) in enumerate(refreshes, start=1):
+            try:
+                reload(table, its_files, CsvReading(service, TEXT_ID_TYPES))
+                status = "replaced"
+            except refresh.RefreshError as error:
+                log.warning("%s", error)
+                status = "failed"
+            totals = "count(*)", "count(DISTINCT filename)", "sum(total_amount)"
+            outcomes.append((number, status, *table.read().selectExpr(*totals).first()))
+        schema = "refresh_number int, status string, row_count bigint, file_count bigint"
+        return small_frame(spark, outcomes, f"{schema}, total_amount double")
+
+    return _for_files(spark, data_dir, APPEND_ONLY, refresh_thrice)
+
+
+def withdraw_delivery(
+    spark: SparkSession, data_dir: str, months: Mapping[Service, date | str] = WITHDRAWN_MONTHS
+) -> DataFrame:
+    """Load all files by pickup date, withdraw a month of each service, and account per file."""
+
+    def load_and_withdraw(loader: MonthlyLoader, service: Service) -> DataFrame:
+        loader.load_months(service, loader.published_months(service))
+        names = small_frame(spark, zip(withdrawal.loaded_files(loader, service)), "filename string")
+        before = loader.read(service).groupBy("filename").agg(F.expr("count(*) AS rows_before"))
+        before = folders.cut_lineage(before)
+        if service in months:
+            withdrawal.withdraw(loader, service, months[service])
+
+        batches = loader.batch_table(service).read().groupBy("filename")
+        kept = batches.agg(F.expr("count_if(is_good) AS batch_rows"))
+        totals = F.expr("count(*) AS rows_after"), F.expr("sum(total_amount) AS total_after")
+        for counts in (kept, before, loader.read(service).groupBy("filename").agg(*totals)):
+            names = names.join(counts, "filename", "left")
+        return names.fillna(0, ["batch_rows", "rows_before", "rows_after"])
+
+    return _for_files(spark, data_dir, PARTITIONED, load_and_withdraw)
+
+
+def _for_raw_trips(
+    spark: SparkSession, data_dir: str, job: Callable[[Warehouse, Service, DataFrame], DataFrame]
+) -> DataFrame:
+    warehouse, data = Warehouse.fresh(spark), inputs.dataset(spark, data_dir)
+    return stack_services(inputs.per_service(spark, lambda one: job(warehouse, one, data.raw(one))))
+
+
+def _for_files(
+    spark: SparkSession,
+    data_dir: str,
+    profile: LoadProfile,
+    job: Callable[[MonthlyLoader, Service], DataFrame],
+) -> DataFrame:
+    with inputs.published_files(spark, data_dir) as source:
+        loader = MonthlyLoader(Warehouse.fresh(spark), source, profile)
+        return stack_services(inputs.per_service(spark, lambda service: job(loader, service)))
 
 
 def _merge_years(
-    spark: SparkSession, data_dir: str, profile: LoadProfile
+    profile: LoadProfile, warehouse: Warehouse, service: Service, raw: DataFrame
 ) -> tuple[Table, list[merge.MergeAudit]]:
-    table = Warehouse.fresh(spark).table(GREEN.table_name, profile.partition_by)
-    years = inputs.by_delivery_year(profile.keyed(_raw(spark, data_dir), GREEN))
-    return table, [merge.insert_new_rows(table, year, ["unique_row_id"]) for year in years]
+    table = warehouse.table(service.table_name, [profile.partition])
+    return table, [
+        merge.insert_new_rows(table, year, ROW_ID, places=profile.places(year, service))
+        for year in inputs.by_delivery_year(profile.keyed(raw, service))
+    ]

@@ -1,12 +1,12 @@
 """Prices in the product feed."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterhouse.functions.fields import NUMBER_FORM
-from meterhouse.functions.quoting import matches_sql
+from meterhouse.operators.exact_mean import exact_means
+from meterhouse.operators.relational import sort_rows
+from meterhouse.sources.products import extract_products, keep_keys, parse_responses
 
 PRICE_KEYS = ("brand", "price")
 
@@ -21,13 +21,16 @@ def avg_price_by_brand(products: DataFrame) -> DataFrame:
     """Average the prices of each brand to two places.
 
     ``products`` has the text columns ``brand`` and ``price``. A price that is not a plain number
-    is ignored. The mean is exact, so that half a cent always goes up; only a brand with a price
-    beyond twenty digits falls back on floating point.
+    is ignored. The mean is exact however long the prices are, so half a cent always goes up.
     """
     require_price_keys(products.columns)
-    prices = products.selectExpr(
-        "brand", f"if({matches_sql('price', NUMBER_FORM)}, price, NULL) AS price"
-    ).selectExpr("brand", "double(price) AS rough", "try_cast(price AS decimal(38,18)) AS exact")
-    exact_mean = "if(count(exact) = count(rough), try_divide(try_sum(exact), count(exact)), NULL)"
-    mean = F.expr(f"coalesce(double(round({exact_mean}, 2)), round(avg(rough), 2)) AS avg_price")
-    return prices.groupBy("brand").agg(mean)
+    return exact_means(products, "brand", "price", 2).withColumnRenamed("mean", "avg_price")
+
+
+def price_report(responses: DataFrame, keys: Sequence[str] = PRICE_KEYS) -> DataFrame:
+    """Average the prices of each brand in the feed, highest first. Only the averages are stored."""
+    require_price_keys(keys)
+    averages = extract_products(
+        parse_responses(responses, keys), lambda parsed: avg_price_by_brand(keep_keys(parsed, keys))
+    )
+    return sort_rows(averages, "avg_price", descending=True)

@@ -25,6 +25,9 @@ MAX_CONCURRENT_JOBS = 16
 # About three million trips, which take half a gigabyte while they are deduplicated.
 PARQUET_BYTES_PER_SHUFFLE_PARTITION = 64 << 20
 MAX_SHUFFLE_PARTITIONS = 200_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Where a session notes the last value that was set for it, as opposed to by it.
+SIZED_PARTITIONS = "meterhouse.shuffle.partitions"
 
 
 def start_session(
@@ -47,6 +50,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.codegen.hugeMethodLimit": 8000,
         # Split a join's hot partition even if that costs the next step another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        # A small partitioned write costs per file, so it is worth all cores long before a megabyte.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         # List the folders of a table with daily partitions in one wave, not in a task for each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(
             spark.sparkContext.defaultParallelism, MAX_CONCURRENT_JOBS
@@ -59,11 +64,11 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def size_shuffles(spark: SparkSession, parquet_bytes: Callable[[], int]) -> None:
-    """Fit the number of shuffle partitions to the input, unless the session has chosen one."""
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    """Fit the number of shuffle partitions to a job's input, unless the session has chosen one."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) in (None, spark.conf.get(SIZED_PARTITIONS, None)):
         needed = min(parquet_bytes() // PARQUET_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.shuffle.partitions", max(needed, cores))
+        for key in (SHUFFLE_PARTITIONS, SIZED_PARTITIONS):
+            spark.conf.set(key, max(needed, spark.sparkContext.defaultParallelism))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

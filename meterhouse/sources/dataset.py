@@ -1,10 +1,13 @@
 """A dataset: one folder with the raw tables, each stored as ``NAME.parquet``."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse import folders
 from meterhouse.services import NUMERIC_TYPES, SERVICES, Service, stack_services
+from meterhouse.session import size_shuffles
 
 
 def raw_trip_schema(service: Service) -> str:
@@ -29,17 +32,29 @@ SCHEMAS = {
         "response_id bigint, fetched_at timestamp_ntz, http_status int, body string"
     ),
 }
+# The tables that grow, in the groups in which jobs read them.
+GROWING_TABLES = (
+    tuple(service.table_name for service in SERVICES),
+    ("trip_file_lines",),
+    ("product_responses",),
+)
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The raw tables in ``folder``, read with their declared schemas."""
+    """The raw tables in ``folder``, read with their declared schemas.
+
+    A job that opens a growing table has its shuffles sized for that table's group.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
         """Return where a table is stored."""
+        for group in GROWING_TABLES:
+            if table in group:
+                size_shuffles(self.spark, partial(self._bytes_of, group))
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
@@ -57,3 +72,7 @@ class Dataset:
     def deliveries(self) -> DataFrame:
         """Read all delivered trip records as one relation with a ``service`` column."""
         return stack_services(self.raw_by_service())
+
+    def _bytes_of(self, tables: tuple[str, ...]) -> int:
+        present = folders.find(self.spark, f"{self.folder}/{{{','.join(tables)}}}.parquet")
+        return sum(folders.total_size(self.spark, entry.path) for entry in present)

@@ -1,6 +1,5 @@
 """Typed tables laid over landed CSV files, so that these can be queried where they lie."""
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,14 +9,12 @@ from meterhouse.months import month_text
 from meterhouse.operators.relational import union_all
 from meterhouse.services import EXACT_TYPES, Service
 from meterhouse.session import run_concurrently, small_frame
-from meterhouse.sources.trip_files import TripFile, over_readable_files
-from meterhouse.sources.typed_csv import CsvReading, FileVerdict, checked_rows, file_verdicts
+from meterhouse.sources.trip_files import TripFile
+from meterhouse.sources.typed_csv import CsvReading, FileVerdict, checked_rows, judge_files
 from meterhouse.tables import Warehouse
 
-log = logging.getLogger(__name__)
-
-# Lines that were run together have far more trailing fields than the reader allows by default.
-CSV_OPTIONS = r"header true, quote '', lineSep '\n', maxColumns 1000000"
+PLAIN_OPTIONS = r"quote '', lineSep '\n'"
+QUOTED_OPTIONS = """escape '"', multiLine true"""
 # Files may write a whole number as 2.0, which Spark's CSV reader takes only as a decimal.
 DECLARED_AS = {"bigint": "decimal(19,0)"}
 
@@ -41,28 +38,31 @@ def publish_external_tables(warehouse: Warehouse, verdicts: Mapping[TripFile, Fi
             return
         schema = file.service.schema(EXACT_TYPES)
         columns = (f"{name} {DECLARED_AS.get(kind, kind)}" for name, kind in schema.items())
+        # Lines that were run together have more trailing fields than the reader allows by default.
+        room = max(verdicts[file].most_fields, len(file.column_names), len(schema)) + 1
+        dialect = QUOTED_OPTIONS if file.quoted else PLAIN_OPTIONS
         warehouse.spark.sql(
             f"CREATE TABLE {table.name} ({', '.join(columns)}) USING csv "
-            f"OPTIONS ({CSV_OPTIONS}) LOCATION {literal(file.path)}"
+            f"OPTIONS (header true, maxColumns {room}, {dialect}) LOCATION {literal(file.path)}"
         )
 
     run_concurrently(warehouse.spark, publish, verdicts)
 
 
-def query_in_place(warehouse: Warehouse, service: Service, files: Sequence[TripFile]) -> DataFrame:
-    """Check a service's landed files, lay a table over each good one, and stack those tables."""
-    spark = warehouse.spark
-    reading = CsvReading(service, EXACT_TYPES, by_position=True)
-
-    def check(readable: list[TripFile]) -> dict[TripFile, FileVerdict]:
-        return file_verdicts(checked_rows(spark, readable, reading), readable, reading)
-
-    verdicts, _ = over_readable_files(files, check)
-    for file, verdict in verdicts.items():
-        if verdict.problem:
-            log.warning("No table for %s, which has %s", file.name, verdict.problem)
+def lay_tables_over(
+    warehouse: Warehouse, service: Service, files: Sequence[TripFile]
+) -> dict[TripFile, FileVerdict]:
+    """Check a service's landed files, lay a table over each good one, and judge them all."""
+    spark, reading = warehouse.spark, CsvReading(service, EXACT_TYPES, by_position=True)
+    _, verdicts = judge_files(files, reading, lambda some: checked_rows(spark, some, reading))
     publish_external_tables(warehouse, verdicts)
+    return verdicts
+
 
+def query_in_place(warehouse: Warehouse, service: Service, files: Sequence[TripFile]) -> DataFrame:
+    """Stack the tables that :func:`lay_tables_over` gives the files."""
+    spark, reading = warehouse.spark, CsvReading(service, EXACT_TYPES, by_position=True)
+    verdicts = lay_tables_over(warehouse, service, files)
     accepted = [file for file, verdict in verdicts.items() if not verdict.problem]
     columns = [f"{name} {kind}" for name, kind in reading.schema.items()]
     if not accepted:

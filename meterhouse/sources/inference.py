@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterhouse.folders import cut_lineage
 from meterhouse.functions.fields import parse_field_sql
 from meterhouse.operators.sizes import broadcast_if_small
 from meterhouse.services import TIME
 from meterhouse.session import small_frame
-from meterhouse.sources.trip_files import TripFile, read_lines
+from meterhouse.sources.trip_files import TripFile, fields_sql, over_readable_files, read_lines
 
+FAILED = "failed"
 # One bit for each kind of field, so that a column's kinds add up with a bitwise or.
 INTEGER, FRACTION, MOMENT, TEXT = 1, 2, 4, 8
 
@@ -42,14 +44,14 @@ def infer_columns(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
     """
     layouts = small_frame(
         spark,
-        ((file.name, number, file.header, file.column_names) for number, file in enumerate(files)),
+        ((file.name, n, file.header_line, file.column_names) for n, file in enumerate(files)),
         "file_name string, file int, header string, names array<string>",
     )
     fields = (
         read_lines(spark, files)
         .where("line != ''")
         .join(broadcast_if_small(layouts), "file_name")
-        .selectExpr("file", "names", "line = header AS is_header", "split(line, ',') AS fields")
+        .selectExpr("file", "names", "line = header AS is_header", f"{fields_sql(files)} AS fields")
         .selectExpr(
             "file",
             "is_header",
@@ -86,12 +88,29 @@ def infer_columns(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
     )
 
 
+def describe_files(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
+    """Store the columns that :func:`infer_columns` finds, without its two counts of lines.
+
+    A damaged file gets a single row, with no position and the ``data_type`` ``failed``.
+    """
+    columns, files = over_readable_files(
+        files, lambda readable: cut_lineage(infer_columns(spark, readable))
+    )
+    failed = ((file.name, FAILED) for file in files if file.damage)
+    return columns.drop("ragged_lines", "header_repeats").unionByName(
+        small_frame(spark, failed, "file_name string, data_type string"), allowMissingColumns=True
+    )
+
+
 def schema_drift(columns: DataFrame, files: DataFrame) -> DataFrame:
     """List the columns added, dropped, moved or retyped since the service's previous file.
 
-    ``columns`` comes from :func:`infer_columns`, and ``files`` has ``file_name``, ``service`` and
-    ``file_month``. A column without values has no real type, so it is never retyped.
+    ``columns`` comes from :func:`describe_files`, and ``files`` has ``file_name``, ``service`` and
+    ``file_month``. A column without values has no real type, so it is never retyped. A damaged
+    file gets one row whose change is ``failed``, and is no other file's previous one.
     """
+    failed = columns.where(F.col("data_type") == FAILED).selectExpr("file_name", "data_type change")
+    files = files.join(failed, "file_name", "left_anti")
     by_month = Window.partitionBy("service").orderBy("file_month")
     pairs = files.select("file_name", F.lag("file_name").over(by_month).alias("previous_file"))
     pairs = pairs.where("previous_file IS NOT NULL")
@@ -124,4 +143,5 @@ def schema_drift(columns: DataFrame, files: DataFrame) -> DataFrame:
             "old_type",
             "new_type",
         )
+        .unionByName(failed, allowMissingColumns=True)
     )

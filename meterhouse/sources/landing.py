@@ -28,11 +28,12 @@ class Landing(NamedTuple):
     status: str
     csv_bytes: int | None
     line_count: int | None
+    problem: str | None
 
 
 LANDING_SCHEMA = (
     "service string, file_month date, filename string, status string, csv_bytes bigint, "
-    "line_count bigint"
+    "line_count bigint, problem string"
 )
 
 
@@ -65,7 +66,7 @@ def land_files(
         _, *outcome, problem = outcomes[f"{landing}/{name}"]
         if problem:
             log.warning("Could not land %s: %s", name, problem)
-        report.append(Landing(service.name, month, service.csv_name(month), *outcome))
+        report.append(Landing(service.name, month, service.csv_name(month), *outcome, problem))
     return report
 
 

@@ -1,7 +1,10 @@
 """Lookup tables as CSV files with a header and quoted text, such as the list of zones."""
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.quoting import literal, quoted
 from meterhouse.sources.dataset import SCHEMAS
 from meterhouse.tables import Table
 
@@ -15,8 +18,23 @@ QUOTED_CSV = {
 
 
 def write_lookup_csv(rows: DataFrame, path: str) -> None:
-    """Write a lookup to the new folder ``path``. A null is an unquoted empty field."""
-    rows.write.options(**QUOTED_CSV).csv(path)
+    """Write a lookup as one file in the new folder ``path``, with all text in quotes.
+
+    A null is an unquoted empty field. Spark's CSV writer quotes either these too or hardly any.
+    """
+
+    def field(name: str, data_type: str) -> str:
+        in_quotes = f"""concat('"', replace({quoted(name)}, '"', '""'), '"')"""
+        return f"coalesce({in_quotes if data_type == 'string' else f'string({quoted(name)})'}, '')"
+
+    def lines(frame: DataFrame, place: int) -> DataFrame:
+        fields = ", ".join(starmap(field, frame.dtypes))
+        return frame.selectExpr(f"{place} AS place", f"concat_ws(',', {fields}) AS line")
+
+    names = (f"{literal(name)} AS {quoted(name)}" for name in rows.columns)
+    header = rows.sparkSession.range(1).selectExpr(*names)
+    in_order = lines(header, 0).union(lines(rows, 1)).coalesce(1).sortWithinPartitions("place")
+    in_order.select("line").write.text(path)
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

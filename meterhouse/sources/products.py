@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 ABSENT = "N/A"
 PRODUCT_KEYS = ("id", "title", "brand", "category", "price", "stock", "tags")
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 PROBLEMS = ("bad_status", "not_json", "no_products")
 
 
@@ -42,12 +43,17 @@ def parse_responses(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``products``, cut down to ``keys``, and for an unusable response its ``problem``.
 
     Spark's parser stops after the first JSON value. Parsing the body as the head of an array,
-    with a known value after it, exposes anything that trails it.
+    with its own hash after it, exposes anything that trails it: no body can hold that hash.
+
+    Of a key that an object repeats, the last value counts. Spark has this only as a setting of
+    the session, so that is turned on here.
     """
+    responses.sparkSession.conf.set(REPEATED_KEYS_SETTING, True)
     product = f"struct<{', '.join(f'{quoted(key)}: variant' for key in keys)}>"
-    wrapped = """if(http_status = 200, concat('[', body, ',"end"]'), NULL)"""
-    parsed = responses.withColumn("document", F.try_parse_json(F.expr(wrapped)))
-    is_whole = "try_variant_get(document, '$[1]', 'string') <=> 'end'"
+    wrapped = """if(http_status = 200, concat('[', body, ',"', end_mark, '"]'), NULL)"""
+    marked = responses.withColumn("end_mark", F.sha2("body", 256))
+    parsed = marked.withColumn("document", F.try_parse_json(F.expr(wrapped)))
+    is_whole = "(try_variant_get(document, '$[1]', 'string') = end_mark) IS TRUE"
     products = f"try_variant_get(document, '$[0].products', {literal(f'array<{product}>')})"
     unwrapped = parsed.selectExpr(
         "*", f"{is_whole} AS is_whole", f"if({is_whole}, {products}, NULL) AS products"
@@ -55,7 +61,7 @@ def parse_responses(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     problem = """CASE WHEN http_status != 200 THEN 'bad_status'
                       WHEN NOT is_whole THEN 'not_json'
                       WHEN products IS NULL THEN 'no_products' END"""
-    return unwrapped.withColumn("problem", F.expr(problem)).drop("document", "is_whole")
+    return unwrapped.withColumn("problem", F.expr(problem)).drop("end_mark", "document", "is_whole")
 
 
 def unusable(parsed: DataFrame) -> DataFrame:
@@ -110,8 +116,9 @@ def key_text_sql(key: str, default: str = ABSENT) -> str:
     A variant sorts the keys of an object, so nested values are taken from the body instead.
     """
     value = f"product.{quoted(key)}"
-    step = literal(f"]['{key}']")
-    nested = f"get_json_object(body, concat('$.products[', position - 1, {step}))"
+    its_text = "get(from_json(body, 'products array<string>').products, position - 1)"
+    last_value = f"from_json({its_text}, {literal(f'{quoted(key)} string')}).{quoted(key)}"
+    nested = f"get_json_object({last_value}, '$')"
     return f"""CASE WHEN {value} IS NULL THEN {literal(default)}
                     WHEN {is_json_sql(value, "OBJECT", "ARRAY")} THEN {nested}
                     ELSE {json_text_sql(value)} END"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import http.client
 import sys
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -28,7 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 1 << 20
 WEB_TIMEOUT_SECONDS = 600
 WEB_SCHEMES = ("http://", "https://")
-TRANSFER_ERRORS = (OSError, EOFError, zlib.error, http.client.HTTPException)
+DAMAGE_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
+TRANSFER_ERRORS = (OSError, http.client.HTTPException)
+# A transfer that fails for another reason than damage is tried again after each of these pauses.
+RETRY_PAUSES_SECONDS = (1, 4)
 
 
 def file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -74,6 +78,19 @@ def write_whole(address: str, blocks: Iterable[bytes]) -> int:
 
 def fetch_unpacked(source: str, target: str) -> dict:
     """Unpack the gzip file at ``source`` to ``target``, and say how that went."""
+    pauses = iter(RETRY_PAUSES_SECONDS)
+    while True:
+        try:
+            return _unpack(source, target)
+        except FileNotFoundError:
+            return {"status": "missing"}
+        except (*DAMAGE_ERRORS, *TRANSFER_ERRORS) as error:
+            if isinstance(error, DAMAGE_ERRORS) or (pause := next(pauses, None)) is None:
+                return {"status": "failed", "problem": repr(error)}
+        time.sleep(pause)
+
+
+def _unpack(source: str, target: str) -> dict:
     line_ends, last_byte = 0, b"\n"
 
     def counted_blocks(text: BinaryIO) -> Iterator[bytes]:
@@ -82,13 +99,8 @@ def fetch_unpacked(source: str, target: str) -> dict:
             line_ends, last_byte = line_ends + block.count(b"\n"), block[-1:]
             yield block
 
-    try:
-        with open_source(source) as packed, gzip.GzipFile(fileobj=packed, mode="rb") as text:
-            size = write_whole(target, counted_blocks(text))
-    except FileNotFoundError:
-        return {"status": "missing"}
-    except TRANSFER_ERRORS as error:
-        return {"status": "failed", "problem": repr(error)}
+    with open_source(source) as packed, gzip.GzipFile(fileobj=packed, mode="rb") as text:
+        size = write_whole(target, counted_blocks(text))
     return {"status": "landed", "csv_bytes": size, "line_count": line_ends + (last_byte != b"\n")}
 
 

@@ -1,10 +1,12 @@
 """Finding monthly trip files and reading them as lines."""
 
+import csv
 import logging
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import groupby
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterhouse import folders
 from meterhouse.months import as_month
+from meterhouse.operators.relational import union_all
 from meterhouse.services import SERVICES, Service, service_named
 from meterhouse.session import MAX_SHUFFLE_PARTITIONS
 
@@ -26,17 +29,28 @@ FILE_NAME = re.compile(r"(green|yellow)_tripdata_((?!0000)\d{4}-(?:0[1-9]|1[0-2]
 # this little is worth a core, and ordinary lines give a task about a million at the upper size.
 MIN_PACKED_BYTES_PER_TASK = 64 << 10
 MAX_PACKED_BYTES_PER_TASK = 16 << 20
+# Lines are dealt out in runs, so that a task does not write a little of every file.
+LINES_PER_RUN = 2048
+# Spark's CSV reader sets room aside for so many fields, and fails on a record with more.
+MAX_QUOTED_FIELDS = 1 << 20
 
 
 @dataclass(frozen=True)
 class TripFile:
-    """A service's CSV file for a month, packed or not. ``header`` is ``None`` if unreadable."""
+    """A service's CSV file for a month, packed or not.
+
+    ``damage`` says why it cannot be read, if that is known. In a ``quoted`` file, fields may stand
+    in double quotes and then hold commas, doubled quotes and line breaks, and records may end in
+    CRLF. In any other, every comma separates two fields and every line feed ends a record.
+    """
 
     service: Service
     month: date
     path: str
     size: int
-    header: str | None
+    header: str
+    damage: str | None = None
+    quoted: bool = False
 
     @property
     def name(self) -> str:
@@ -48,7 +62,14 @@ class TripFile:
 
     @property
     def column_names(self) -> list[str]:
-        return (self.header or "").split(",")
+        if self.quoted:
+            return next(csv.reader([self.header])) or [""]
+        return self.header.split(",")
+
+    @property
+    def header_line(self) -> str:
+        """The header as :func:`read_lines` gives it."""
+        return ",".join(self.column_names)
 
     def positions(self, columns: Iterable[str]) -> list[int]:
         """Find columns in the header, ignoring case: counted from 0, or -1 if absent."""
@@ -79,13 +100,15 @@ def find_trip_files(
     return found
 
 
-def open_trip_files(spark: SparkSession, entries: Iterable[folders.Entry]) -> list[TripFile]:
+def open_trip_files(
+    spark: SparkSession, entries: Iterable[folders.Entry], quoted: bool = False
+) -> list[TripFile]:
     """Read the headers of the trip files among ``entries``, keeping their order."""
     entries = [entry for entry in entries if identify(entry.name)]
     headers = folders.first_lines(spark, [entry.path for entry in entries])
     return [
-        TripFile(*identify(entry.name), entry.path, entry.size, header)
-        for entry, header in zip(entries, headers)
+        TripFile(*identify(entry.name), entry.path, entry.size, header, damage, quoted)
+        for entry, (header, damage) in zip(entries, headers)
     ]
 
 
@@ -94,50 +117,98 @@ def list_trip_files(
     folder: str,
     services: Iterable[Service] = SERVICES,
     months: Collection[date] | None = None,
+    quoted: bool = False,
 ) -> list[TripFile]:
     """Find the files of some services and months, by default all, and read their headers."""
     found = find_trip_files(spark, folder, services).items()
     wanted = (entry for (_, month), entry in found if months is None or month in months)
-    return open_trip_files(spark, wanted)
+    return open_trip_files(spark, wanted, quoted)
 
 
 def read_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
-    """Read every line, headers included, as ``file_name``, ``block``, ``ordinal`` and ``line``.
+    """Read every record, headers included, as ``file_name``, ``block``, ``ordinal`` and ``line``.
 
     ``ordinal`` rises by one from line to line within a ``block``, the part of a file that one
-    task read. One task must unpack a whole gzip file, but that is a tenth of the cost of parsing
-    it, so its lines are dealt out to many.
+    task read. :func:`fields_sql` gives a record's fields, and ``line`` is these joined by commas.
+    One task must unpack a whole gzip file, but that is a tenth of the cost of parsing it, so its
+    lines are dealt out to many.
     """
-    lines = spark.read.text([file.path for file in files], lineSep="\n").selectExpr(
+    place = (
         "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS ordinal",
-        "value AS line",
     )
-    packed = sum(file.size for file in files if file.name.endswith(".gz"))
+    if _are_quoted(files):
+        by_width = groupby(sorted(files, key=_width), _width)
+        lines = union_all(_read_quoted(spark, list(alike), place) for _, alike in by_width)
+    else:
+        text = spark.read.text([file.path for file in files], lineSep="\n")
+        lines = text.selectExpr(*place, "value AS line")
+    whole = sum(file.size for file in files if file.quoted or file.name.endswith(".gz"))
     tasks = max(
-        min(packed // MIN_PACKED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism),
-        min(packed // MAX_PACKED_BYTES_PER_TASK, MAX_SHUFFLE_PARTITIONS),
+        min(whole // MIN_PACKED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism),
+        min(whole // MAX_PACKED_BYTES_PER_TASK, MAX_SHUFFLE_PARTITIONS),
     )
-    return lines.repartition(tasks, F.expr("ordinal DIV 256")) if tasks > 1 else lines
+    return lines.repartition(tasks, F.expr(f"ordinal DIV {LINES_PER_RUN}")) if tasks > 1 else lines
+
+
+def fields_sql(files: Sequence[TripFile]) -> str:
+    """Return the array of the fields of a record that :func:`read_lines` has read."""
+    return "quoted_fields" if _are_quoted(files) else "split(line, ',')"
 
 
 def over_readable_files(
     files: Iterable[TripFile], job: Callable[[list[TripFile]], Result]
 ) -> tuple[Result, list[TripFile]]:
-    """Run a repeatable job over the files that can be read; return its result and those files.
+    """Run a repeatable job over the undamaged files. Return its result, and all files as found.
 
-    A cut-off gzip file only shows when a task reaches the cut. The job is then run again
-    without that file, rather than with the part of it that could be read.
+    A cut-off gzip file only shows when a task reaches the cut. It then gets its ``damage``, and
+    the job is run again without it, rather than with the part of it that could be read. Any other
+    read error is raised: the file may be fine, and must not be given up for it.
     """
-    readable = [file for file in files if file.header is not None]
+    files = {file.name: file for file in files}
     while True:
+        readable = {name: file for name, file in files.items() if not file.damage}
         try:
-            return job(readable), readable
+            result = job(list(readable.values()))
         except (Py4JJavaError, PySparkException) as error:
             blamed = re.search(rf"FAILED_READ_FILE.*?({FILE_NAME.pattern})", str(error))
-            rest = [file for file in readable if blamed is None or file.name != blamed[1]]
-            if rest == readable:
+            damage = folders.damage_behind(error)
+            if not (blamed and damage and blamed[1] in readable):
                 raise
-            log.warning("Cannot read %s to its end", blamed[1])
-            readable = rest
+            files[blamed[1]] = replace(files[blamed[1]], damage=damage)
+        else:
+            for name in files.keys() - readable.keys():
+                log.warning("Cannot read %s: %s", name, files[name].damage)
+            return result, list(files.values())
+
+
+def _are_quoted(files: Sequence[TripFile]) -> bool:
+    dialects = {file.quoted for file in files}
+    if len(dialects) > 1:
+        raise ValueError("Quoted and plain files cannot be read in one scan")
+    return any(dialects)
+
+
+def _width(file: TripFile) -> int:
+    return len(file.column_names)
+
+
+def _read_quoted(spark: SparkSession, files: Sequence[TripFile], place: Sequence[str]) -> DataFrame:
+    """Read quoted files of one width. A record of another width comes out a field short or long."""
+    columns = [f"field_{number}" for number in range(_width(files[0]))]
+    records = spark.read.csv(
+        [file.path for file in files],
+        schema=", ".join(f"{name} string" for name in [*columns, "ragged"]),
+        columnNameOfCorruptRecord="ragged",
+        multiLine=True,
+        escape='"',
+        maxColumns=MAX_QUOTED_FIELDS,
+    )
+    commas = """regexp_count(regexp_replace(ragged, '"[^"]*+"', ''), ',')"""
+    surplus = f"CASE WHEN ragged IS NULL THEN 0 WHEN {commas} < {len(columns)} THEN -1 ELSE 1 END"
+    padded = ", ".join([*(f"coalesce({name}, '')" for name in columns), "''"])
+    fields = f"slice(array({padded}), 1, {len(columns)} + {surplus}) AS quoted_fields"
+    return records.selectExpr(*place, "ragged", fields).selectExpr(
+        "* EXCEPT (ragged)", "coalesce(ragged, array_join(quoted_fields, ',')) AS line"
+    )

@@ -2,10 +2,11 @@
 
 Spark's CSV reader applies one layout to all files, and accepts values that trip files must not
 hold. Here the lines of all files are read in one scan and joined to a table with one row per
-file, which says where that file keeps each column. Trip files use no quoting.
+file, which says where that file keeps each column.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +18,12 @@ from meterhouse.functions.quoting import array_of
 from meterhouse.operators.sizes import broadcast_if_small
 from meterhouse.services import Service
 from meterhouse.session import small_frame
-from meterhouse.sources.trip_files import TripFile, read_lines
+from meterhouse.sources.trip_files import TripFile, fields_sql, over_readable_files, read_lines
+
+log = logging.getLogger(__name__)
+
+CHECK_COLUMNS = ("line_fields", "is_header", "is_good")
+CHECK_SCHEMA = "line_fields int, is_header boolean, is_good boolean"
 
 
 @dataclass(frozen=True)
@@ -27,23 +33,26 @@ class CsvReading:
     ``types`` gives each column to read its type, by common name. Columns are found by their
     names in the header, or with ``by_position`` in standard order, whatever the header says and
     however many fields follow. A malformed value in a ``lenient`` column counts as null.
+    ``further_columns`` are read by name as text, although they are not standard ones.
     """
 
     service: Service
     types: Mapping[str, str]
     by_position: bool = False
     lenient: Collection[str] = ()
+    further_columns: Sequence[str] = ()
 
     @property
     def schema(self) -> dict[str, str]:
-        return self.service.schema(self.types)
+        return self.service.schema(self.types) | dict.fromkeys(self.further_columns, "string")
 
 
 class FileVerdict(NamedTuple):
-    """A file's number of rows, and why it must be rejected as a whole if it must."""
+    """A file's rows, why it fails as a whole if it does, and the most fields of a good line."""
 
     row_count: int
     problem: str | None
+    most_fields: int = 0
 
 
 def checked_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
@@ -52,6 +61,7 @@ def checked_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRe
     Besides the typed columns and those of :func:`read_lines`, a line has:
 
     - ``filename``: its file's name without ``.gz``;
+    - ``line_fields``: its number of fields;
     - ``is_header``: whether it equals the first line of its file;
     - ``reason``: ``too_few_fields``, ``too_many_fields``, ``bad_value`` or null;
     - ``bad_column``: for ``bad_value``, the first malformed column in standard order;
@@ -59,7 +69,7 @@ def checked_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRe
     """
     # Spark computes a subexpression once per projection, however often it is named. Naming the
     # split in a projection of its own would cost a copy of every field.
-    split, schema = "split(line, ',')", reading.schema
+    split, schema = fields_sql(files), reading.schema
     fields = {name: f"get({split}, positions[{n}])" for n, name in enumerate(schema)}
     values = {name: _value_sql(fields[name], schema[name]) for name in schema}
     checked = [name for name in schema if schema[name] != "string" and name not in reading.lenient]
@@ -78,6 +88,7 @@ def checked_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRe
             *place,
             "line = '' AS is_empty",
             "line = header AS is_header",
+            f"size({split}) AS line_fields",
             f"size({split}) - field_count AS surplus_fields",
             f"least(NULL, {', '.join(faults)}) AS first_fault",
             *(f"{value} AS {name}" for name, value in values.items()),
@@ -85,6 +96,7 @@ def checked_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRe
         .withColumn("bad_shape", F.expr(bad_shape))
         .selectExpr(
             *place,
+            "line_fields",
             "is_header",
             "coalesce(bad_shape, nvl2(first_fault, 'bad_value', NULL)) AS reason",
             f"if(bad_shape IS NULL, get({array_of(checked)}, first_fault), NULL) AS bad_column",
@@ -95,9 +107,14 @@ def checked_lines(spark: SparkSession, files: Sequence[TripFile], reading: CsvRe
 
 
 def checked_rows(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading) -> DataFrame:
-    """Type the non-empty lines, keeping only ``filename``, ``is_header`` and ``is_good`` beside."""
+    """Type the non-empty lines, keeping only ``filename`` and the :data:`CHECK_COLUMNS` beside."""
     lines = checked_lines(spark, files, reading).where("line != ''")
-    return lines.select("filename", *reading.schema, "is_header", "is_good")
+    return lines.select("filename", *reading.schema, *CHECK_COLUMNS)
+
+
+def good_rows(checked: DataFrame) -> DataFrame:
+    """Keep the checked rows that are trips, without the columns that say so."""
+    return checked.where("is_good").drop(*CHECK_COLUMNS)
 
 
 def bad_line_count() -> Column:
@@ -108,19 +125,41 @@ def bad_line_count() -> Column:
 def file_verdicts(
     rows: DataFrame, files: Sequence[TripFile], reading: CsvReading
 ) -> dict[TripFile, FileVerdict]:
-    """Sum up the checked rows of each file: one bad line or one missing column rejects it."""
-    tallies = rows.groupBy("filename").agg(F.count_if("is_good"), bad_line_count())
-    counts = {filename: (good, bad) for filename, good, bad in tallies.collect()}
+    """Sum up the checked rows of each file: one bad line or one missing column fails it."""
+    widest = F.expr("coalesce(max(line_fields) FILTER (WHERE is_good), 0)")
+    tallies = rows.groupBy("filename").agg(F.count_if("is_good"), bad_line_count(), widest)
+    counts = {filename: tally for filename, *tally in tallies.collect()}
 
     def verdict(file: TripFile) -> FileVerdict:
-        good, bad = counts.get(file.csv_name, (0, 0))
+        good, bad, most_fields = counts.get(file.csv_name, (0, 0, 0))
         if not reading.by_position and (missing := file.missing_columns()):
             return FileVerdict(0, f"missing columns: {', '.join(missing)}")
-        return FileVerdict(0, f"bad lines: {bad}") if bad else FileVerdict(good, None)
+        return FileVerdict(0, f"bad lines: {bad}") if bad else FileVerdict(good, None, most_fields)
 
     return {file: verdict(file) for file in files}
 
 
+def judge_files(
+    files: Sequence[TripFile], reading: CsvReading, check: Callable[[list[TripFile]], DataFrame]
+) -> tuple[DataFrame, dict[TripFile, FileVerdict]]:
+    """Return the rows that ``check`` makes of the undamaged files, and a verdict on every file."""
+
+    def judge(readable: list[TripFile]) -> tuple[DataFrame, dict[TripFile, FileVerdict]]:
+        rows = check(readable)
+        return rows, file_verdicts(rows, readable, reading)
+
+    (rows, found), files = over_readable_files(files, judge)
+    for file, verdict in found.items():
+        if verdict.problem:
+            log.warning("%s has %s", file.name, verdict.problem)
+    return rows, {file: found.get(file) or damage_verdict(file) for file in files}
+
+
+def damage_verdict(file: TripFile) -> FileVerdict:
+    """Fail a file that cannot be unpacked to its end, with the cause."""
+    return FileVerdict(0, f"unreadable content: {file.damage}")
+
+
 def _value_sql(field: str, data_type: str) -> str:
     return f"if({field} != '', {parse_field_sql(field, data_type)}, NULL)"
 
@@ -133,7 +172,7 @@ def _layouts(spark: SparkSession, files: Sequence[TripFile], reading: CsvReading
             shape = len(standard), [standard.index(name) for name in reading.schema]
         else:
             shape = len(file.column_names), file.positions(reading.schema)
-        return file.name, file.csv_name, file.header, *shape
+        return file.name, file.csv_name, file.header_line, *shape
 
     schema = (
         "file_name string, filename string, header string, field_count int, positions array<int>"

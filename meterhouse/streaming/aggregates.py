@@ -1,4 +1,4 @@
-"""Running totals over streams. Their state has one row per zone and period, or per product.
+"""Running totals over streams. Their state has one row per zone and period.
 
 Each job starts a stream that maintains one table of the warehouse. ``every`` is the trigger
 interval, as :func:`~meterhouse.streaming.running.start_stream` describes it.
@@ -9,22 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.casts import amount_sql
-from meterhouse.functions.json_values import json_integer_sql, json_number_sql, json_string_sql
 from meterhouse.functions.times import month_of
-from meterhouse.operators.dedup import keep_greatest
 from meterhouse.operators.relational import filter_not_null
 from meterhouse.operators.timeline import activity_slots, sessions_from_slots
 from meterhouse.quality.rules import ACCEPTED_PAYMENT_TYPES
 from meterhouse.reports.raw_trips import daily_zone_stats
 from meterhouse.services import Service
-from meterhouse.sources.products import ABSENT, parse_responses, unwrap_products
 from meterhouse.streaming.running import keep_current
 from meterhouse.tables import Warehouse
 from meterhouse.warehouse.zones import join_zone, with_zone_known
 
 # A zone's busy period ends after this long without a pickup.
 QUIET_SECONDS = 30 * 60
-CATALOG_BUCKETS = 16
 
 ROW_CHECKS = {
     "null_vendor": "vendorid IS NULL",
@@ -95,28 +91,3 @@ def busy_periods(warehouse: Warehouse, service: Service) -> DataFrame:
     slots = warehouse.read(f"{service.name}_pickup_slots")
     periods = sessions_from_slots(slots, "pulocationid", QUIET_SECONDS)
     return periods.toDF("pulocationid", "first_pickup", "last_pickup", "pickups")
-
-
-def track_product_catalog(
-    warehouse: Warehouse, responses: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Maintain ``product_catalog``: each product as last fetched, and how often it was seen."""
-    table = warehouse.table("product_catalog", partition_by=["bucket"])
-    recency = ["fetched_at", "response_id", "position"]
-    sightings = unwrap_products(parse_responses(responses, ["id", "brand", "price"])).selectExpr(
-        f"{json_integer_sql('product.id')} AS product_id",
-        f"if(product.brand IS NULL, '{ABSENT}', {json_string_sql('product.brand')}) AS brand",
-        f"{json_number_sql('product.price')} AS price",
-        *recency,
-    )
-    latest = keep_greatest(
-        filter_not_null(sightings, "product_id"), ["product_id"], recency, times_seen=F.count("*")
-    ).selectExpr(
-        "product_id",
-        "brand",
-        "price",
-        "fetched_at",
-        "times_seen",
-        f"pmod(hash(product_id), {CATALOG_BUCKETS}) AS bucket",
-    )
-    return keep_current(latest, table, ["product_id"], every)

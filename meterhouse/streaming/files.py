@@ -26,6 +26,9 @@ def watch_trip_files(
     The stream remembers which files it has seen and carries only their names. The loader then
     reads each batch of files in one scan, each by its own header. A file arrived when it was
     last modified, unless ``arrivals`` lists its ``file_name`` with an ``arrived_at``.
+
+    A damaged file is reported and passed over. Any other read error stops the stream before it
+    notes the batch, so that a restart tries those files again.
     """
     spark, watched = loader.spark, f"{loader.source}/{service.name}"
     folders.create(spark, watched)
@@ -45,6 +48,6 @@ def watch_trip_files(
             arrival = F.coalesce("arrived_at", arrival)
         in_order = sorted(files.select(arrival, "file_name", "path", "length").collect())
         entries = (folders.Entry(file.path, file.length) for file in in_order)
-        loader.load_files(service, open_trip_files(spark, entries))
+        loader.load_files(service, open_trip_files(spark, entries, loader.quoted))
 
     return start_stream(published, loader.create_table(service), load, every)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse import folders
-from meterhouse.operators.merge import replace_by_key
+from meterhouse.operators.merge import upsert
 from meterhouse.tables import Table
 
 
@@ -36,7 +36,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.location}.progress")
+        .option("checkpointLocation", f"{table.base}.progress")
         .foreachBatch(handle)
         .trigger(**trigger)
         .start()
@@ -48,12 +48,4 @@ def keep_current(
 ) -> StreamingQuery:
     """Upsert the groups that each batch changes in a streaming aggregate into ``table``."""
     table.ensure(aggregate.schema)
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        changed.persist()
-        try:
-            replace_by_key(table, changed, key)
-        finally:
-            changed.unpersist()
-
-    return start_stream(aggregate, table, store, every)
+    return start_stream(aggregate, table, lambda changed, _: upsert(table, changed, key), every)

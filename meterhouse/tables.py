@@ -1,14 +1,23 @@
 """Parquet tables and views in the Spark catalog, kept together under one folder.
 
-Every table is an external table over ``<folder>/<name>``, with its layout noted beside it, so it
-outlives a session even where the catalog does not. A table must have one writer at a time.
+Every table is an external table whose layout is noted beside its files, so it outlives a session
+even where the catalog does not. A table must have one writer at a time.
+
+Plain Parquet has no transactions, so no change is made in place. A replacement goes to the other
+of the table's two folders, and counts once its layout is noted. Rows to add or rewrite are first
+saved beside the table, and a marker points at them until they are in place. The next writer
+finishes what a stop has left open.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +25,14 @@ from pyspark.sql.types import StructType
 
 from meterhouse import folders
 from meterhouse.functions.quoting import literal, quoted
-from meterhouse.operators.sizes import input_bytes
 from meterhouse.session import small_frame
 
-# Below this size a partitioned write costs per file rather than per byte.
-SMALL_WRITE_BYTES = 64 << 20
+Partition = Sequence[str | None]
+
+# How Spark names the folder of a partition whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Rows to rewrite may say in this column which of their partition's files they go to.
+FILE_NUMBER = "_file_number"
 
 
 def _plain_name(name: str) -> str:
@@ -51,8 +63,8 @@ class Warehouse:
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """Return a handle on a table, which need not exist yet."""
-        location = f"{self.folder}/{_plain_name(name)}"
-        return Table(self.spark, self.full_name(name), location, tuple(partition_by))
+        base = f"{self.folder}/{_plain_name(name)}"
+        return Table(self.spark, self.full_name(name), base, tuple(partition_by))
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view."""
@@ -60,8 +72,17 @@ class Warehouse:
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view that other sessions on the same catalog can use."""
+        self.register_view(name, query)
+        folders.write_marker(self.spark, f"{self.table(name).base}.view", query)
+
+    def register_view(self, name: str, query: str) -> None:
+        """Enter a view in the catalog, and nowhere else."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
 
+    def published_query(self, name: str) -> str:
+        """Return what a view was last published as, in any session; empty if it never was."""
+        return folders.read_marker(self.spark, f"{self.table(name).base}.view")
+
     def link(self, name: str, path: str, schema: StructType) -> Table:
         """Give Parquet files that lie elsewhere a table name here, without copying them."""
         table = Table(self.spark, self.full_name(name), folders.qualified(self.spark, path))
@@ -84,47 +105,62 @@ class Warehouse:
         return paths
 
 
+class _Version(NamedTuple):
+    """What a table has been since it was last replaced. ``layout`` is empty for foreign files."""
+
+    number: int
+    layout: str
+    folder: str
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored Parquet table. Rows are matched to its columns by name."""
+    """A stored Parquet table. Rows are matched to its columns by name.
+
+    All its folders and notes have names that start with ``base``.
+    """
 
     spark: SparkSession
     name: str
-    location: str
+    base: str
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the rows now."""
+        return version.folder if (version := self._version()) else self.base
+
     def exists(self) -> bool:
         """Tell whether the table was created, by this session or an earlier one."""
-        return self._registered() or folders.exists(self.spark, self.location)
+        return self._registered() or self._version() is not None
 
     def ensure(self, schema: StructType) -> None:
         """Create the table if it is absent. If not, it keeps its rows and must have this schema."""
-        layout = self._layout_sql(schema)
-        recorded = folders.read_marker(self.spark, self._layout_marker)
-        if not recorded:
-            folders.create(self.spark, self.location)
-            folders.write_marker(self.spark, self._layout_marker, layout)
-        elif recorded != layout:
-            raise ValueError(f"{self.name} exists with another layout: {recorded}")
+        layout, version = self._layout_sql(schema), self._version()
+        if version is None and folders.exists(self.spark, self.base):
+            self.replace(self.spark.createDataFrame([], schema))
+        elif version is None or not version.layout:
+            folders.create(self.spark, self.base)
+            folders.write_marker(self.spark, f"{self.base}.layout", json.dumps([0, layout]))
+        elif version.layout != layout:
+            raise ValueError(f"{self.name} exists with another layout: {version.layout}")
         if not self._registered():
             self.register()
-        self._finish_rewrite()
+        self.finish_change()
 
     def register(self, schema: StructType | None = None) -> None:
         """Enter the folder in the catalog: with a schema, as created, or as its files are."""
-        if schema is None:
-            layout = folders.read_marker(self.spark, self._layout_marker) or "USING parquet"
-        else:
-            layout = self._layout_sql(schema)
+        version = self._version() or _Version(0, "", self.base)
+        layout = self._layout_sql(schema) if schema else version.layout or "USING parquet"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} {layout} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {literal(self.location)}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {literal(version.folder)}"
         )
         self.rescan()
 
     def rescan(self) -> None:
         """Make the catalog see all files and partitions that are in the folder."""
-        if self._has_partitions():
+        if folders.any_match(self.spark, f"{self.location}/*=*"):
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -136,56 +172,93 @@ class Table:
         """Read all rows."""
         if not self._registered():
             if not self.exists():
-                raise ValueError(f"There is no table {self.name} at {self.location}")
+                raise ValueError(f"There is no table {self.name} at {self.base}")
             self.register()
         return self.spark.table(self.name)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """Read only the partitions that ``rows`` belong in."""
+        if not self.partition_by:
+            return self.read()
         return self.read().where(in_partitions(self.partition_by, self.partitions_of(rows)))
 
-    def partitions_of(self, rows: DataFrame) -> list[tuple[str | None, ...]]:
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """List the partitions that ``rows`` belong in, each as the text of its values."""
         values = rows.select(*self.partition_by).distinct()
         texts = values.selectExpr(*(f"CAST({name} AS string)" for name in self.partition_by))
         return [tuple(partition) for partition in texts.collect()]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's columns and rows by ``rows``, and read it back."""
+    def row_count(self) -> int:
+        """Count the rows. The count is kept with the table, and appends carry it on."""
+        if (count := self._note("rows")) is None:
+            self._write_note("rows", count := self.read().count())
+        return count
+
+    def replace(self, rows: DataFrame, *more_rows: DataFrame) -> DataFrame:
+        """Replace the columns and rows by ``rows`` with ``more_rows`` appended, and read them back.
+
+        Wherever this fails or stops, the table has all its old rows or all the new ones. The old
+        files stay until the next replacement, so queries that are reading them can finish.
+        """
+        old, spare = self._version(), self.base
+        if old:
+            folders.require_spark_output(self.spark, old.folder)
+            (spare,) = set(self._folders) - {old.folder}
+        folders.write_marker(self.spark, f"{spare}.layout")
+        folders.replace_parquet(self._clustered(rows), spare, self.partition_by)
+        for batch in more_rows:
+            self._clustered(batch).write.parquet(spare, "append", self.partition_by)
         self.unregister()
-        folders.replace_parquet(self._clustered(rows), self.location, self.partition_by)
-        self._forget_rewrite()
-        folders.write_marker(self.spark, self._layout_marker, self._layout_sql(rows.schema))
+        version = [old.number + 1 if old else 0, self._layout_sql(rows.schema)]
+        folders.write_marker(self.spark, f"{spare}.layout", json.dumps(version))
         return self.read()
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` as they are, and return how many there were."""
-        written = Observation()
-        counted = self._clustered(rows).observe(written, F.expr("count(*) AS row_count"))
-        self._insert(counted, overwrite=False)
-        return written.get["row_count"]
+    def append(self, rows: DataFrame, *, clustered: bool = True) -> int:
+        """Add ``rows`` as they are, and return how many there were.
+
+        They are written once. A stop adds none of them, or leaves the rest to the next writer.
+        Rows that are not to be ``clustered`` keep to the tasks that they are in.
+        """
+        self.finish_change()
+        columns = (F.col(quoted(name)).cast(kind).alias(name) for name, kind in self.read().dtypes)
+        rows, written = rows.select(*columns), Observation()
+        rows = self._clustered(rows) if clustered else rows
+        counted = rows.observe(written, F.expr("count(*) AS row_count"))
+        with self._saving() as saved:
+            counted.write.parquet(saved, partitionBy=self.partition_by)
+            before, added = self._note("rows"), written.get.get("row_count", 0)
+            if added:
+                self._change(appended=saved, rows=None if before is None else before + added)
+        return added
 
     def replace_partitions(self, rows: DataFrame, *, clustered: bool = True) -> None:
         """Replace the partitions that ``rows`` belong in, leaving the others unwritten.
 
-        Rows for just a few partitions need not be ``clustered`` first, which saves a shuffle.
+        After a stop this must be done again. Rows for just a few partitions need not be
+        ``clustered`` first, which saves a shuffle.
         """
-        self._insert(self._clustered(rows) if clustered else rows, overwrite=True)
+        self.finish_change()
+        self._write_note("rows", None)
+        self._overwrite(self._clustered(rows) if clustered else rows)
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
+    def rewrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace partitions by ``rows`` that were computed from those same partitions.
 
         Spark drops an old partition before it moves the new one in, so a stop in between would
-        lose the only copy. The rows are therefore saved beside the table first, and a marker
-        points at them until they are in place. :meth:`ensure` finishes what a stop left open.
+        lose the only copy. That is why the rows are saved first. Those of ``partitions`` that
+        get no row are emptied.
         """
-        if not self._has_partitions():
-            self.replace_partitions(rows)
-            return
-        with folders.recovery_folder(self.spark, f"{self.location}.rewrites") as saved:
-            self._clustered(rows).write.parquet(saved)
-            folders.write_marker(self.spark, self._rewrite_marker, saved)
-            self._finish_rewrite()
+        with self._saving() as saved:
+            rows, partitions = folders.cut_lineage(rows, saved), set(map(tuple, partitions))
+            emptied = list(partitions and partitions - set(self.partitions_of(rows)))
+            self._change(rewritten=saved, emptied=emptied)
+
+    def finish_change(self) -> None:
+        """Complete the append or rewrite that a stop has left open, if there is one."""
+        if change := self._note("change"):
+            self.read()
+            self.rescan()
+            self._change(**change)
 
     def describe(self) -> DataFrame:
         """Return one row per column: ``position``, ``column_name`` and ``data_type``."""
@@ -206,47 +279,91 @@ class Table:
         return layout
 
     @property
-    def _layout_marker(self) -> str:
-        return f"{self.location}.layout"
-
-    @property
-    def _rewrite_marker(self) -> str:
-        return f"{self.location}.rewrites/unfinished"
+    def _folders(self) -> tuple[str, str]:
+        return self.base, f"{self.base}.other"
+
+    def _version(self) -> _Version | None:
+        noted = {folder: self._read_json(f"{folder}.layout") for folder in self._folders}
+        if versions := [_Version(*note, folder) for folder, note in noted.items() if note]:
+            return max(versions)
+        was_begun = folders.exists(self.spark, f"{self.base}.layout")
+        is_foreign = not was_begun and folders.exists(self.spark, self.base)
+        return _Version(0, "", self.base) if is_foreign else None
+
+    def _read_json(self, marker: str) -> Any:
+        """Read a marker. One that is absent, blank or cut short by a stop says nothing."""
+        try:
+            return json.loads(folders.read_marker(self.spark, marker))
+        except json.JSONDecodeError:
+            return None
+
+    def _note(self, subject: str) -> Any:
+        """Return what was noted since the table was last replaced."""
+        number, note = self._read_json(f"{self.base}.{subject}") or (None, None)
+        return note if note is not None and number == self._version().number else None
+
+    def _write_note(self, subject: str, note: Any) -> None:
+        marker = f"{self.base}.{subject}"
+        if note is not None or folders.exists(self.spark, marker):
+            folders.write_marker(self.spark, marker, json.dumps([self._version().number, note]))
+
+    def _saving(self) -> AbstractContextManager[str]:
+        return folders.recovery_folder(self.spark, f"{self.base}.changes", f"{self.base}.change")
+
+    def _change(self, **change: Any) -> None:
+        """Note a change whose rows are saved, and carry it out. Repeating this does no harm."""
+        self._write_note("rows", None)
+        self._write_note("change", change)
+        if "appended" in change:
+            self._move_in(change["appended"])
+        else:
+            self._overwrite(self._clustered(self.spark.read.parquet(change["rewritten"])))
+            for partition in change["emptied"]:
+                self._empty(partition)
+        self._write_note("rows", change.get("rows"))
+        self._write_note("change", None)
+
+    def _move_in(self, saved: str) -> None:
+        depth = len(self.partition_by)
+        leaves = folders.find(self.spark, saved + "/*=*" * depth) if depth else []
+        folders.move_data_files(self.spark, saved, self.location)
+        if specs := [self._spec(map(_value_of, leaf.path.split("/")[-depth:])) for leaf in leaves]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(specs)}")
+        self.spark.catalog.refreshTable(self.name)
 
-    def _finish_rewrite(self) -> None:
-        if saved := folders.read_marker(self.spark, self._rewrite_marker):
-            self._insert(self.spark.read.schema(self.read().schema).parquet(saved), overwrite=True)
-            self._forget_rewrite()
+    def _empty(self, partition: Partition) -> None:
+        kinds = (kind for name, kind in self.read().dtypes if name not in self.partition_by)
+        nothing = f"SELECT {', '.join(f'CAST(NULL AS {kind})' for kind in kinds)} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._spec(partition)} {nothing}")
 
-    def _forget_rewrite(self) -> None:
-        if folders.exists(self.spark, self._rewrite_marker):
-            folders.write_marker(self.spark, self._rewrite_marker)
+    def _spec(self, partition: Iterable[str | None]) -> str:
+        values = ("NULL" if value is None else literal(value) for value in partition)
+        return f"PARTITION ({', '.join(map(' = '.join, zip(self.partition_by, values)))})"
 
     def _registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def _has_partitions(self) -> bool:
-        return folders.any_match(self.spark, f"{self.location}/*=*")
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.selectExpr(*map(quoted, self.read().columns)).write.insertInto(self.name, overwrite)
+    def _overwrite(self, rows: DataFrame) -> None:
+        rows.selectExpr(*map(quoted, self.read().columns)).write.insertInto(self.name, True)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files.
 
-        Rebalancing also splits a partition that is too large for one task. It would pack a
-        small write into a single task, though, which then opens every file in turn.
+        Rebalancing also splits a partition that is too large for one task.
         """
-        if not self.partition_by:
-            return rows
-        if input_bytes(rows) <= SMALL_WRITE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
+        if FILE_NUMBER in rows.columns:
+            return rows.repartition(*self.partition_by, FILE_NUMBER)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+
+def _value_of(folder_name: str) -> str | None:
+    value = folder_name.partition("=")[2]
+    return None if value == NULL_PARTITION else unquote(value)
 
 
-def in_partitions(columns: Sequence[str], partitions: Iterable[Sequence[str | None]]) -> str:
+def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> str:
     """Build the condition that ``columns`` hold one of the listed combinations of values."""
     *leading, last = columns
     choices: dict[tuple, list] = {}

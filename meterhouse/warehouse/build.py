@@ -1,22 +1,17 @@
-"""Publishing the star schema in a catalog namespace, and testing what was published."""
+"""Publishing the star schema in a catalog namespace."""
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
-
-from pyspark.sql import Row
 
 from meterhouse import folders
-from meterhouse.quality.checks import quality_report
-from meterhouse.quality.rules import WAREHOUSE_CHECKS
-from meterhouse.services import GREEN, YELLOW, Service
-from meterhouse.session import run_concurrently
+from meterhouse.services import Service
 from meterhouse.sources.lookups import load_zone_lookup
-from meterhouse.tables import Table, Warehouse
+from meterhouse.tables import Table
 from meterhouse.warehouse import models
+from meterhouse.warehouse.published import INPUTS, STAGING_VIEWS, VIEWS, PublishedSchema, selection
 from meterhouse.warehouse.staging import PickupWindow, staging_view_sql, tag_services
 
 log = logging.getLogger(__name__)
@@ -27,58 +22,18 @@ TARGETS: dict[str, PickupWindow | None] = {
     "dev": (datetime(2019, 1, 1), datetime(2019, 2, 1)),
 }
 
-STAGING_VIEWS = {"stg_green_tripdata": GREEN, "stg_yellow_tripdata": YELLOW}
 MODEL_VIEWS = {
     "int_trips_unioned": models.TRIPS_UNIONED_SQL,
     "dim_vendors": models.VENDORS_SQL,
     "dim_zones": models.ZONES_SQL,
     "monthly_revenue_per_location": models.MONTHLY_REVENUE_SQL,
 }
-VIEWS = {*STAGING_VIEWS, *MODEL_VIEWS}
-# Every relation with those that it reads, in an order in which they can be built.
-INPUTS: dict[str, tuple[str, ...]] = {
-    "taxi_zone_lookup": (),
-    "stg_green_tripdata": (),
-    "stg_yellow_tripdata": (),
-    "int_trips_unioned": tuple(STAGING_VIEWS),
-    "dim_vendors": ("int_trips_unioned",),
-    "dim_zones": ("taxi_zone_lookup",),
-    "fact_trips": tuple(STAGING_VIEWS),
-    "monthly_revenue_per_location": ("fact_trips", "dim_zones"),
-}
-
-
-class RelationSummary(NamedTuple):
-    """A published relation: whether it is a table or a view, its size, and how it fared."""
-
-    relation: str
-    kind: str
-    row_count: int
-    checks_run: int
-    checks_failed: int
-
-
-SUMMARY_SCHEMA = "relation string, kind string, row_count bigint, checks_run int, checks_failed int"
-
-
-def selection(model: str | None = None, upstream: bool = False) -> list[str]:
-    """List, in build order, all relations, or one with or without those that feed it."""
-    if model is None:
-        return list(INPUTS)
-    if model not in INPUTS:
-        raise ValueError(f"Unknown model {model!r}: expected one of {', '.join(INPUTS)}")
-    wanted = {model}
-    for name in reversed(INPUTS):
-        if upstream and name in wanted:
-            wanted.update(INPUTS[name])
-    return [name for name in INPUTS if name in wanted]
 
 
 @dataclass(frozen=True)
-class WarehouseBuild:
+class WarehouseBuild(PublishedSchema):
     """Builds the star schema for a target from raw tables, kept anywhere, and the zone CSV file."""
 
-    warehouse: Warehouse
     raw_tables: Mapping[Service, Table]
     zones_csv: str
     target: str = "prod"
@@ -96,36 +51,12 @@ class WarehouseBuild:
         remaining = folders.read_marker(self.warehouse.spark, self._progress_marker)
         return self._publish_all(json.loads(remaining)) if remaining else self.run()
 
-    def check(self, relations: Sequence[str] = tuple(INPUTS)) -> list[Row]:
-        """Run the declared checks of some published relations. A failure is only reported.
-
-        A check against a dimension that has not been built has null failures.
-        """
-        checks = [check for check in WAREHOUSE_CHECKS if check.model in relations]
-        published = {
-            model: self.warehouse.spark.table(self._available(model))
-            for model in {model for check in checks for model, _ in check.needs()}
-            if model in relations or self._can_read(model)
-        }
-        results = quality_report(published, checks).collect() if checks else []
-        for model, column, check_name, failures, _ in results:
-            if failures:
-                log.warning("%s.%s fails %s %s times", model, column, check_name, failures)
-        return results
-
-    def summarise(self, relations: Sequence[str] = tuple(INPUTS)) -> list[RelationSummary]:
-        """Check and count some published relations."""
-        spark = self.warehouse.spark
-        results = [result for result in self.check(relations) if result.failures is not None]
-        names = {relation: self._available(relation) for relation in relations}
-
-        def summary(relation: str) -> RelationSummary:
-            kind = "view" if relation in VIEWS else "table"
-            passed = [result.passed for result in results if result.model == relation]
-            row_count = spark.table(names[relation]).count()
-            return RelationSummary(relation, kind, row_count, len(passed), passed.count(False))
-
-        return run_concurrently(spark, summary, relations)
+    def name_of(self, relation: str) -> str:
+        """Return a relation's catalog name. A view that the catalog lacks is published anew."""
+        name = self.warehouse.full_name(relation)
+        if relation in VIEWS and not self.warehouse.spark.catalog.tableExists(name):
+            self._publish(relation)
+        return super().name_of(relation)
 
     @property
     def _progress_marker(self) -> str:
@@ -141,7 +72,7 @@ class WarehouseBuild:
 
     def _publish(self, relation: str) -> None:
         warehouse, spark = self.warehouse, self.warehouse.spark
-        inputs = {name: self._available(name) for name in INPUTS[relation]}
+        inputs = {name: self.name_of(name) for name in INPUTS[relation]}
         if service := STAGING_VIEWS.get(relation):
             raw = self.raw_tables[service]
             query = staging_view_sql(raw.read(), raw.name, service, TARGETS[self.target])
@@ -154,21 +85,3 @@ class WarehouseBuild:
         else:
             load_zone_lookup(warehouse.table(relation), self.zones_csv)
         log.info("Published %s", warehouse.full_name(relation))
-
-    def _can_read(self, relation: str) -> bool:
-        if relation in VIEWS:
-            return all(map(self._can_read, INPUTS[relation]))
-        return self.warehouse.table(relation).exists()
-
-    def _available(self, relation: str) -> str:
-        """Return a relation's catalog name, entering it again if a new session has lost it."""
-        table = self.warehouse.table(relation)
-        if self.warehouse.spark.catalog.tableExists(table.name):
-            return table.name
-        if relation in VIEWS:
-            self._publish(relation)
-        elif table.exists():
-            table.register()
-        else:
-            raise ValueError(f"{relation} has not been built; select its upstream models too")
-        return table.name

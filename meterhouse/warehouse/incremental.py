@@ -24,8 +24,8 @@ MERGE_LOG_SCHEMA = (
 class IncrementalFacts:
     """The table ``current_fact_trips``, partitioned by the ``period`` of the pickup.
 
-    All copies of a trip share a partition, and a merge rewrites only the partitions that it
-    touches. So the larger the table, the shorter the period should be.
+    All copies of a trip share a partition, and a merge rewrites only the partitions in which it
+    changes a trip. So the larger the table, the shorter the period should be.
     """
 
     warehouse: Warehouse
@@ -41,17 +41,12 @@ class IncrementalFacts:
 
     def create(self, staged: DataFrame) -> Table:
         """Create the table for rows like ``staged`` if it is absent."""
-        self.table.ensure(self._with_partition(fact_trips(staged)).schema)
+        self.table.ensure(self._facts(staged).schema)
         return self.table
 
     def upsert(self, staged: DataFrame) -> None:
         """Merge staged rows into the table. Merging the same rows again changes nothing."""
-
-        def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            rows = stored.unionByName(batch, allowMissingColumns=True)
-            return self._with_partition(fact_trips(rows))
-
-        merge.upsert(self.table, self._with_partition(staged), combine)
+        merge.upsert(self.table, self._facts(staged), ["trip_id"], self._facts)
 
     def merge_deliveries(self, staged: DataFrame) -> DataFrame:
         """Merge the deliveries in ``staged`` that are not finished yet; report on all so far.
@@ -81,6 +76,9 @@ class IncrementalFacts:
             log_counts(is_finished=True)
         return _merge_report(merge_log.read())
 
+    def _facts(self, rows: DataFrame) -> DataFrame:
+        return self._with_partition(fact_trips(rows))
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(*self.table.partition_by, period_of("pickup_datetime", self.period))
 

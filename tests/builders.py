@@ -1,6 +1,7 @@
 """Building trips, files and zones for tests. All of them, damaged lines included, are made up."""
 
 import gzip
+import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -43,6 +44,14 @@ ZONES = [
     (23, "Süd", None, ""),
     (40, "N/A", "NA", None),
 ]
+# Three usable responses that repeat a key, and two that go on after their object has ended.
+TRICKY_BODIES = [
+    '{"total": 1, "total": 1, "products": [{"id": 1, "brand": "A", "price": 1}]}',
+    '{"products": [{"id": 9}], "products": [{"id": 2, "brand": "a", "brand": "last", "price": 2}]}',
+    '{"products": [{"id": 3, "brand": [0], "price": 3, "brand": {"z": 1, "a": 2}}]}',
+    '{"products": [{"id": 4}]},"end"] junk',
+    '{"products": [{"id": 5}]},"end"',
+]
 
 
 def trip(**changes):
@@ -92,6 +101,21 @@ def publish(source, month, lines, service=YELLOW, header=None):
     return path
 
 
+def many_trips(count):
+    """Return trips that hardly compress."""
+    chance = random.Random(3)
+    return [trip(tip_amount=chance.randrange(10**9)) for _ in range(count)]
+
+
+def cut_short(path):
+    """Cut a gzip file off after its header has become readable."""
+    path.write_bytes(path.read_bytes()[:-200])
+
+
+def data_files(table):
+    return set(local_path(table.location).rglob("*.parquet"))
+
+
 def bag(frame, *columns):
     """Return a DataFrame's rows, or some of their columns, as a multiset of tuples."""
     return Counter(map(tuple, frame.selectExpr(*columns or ["*"]).collect()))

@@ -30,13 +30,23 @@ def spark(tmp_path_factory):
     return start_session("local[*]", settings)
 
 
+class Datasets(dict):
+    """Folders by name. A test that asks for a generated one is skipped if there is none."""
+
+    GENERATED = {"tiny": "sf0.001", "small": "sf0.01"}
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the generated datasets")
+        return str(Path(os.environ["TEST_DATA_DIR"], self.GENERATED[name]))
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """The folders of the two smaller generated datasets, and of one built to be awkward."""
-    root = Path(os.environ["TEST_DATA_DIR"])
     awkward = tmp_path_factory.mktemp("awkward")
     write_awkward_dataset(awkward)
-    return {"tiny": str(root / "sf0.001"), "small": str(root / "sf0.01"), "awkward": str(awkward)}
+    return Datasets(awkward=str(awkward))
 
 
 @pytest.fixture

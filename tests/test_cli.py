@@ -43,6 +43,12 @@ def test_from_monthly_loads_to_the_warehouse(run, profile):
     assert status == 0
     assert ["fact_trips", "table", "3", "10", "0"] in relations
 
+    assert run(f"withdraw yellow WAREHOUSE {profile} --month 2019-02") == (0, [])
+    status, partitions = run(f"compact yellow WAREHOUSE {profile}")
+    assert (status, [partition[-1] for partition in partitions]) == (0, ["1"])
+    status, checks = run("check WAREHOUSE --select dim_vendors")
+    assert (status, [check[-1] for check in checks]) == (0, ["True", "True"])
+
 
 def test_from_converted_files_to_the_warehouse(run, tmp_path):
     status, files = run("convert SOURCE WAREHOUSE --parquet", tmp_path / "parquet")
@@ -77,6 +83,7 @@ def test_prices(run, tmp_path):
         "load green SOURCE WAREHOUSE --month 2019-13",
         "load green --source https://example.org WAREHOUSE --month 2019-01",
         "build WAREHOUSE ZONES",
+        "check WAREHOUSE --select dim_zones",
         "build WAREHOUSE --zones absent.csv",
     ],
 )

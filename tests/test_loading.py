@@ -1,19 +1,28 @@
 """Monthly loads, catching up, conversion, quarantine and corrections."""
 
-import random
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from meterhouse import folders
 from meterhouse.loading import catch_up as catching_up
-from meterhouse.loading.catch_up import catch_up
+from meterhouse.loading.catch_up import catch_up, month_outcomes
 from meterhouse.loading.conversion import convert_to_parquet, output_path
 from meterhouse.loading.corrections import upsert_corrections
 from meterhouse.loading.monthly import APPEND_ONLY, PARTITIONED, MonthlyLoader
 from meterhouse.loading.quarantine import quarantine_bad_lines
-from meterhouse.loading.refresh import reload_good_lines, reload_whole_files
+from meterhouse.loading.refresh import (
+    RefreshError,
+    reload_all_lines,
+    reload_good_lines,
+    reload_whole_files,
+)
+from meterhouse.loading.withdrawal import withdraw
 from meterhouse.services import YELLOW
+from meterhouse.sources.external import lay_tables_over
+from meterhouse.sources.inference import describe_files
 from meterhouse.sources.landing import land_files
 from meterhouse.sources.trip_files import list_trip_files
 from meterhouse.tables import Table, Warehouse
@@ -21,8 +30,12 @@ from tests.builders import (
     PICKUP,
     Stop,
     bag,
+    cut_short,
+    data_files,
     forget_catalog,
+    line,
     local_path,
+    many_trips,
     publish,
     raw_frame,
     stop,
@@ -36,16 +49,6 @@ PROFILES = pytest.mark.parametrize(
 )
 
 
-def cut_short(path):
-    """Cut a gzip file off after its header has become readable."""
-    path.write_bytes(path.read_bytes()[:-200])
-
-
-def many_trips(count):
-    chance = random.Random(3)
-    return [trip(tip_amount=chance.randrange(10**9)) for _ in range(count)]
-
-
 @pytest.fixture
 def source(tmp_path):
     """Three months that repeat, correct and imitate each other's trips, and one bad month."""
@@ -91,11 +94,19 @@ def test_loading_again_in_a_new_session_adds_nothing(warehouse, source, profile)
 
 
 @PROFILES
-def test_a_load_that_stopped_half_committed_is_completed(warehouse, tmp_path, profile, monkeypatch):
+def test_a_load_that_stopped_half_committed_is_completed(
+    warehouse, tmp_path, profile, monkeypatch, configure
+):
+    def move_one_and_stop(_spark, source, target):
+        file = next(local_path(source).rglob("*.parquet"))
+        (local_path(target) / file.parent.name).mkdir()
+        stop(file.rename(local_path(target) / file.parent.name / file.name))
+
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
     publish(tmp_path, "2019-01", [trip(tip_amount=1.0), trip(tip_amount=2.0), trip(tip_amount=2.0)])
-    loader, append = MonthlyLoader(warehouse, str(tmp_path), profile), Table.append
+    loader = MonthlyLoader(warehouse, str(tmp_path), profile)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "append", lambda table, rows: stop(append(table, rows.limit(2))))
+        patch.setattr(folders, "move_data_files", move_one_and_stop)
         loader.load_month(YELLOW, "2019-01")
 
     forget_catalog(warehouse)
@@ -137,7 +148,7 @@ def test_an_unreadable_file_fails_alone(warehouse, tmp_path, lands):
 
 def test_catching_up_skips_finished_months_and_survives_a_stop(spark, source, monkeypatch):
     steady, troubled = (MonthlyLoader(Warehouse.fresh(spark), source) for _ in range(2))
-    expected = bag(catch_up(steady, YELLOW, "2019-01", "2019-06"))
+    expected = bag(month_outcomes(catch_up(steady, YELLOW, "2019-01", "2019-06")))
 
     catch_up(troubled, YELLOW, "2019-01", "2019-02")
     publish(source, "2019-01", [trip(vendorid=4)])
@@ -146,10 +157,137 @@ def test_catching_up_skips_finished_months_and_survives_a_stop(spark, source, mo
         catch_up(troubled, YELLOW, "2019-01", "2019-03")
     forget_catalog(troubled.warehouse)
 
-    assert bag(catch_up(troubled, YELLOW, "2019-01", "2019-06")) == expected
+    assert bag(month_outcomes(catch_up(troubled, YELLOW, "2019-01", "2019-06"))) == expected
     assert bag(troubled.table(YELLOW).read()) == bag(steady.table(YELLOW).read())
 
 
+def test_a_late_file_and_a_mended_one_are_loaded_by_the_next_catch_up(warehouse, tmp_path):
+    loader = MonthlyLoader(warehouse, str(tmp_path))
+    cut_short(publish(tmp_path, "2019-02", many_trips(5000)))
+    publish(tmp_path, "2019-03", [trip()])
+    catch_up(loader, YELLOW, "2019-01", "2019-03")
+
+    publish(tmp_path, "2019-01", [trip(), trip(vendorid=2)])
+    publish(tmp_path, "2019-02", [trip(vendorid=4)])
+    audit = catch_up(loader, YELLOW, "2019-01", "2019-03")
+    assert sorted(bag(audit, "run_number", "month(file_month)", "status", "rows_after")) == [
+        (1, 1, "missing", 0),
+        (1, 2, "failed", 0),
+        (1, 3, "loaded", 1),
+        (2, 1, "loaded", 2),
+        (2, 2, "loaded", 3),
+    ]
+    assert values(month_outcomes(audit), "status") == ["loaded"] * 3
+
+
+def test_a_read_error_that_is_no_damage_is_raised_and_can_be_retried(spark, warehouse, tmp_path):
+    loader, path = MonthlyLoader(warehouse, str(tmp_path)), publish(tmp_path, "2019-01", [trip()])
+    files = list_trip_files(spark, str(tmp_path))
+    away = path.rename(tmp_path / "briefly away")
+    with pytest.raises(Exception, match="FileNotFoundException"):
+        list(folders.first_lines(spark, [str(path)]))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        loader.load_files(YELLOW, files)
+    away.rename(path)
+    assert loader.load_files(YELLOW, files)[0].rows_inserted == 1
+
+
+def test_every_file_job_fails_a_cut_off_file_and_goes_on(spark, warehouse, tmp_path):
+    cut_short(cut := publish(tmp_path, "2019-01", many_trips(5000)))
+    publish(tmp_path, "2019-02", [trip()])
+    files, table = list_trip_files(spark, str(tmp_path)), warehouse.table("trips")
+    reading = APPEND_ONLY.reading(YELLOW)
+
+    reloaded = reload_good_lines(table, files, reading)
+    assert reloaded.rows.count() == 1
+    for verdicts in (
+        reloaded.failed,
+        reload_whole_files(table, YELLOW, files),
+        lay_tables_over(warehouse, YELLOW, files),
+        MonthlyLoader(warehouse, str(tmp_path)).stage_batch(YELLOW, files)[1],
+    ):
+        problems = {file.name: one.problem for file, one in verdicts.items() if one.problem}
+        assert problems == {cut.name: "unreadable content: Unexpected end of input stream"}
+    with pytest.raises(RefreshError, match=cut.name):
+        reload_all_lines(table, files, reading)
+
+    failed = {(cut.name, "failed"): 1}
+    assert bag(quarantine_bad_lines(warehouse, YELLOW, files), "file_name", "reason") == failed
+    columns = describe_files(spark, files)
+    assert bag(columns.where("position IS NULL"), "file_name", "data_type") == failed
+    assert columns.count() == 19
+    assert table.read().count() == warehouse.read("yellow_good_rows").count() == 1
+
+
+@PROFILES
+def test_loading_a_month_opens_only_the_partitions_of_its_dates(warehouse, tmp_path, profile):
+    june = datetime(2019, 6, 2)
+    publish(tmp_path, "2019-01", [trip(), timed(june), trip(pickup_datetime=None)])
+    publish(tmp_path, "2019-06", [timed(june), timed(june, vendorid=2)])
+    loader = MonthlyLoader(warehouse, str(tmp_path), profile)
+    loader.load_month(YELLOW, "2019-01")
+    for file in data_files(loader.table(YELLOW)):
+        if "=2019-06" not in str(file):
+            file.write_text("Spoilt for the test, so that opening it fails.")
+    assert loader.load_month(YELLOW, "2019-06")[6:9] == (3, 1, 4)
+
+
+def test_each_month_keeps_its_batch_until_it_is_loaded_again(warehouse, source):
+    loader = MonthlyLoader(warehouse, source, PARTITIONED)
+    loader.load_months(YELLOW, ["2019-01", "2019-03", "2019-05"])
+    publish(source, "2019-03", [trip()])
+    publish(source, "2019-05", [], header="")
+    assert [load.rows_read for load in loader.load_months(YELLOW, ["2019-03", "2019-05"])] == [1, 0]
+    batches = loader.batch_table(YELLOW).read().where("is_good")
+    assert bag(batches, "right(filename, 6)") == {("01.csv",): 3, ("03.csv",): 1}
+
+
+@PROFILES
+def test_a_withdrawal_leaves_what_loading_without_the_file_would(
+    spark, source, profile, monkeypatch
+):
+    wrong, right = (MonthlyLoader(Warehouse.fresh(spark), source, profile) for _ in range(2))
+    publish(source, "2019-01", [trip(), trip(dropoff_datetime=None), timed(datetime(2010, 1, 1))])
+    wrong.backfill(YELLOW, "2019-01", "2019-05")
+    right.backfill(YELLOW, "2019-02", "2019-05")
+    untouched = {file for file in data_files(wrong.table(YELLOW)) if "=2002" in str(file)}
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "_empty", stop)
+        withdraw(wrong, YELLOW, "2019-01")
+    forget_catalog(wrong.warehouse)
+    for month in ("2019-01", "2019-01", "2019-02", "2019-04"):
+        withdraw(wrong, YELLOW, month)
+        assert bag(wrong.read(YELLOW)) == bag(right.read(YELLOW))
+    assert wrong.table(YELLOW).row_count() == right.table(YELLOW).row_count()
+    assert untouched and untouched < data_files(wrong.table(YELLOW))
+
+
+@pytest.mark.parametrize("lands", [False, True], ids=["by_name", "landed_by_position"])
+def test_quoted_fields_and_crlf_are_an_option(spark, warehouse, tmp_path, lands):
+    def in_quotes(text):
+        return re.sub("^|$", '"', text.replace(",", '","')) + "\r"
+
+    header, flag = in_quotes(",".join(YELLOW.columns())), 'a,"\nb'
+    odd = line(trip(vendorid=2, store_and_fwd_flag='"a,""\nb"'))
+    publish(tmp_path, "2019-01", [in_quotes(line(trip())), "\r", f"{odd}\r"], header=header)
+    publish(tmp_path, "2019-02", [trip(vendorid=4)])
+    publish(tmp_path, "2019-03", ['"too","short"'])
+    profile, landing = (PARTITIONED, str(tmp_path / "landing")) if lands else (APPEND_ONLY, None)
+    loader = MonthlyLoader(warehouse, str(tmp_path), profile, landing, quoted=True)
+
+    loads = loader.backfill(YELLOW, "2019-01", "2019-03")
+    assert [load.problem for load in loads] == [None, None, "bad lines: 1"]
+    columns = "vendorid", "store_and_fwd_flag", "congestion_surcharge"
+    expected = [("1", "N", None), ("2", flag, None), ("4", "N", None)]
+    assert sorted(bag(loader.read(YELLOW), *columns)) == expected
+    if lands:
+        assert sorted(bag(warehouse.read("yellow_tripdata_2019_01_ext"), *columns)) == expected[:2]
+    else:
+        report = convert_to_parquet(spark, str(tmp_path), str(tmp_path / "out"), quoted_fields=True)
+        assert [entry.row_count for entry in report] == [2, 1, None]
+
+
 def test_conversion_redoes_only_what_was_cut_short(spark, tmp_path):
     source, target = str(tmp_path / "csv"), str(tmp_path / "parquet")
     months = [date(2019, month, 1) for month in (1, 2, 3, 4)]
@@ -201,11 +339,12 @@ def test_quarantined_lines_keep_their_numbers_in_a_file_of_many_blocks(
 
 def test_reloads_forget_earlier_rows_and_report_what_they_leave(spark, warehouse, source, caplog):
     table, files = warehouse.table("trips"), list_trip_files(spark, source)
-    assert reload_good_lines(table, files, APPEND_ONLY.reading(YELLOW)).count() == 10
+    assert reload_good_lines(table, files, APPEND_ONLY.reading(YELLOW)).rows.count() == 10
     assert "Set 1 bad yellow lines aside" in caplog.text
 
     verdicts = reload_whole_files(table, YELLOW, files)
-    assert list(verdicts.values()) == [(3, None), (0, "bad lines: 1"), (2, None), (4, None)]
+    outcomes = [(verdict.row_count, verdict.problem) for verdict in verdicts.values()]
+    assert outcomes == [(3, None), (0, "bad lines: 1"), (2, None), (4, None)]
     assert values(table.read(), "vendorid") == [1] * 9
 
 

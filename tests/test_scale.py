@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from meterhouse import folders, tables
+from meterhouse import folders
 from meterhouse.loading.daily_partitions import pickups_between, store_by_pickup_date
 from meterhouse.operators import sizes
 from meterhouse.operators.merge import contested_keys, unseen_rows
@@ -120,8 +120,7 @@ def test_the_search_for_the_next_event_splits_a_hot_second(hot_rows):
     assert "skew=true" in plan_of(followed)
 
 
-def test_a_hot_partition_is_written_by_several_tasks(warehouse, hot_rows, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", 0)
+def test_a_hot_partition_is_written_by_several_tasks(warehouse, hot_rows):
     dated = hot_rows.selectExpr("*", "to_date(pickup_datetime) AS day")
     table = warehouse.table("dated", partition_by=["day"])
     table.ensure(dated.schema)

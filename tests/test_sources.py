@@ -11,6 +11,7 @@ from functools import partial
 
 import pytest
 
+from meterhouse import folders
 from meterhouse.reports.products import avg_price_by_brand
 from meterhouse.services import GREEN, TEXT_ID_TYPES, YELLOW
 from meterhouse.session import small_frame
@@ -19,11 +20,11 @@ from meterhouse.sources.archive import restore_files
 from meterhouse.sources.external import query_in_place
 from meterhouse.sources.inference import infer_columns
 from meterhouse.sources.landing import land_files, readable_path
-from meterhouse.sources.lookups import load_zone_lookup, read_lookup_csv
+from meterhouse.sources.lookups import load_zone_lookup, read_lookup_csv, write_lookup_csv
 from meterhouse.sources.parquet import scan_parquet_by_name
 from meterhouse.sources.trip_files import list_trip_files
 from meterhouse.sources.typed_csv import CsvReading, checked_rows, file_verdicts
-from tests.builders import bag, line, local_path, publish, trip
+from tests.builders import TRICKY_BODIES, bag, line, local_path, publish, trip
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
 FILES = "service string, file_name string, header_line string"
@@ -56,7 +57,7 @@ def test_landing_is_exact_repeatable_and_leaves_nothing_of_a_failure(spark, tmp_
     for _ in range(2):
         wanted = [(YELLOW, month) for month in (FEBRUARY, MARCH, JANUARY)]
         report = land_files(spark, str(source), str(landing), wanted)
-        assert [entry[3:] for entry in report] == [
+        assert [entry[3:6] for entry in report] == [
             ("failed", None, None),
             ("missing", None, None),
             ("landed", len(text), 4),
@@ -73,12 +74,33 @@ def test_fetching_from_the_web(tmp_path, monkeypatch, code, status):
         return io.BytesIO(gzip.compress(b"head\nno line end"))
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
+    monkeypatch.setattr(transfer, "RETRY_PAUSES_SECONDS", (0, 0))
     outcome = transfer.fetch_unpacked("https://example.org/a.csv.gz", str(tmp_path / "a.csv"))
     assert outcome["status"] == status
     assert outcome.get("line_count") == (2 if code == 200 else None)
     assert len(list(tmp_path.iterdir())) == (code == 200)
 
 
+def test_a_passing_error_of_the_publisher_is_retried(tmp_path, monkeypatch):
+    errors = [urllib.error.HTTPError("", 503, "made up for the test", None, None)]
+
+    def answer(address, timeout):
+        if errors:
+            raise errors.pop()
+        return io.BytesIO(gzip.compress(b"head\n"))
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    monkeypatch.setattr(transfer, "RETRY_PAUSES_SECONDS", (0,))
+    outcome = transfer.fetch_unpacked("https://example.org/a.csv.gz", str(tmp_path / "a.csv"))
+    assert outcome["status"] == "landed"
+
+
+def test_a_header_is_never_cut_short(spark, tmp_path):
+    publish(tmp_path, JANUARY, [], header="x" * (folders.MAX_FIRST_LINE_BYTES + 1))
+    with pytest.raises(ValueError, match="first line"):
+        list_trip_files(spark, str(tmp_path))
+
+
 def test_a_download_lasts_for_its_block(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(transfer, "WEB_SCHEMES", ("file://",))
     original = tmp_path / "zones.csv"
@@ -95,11 +117,11 @@ def test_a_large_packed_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatc
     files, reading = list_trip_files(spark, str(tmp_path)), CsvReading(YELLOW, TEXT_ID_TYPES)
     rows = checked_rows(spark, files, reading)
     assert max(bag(rows, "spark_partition_id()").values()) < 10000
-    assert list(file_verdicts(rows, files, reading).values()) == [(20000, None)]
+    assert list(file_verdicts(rows, files, reading).values()) == [(20000, None, 18)]
 
 
 def test_external_tables_bind_by_position_and_leave_the_files_alone(spark, warehouse, tmp_path):
-    long_line = line(trip(passenger_count="2.0")) + ",more" * 30000
+    long_line = line(trip(passenger_count="2.0")) + ",x" * 1_100_000
     publish(tmp_path, JANUARY, [long_line], header="any,header")
     publish(tmp_path, FEBRUARY, [trip(), "1,2"])
     landing = tmp_path / "landing"
@@ -161,6 +183,13 @@ def test_lookup_text_is_kept_exactly(spark, warehouse, tmp_path):
     assert set(bag(read_lookup_csv(spark, str(path)))) == expected
 
 
+def test_a_lookup_is_written_with_all_text_quoted(spark, tmp_path):
+    rows = small_frame(spark, [(1, 'The "Old"', "", None)], "id int, a string, b string, c string")
+    write_lookup_csv(rows, str(tmp_path / "zones"))
+    (file,) = (tmp_path / "zones").glob("part-*")
+    assert file.read_text() == '"id","a","b","c"\n1,"The ""Old""","",\n'
+
+
 def feed(spark, folder, keys, *bodies):
     for number, body in enumerate(bodies):
         (folder / f"{number}.json").write_text(body)
@@ -178,6 +207,13 @@ def test_kept_keys_tell_absent_from_null_and_spell_numbers_plainly(spark, tmp_pa
     assert "{'not_json': 1}" in caplog.text
 
 
+def test_the_last_of_a_repeated_key_counts_and_no_body_can_fake_its_end(spark, tmp_path):
+    parsed = feed(spark, tmp_path, ["brand", "price"], *TRICKY_BODIES)
+    assert bag(parsed, "problem") == {(None,): 3, ("not_json",): 2}
+    kept = bag(products.keep_keys(parsed, ["brand", "price"]), "brand", "price")
+    assert set(kept) == {("A", "1"), ("last", "2"), ('{"z":1,"a":2}', "3")}
+
+
 def test_a_feed_without_any_usable_response_is_reported(spark, tmp_path, caplog):
     parsed = feed(spark, tmp_path, products.PRODUCT_KEYS, json.dumps({"message": "closed"}))
     assert products.extract_products(parsed, products.typed_products).isEmpty()
@@ -187,9 +223,11 @@ def test_a_feed_without_any_usable_response_is_reported(spark, tmp_path, caplog)
 def test_average_prices_are_exact(spark):
     prices = [("up", "1.005"), ("down", "-1"), ("down", "-1.01"), ("vast", "1" + "0" * 30)]
     prices += [(None, "3"), (None, "1e3"), (None, "N/A"), ("none", None)]
+    prices += [("cancelled", "9" * 50 + ".01"), ("cancelled", "-" + "9" * 50)]
+    prices += [("just below", ".004" + "9" * 40), ("just below", "0.005")]
     averages = avg_price_by_brand(small_frame(spark, prices, "brand string, price string"))
     expected = {"up": 1.01, "down": -1.01, "vast": 1e30, None: 3, "none": None}
-    assert dict(averages.collect()) == expected
+    assert dict(averages.collect()) == expected | {"cancelled": 0.01, "just below": 0}
 
 
 def test_the_price_report_names_a_key_that_was_not_kept(spark):

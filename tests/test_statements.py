@@ -43,8 +43,12 @@ def results(request, spark, datasets):
         for test in request.session.items
         if test.module is request.module
     ]
+
+    def run(name, dataset):
+        return JOBS[name](spark, datasets[dataset])
+
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {case: pool.submit(JOBS[case[0]], spark, datasets[case[1]]) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

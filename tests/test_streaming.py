@@ -13,12 +13,24 @@ from meterhouse.loading.monthly import MonthlyLoader
 from meterhouse.plans import inputs
 from meterhouse.plans.statements import statement
 from meterhouse.services import SERVICES, YELLOW, stack_services
+from meterhouse.session import small_frame
 from meterhouse.sources.dataset import SCHEMAS
 from meterhouse.streaming import aggregates, trips
+from meterhouse.streaming.catalog import ProductCatalog
 from meterhouse.streaming.files import watch_trip_files
 from meterhouse.streaming.running import replay_table
 from meterhouse.warehouse.incremental import IncrementalFacts
-from tests.builders import Stop, bag, forget_catalog, publish, trip, values
+from tests.builders import (
+    PICKUP,
+    TRICKY_BODIES,
+    Stop,
+    bag,
+    data_files,
+    forget_catalog,
+    publish,
+    trip,
+    values,
+)
 from tests.comparing import assert_same_table, run_sql
 
 STREAMED_TABLES = ("green_tripdata", "yellow_tripdata", "product_responses")
@@ -53,10 +65,10 @@ STREAMS = {
         lambda warehouse: warehouse.read("borough_demand").drop("month"),
     ),
     "stream_product_catalog": (
-        lambda warehouse, streams, _: aggregates.track_product_catalog(
-            warehouse, streams["product_responses"]
+        lambda warehouse, streams, _: ProductCatalog(warehouse, min_batches=2).track(
+            streams["product_responses"]
         ),
-        lambda warehouse: warehouse.read("product_catalog").drop("bucket"),
+        lambda warehouse: ProductCatalog(warehouse).read(),
     ),
 }
 
@@ -106,6 +118,27 @@ def test_a_stream_resumes_without_losing_or_doubling(
     assert_same_table(read(warehouse), run_sql(data_dir, statement(name)))
 
 
+def test_a_catalog_batch_rewrites_nothing_until_the_changes_are_settled(spark, warehouse, tmp_path):
+    catalog, schema = ProductCatalog(warehouse, min_batches=2), SCHEMAS["product_responses"]
+
+    def deliver(response_id, *bodies):
+        responses = [(response_id, PICKUP, 200, body) for body in bodies]
+        small_frame(spark, responses, schema).write.parquet(str(tmp_path), "append")
+        catalog.track(spark.readStream.schema(schema).parquet(str(tmp_path))).awaitTermination()
+
+    deliver(5, *TRICKY_BODIES)
+    deliver(6, '{"products": [{"id": 1, "price": 6}]}')
+    settled = data_files(catalog.settled)
+    assert settled and not data_files(catalog.changes)
+    deliver(4, '{"products": [{"id": 1, "price": 4}]}')
+    assert data_files(catalog.settled) == settled
+    assert set(bag(catalog.read().drop("fetched_at"))) == {
+        (1, "N/A", 6, 3),
+        (2, "last", 2, 1),
+        (3, None, 3, 1),
+    }
+
+
 def test_watched_files_load_once_in_order_of_arrival(warehouse, tmp_path, monkeypatch):
     loader, clock = MonthlyLoader(warehouse, str(tmp_path / "watched folder")), count(10**9, 10**7)
 

@@ -5,11 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from meterhouse import folders
-from meterhouse.operators.merge import MergeAudit, insert_new_rows, replace_by_key
+from meterhouse import folders, session
+from meterhouse.loading.compaction import compact
+from meterhouse.operators.merge import MergeAudit, insert_new_rows, upsert
 from meterhouse.session import size_shuffles, small_frame, tune
+from meterhouse.sources.dataset import Dataset
 from meterhouse.tables import Table
-from tests.builders import Stop, bag, forget_catalog, local_path, values
+from tests.builders import Stop, bag, data_files, forget_catalog, local_path, stop, values
 
 SCHEMA = "id int, note string, day date"
 MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
@@ -27,6 +29,39 @@ def test_replacing_changes_rows_and_columns(spark, warehouse, table):
     assert bag(warehouse.table("notes").replace(spark.range(2))) == {(0,): 1, (1,): 1}
 
 
+def failing_rows(spark):
+    return spark.range(9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('No')) AS id")
+
+
+def test_a_replace_that_fails_while_writing_leaves_the_old_rows(spark, warehouse, table):
+    files = data_files(table)
+    with pytest.raises(Exception, match="USER_RAISED"):
+        warehouse.table("notes").replace(failing_rows(spark))
+    assert set(bag(table.read())) == set(ROWS)
+    forget_catalog(warehouse)
+    assert set(bag(table.read())) == set(ROWS)
+    assert set(local_path(warehouse.folder).rglob("*.parquet")) == files
+
+
+def test_a_replace_that_stops_before_its_switch_leaves_the_old_rows(warehouse, table, monkeypatch):
+    for expected in (ROWS, ROWS[1:3]):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(Table, "unregister", stop)
+            table.replace(table.read().limit(1))
+        forget_catalog(warehouse)
+        assert (set(bag(table.read())), table.row_count()) == (set(expected), len(expected))
+        table.replace(table.read().where("id > 1"))
+
+
+def test_a_first_replace_that_fails_leaves_no_table(spark, warehouse):
+    table = warehouse.table("never")
+    with pytest.raises(Exception, match="USER_RAISED"):
+        table.replace(failing_rows(spark))
+    assert not table.exists()
+    table.ensure(spark.range(1).schema)
+    assert table.row_count() == 0
+
+
 def test_ensuring_keeps_the_rows_of_an_earlier_session(spark, warehouse, table):
     schema = table.read().schema
     forget_catalog(warehouse)
@@ -73,10 +108,47 @@ def test_inserting_new_rows_keeps_their_repeats_and_treats_nulls_as_equal(spark,
     assert values(table.read(), "note") == ["a", "b", "c", "d", "new", "new"]
 
 
+def test_a_half_committed_merge_is_completed(spark, warehouse, table, monkeypatch):
+    def move_one_and_stop(_spark, source, target):
+        file = next(local_path(source).rglob("*.parquet"))
+        stop(file.rename(local_path(target) / file.relative_to(local_path(source))))
+
+    batch = small_frame(spark, [(4, "new", MONDAY), (4, "new", TUESDAY)], SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(folders, "move_data_files", move_one_and_stop)
+        insert_new_rows(table, batch, ["id"])
+    forget_catalog(warehouse)
+    assert insert_new_rows(table, batch, ["id"]) == MergeAudit(6, 0, 6)
+    assert values(table.read().where("id = 4"), "day") == [MONDAY, TUESDAY]
+
+
+def test_an_upsert_of_new_and_unchanged_rows_rewrites_no_file(spark, table):
+    files = data_files(table)
+    upsert(table, small_frame(spark, [*ROWS, (5, "e", MONDAY)], SCHEMA), ["id"])
+    assert values(table.read(), "note") == ["a", "b", "c", "d", "e"]
+    assert files < data_files(table)
+
+
+def test_compaction_merges_only_crowded_partitions_and_survives_a_stop(spark, table, monkeypatch):
+    for _ in range(2):
+        table.append(small_frame(spark, [ROWS[0], ROWS[3]], SCHEMA))
+    rows, tuesday = bag(table.read()), {f for f in data_files(table) if str(TUESDAY) in str(f)}
+    assert values(compact(table, target_bytes=1), "files_after") == [1, 3, 3]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "_overwrite", stop)
+        compact(table)
+    table.append(small_frame(spark, [ROWS[3]], SCHEMA))
+
+    report = bag(compact(table), "day", "files_before", "files_after")
+    assert set(report) == {(MONDAY, 1, 1), (TUESDAY, 1, 1), (None, 2, 1)}
+    assert bag(table.read()) == {**rows, ROWS[3]: 4}
+    assert tuesday < data_files(table) and len(data_files(table)) == 3
+
+
 def test_an_upsert_leaves_other_partitions_unwritten(spark, table):
     untouched = local_path(table.location) / f"day={TUESDAY}"
     files = set(untouched.iterdir())
-    replace_by_key(table, small_frame(spark, [(1, "A", MONDAY), (None, "D", None)], SCHEMA), ["id"])
+    upsert(table, small_frame(spark, [(1, "A", MONDAY), (None, "D", None)], SCHEMA), ["id"])
     assert values(table.read(), "note") == ["A", "D", "b", "c"]
     assert set(untouched.iterdir()) == files
 
@@ -88,11 +160,11 @@ def test_a_stop_in_the_middle_of_an_upsert_loses_no_row(spark, warehouse, table,
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "_insert", lose_partition_and_stop)
-        replace_by_key(table, small_frame(spark, [(1, "A", MONDAY)], SCHEMA), ["id"])
+        patch.setattr(Table, "_overwrite", lose_partition_and_stop)
+        upsert(table, small_frame(spark, [(1, "A", MONDAY)], SCHEMA), ["id"])
 
     forget_catalog(warehouse)
-    replace_by_key(table, small_frame(spark, [(5, "e", MONDAY)], SCHEMA), ["id"])
+    upsert(table, small_frame(spark, [(5, "e", MONDAY)], SCHEMA), ["id"])
     assert values(table.read(), "note") == ["A", "b", "c", "d", "e"]
 
 
@@ -110,15 +182,29 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_tuning_respects_what_a_session_has_chosen(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    assert tune(session).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
-    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
-
-
-def test_shuffles_are_sized_once_and_by_the_input(spark):
-    session = spark.newSession()
-    session.conf.unset("spark.sql.shuffle.partitions")
-    for size in (1 << 40, 1):
-        size_shuffles(session, lambda size=size: size)
-        assert session.conf.get("spark.sql.shuffle.partitions") == "16384"
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    assert tune(other).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    assert other.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
+def test_shuffles_are_sized_for_each_job_unless_the_session_has_chosen(spark):
+    settings = (other := spark.newSession()).conf
+    settings.unset(session.SHUFFLE_PARTITIONS)
+    cores = spark.sparkContext.defaultParallelism
+    for size, partitions in ((1, cores), (1 << 40, 16384), (1, cores)):
+        size_shuffles(other, lambda size=size: size)
+        assert settings.get(session.SHUFFLE_PARTITIONS) == str(partitions)
+    settings.set(session.SHUFFLE_PARTITIONS, 777)
+    size_shuffles(other, lambda: 1 << 40)
+    assert settings.get(session.SHUFFLE_PARTITIONS) == "777"
+
+
+def test_shuffles_follow_the_tables_that_a_job_reads(spark, datasets, monkeypatch):
+    monkeypatch.setattr(session, "PARQUET_BYTES_PER_SHUFFLE_PARTITION", 1)
+    data = Dataset(spark.newSession(), datasets["awkward"])
+    data.spark.conf.unset(session.SHUFFLE_PARTITIONS)
+    for name in ("trip_file_lines", "product_responses"):
+        size = local_path(data.path(name)).stat().st_size
+        data.read("taxi_zone_lookup")
+        assert data.spark.conf.get(session.SHUFFLE_PARTITIONS) == str(size)

@@ -11,14 +11,15 @@ from meterhouse.quality import checks
 from meterhouse.quality.screening import Limits, screen_trips
 from meterhouse.services import GREEN, YELLOW
 from meterhouse.session import small_frame
-from meterhouse.tables import Table
 from meterhouse.warehouse import models, stored_revenue
-from meterhouse.warehouse.build import INPUTS, WarehouseBuild, selection
+from meterhouse.warehouse.build import WarehouseBuild
 from meterhouse.warehouse.incremental import IncrementalFacts
+from meterhouse.warehouse.published import INPUTS, check_warehouse, selection
 from meterhouse.warehouse.staging import stage_services, stage_trips
 from tests.builders import (
     Stop,
     bag,
+    data_files,
     fact_frame,
     forget_catalog,
     local_path,
@@ -138,6 +139,29 @@ def test_a_model_can_be_checked_without_the_dimension_it_points_to(build):
     assert [result.check_name for result in unchecked] == ["relationships"] * 2
 
 
+def test_checks_alone_see_the_stored_rows_and_write_nothing(build):
+    def change_times():
+        return {path: path.stat().st_mtime_ns for path in local_path(warehouse.folder).rglob("*")}
+
+    warehouse, facts = build.warehouse, build.warehouse.table("fact_trips")
+    with pytest.raises(ValueError, match="stg_green_tripdata has not been built"):
+        check_warehouse(warehouse, "stg_green_tripdata")
+    replace(build, target="dev").run()
+    facts.append(facts.read())
+    forget_catalog(warehouse)
+    before = change_times()
+
+    results = check_warehouse(warehouse)
+    assert len(results) == 14
+    failures = {result[1:4] for result in results if not result.passed}
+    assert failures == {("trip_id", "unique", 1), ("dropoff_location_id", "relationships", 2)}
+    of_facts = {result for result in results if result.model == "fact_trips"}
+    assert set(check_warehouse(warehouse, "fact_trips")) == of_facts
+    assert check_warehouse(warehouse, "stg_green_tripdata") == []
+    assert warehouse.read("stg_yellow_tripdata").count() == 1
+    assert before == change_times()
+
+
 def test_a_retry_builds_only_what_is_left(build, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(models, "fact_trips", stop)
@@ -161,11 +185,11 @@ def test_merging_deliveries_gives_the_same_after_a_stop(spark, warehouse, monkey
         trip(file_month=MARCH, pickup_datetime=None),
     ]
     staged = stage_services(raw_frames(spark, deliveries), keep=["file_month"])
-    facts, rewrite = IncrementalFacts(warehouse, period), Table.rewrite_partitions
+    facts, upsert = IncrementalFacts(warehouse, period), IncrementalFacts.upsert
 
     facts.merge_deliveries(staged.where(staged.file_month == JANUARY))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "rewrite_partitions", lambda *arguments: stop(rewrite(*arguments)))
+        patch.setattr(IncrementalFacts, "upsert", lambda *arguments: stop(upsert(*arguments)))
         facts.merge_deliveries(staged.where(staged.file_month <= FEBRUARY))
     for _ in range(2):
         report = facts.merge_deliveries(staged)
@@ -177,6 +201,20 @@ def test_merging_deliveries_gives_the_same_after_a_stop(spark, warehouse, monkey
         assert bag(facts.read()) == bag(models.fact_trips(staged))
 
 
+def test_only_a_trip_that_changes_has_its_partition_rewritten(spark, warehouse):
+    def upsert(*trips):
+        facts.upsert(stage_services(raw_frames(spark, trips)))
+        return data_files(facts.table)
+
+    facts, february = IncrementalFacts(warehouse), timed(datetime(2019, 2, 2))
+    first = upsert(trip(), february)
+    second = upsert(trip(), trip(tip_amount=9.0), trip(vendorid=2), february)
+    assert first < second
+    rewritten = second - upsert(trip(), february | {"tip_amount": 0.0})
+    assert [file.parent.name for file in rewritten] == ["pickup_month=2019-02-01"]
+    assert values(facts.read(), "tip_amount") == [0, 1, 1]
+
+
 def test_a_refresh_writes_only_the_touched_slices(spark, warehouse):
     zones, february = zone_frame(spark), timed(datetime(2019, 2, 1))
     before = [trip(), february]
