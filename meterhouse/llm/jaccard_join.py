@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.shingles import neighbourhoods, screened_sets
 from meterhouse.llm.support.arrays import bounds_of, flat_lists, list_array
+from meterhouse.llm.support.components import smallest_reachable
 from meterhouse.llm.support.rows import keep_rows
-from meterhouse.llm.support.steps import Store, scratch_steps, stored
+from meterhouse.llm.support.steps import Store, broadcast_if_tiny, scratch_steps, stored
 from meterhouse.llm.support.tasks import Columns, map_groups
 from meterhouse.llm.voronoi import PIVOTS, WORTHWHILE_SHARE, Region
-from meterhouse.operators.components import connected_components
 
 # What a set costs a task beyond its shingles, so that a block also bounds the number of sets.
 SET_OVERHEAD = 128
@@ -57,13 +57,12 @@ def find_near_copies(
             node = F.min("row_key.doc_id").alias("node")
             sets = store(by_set.agg(node, F.first("shingles").alias("shingles")))
 
-        members = neighbourhoods(sets, least, store).join(sets["node", "shingles"], "node")
+        dealt = broadcast_if_tiny(neighbourhoods(sets, least, store))
+        members = sets["node", "shingles"].join(dealt, "node")
         links = _join_regions(members, least, block_shingles, store)
         copies = rows.join(sets["digest", "node"], "digest").selectExpr("doc_id AS a", "node AS b")
-        labels = store(connected_components(reduce(DataFrame.union, links, copies)))
-        smallest = store(labels.groupBy("component").agg(F.min("node").alias("component_id")))
-        named = labels.join(smallest, "component")
-        components = stored(named.select(F.col("node").alias("doc_id"), "component_id"))
+        named = smallest_reachable(reduce(DataFrame.union, links, copies), store)
+        components = stored(named.toDF("doc_id", "component_id"))
 
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
     return rows.join(components, "doc_id", "left")["doc_id", "n_shingles", component_id, "row_key"]
@@ -92,8 +91,8 @@ def _join_regions(
     for round_number in count():
         members = store(members)
         regions = store(_survey(members, block))
-        surveyed = members.drop("stray_limit").join(regions, "region")
-        yield _join_blocks(surveyed.where("NOT needs_pivots"), similarity, block)
+        surveyed = members.drop("stray_limit").join(broadcast_if_tiny(regions), "region")
+        yield store(_join_blocks(surveyed.where("NOT needs_pivots"), similarity, block))
         if regions.where("needs_pivots").isEmpty():
             return
         placed = store(_place(surveyed.where("needs_pivots"), similarity, block, round_number))
@@ -197,7 +196,7 @@ def _divide(placed: DataFrame, round_number: int, store: Store) -> DataFrame:
     cell = F.explode(F.when(divided, F.col("cells")).otherwise(F.array(F.lit(-1).cast("long"))))
     limit = F.when(divided, float("inf")).otherwise(SHRUNK_SHARE * F.col("stray_weight"))
     return (
-        placed.join(verdicts, "region")
+        placed.join(broadcast_if_tiny(verdicts), "region")
         .withColumn("cell", cell)
         .withColumn("region", F.xxhash64("region", "cell", F.lit(round_number)))
         .select("region", "node", "shingles", "label", "weight", limit.alias("stray_limit"))

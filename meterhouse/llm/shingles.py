@@ -23,7 +23,7 @@ from meterhouse.llm.support.arrays import (
 )
 from meterhouse.llm.support.rows import doc_id, row_key
 from meterhouse.llm.support.sightings import look_locally, seen_elsewhere
-from meterhouse.llm.support.steps import Store
+from meterhouse.llm.support.steps import Store, broadcast_if_tiny
 from meterhouse.llm.support.tasks import Columns, map_chunks
 from meterhouse.llm.support.words import Words, mix, window_hashes
 
@@ -60,7 +60,7 @@ def screened_sets(docs: DataFrame, width: int, similarity: Fraction, store: Stor
     sightings = map_chunks(texts.select("doc_id", "text").dropna(), prefixes, schema)
     shared = seen_elsewhere(sightings, "route").groupBy("doc_id").agg(F.count("*").alias("shared"))
     sets = map_chunks(
-        texts.join(store(shared), "doc_id", "left"),
+        texts.join(broadcast_if_tiny(store(shared)), "doc_id", "left"),
         partial(_sets_that_pass, width, similarity),
         "row_key struct<doc_id:long, version:int>, n_shingles long, digest binary, "
         "shingles array<long>",
@@ -93,7 +93,8 @@ def neighbourhoods(sets: DataFrame, similarity: Fraction, store: Store) -> DataF
     # A member needs a partner, and a large enough overlap even with the smallest one.
     sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
     suffices = F.col("overlap") * (top + bottom) >= (F.col("size") + F.col("smallest")) * top
-    return members.join(store(sizes.where("n > 1")), "region").where(suffices)["region", "node"]
+    partnered = members.join(broadcast_if_tiny(store(sizes.where("n > 1"))), "region")
+    return store(partnered.where(suffices)["region", "node"])
 
 
 def _times(counts: np.ndarray, share: Fraction) -> np.ndarray:

@@ -5,12 +5,16 @@ from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse import folders
+from meterhouse.operators.sizes import estimated_bytes
 
 Store = Callable[[DataFrame], DataFrame]
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Ids take some ten times as much room in a hash table as in a file.
+MAX_BROADCAST_BYTES = 4 << 20
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -35,3 +39,8 @@ def scratch_steps(spark: SparkSession, label: str) -> Iterator[Store]:
     with folders.scratch_folder(spark, label) as folder:
         numbers = count()
         yield lambda rows: stored(rows, f"{folder}/{next(numbers)}")
+
+
+def broadcast_if_tiny(step: DataFrame) -> DataFrame:
+    """Mark a stored table of ids for broadcast if its files are small; else it is shuffled."""
+    return F.broadcast(step) if estimated_bytes(step) <= MAX_BROADCAST_BYTES else step

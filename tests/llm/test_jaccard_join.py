@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import chain, combinations
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,10 @@ import pytest
 from meterhouse.llm import jaccard_join
 from meterhouse.llm.jaccard_join import drop_near_copies, find_near_copies
 from meterhouse.llm.shingles import shingle_sets
+from meterhouse.llm.support import components, steps
 from meterhouse.llm.support.arrays import bounds_of
 from meterhouse.llm.voronoi import Region
+from meterhouse.session import small_frame
 from tests.builders import bag
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, long_text, words
 
@@ -109,6 +111,15 @@ def test_tight_groups_cost_few_comparisons(monkeypatch):
     assert sum(compared) < 40 * len(sets)
 
 
+def test_links_lead_to_the_smallest_node_along_chains_and_through_stars(spark):
+    links = [*pairwise(random.Random(1).sample(range(60), 60)), *pairwise(range(100, 140))]
+    links += [(999, leaf) for leaf in range(500, 600)] + [(7, 7), (1000, 1000)]
+    with steps.scratch_steps(spark, "test") as store:
+        found = components.smallest_reachable(small_frame(spark, links, "a long, b long"), store)
+        named = smallest_reachable(links).items()
+        assert bag(found) == {(node, smallest): 1 for node, smallest in named if smallest < node}
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """Copies, chains, a loose family, a common passage, cuts at the threshold and odd rows."""
@@ -127,7 +138,11 @@ def corpus():
     return [*enumerate(map(" ".join, texts)), (None, " ".join(origin)), *ODD_ROWS]
 
 
-def test_components_are_those_of_all_pairs(spark, corpus):
+def test_components_are_those_of_all_pairs_also_without_broadcasts(
+    spark, corpus, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", -1)
     found = find_near_copies(cluttered(documents(spark, corpus)))
     assert bag(found.drop("row_key")) == components_by_brute_force(corpus)
 
