@@ -171,7 +171,7 @@ def _requests():
 def _responses():
     products = [
         {"id": 1, "brand": "Åke", "price": 1.005, "tags": ["a", "a"], "stock": 3},
-        {"id": 1, "brand": "Åke", "price": "2.50", "tags": []},
+        {"id": 1, "brand": "A\u030ake", "price": "2.50", "tags": []},
         {"id": 2, "price": 10, "bundle": {"brand": "Inner", "price": 99}, "Brand": "Other"},
         {"id": 3, "brand": None, "price": None, "title": 5, "tags": ["a", 1], "stock": 1.5},
         {"id": "4", "brand": "N/A", "price": "on request", "category": {"z": 1, "a": [True]}},

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,15 @@ from meterhouse.session import start_session
 from meterhouse.tables import Warehouse
 from tests.awkward_dataset import write_awkward_dataset
 
+# The tests are thousands of tiny jobs: too short to repay optimised code, and full of small files,
+# for each of which Hadoop starts a process.
+SHORT_JOB_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -23,6 +33,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_OPTIONS),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.log.level": "ERROR",

@@ -216,7 +216,8 @@ def test_flows_between_boroughs_share_out_their_origin(spark):
 
 
 def test_routes_that_tie_are_ranked_by_their_zone_ids(spark):
-    rides = [trip(pulocationid=zone) for zone in (12, 3, 1, 99)] + [trip(pulocationid=12, vendorid=2)]
+    rides = [trip(pulocationid=zone) for zone in (12, 3, 1, 99)]
+    rides.append(trip(pulocationid=12, vendorid=2))
     top = demand.top_routes_per_month(fact_frame(spark, rides), zone_frame(spark), count=2)
     assert bag(top.drop("service_type", "pickup_month")) == once_each(
         (1, 12, 23, ' / The "Old", Gate ', "Süd / ", 2), (2, 1, 23, "North / Quay", "Süd / ", 1)
