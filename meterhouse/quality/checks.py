@@ -1,18 +1,19 @@
 """Data checks, declared per model and column.
 
 However many checks there are, each model is scanned once. Every check picks its suspect values
-from that scan, and a single aggregation counts them all.
+from that scan, and only those of uniqueness are shuffled one by one.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.quoting import literal, quoted
+from meterhouse.functions.quoting import array_of, literal, quoted
 from meterhouse.operators.relational import union_all
 from meterhouse.operators.sizes import broadcast_if_small
 from meterhouse.session import small_frame
@@ -140,25 +141,51 @@ def quality_report(models: Models, checks: Sequence[Check]) -> DataFrame:
 
 
 def _count_offenders(models: Models, checks: Mapping[int, Check]) -> DataFrame:
-    counted = _suspects(models, checks).groupBy("check", "value").agg(F.expr("count(*) n_records"))
+    counted = union_all(_count_suspects(models[model], its) for model, its in _by_model(checks))
     too_many = counted.join(_described(models, checks), "check").where("n_records > allowed_rows")
     return _without_parents(too_many, models, checks)
 
 
-def _suspects(models: Models, checks: Mapping[int, Check], shown: Sequence[str] = ()) -> DataFrame:
+def _count_suspects(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """Count the rows of each ``check`` and suspect ``value`` in one scan of a model.
+
+    Only uniqueness needs to shuffle every value. All other checks share one copy of each row,
+    whose few combinations of suspect values are counted before they are told apart.
+    """
+    together = [number for number, check in checks.items() if not check.allowed_rows]
+    groups = [together, *([number] for number in checks if number not in together)]
+    copies = ", ".join(
+        f"{place}, array({', '.join(_suspect_value_sql(checks[number]) for number in group)})"
+        for place, group in enumerate(groups)
+    )
+    stacked = rows.selectExpr(f"stack({len(groups)}, {copies}) AS (place, suspects)")
+    counted = stacked.groupBy("place", "suspects").count().where("place = 0 OR count > 1")
+    numbers = f"array({', '.join(array_of(map(str, group)) for group in groups)})[place]"
+    apart = counted.selectExpr("count", f"inline(arrays_zip({numbers}, suspects)) (check, value)")
+    suspects = apart.where("value IS NOT NULL").groupBy("check", "value")
+    return suspects.agg(F.expr("sum(count) AS n_records"))
+
+
+def _suspects(models: Models, checks: Mapping[int, Check], shown: Sequence[str]) -> DataFrame:
     """Give each row one copy per ``check`` that suspects it, with the checked ``value``."""
 
-    def of_model(model: str) -> DataFrame:
-        values = [
-            f"if({check.suspect_sql()}, coalesce(CAST({quoted(check.column)} AS string), ''), NULL)"
-            f" AS `{number}`"
-            for number, check in checks.items()
-            if check.model == model
-        ]
+    def of_model(model: str, its_checks: Mapping[int, Check]) -> DataFrame:
+        values = (f"{_suspect_value_sql(check)} AS `{n}`" for n, check in its_checks.items())
         wide = models[model].selectExpr(*shown, *values)
         return wide.unpivot(list(shown), None, "check", "value").where("value IS NOT NULL")
 
-    return union_all(map(of_model, dict.fromkeys(check.model for check in checks.values())))
+    return union_all(starmap(of_model, _by_model(checks)))
+
+
+def _suspect_value_sql(check: Check) -> str:
+    return f"if({check.suspect_sql()}, coalesce(CAST({quoted(check.column)} AS string), ''), NULL)"
+
+
+def _by_model(checks: Mapping[int, Check]) -> list[tuple[str, dict[int, Check]]]:
+    return [
+        (model, {number: check for number, check in checks.items() if check.model == model})
+        for model in dict.fromkeys(check.model for check in checks.values())
+    ]
 
 
 def _without_parents(suspects: DataFrame, models: Models, checks: Mapping[int, Check]) -> DataFrame:
