@@ -43,10 +43,10 @@ class ChainCrf:
             score = log_odds @ (labels - 0.5) + (model.transitions * observed_pairs).sum()
             error = (marginals - labels) * (1 - (log_odds / MAX_LOG_ODDS) ** 2)
             errors = np.array([np.roll(error * follows, -1), error, np.roll(error, 1) * follows])
-            gradient = [(errors @ features).ravel(), [error.sum()], (pairs - observed_pairs).ravel()]
+            gradient = errors @ features, error.sum(), pairs - observed_pairs
             return (
                 log_partition - score + penalty * (flat @ flat) / 2,
-                np.concatenate(gradient) + penalty * flat,
+                np.concatenate(gradient, axis=None) + penalty * flat,
             )
 
         return cls._of(minimise(objective, np.zeros(3 * features.shape[1] + 5)))

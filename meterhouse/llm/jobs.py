@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse import folders
 from meterhouse.llm import bpe, packing, sharding, top_k
 from meterhouse.llm.exact_dedup import find_exact_copies
 from meterhouse.llm.jaccard_join import find_near_copies
@@ -18,7 +19,7 @@ from meterhouse.llm.quality import QualityModel, fit_quality_model, score_qualit
 from meterhouse.llm.substring_dedup import remove_repeated_passages
 from meterhouse.llm.support.steps import stored
 from meterhouse.llm.toxicity import fit_toxicity_model, score_toxicity
-from meterhouse.session import tune
+from meterhouse.session import size_shuffles, tune
 
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 1
 PACKING_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
@@ -27,21 +28,24 @@ SCORE_THRESHOLD = 0.3
 # The labels that the classifiers never see: a remainder of the id's CRC-32, and its modulus.
 QUALITY_FOLD, TOXICITY_FOLD = (0, 5), (2, 4)
 SHARDS = 8
+# Rows of fingerprints take about this many times the room of the texts that they come from.
+SHUFFLE_GROWTH = 6
 EMBEDDING_SCALE, QUERY_EVERY, NEIGHBOURS = 1024, 100, 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one table of the folder, with the session tuned for the jobs."""
-    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a job's main table, with the session tuned and, unless it has chosen, sized for it."""
+    path = f"{data_dir}/{name}.parquet"
+    size_shuffles(tune(spark), lambda: SHUFFLE_GROWTH * folders.total_size(spark, path))
+    return spark.read.parquet(path)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents into training sequences, with a checksum in place of each piece's ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """Cut documents into pieces for training sequences, each with its ids and their checksum."""
     tokenizer = _vocabulary_file(PACKING_TOKENIZER)
     pieces = packing.token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    summed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -52,7 +56,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies in sequences of 2,048 tokens."""
-    return packed_pieces(read_table(spark, data_dir))
+    pieces = token_pieces(read_table(spark, data_dir))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +152,7 @@ def _held_out(fold: tuple[int, int]) -> Column:
 def _training_labels(
     spark: SparkSession, data_dir: str, column: str, fold: tuple[int, int]
 ) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(~_held_out(fold))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~_held_out(fold))
     return labels.select("doc_id", F.col(column).alias("label"))
 
 

@@ -40,7 +40,7 @@ def allowed_edits(term: str) -> int:
 class Trie:
     """Terms as a tree of letters. A term that ends in ``*`` is a stem: any ending may follow it.
 
-    Nodes are numbered breadth first, so node ``n`` has the children ``children[n]:children[n + 1]``.
+    Nodes are numbered breadth first: node ``n`` has the children ``children[n]:children[n + 1]``.
     """
 
     def __init__(self, terms: Sequence[str]):
@@ -81,7 +81,8 @@ class Trie:
         sizes, letter_masks = self._letter_masks(words)
         word = np.arange(len(words))
         node = np.zeros(len(words), int)
-        states = [np.full(len(words), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
+        after_deletions = ((2 << edits) - 1 for edits in range(MAX_EDITS + 1))
+        states = [np.full(len(words), bits, np.uint32) for bits in after_deletions]
         found = []
         while len(word):
             fan_out = self.children[node + 1] - self.children[node]

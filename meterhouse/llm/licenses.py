@@ -68,9 +68,7 @@ class _Wording:
 
     def rare_offsets(self, min_coverage: float) -> list[int]:
         """Take words by falling IDF until no match could do without all of them."""
-        required = {
-            offset + shift for offset, phrase in self.key_phrases.items() for shift in range(len(phrase))
-        }
+        required = {at + n for at, phrase in self.key_phrases.items() for n in range(len(phrase))}
         offsets = []
         for offset in np.argsort(-self.shares, kind="stable").tolist():
             offsets.append(offset)
@@ -126,7 +124,8 @@ class LicenseIndex:
         for number, proposed in proposals.items():
             starts, coverage = self.wordings[number].match(text, *np.hstack(proposed))
             enough = coverage >= self.min_coverage
-            found.append((starts[enough], np.full(enough.sum(), number, np.int32), coverage[enough]))
+            numbers = np.full(enough.sum(), number, np.int32)
+            found.append((starts[enough], numbers, coverage[enough]))
 
         starts, numbers, coverage = map(np.concatenate, zip(*found))
         order = np.lexsort([numbers, starts])

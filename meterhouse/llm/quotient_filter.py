@@ -3,6 +3,7 @@
 import struct
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -32,12 +33,12 @@ class QuotientFilter:
     counters: np.ndarray
 
     @classmethod
-    def of(cls, fingerprints: np.ndarray, bits: int) -> "QuotientFilter":
+    def of(cls, fingerprints: np.ndarray, bits: int) -> Self:
         """Count fingerprints of ``bits`` bits, given in any order."""
         return cls._of_sorted(*np.unique(fingerprints, return_counts=True), bits)
 
     @classmethod
-    def merge(cls, filters: Iterable["QuotientFilter"], bits: int) -> "QuotientFilter":
+    def merge(cls, filters: Iterable[Self], bits: int) -> Self:
         """Add up filters of any sizes without loss.
 
         Read in slot order, each gives its fingerprints sorted, and a stable sort merges such runs.
@@ -49,7 +50,7 @@ class QuotientFilter:
         return cls._of_sorted(fingerprints[order][firsts], totals, bits)
 
     @classmethod
-    def _of_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> "QuotientFilter":
+    def _of_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> Self:
         needed = int((len(counts) + np.count_nonzero(counts > 1)) / MAX_LOAD)
         quotient_bits = min(needed.bit_length(), bits - MIN_REMAINDER_BITS)
         remainder_bits = bits - quotient_bits
@@ -93,7 +94,7 @@ class QuotientFilter:
         return header + slots.tobytes() + flags.tobytes()
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> "QuotientFilter":
+    def from_bytes(cls, data: bytes) -> Self:
         """Read what :meth:`to_bytes` wrote."""
         quotient_bits, remainder_bits, size = struct.unpack_from(HEADER, data)
         width = -(-remainder_bits // 8)

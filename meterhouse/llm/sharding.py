@@ -25,7 +25,7 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     """
     weights = _weights(shards)
     key_hash = F.xxhash64((F.col(key) if isinstance(key, str) else key).cast("string"))
-    table = ", ".join(f"struct({shard} AS shard, {weight!r}D AS weight)" for shard, weight in weights)
+    table = ", ".join(f"struct({n} AS shard, {weight!r}D AS weight)" for n, weight in weights)
 
     def bid(bidder: Column, hashed: Column) -> Column:
         draw = F.shiftrightunsigned(F.xxhash64(hashed, bidder.shard), 12)

@@ -77,7 +77,7 @@ def neighbourhoods(sets: DataFrame, similarity: Fraction, store: Store) -> DataF
     """
     size = F.size("shingles").cast("long").alias("size")
     postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("region"))
+    holders = postings.groupBy("shingle").agg(F.expr("count(*) AS n"), F.expr("min(node) region"))
     commonness = F.floor(F.log2("n")).cast("byte").alias("commonness")
     shared = store(holders.where("n > 1").select("shingle", commonness, "region"))
 

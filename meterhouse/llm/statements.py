@@ -109,7 +109,8 @@ WITH vectors AS (
     FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
     WHERE query.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores
 QUALIFY rank <= 10

@@ -16,7 +16,8 @@ def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
         ordered = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
         links = store(ordered.distinct())
         parents = broadcast_if_tiny(store(links.groupBy("a").agg(F.min("b"))))
-        known = links.join(parents.toDF("a", "of_a"), "a").join(parents.toDF("b", "of_b"), "b", "left")
+        with_own = links.join(parents.toDF("a", "of_a"), "a")
+        known = with_own.join(parents.toDF("b", "of_b"), "b", "left")
         if known.where("b != of_a OR of_b IS NOT NULL").isEmpty():
             return links.toDF("node", "smallest")
         # A link to a parent jumps to the grandparent. Any other moves to the parents of its ends.

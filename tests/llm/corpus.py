@@ -21,7 +21,7 @@ ODD_ROWS = [
     (9004, "Twice the Same Row"),
     (9004, "Twice the Same Row"),
     (9005, "one id"),
-    (9005, "two texts: ÄÖ ß 日本語 \U0001f600 \x00\x1c"),
+    (9005, "two texts: ÄÖ\u00a0ß 日本語 \U0001f600 \x00\x1c"),
 ]
 # Names that the operators use for their results or on the way, and two that need quoting.
 CLASHING_NAMES = (

@@ -65,7 +65,7 @@ def test_ranks_in_any_order_merge_as_tiktoken_does(tokens, texts):
 
 def test_all_kinds_of_characters_split_as_in_tiktoken(vocabulary, expected_ids):
     chance = random.Random(2)
-    alphabet = [*map(chr, range(0x250)), *"  　﻿日本語٣½😀", "'s", "'LL", *" " * 90]
+    alphabet = [*map(chr, range(0x250)), *"\u2003\u2028\u3000\ufeff日本語٣½😀", "'s", "'LL", *" " * 90]
     texts = ["".join(chance.choices(alphabet, k=300)) for _ in range(100)] + ["<|endoftext|>"]
     assert encoded(vocabulary, texts) == list(map(expected_ids, texts))
 

@@ -48,9 +48,10 @@ def test_a_million_copies_take_hardly_any_room():
 def test_groups_and_keepers_are_exact(spark, bits):
     chance, long = random.Random(1), long_text()
     texts = [sentence(chance) for _ in range(60)]
-    spaced = (chance.choice(texts).replace(" ", chance.choice(["", " ", "\t\n"])) for _ in range(99))
+    gaps = ["", " ", "\t\n"]
+    spaced = (chance.choice(texts).replace(" ", chance.choice(gaps)) for _ in range(99))
     rows = [*enumerate(spaced), *((200 + n, "a hot text") for n in range(80)), *ODD_ROWS]
-    rows += [(300, long), (301, long + " "), (302, long + "x"), (303, "a hot text")]
+    rows += [(300, long), (301, long + " "), (302, long + "x"), (303, "a\u00a0hot text")]
     rows += [(None, "a hot text"), (304, "éé  x"), (305, "é é x"), (9005, "one  id")]
     found = find_exact_copies(cluttered(documents(spark, rows, 4)), fingerprint_bits=bits)
     assert bag(found.drop("row_key")) == verdicts_by_brute_force(rows)

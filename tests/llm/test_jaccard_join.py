@@ -97,7 +97,7 @@ def test_similar_sets_share_a_cell_and_end_with_one_label(seed, least):
 
 
 def test_tight_groups_cost_few_comparisons(monkeypatch):
-    sets = [{*range(100 * group, 100 * group + 50), -n} for group in range(6) for n in range(1, 400)]
+    sets = [{*range(first, first + 50), -n} for first in range(0, 600, 100) for n in range(1, 400)]
     compared, compare = [], Region.compare
 
     def counting(region, pivot, others):

@@ -1,4 +1,4 @@
-"""The ready-made jobs over a generated dataset: against SQL, other libraries and held-out labels."""
+"""The ready-made jobs on generated data: against SQL, other libraries and held-out labels."""
 
 import hashlib
 import zlib

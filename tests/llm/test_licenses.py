@@ -20,10 +20,11 @@ def scanned(spark, texts, *templates):
 def test_base_phrases_are_found_at_every_place(spark):
     chance = random.Random(1)
     parts = ["CC", "by", "general public", "License", "All", "rights reserved", "é", "by²", "ccby"]
-    gaps = [" ", "-", ".\n", "_", " ", ""]
+    gaps = [" ", "-", ".\n", "_", "\u00a0", ""]
 
     def text():
-        return "".join(chance.choice(parts) + chance.choice(gaps) for _ in range(chance.randrange(60)))
+        count = chance.randrange(60)
+        return "".join(chance.choice(parts) + chance.choice(gaps) for _ in range(count))
 
     rows = [*enumerate(text() for _ in range(299)), *ODD_ROWS, (299, f"{long_text()} cc by")]
     rows += [(300 + n, "by and cc") for n in range(9)]

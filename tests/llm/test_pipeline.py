@@ -62,7 +62,8 @@ def test_each_stage_decides_its_own_case_and_keeps_the_columns(spark, rows, data
 
 def test_the_run_packs_what_all_stages_keep(spark, data_dir):
     pieces = corpus_pipeline.run(spark, data_dir)
-    assert bag(pieces, "doc_id", "length = doc_tokens") == {(n, True): 1 for n in [*CLEAN, BORROWER]}
+    has_all_ids = "octet_length(ids) = 4 * doc_tokens"
+    assert bag(pieces, "doc_id", has_all_ids) == {(n, True): 1 for n in [*CLEAN, BORROWER]}
 
 
 @pytest.mark.parametrize("given", [ODD_ROWS, []], ids=["odd", "empty"])

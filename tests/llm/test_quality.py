@@ -105,8 +105,10 @@ def test_a_mixed_document_scores_the_share_of_its_good_characters(model):
 
 def test_a_doubtful_line_follows_its_neighbours(model):
     chance = random.Random(5)
-    texts = [f"{make(chance, 2)}\nkale | mino pura of seti\n{make(chance, 2)}" for make in (prose, junk)]
-    amid_prose, amid_junk = (lines[2]["good"] for lines in model.judge(pa.array(texts))["lines"].tolist())
+    doubtful = "kale | mino pura of seti"
+    texts = [f"{make(chance, 2)}\n{doubtful}\n{make(chance, 2)}" for make in (prose, junk)]
+    judged = model.judge(pa.array(texts))["lines"].tolist()
+    amid_prose, amid_junk = (lines[2]["good"] for lines in judged)
     assert amid_prose > amid_junk + 0.3
 
 

@@ -71,7 +71,7 @@ def test_texts_full_of_chance_repeats(spark, window, levels):
 
 
 def test_what_remains_keeps_its_white_space_and_spans_are_reported(spark):
-    rows = [(1, "x y z"), (2, " a\n\nx y  z b\tx y z\n"), (3, "x y z c "), (4, " x y z "), (5, "X y z")]
+    rows = enumerate(["x y z", " a\n\nx y  z b\tx y z\n", "x y z c ", " x y z ", "X y z"], start=1)
     cleaned = remove_repeated_passages(documents(spark, rows), 3, levels=1).collect()
     assert set(tally(cleaned, "doc_id", "text", "removed")) == {
         (1, "x y z", ()),

@@ -71,7 +71,8 @@ def test_a_hot_group_is_numbered_by_many_tasks_and_always_alike(spark, configure
     numbered = number_rows(rows, "kind", ["id"], "place")
     expected = [*((0, place) for place in range(2990)), *((kind, 0) for kind in range(2990, 3000))]
     assert sorted(bag(numbered, "kind", "place").elements()) == expected
-    assert max(np.bincount([task for task, _ in bag(numbered, "spark_partition_id()", "place")])) < 2000
+    by_task = np.bincount([task for task, _ in bag(numbered, "spark_partition_id()", "place")])
+    assert by_task.max() < 2000
 
     before = bag(numbered)
     configure({"spark.sql.shuffle.partitions": "11"})

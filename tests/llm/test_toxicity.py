@@ -92,7 +92,7 @@ def test_unseen_documents_are_told_apart(model):
 
 @pytest.mark.parametrize(
     "disguise",
-    ["NITWIT!!!", "n1tw1t", "nitwiit", "n*twit", "blokhed", "$coundrel", "nit​wit", "—dolt…"],
+    ["NITWIT!!!", "n1tw1t", "nitwiit", "n*twit", "blokhed", "$coundrel", "nit\u200bwit", "—dolt…"],
 )
 def test_misspelt_and_disguised_insults_are_caught(model, disguise):
     assert scores(model, [f"What a {disguise} that one is."])[0] > THRESHOLD
