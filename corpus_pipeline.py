@@ -5,15 +5,19 @@ executor costs at most a part of one stage. The operators in ``meterhouse.llm``
 of nulls, empty texts and repeated rows. All stages but the last keep the columns they are given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm import jobs
 from meterhouse.llm.exact_dedup import drop_exact_copies
 from meterhouse.llm.jaccard_join import drop_near_copies
+from meterhouse.llm.packing import pack_pieces
 from meterhouse.llm.quality import drop_low_quality
 from meterhouse.llm.substring_dedup import drop_repeated_passages
-from meterhouse.llm.support.steps import scratch_steps, stored
+from meterhouse.llm.support.steps import scratch_steps
+from meterhouse.session import start_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 2,048 tokens."""
-    return jobs.packed_pieces(docs)
+    """Tokenize the documents, and place their pieces, with their ``ids``, in sequences."""
+    packed = pack_pieces(jobs.token_pieces(docs), jobs.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -60,4 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_steps(spark, "corpus") as store:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(pack(spark, docs, sf_dir))
+        return pack(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder to write the packed pieces to")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.folder).write.parquet(arguments.output)
