@@ -7,35 +7,21 @@ Token ids are stored as little-endian unsigned 32-bit integers in a binary colum
 
 import heapq
 from collections.abc import Mapping
-from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from meterhouse.llm.support.arrays import (
-    binary_array,
-    bounds_of,
-    concatenated,
-    flat_bytes,
-    owners_of,
-    ranges,
-)
+
+from meterhouse.llm.support.arrays import binary_array, bounds_of, flat_bytes, owners_of, ranges
 from meterhouse.llm.support.rows import doc_id, number_rows, unused_name
 from meterhouse.llm.support.steps import stored
-from meterhouse.llm.support.tasks import Columns, Memo, chunks, map_chunks, valid_text
-from meterhouse.llm.support.words import Words
+from meterhouse.llm.support.tasks import Columns, map_chunks, valid_text
+from meterhouse.llm.tokenizing import ID_TYPE, text_encoder
 from meterhouse.operators.sizes import broadcast_if_small
 from meterhouse.session import small_frame
 
-ID_TYPE = np.dtype("<u4")
-# The tokenizer keeps some hundred bytes per token, so it gets little text at a time.
-TOKENIZER_CALL_BYTES = 64 << 10
-
 
 class Placement(NamedTuple):
     """Where the pieces of one length go, from rank ``first_rank`` on.
@@ -63,27 +49,14 @@ def token_pieces(
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``; other columns are
     ignored. All pieces of a document but its last are full. A null or empty text is its end id
     alone. Every row counts as a document, also if it is repeated or its id is null.
-
-    ``by_word`` tokenizes each distinct word once per task, which is several times faster. It is
-    for tokenizers that split at white space and drop it.
+    :func:`~meterhouse.llm.tokenizing.text_encoder` explains ``by_word``.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if by_word and not _ignores_white_space(tokenizer):
-        raise ValueError(f"{tokenizer_file} encodes white space, so it cannot work word by word")
-    encode = partial(_encode, tokenizer)
-    encode_words = Memo(encode)
+    encode = text_encoder(tokenizer_file, by_word)
 
     def cut(chunk: pa.RecordBatch) -> Columns:
-        if by_word:
-            words = Words.of(chunk["text"])
-            encoded = concatenated(encode_words(words.strings()), words.bounds)
-        else:
-            encoded = encode(chunk["text"])
-        data, byte_bounds = flat_bytes(encoded)
+        data, byte_bounds = flat_bytes(encode(chunk["text"]))
         bounds = byte_bounds // ID_TYPE.itemsize
         ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
         doc_tokens = np.diff(bounds) + 1
@@ -175,19 +148,3 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
         F.rpad(ids, F.lit(capacity * ID_TYPE.itemsize), padding).alias("ids"),
         F.transform("pieces", lambda one: one.dropFields("ids")).alias("pieces"),
     )
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    encoded = [pa.array([], pa.binary())]
-    for chunk in chunks(texts, TOKENIZER_CALL_BYTES):
-        results = tokenizer.encode_batch_fast(texts[chunk].to_pylist(), add_special_tokens=False)
-        ids = [result.ids for result in results]
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        encoded.append(binary_array(flat, bounds_of([len(one) for one in ids])))
-    return pa.concat_arrays(encoded)
-
-
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    text = "One two,  three\n\t4 "
-    whole, *words = _encode(tokenizer, pa.array([text, *text.split()])).to_pylist()
-    return whole == b"".join(words)

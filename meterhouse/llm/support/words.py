@@ -1,7 +1,7 @@
 """Finding and hashing the words of many texts at once, on their UTF-8 bytes."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,14 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    def cut_between(self, before: bytes, after: bytes) -> "Words":
+        """Cut words in two wherever a byte of one class is followed by a byte of the other."""
+        data = self.data.tobytes()
+        is_before, is_after = (np.frombuffer(data.translate(one), bool) for one in (before, after))
+        cuts = 1 + np.flatnonzero(is_before[:-1] & is_after[1:])
+        starts, ends = (np.sort(np.append(edges, cuts)) for edges in (self.starts, self.ends))
+        return replace(self, starts=starts, ends=ends, bounds=starts.searchsorted(self.text_starts))
+
     def text_of(self, places: np.ndarray) -> np.ndarray:
         """Return the texts that hold the words at these places."""
         return np.searchsorted(self.bounds, places, "right") - 1

@@ -75,8 +75,10 @@ def test_a_piece_must_fit_a_sequence(length):
     [("word_bpe_49k.json", True), ("word_bpe_49k.json", False), ("byte_bpe_50k.json", False)],
 )
 def test_pieces_hold_the_tokenizers_own_ids(spark, vocabularies, file, by_word):
-    tricky = "It's ΟΔΟΣ e ́é <|endoftext|>x 12 's İ\x85z"
-    rows = [(1, tricky), (2, prose(random.Random(1))), (3, long_text(count=3000)), *ODD_ROWS]
+    chance = random.Random(1)
+    parts = [*"aSΣİé\u0301\xa0\x85 \n12.,'<=_-", "'s", "'LL", "\u0338", "<|ENDOFTEXT|>"]
+    rows = [(n, "".join(chance.choices(parts, k=20))) for n in range(300)]
+    rows += [(301, "a<|endoftext|>B"), (302, long_text(count=3000)), *ODD_ROWS]
     docs, path = cluttered(documents(spark, rows)), str(vocabularies / file)
     pieces = packing.token_pieces(docs, path, END, 64, by_word).collect()
     found = Counter((*piece[:4], tuple(ids_of(piece.ids))) for piece in pieces)
