@@ -7,13 +7,26 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.relational import filter_time_range
 from meterhouse.services import Service
-from meterhouse.tables import Warehouse
+from meterhouse.session import SHUFFLE_PARTITIONS
+from meterhouse.tables import Table, Warehouse
 
 
 def store_by_pickup_date(warehouse: Warehouse, service: Service, raw: DataFrame) -> DataFrame:
     """Replace ``SERVICE_trips_by_date`` by all rows; those without a pickup share a partition."""
-    table = warehouse.table(f"{service.name}_trips_by_date", partition_by=["pickup_date"])
-    return table.replace(raw.withColumn("pickup_date", F.to_date(service.pickup)))
+    return _table(warehouse, service).replace(_dated(raw, service))
+
+
+def append_deliveries(warehouse: Warehouse, service: Service, raw: DataFrame) -> Table:
+    """Append deliveries to ``SERVICE_trips_by_date`` in one pass, each in files of its own."""
+    table, rows = _table(warehouse, service), _dated(raw, service)
+    table.ensure(rows.schema)
+    if months := [month for (month,) in rows.select("file_month").distinct().collect()]:
+        tasks_each = -(-int(warehouse.spark.conf.get(SHUFFLE_PARTITIONS)) // len(months))
+        first_task = (F.array_position(F.lit(months), F.col("file_month")) - 1) * tasks_each
+        task = first_task + F.pmod(F.hash("pickup_date", F.hour(service.pickup)), tasks_each)
+        dealt = rows.repartitionById(len(months) * tasks_each, task.cast("int"))
+        table.append(dealt, clustered=False)
+    return table
 
 
 def pickups_between(
@@ -26,3 +39,11 @@ def pickups_between(
     last_date = (end - timedelta(microseconds=1)).date()
     on_dates = stored.where(f"pickup_date BETWEEN DATE '{start.date()}' AND DATE '{last_date}'")
     return filter_time_range(on_dates, service.pickup, start, end)
+
+
+def _table(warehouse: Warehouse, service: Service) -> Table:
+    return warehouse.table(f"{service.name}_trips_by_date", partition_by=["pickup_date"])
+
+
+def _dated(raw: DataFrame, service: Service) -> DataFrame:
+    return raw.withColumn("pickup_date", F.to_date(service.pickup))

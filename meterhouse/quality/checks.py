@@ -154,11 +154,9 @@ def _count_suspects(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     """
     together = [number for number, check in checks.items() if not check.allowed_rows]
     groups = [together, *([number] for number in checks if number not in together)]
-    copies = ", ".join(
-        f"{place}, array({', '.join(_suspect_value_sql(checks[number]) for number in group)})"
-        for place, group in enumerate(groups)
-    )
-    stacked = rows.selectExpr(f"stack({len(groups)}, {copies}) AS (place, suspects)")
+    values = (", ".join(_suspect_value_sql(checks[number]) for number in group) for group in groups)
+    copies = ", ".join(f"array({its_values})" for its_values in values)
+    stacked = rows.selectExpr(f"posexplode(array({copies})) AS (place, suspects)")
     counted = stacked.groupBy("place", "suspects").count().where("place = 0 OR count > 1")
     numbers = f"array({', '.join(array_of(map(str, group)) for group in groups)})[place]"
     apart = counted.selectExpr("count", f"inline(arrays_zip({numbers}, suspects)) (check, value)")

@@ -20,6 +20,8 @@ from meterhouse.loading.refresh import (
     reload_whole_files,
 )
 from meterhouse.loading.withdrawal import withdraw
+from meterhouse.plans import upkeep
+from meterhouse.plans.statements import statement
 from meterhouse.services import YELLOW
 from meterhouse.sources.external import lay_tables_over
 from meterhouse.sources.inference import describe_files
@@ -43,6 +45,7 @@ from tests.builders import (
     trip,
     values,
 )
+from tests.comparing import assert_same_table, run_sql
 
 PROFILES = pytest.mark.parametrize(
     "profile", [APPEND_ONLY, PARTITIONED], ids=["append_only", "partitioned"]
@@ -288,6 +291,14 @@ def test_quoted_fields_and_crlf_are_an_option(spark, warehouse, tmp_path, lands)
         assert [entry.row_count for entry in report] == [2, 1, None]
 
 
+def test_compacting_deliveries_leaves_one_file_per_date_and_all_rows(spark, datasets):
+    report = upkeep.compact_trip_tables(spark, datasets["awkward"])
+    expected = run_sql(datasets["awkward"], statement("deliveries_per_date"))
+    assert_same_table(report.select(expected.column_names), expected)
+    assert set(bag(report, "files_before >= deliveries", "files_after")) == {(True, 1)}
+    assert max(values(report, "deliveries")) > 1
+
+
 def test_conversion_redoes_only_what_was_cut_short(spark, tmp_path):
     source, target = str(tmp_path / "csv"), str(tmp_path / "parquet")
     months = [date(2019, month, 1) for month in (1, 2, 3, 4)]
