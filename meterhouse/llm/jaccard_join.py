@@ -7,10 +7,11 @@ region again. Spark does so round by round while a region is too large for a tas
 goes on from there. What pivots cannot divide is joined block by block, so no link is lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,52 +19,91 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.shingles import neighbourhoods, screened_sets
-from meterhouse.llm.support.arrays import bounds_of, flat_lists, list_array
+from meterhouse.llm.support.arrays import bounds_of, flat_lists, list_array, struct_array
 from meterhouse.llm.support.components import smallest_reachable
 from meterhouse.llm.support.rows import keep_rows
 from meterhouse.llm.support.steps import Store, broadcast_if_tiny, scratch_steps, stored
 from meterhouse.llm.support.tasks import Columns, map_groups
 from meterhouse.llm.voronoi import PIVOTS, WORTHWHILE_SHARE, Region
 
+RegionMaker = Callable[[pa.RecordBatch], Region]
+
+LINK_FIELDS = "a long, b long, similarity double"
+BLOCK_SHINGLES = 1 << 18
 # What a set costs a task beyond its shingles, so that a block also bounds the number of sets.
 SET_OVERHEAD = 128
 # An undivided region gets another round if its strays have shrunk to this share.
 SHRUNK_SHARE = 0.75
 
 
-def find_near_copies(
-    docs: DataFrame, similarity: float = 0.8, width: int = 5, block_shingles: int = 1 << 18
-) -> DataFrame:
-    """Return each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``row_key``.
+class Join(NamedTuple):
+    """The stored result of a join. Documents with equal sets are a class, named after the first.
+
+    ``rows`` has each row's ``doc_id``, ``n_shingles`` and ``row_key``. ``copies`` has the
+    ``class_id`` of each ``doc_id`` that is not the first of its class. ``links`` has the classes
+    ``a`` and ``b`` of similar pairs, the smaller first, with their exact ``similarity``.
+    """
+
+    rows: DataFrame
+    copies: DataFrame
+    links: DataFrame
+
+
+def join_documents(
+    docs: DataFrame,
+    similarity: float = 0.8,
+    width: int = 5,
+    block_shingles: int = BLOCK_SHINGLES,
+    every_link: bool = True,
+) -> Join:
+    """Find the pairs of documents whose sets have at least this Jaccard similarity, ties included.
 
     A text's set has its distinct shingles of ``width`` words, as 64-bit hashes; a shorter text is
-    one shingle. Two rows link if their sets have at least this Jaccard ``similarity``, ties
-    included. The component is the smallest id that links lead to. A task holds about two blocks
-    of ``block_shingles`` at a time, which never changes the result.
+    one shingle. Without ``every_link``, a pair is passed over once other links connect it, so that
+    the result stays linear in a huge group. A task holds about two blocks of ``block_shingles``.
 
-    A text that is null or has no words links with nothing. Neither does a row with a null id, and
-    its component is null. Rows that share an id, repeated or not, are one document with the links
-    of all its texts. Other columns are ignored, and an empty table gives no rows.
+    A text that is null or has no words links with nothing, and neither does a row with a null id.
+    Rows that share an id, repeated or not, are one document with the links of all its texts. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < similarity <= 1 or width < 1:
         raise ValueError("The similarity must be above 0 and at most 1, and the width positive")
     spark, least = docs.sparkSession, Fraction(similarity).limit_denominator(1_000_000)
-    with scratch_steps(spark, "near_copies") as store:
+
+    def region_of(sets: pa.RecordBatch) -> Region:
+        return Region(*flat_lists(sets["shingles"]), sets["label"].to_numpy(), least, every_link)
+
+    with scratch_steps(spark, "join") as store:
         with scratch_steps(spark, "shingles") as briefly:
             screened = briefly(screened_sets(docs, width, least, briefly))
             rows = stored(screened.select("row_key.doc_id", "n_shingles", "row_key", "digest"))
-            # Equal sets go on as one node, named after their first document.
             by_set = screened.where("digest IS NOT NULL").groupBy("digest")
             node = F.min("row_key.doc_id").alias("node")
             sets = store(by_set.agg(node, F.first("shingles").alias("shingles")))
 
         dealt = broadcast_if_tiny(neighbourhoods(sets, least, store))
         members = sets["node", "shingles"].join(dealt, "node")
-        links = _join_regions(members, least, block_shingles, store)
-        copies = rows.join(sets["digest", "node"], "digest").selectExpr("doc_id AS a", "node AS b")
-        named = smallest_reachable(reduce(DataFrame.union, links, copies), store)
-        components = stored(named.toDF("doc_id", "component_id"))
+        links = reduce(DataFrame.union, _join_regions(members, region_of, block_shingles, store))
+        copies = rows.join(sets["digest", "node"], "digest").where("doc_id != node")
+        return Join(
+            rows.drop("digest"),
+            stored(copies.selectExpr("doc_id", "node AS class_id")),
+            stored(links.where("a != b").distinct()),
+        )
+
+
+def find_near_copies(
+    docs: DataFrame, similarity: float = 0.8, width: int = 5, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Return each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``row_key``.
 
+    The component is the smallest id that the links of :func:`join_documents` lead to, the row's
+    own included. That function also tells what becomes of odd rows; a null id has no component.
+    """
+    rows, copies, links = join_documents(docs, similarity, width, block_shingles, every_link=False)
+    with scratch_steps(docs.sparkSession, "components") as store:
+        named = smallest_reachable(links["a", "b"].union(copies), store)
+        components = stored(named.toDF("doc_id", "component_id"))
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
     return rows.join(components, "doc_id", "left")["doc_id", "n_shingles", component_id, "row_key"]
 
@@ -78,9 +118,9 @@ def drop_near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5) -
 
 
 def _join_regions(
-    members: DataFrame, similarity: Fraction, block: int, store: Store
+    members: DataFrame, region_of: RegionMaker, block: int, store: Store
 ) -> Iterator[DataFrame]:
-    """Yield links ``a``, ``b`` that connect all similar nodes of each ``region``, and no others.
+    """Yield, round by round, the links among the nodes of each ``region``.
 
     Nodes with the same ``label`` are known to be connected. Those with a region's heaviest label
     are its core, and all others its strays. Only pairs with a stray remain to be looked at.
@@ -92,11 +132,11 @@ def _join_regions(
         members = store(members)
         regions = store(_survey(members, block))
         surveyed = members.drop("stray_limit").join(broadcast_if_tiny(regions), "region")
-        yield store(_join_blocks(surveyed.where("NOT needs_pivots"), similarity, block))
+        yield store(_join_blocks(surveyed.where("NOT needs_pivots"), region_of, block))
         if regions.where("needs_pivots").isEmpty():
             return
-        placed = store(_place(surveyed.where("needs_pivots"), similarity, block, round_number))
-        yield placed.selectExpr("node AS a", "label AS b")
+        placed = store(_place(surveyed.where("needs_pivots"), region_of, block, round_number))
+        yield placed.select(F.inline("links"))
         members = _divide(placed, round_number, store)
 
 
@@ -119,7 +159,7 @@ def _blocks(weight: Column, block: int) -> Column:
     return F.ceil(weight / block)
 
 
-def _join_blocks(members: DataFrame, similarity: Fraction, block: int) -> DataFrame:
+def _join_blocks(members: DataFrame, region_of: RegionMaker, block: int) -> DataFrame:
     """Join each block of strays with each other block. Most regions are one such pair."""
     strays, cores = _blocks(F.col("stray_weight"), block), _blocks(F.col("core_weight"), block)
     in_core, draw = F.col("label") == F.col("core"), F.xxhash64("node")
@@ -127,26 +167,27 @@ def _join_blocks(members: DataFrame, similarity: Fraction, block: int) -> DataFr
     partners = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + cores) - 1)
     dealt = members.withColumns({"own": own, "other": F.explode(partners)}).where("own != other")
     task = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
-    tasks = dealt.select(task.alias("task"), "label", "shingles")
-    return map_groups(tasks, "task", partial(_links, similarity), "a long, b long")
+    tasks = dealt.select(task.alias("task"), "node", "label", "shingles")
+    return map_groups(tasks, "task", partial(_join_task, region_of), LINK_FIELDS)
 
 
-def _links(similarity: Fraction, sets: pa.RecordBatch) -> Columns:
-    labels = sets["label"].to_numpy()
-    region = Region(*flat_lists(sets["shingles"]), labels, similarity)
+def _join_task(region_of: RegionMaker, sets: pa.RecordBatch) -> Columns:
+    sets = sets.sort_by("node")
+    region = region_of(sets)
     region.join()
-    # Each group points to its smallest label, so the links do not depend on the order of the rows.
-    _, group = np.unique(region.labels, return_inverse=True)
-    smallest = np.full(len(labels), labels.max())
-    np.minimum.at(smallest, group, labels)
-    linked = labels != smallest[group]
-    return {"a": labels[linked], "b": smallest[group][linked]}
+    return _links(region, sets)
+
+
+def _links(region: Region, sets: pa.RecordBatch) -> Columns:
+    *ends, similarity = region.links()
+    smaller, greater = np.sort(sets["node"].to_numpy()[ends], axis=0)
+    return {"a": smaller, "b": greater, "similarity": similarity}
 
 
-def _place(members: DataFrame, similarity: Fraction, block: int, round_number: int) -> DataFrame:
+def _place(members: DataFrame, region_of: RegionMaker, block: int, round_number: int) -> DataFrame:
     """Compare the members with pivots of their region, a block at a time.
 
-    Returns each with its new ``label`` and its ``cells``.
+    Returns each with its new ``label`` and its ``cells``, and a block's first with its ``links``.
     """
     is_stray, draw = F.col("label") != F.col("core"), F.xxhash64("node", F.lit(round_number))
     drawn = F.row_number().over(Window.partitionBy("region", is_stray).orderBy(draw, "node"))
@@ -164,21 +205,23 @@ def _place(members: DataFrame, similarity: Fraction, block: int, round_number: i
     return map_groups(
         tasks.withColumn("task", F.xxhash64("region", "slice")),
         "task",
-        partial(_cells, similarity),
+        partial(_cells, region_of),
         "region long, node long, weight int, shingles array<long>, stray_weight long, "
-        "label long, cells array<long>",
+        f"label long, cells array<long>, links array<struct<{LINK_FIELDS}>>",
     )
 
 
-def _cells(similarity: Fraction, sets: pa.RecordBatch) -> Columns:
+def _cells(region_of: RegionMaker, sets: pa.RecordBatch) -> Columns:
     sets = sets.sort_by([("pivot", "ascending"), ("node", "ascending")])
     pivots = sets.num_rows - sets["pivot"].null_count
-    region = Region(*flat_lists(sets["shingles"]), sets["label"].to_numpy(), similarity)
+    region = region_of(sets)
     held = region.cells(np.arange(pivots), np.arange(pivots, sets.num_rows))
+    links = struct_array(**_links(region, sets))
     return {
         **{name: sets[name][pivots:] for name in sets.schema.names},
         "label": region.labels[pivots:],
         "cells": list_array(np.nonzero(held.T)[1], bounds_of(held.sum(axis=0))),
+        "links": list_array(links, np.append(0, np.full(held.shape[1], len(links)))),
     }
 
 

@@ -20,16 +20,22 @@ ROUNDING_MARGIN = 1e-9
 
 
 class Region:
-    """Sets with labels. Comparing them unites the labels of those that are similar.
+    """Sets with labels. Comparing them finds links, and unites the labels of their ends.
 
     Set ``i`` is ``elements[bounds[i]:bounds[i + 1]]``. United labels become that of the earliest
-    set among them.
+    set among them. With ``every_link`` none are united, so that no similar pair is passed over.
     """
 
     def __init__(
-        self, elements: np.ndarray, bounds: np.ndarray, labels: np.ndarray, similarity: Fraction
+        self,
+        elements: np.ndarray,
+        bounds: np.ndarray,
+        labels: np.ndarray,
+        similarity: Fraction,
+        every_link: bool = False,
     ):
-        self.sizes, self.similarity = np.diff(bounds), similarity
+        self.sizes, self.similarity, self.every_link = np.diff(bounds), similarity, every_link
+        self._links = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         self._given_labels = labels
         _, firsts, group = np.unique(labels, return_index=True, return_inverse=True)
         self._leader = firsts[group]
@@ -47,18 +53,27 @@ class Region:
         """The label of each set, as far as links have been found."""
         return self._given_labels[self._leader]
 
+    def links(self) -> tuple[np.ndarray, ...]:
+        """Return the two sets and the similarity of each link that has been found."""
+        return tuple(map(np.concatenate, zip(*self._links)))
+
     def compare(self, pivot: int, others: np.ndarray) -> np.ndarray:
-        """Return the exact distances from one set to others, and unite it with the similar ones."""
+        """Return the exact distances from one set to others, and link it with the similar ones."""
         words = np.flatnonzero(self._bits[pivot])
         both = self._bits[others[:, None], words] & self._bits[pivot, words]
         common = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
         either = self.sizes[pivot] + self.sizes[others] - common
         similar = common * self.similarity.denominator >= either * self.similarity.numerator
-        if similar.any():
-            united = np.zeros(len(self._leader), bool)
-            united[self._leader[pivot]] = united[self._leader[others[similar]]] = True
-            self._leader[united[self._leader]] = united.argmax()
-        return 1 - common / either
+        overlap = common / either
+        linked = np.flatnonzero(similar & (self._leader[others] != self._leader[pivot]))
+        if len(linked):
+            leaders, firsts = np.unique(self._leader[others[linked]], return_index=True)
+            linked = linked[firsts]
+            self._links.append((np.full(len(linked), pivot), others[linked], overlap[linked]))
+            if not self.every_link:
+                leaders = np.append(leaders, self._leader[pivot])
+                self._leader[np.isin(self._leader, leaders)] = leaders.min()
+        return 1 - overlap
 
     def cells(self, pivots: np.ndarray, members: np.ndarray) -> np.ndarray:
         """Compare the members with the pivots. Return which of them (columns) each cell holds.
@@ -83,7 +98,7 @@ class Region:
         return (distances <= distances.min(axis=0) + windows) & (cell <= distances.argmin(axis=0))
 
     def join(self) -> None:
-        """Unite all similar sets, dividing recursively for as long as that saves comparisons."""
+        """Link all similar sets, dividing recursively for as long as that saves comparisons."""
         draw, pending = np.random.default_rng(0), [np.arange(len(self.sizes))]
         while pending:
             members = pending.pop()

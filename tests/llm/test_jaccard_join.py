@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from meterhouse.llm import jaccard_join
-from meterhouse.llm.jaccard_join import drop_near_copies, find_near_copies
+from meterhouse.llm.jaccard_join import drop_near_copies, find_near_copies, join_documents
 from meterhouse.llm.shingles import shingle_sets
 from meterhouse.llm.support import components, steps
 from meterhouse.llm.support.arrays import bounds_of
@@ -156,6 +156,18 @@ def test_regions_too_large_for_a_task_are_divided_without_losing_a_link(spark, m
     assert len(rounds) > 1
 
 
+def test_every_link_between_classes_is_listed_with_its_similarity(spark):
+    sets = [*drifting_sets(8)[:120], {-1}, {-1}]
+    rows = [(n, " ".join(map(str, one))) for n, one in enumerate(sets)]
+    found = join_documents(documents(spark, rows), width=1, block_shingles=3000)
+    classes = {n: sets.index(one) for n, one in enumerate(sets)}
+    pairs = similar_pairs([(n, sets[n]) for n in sorted(set(classes.values()))], FOUR_FIFTHS)
+    assert bag(found.copies) == {(n, first): 1 for n, first in classes.items() if n != first}
+    assert bag(found.links) == {
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])): 1 for a, b in pairs
+    }
+
+
 def test_one_document_of_each_group_stays_even_if_very_long(spark):
     text = long_text()
     rows = [(3, text), (2, f"{text} and more"), (1, text[: len(text) // 2]), *ODD_ROWS]
