@@ -65,7 +65,9 @@ def find_exact_copies(
         groups = stored(groups.where("group_size > 1").select(digest, "keeper", "group_size"))
 
     keeper = F.coalesce("keeper", "row_key")
-    is_first = F.row_number().over(Window.partitionBy("row_key", "digest").orderBy("digest")) == 1
+    # Partitioning by the digest too would let Spark leave a whole group in the task that joined it.
+    previous = F.lag("digest").over(Window.partitionBy("row_key").orderBy("digest"))
+    is_first = ~previous.eqNullSafe(F.col("digest"))
     return marks.join(groups, "digest", "left").select(
         "row_key.doc_id",
         keeper.doc_id.alias("keep_id"),
