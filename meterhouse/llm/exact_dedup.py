@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.quotient_filter import QuotientFilter
 from meterhouse.llm.support.arrays import run_bounds
-from meterhouse.llm.support.rows import doc_id, keep_rows, row_key, shuffle_partitions
-from meterhouse.llm.support.steps import scratch_steps, stored
+from meterhouse.llm.support.rows import keep_rows, row_key, shuffle_partitions
+from meterhouse.llm.support.steps import broadcast_if_tiny, scratch_steps, stored
 
 Normaliser = Callable[[Column], Column]
 
@@ -46,19 +46,20 @@ def find_exact_copies(
     """
     if not 3 <= fingerprint_bits <= 62:
         raise ValueError("A fingerprint must have from 3 to 62 bits")
-    text = F.coalesce("text", F.lit(""))
-    content, size = normalise(text).cast("binary").alias("content"), F.length(text).alias("size")
-    texts = docs.select(row_key(), doc_id(), content, size)
-    fingerprint = F.shiftrightunsigned(F.xxhash64("content"), 64 - fingerprint_bits)
+    texts = docs.select(row_key(), F.coalesce("text", F.lit("")).alias("text"))
+    content = normalise(F.col("text")).cast("binary")
+    high_bits = F.shiftrightunsigned(F.xxhash64("content"), 64 - fingerprint_bits)
+    fingerprint = high_bits.alias("fingerprint")
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    marks = stored(texts.select("row_key", fingerprint.alias("fingerprint"), digest))
+    marks = stored(texts.withColumn("content", content).select("row_key", fingerprint, digest))
 
     with scratch_steps(docs.sparkSession, "copies") as store:
-        repeated = store(repeated_fingerprints(marks, fingerprint_bits))
-        suspects = marks.join(repeated, "fingerprint", "left_semi").select("row_key")
-        preference = F.struct(-F.col("size"), F.isnull("doc_id"), "row_key")
+        repeated = broadcast_if_tiny(store(repeated_fingerprints(marks, fingerprint_bits)))
+        suspects = store(marks.join(repeated, "fingerprint", "left_semi").select("row_key"))
+        preference = F.struct(-F.length("text"), F.isnull("row_key.doc_id"), "row_key")
         groups = (
-            texts.join(suspects, "row_key", "left_semi")
+            texts.join(broadcast_if_tiny(suspects), "row_key", "left_semi")
+            .withColumn("content", content)
             .groupBy(fingerprint, "content")
             .agg(F.min(preference).row_key.alias("keeper"), F.count("*").alias("group_size"))
         )
