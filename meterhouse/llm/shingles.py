@@ -22,8 +22,8 @@ from meterhouse.llm.support.arrays import (
     run_bounds,
 )
 from meterhouse.llm.support.rows import doc_id, row_key
-from meterhouse.llm.support.sightings import look_locally, seen_elsewhere
-from meterhouse.llm.support.steps import Store, broadcast_if_tiny
+from meterhouse.llm.support.sightings import Lookout, seen_elsewhere
+from meterhouse.llm.support.steps import Store, broadcast_if_tiny, in_fixed_order
 from meterhouse.llm.support.tasks import Columns, map_chunks
 from meterhouse.llm.support.words import Words, mix, window_hashes
 
@@ -54,8 +54,8 @@ def screened_sets(docs: DataFrame, width: int, similarity: Fraction, store: Stor
     The set comes as ``shingles`` with a 128-bit ``digest``. That is null for the many rows whose
     smallest hashes other documents share too few of.
     """
-    texts = docs.select(row_key(), doc_id(), "text")
-    prefixes = partial(_prefix_sightings, width, similarity)
+    texts = in_fixed_order(docs.select(row_key(), doc_id(), F.col("text").cast("string")), store)
+    prefixes = partial(_prefix_sightings, Lookout(), width, similarity)
     schema = "route long, settled boolean, doc_id long"
     sightings = map_chunks(texts.select("doc_id", "text").dropna(), prefixes, schema)
     shared = seen_elsewhere(sightings, "route").groupBy("doc_id").agg(F.count("*").alias("shared"))
@@ -102,12 +102,14 @@ def _times(counts: np.ndarray, share: Fraction) -> np.ndarray:
     return -(-counts * share.numerator // share.denominator)
 
 
-def _prefix_sightings(width: int, similarity: Fraction, chunk: pa.RecordBatch) -> Columns:
+def _prefix_sightings(
+    lookout: Lookout, width: int, similarity: Fraction, chunk: pa.RecordBatch
+) -> Columns:
     hashes, bounds = shingle_sets(chunk["text"], width)
     sizes = np.diff(bounds)
     taken = np.minimum(sizes - _times(sizes, similarity) + _times(sizes, EXTRA_PREFIX), sizes)
     doc_ids = np.repeat(chunk["doc_id"].to_numpy(), taken)
-    local = look_locally(hashes[ranges(bounds[:-1], taken)], doc_ids)
+    local = lookout.look(hashes[ranges(bounds[:-1], taken)], doc_ids)
     return {"route": local.route, "settled": local.has_other, "doc_id": doc_ids}
 
 

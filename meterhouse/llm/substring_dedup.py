@@ -28,8 +28,8 @@ from meterhouse.llm.support.arrays import (
     struct_array,
 )
 from meterhouse.llm.support.rows import doc_id, row_key, text_version, unused_name
-from meterhouse.llm.support.sightings import look_locally, seen_earlier, seen_elsewhere
-from meterhouse.llm.support.steps import scratch_steps, stored
+from meterhouse.llm.support.sightings import Lookout, seen_earlier, seen_elsewhere
+from meterhouse.llm.support.steps import in_fixed_order, scratch_steps, stored
 from meterhouse.llm.support.tasks import Columns, map_chunks, with_text_columns
 from meterhouse.llm.support.words import Words, fold_windows, window_hashes
 
@@ -83,7 +83,8 @@ def _with_cut_texts(
     found = unused_name(docs, "found")
     beside = repeats.select(F.struct("*").alias(found))
     marked = docs.join(beside, row_key() == F.col(found).row_key, "left")
-    source = F.struct("text", F.col(found).stretches.alias("stretches"))
+    text = F.col("text").cast("string").alias("text")
+    source = F.struct(text, F.col(found).stretches.alias("stretches"))
     return with_text_columns(marked, cut, schema, source=source).drop(found)
 
 
@@ -91,12 +92,13 @@ def _repeated_stretches(docs: DataFrame, window: int, levels: int) -> DataFrame:
     """Return the ``stretches`` to remove from each ``row_key`` that has any."""
     passages = docs.select(doc_id(), text_version(), F.lit(0).alias("origin"), "text").dropna()
     with scratch_steps(docs.sparkSession, "passages") as store:
+        passages = in_fixed_order(passages, store)
         for length in level_lengths(window, levels)[:-1]:
             passages = store(_surviving_passages(passages, length, window))
             if passages.isEmpty():
                 break
         schema = "route long, check int, settled boolean, doc_id long, version int, stretch long"
-        sightings = map_chunks(passages, partial(_full_windows, window), schema)
+        sightings = map_chunks(passages, partial(_full_windows, Lookout(), window), schema)
         repeats = seen_earlier(sightings, "route", "check")
         by_row = repeats.groupBy(F.struct("doc_id", "version").alias("row_key"))
         return stored(by_row.agg(F.sort_array(F.collect_set("stretch")).alias("stretches")))
@@ -105,7 +107,7 @@ def _repeated_stretches(docs: DataFrame, window: int, levels: int) -> DataFrame:
 def _surviving_passages(passages: DataFrame, length: int, window: int) -> DataFrame:
     """Narrow the passages to the candidates whose window of ``length`` another document names."""
     schema = f"route long, settled boolean, {PASSAGE_FIELDS}, stretch long"
-    sightings = map_chunks(passages, partial(_named_windows, length, window), schema)
+    sightings = map_chunks(passages, partial(_named_windows, Lookout(), length, window), schema)
     survivors = seen_elsewhere(sightings, "route").groupBy(PASSAGE_KEY)
     marked = passages.join(survivors.agg(F.collect_set("stretch").alias("stretches")), PASSAGE_KEY)
     return map_chunks(marked, _narrow, f"{PASSAGE_FIELDS}, text string")
@@ -117,7 +119,7 @@ def _candidates(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return owners_of(bounds_of(counts)), ranges(words.bounds[:-1], counts)
 
 
-def _named_windows(length: int, window: int, chunk: pa.RecordBatch) -> Columns:
+def _named_windows(lookout: Lookout, length: int, window: int, chunk: pa.RecordBatch) -> Columns:
     """Make one sighting for each run of candidates that name the same window of ``length``."""
     words = Words.of(chunk["text"])
     row, place = _candidates(words, window)
@@ -126,7 +128,7 @@ def _named_windows(length: int, window: int, chunk: pa.RecordBatch) -> Columns:
     runs = run_bounds(named, row)
     first, last = runs[:-1], runs[1:] - 1
     row, start = row[first], place - words.bounds[row]
-    local = look_locally(named[first], chunk["doc_id"].to_numpy()[row])
+    local = lookout.look(named[first], chunk["doc_id"].to_numpy()[row])
     return {
         **{name: chunk[name].take(row) for name in PASSAGE_KEY},
         "route": local.route,
@@ -135,14 +137,15 @@ def _named_windows(length: int, window: int, chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _full_windows(window: int, chunk: pa.RecordBatch) -> Columns:
-    """Make a sighting for each open window, and one for each run that the chunk has settled."""
+def _full_windows(lookout: Lookout, window: int, chunk: pa.RecordBatch) -> Columns:
+    """Make a sighting for each run of equal windows, and for each that the task has settled."""
     words = Words.of(chunk["text"])
     row, place = _candidates(words, window)
     checks = window_hashes(words.hashes(seed=1), window)[place].astype(np.int32)
     fingerprints = window_hashes(words.hashes(), window)[place]
-    local = look_locally(fingerprints, chunk["doc_id"].to_numpy()[row], checks)
-    runs = run_bounds(np.where(local.has_earlier, -1, place), row)
+    local = lookout.look(fingerprints, chunk["doc_id"].to_numpy()[row], checks)
+    is_open = ~local.has_earlier
+    runs = run_bounds(row, is_open, fingerprints * is_open, checks * is_open)
     first, last = runs[:-1], runs[1:] - 1
     start = place - words.bounds[row] + chunk["origin"].to_numpy()[row]
     return {

@@ -1,9 +1,9 @@
 """Finding the fingerprints that several documents share, however many documents that is.
 
-A *sighting* is one occurrence of a fingerprint in a document. Each chunk first settles what it
-can see for itself, and asks the other chunks only on behalf of its first document with each
-fingerprint. So a fingerprint that a third of the corpus holds brings one document per chunk to
-its task, and a single shuffle answers every sighting.
+A *sighting* is one occurrence of a fingerprint in a document. Each task first settles what it can
+see for itself, and asks the other tasks only on behalf of its first document with each
+fingerprint. So a fingerprint that a third of the corpus holds brings about one document per task
+to its meeting, as a combining aggregate would, and a single shuffle answers every sighting.
 """
 
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from meterhouse.llm.support.words import GOLDEN_GAMMA, mix
 
 
 class LocalView(NamedTuple):
-    """What one chunk knows about each of its sightings.
+    """What a task knows about each sighting of a chunk.
 
     ``route`` is the fingerprint where the sighting has to meet others, and else a number that
     spreads it over the tasks.
@@ -29,23 +29,39 @@ class LocalView(NamedTuple):
     has_other: np.ndarray
 
 
-def look_locally(
-    fingerprints: np.ndarray, doc_ids: np.ndarray, checks: np.ndarray | None = None
-) -> LocalView:
-    """Compare the sightings of one chunk. ``checks`` are further bits of the fingerprints."""
-    repeated = np.flatnonzero(pd.Index(fingerprints, copy=False).duplicated(keep=False))
-    keys = [key[repeated] for key in (checks, fingerprints) if key is not None]
-    order = np.lexsort([doc_ids[repeated], *keys])
-    repeated, runs = repeated[order], run_bounds(*(key[order] for key in keys))
-    holders, run = doc_ids[repeated], owners_of(runs)
-    first, last = holders[runs[:-1]][run], holders[runs[1:] - 1][run]
-
-    has_earlier, has_other = np.zeros((2, len(fingerprints)), bool)
-    has_earlier[repeated], has_other[repeated] = holders > first, first < last
-    route = fingerprints.copy()
-    salt = doc_ids[has_earlier].view(np.uint64) * GOLDEN_GAMMA
-    route[has_earlier] = mix(route[has_earlier] + salt)
-    return LocalView(route.view(np.int64), has_earlier, has_other)
+class Lookout:
+    """Compares the sightings of one task, a chunk at a time.
+
+    It carries over the first document of each fingerprint that the last chunk shared, so its
+    memory is bounded by a chunk and holds on to just the common ones. Routes depend on the order
+    of the rows, which must therefore be the same when a lost task is run again.
+    """
+
+    def __init__(self) -> None:
+        self.carried = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def look(
+        self, fingerprints: np.ndarray, doc_ids: np.ndarray, checks: np.ndarray | int = 0
+    ) -> LocalView:
+        """Compare the next chunk's sightings. ``checks`` are further bits of the fingerprints."""
+        count = len(fingerprints)
+        own = fingerprints, doc_ids, np.full(count, checks, np.int32)
+        fingerprints, doc_ids, checks = map(np.concatenate, zip(own, self.carried))
+
+        repeated = np.flatnonzero(pd.Index(fingerprints, copy=False).duplicated(keep=False))
+        repeated = repeated[np.lexsort([key[repeated] for key in (doc_ids, checks, fingerprints)])]
+        runs = run_bounds(fingerprints[repeated], checks[repeated])
+        holders, run = doc_ids[repeated], owners_of(runs)
+        first, last = holders[runs[:-1]], holders[runs[1:] - 1]
+        shared = repeated[runs[:-1]][first < last]
+        self.carried = fingerprints[shared], doc_ids[shared], checks[shared]
+
+        has_earlier, has_other = np.zeros((2, len(fingerprints)), bool)
+        has_earlier[repeated], has_other[repeated] = holders > first[run], (first < last)[run]
+        salted = fingerprints[has_earlier] + doc_ids[has_earlier].view(np.uint64) * GOLDEN_GAMMA
+        route = fingerprints.view(np.int64)
+        route[has_earlier] = mix(salted).view(np.int64)
+        return LocalView(route[:count], has_earlier[:count], has_other[:count])
 
 
 def seen_elsewhere(sightings: DataFrame, *keys: str) -> DataFrame:

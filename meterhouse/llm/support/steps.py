@@ -44,3 +44,12 @@ def scratch_steps(spark: SparkSession, label: str) -> Iterator[Store]:
 def broadcast_if_tiny(step: DataFrame) -> DataFrame:
     """Mark a stored table of ids for broadcast if its files are small; else it is shuffled."""
     return F.broadcast(step) if estimated_bytes(step) <= MAX_BROADCAST_BYTES else step
+
+
+def in_fixed_order(rows: DataFrame, store: Store) -> DataFrame:
+    """Make sure that a retried task meets its rows in the same order again.
+
+    Files give them so, but a shuffle gives them as they arrive, and its result is stored first.
+    """
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return store(rows) if is_shuffled else rows

@@ -63,7 +63,8 @@ def test_planted_passages_go_and_shorter_ones_stay(spark):
 
 
 @pytest.mark.parametrize(("window", "levels"), [(1, 3), (7, 1), (8, 4)])
-def test_texts_full_of_chance_repeats(spark, window, levels):
+def test_texts_full_of_chance_repeats_in_many_chunks(spark, configure, window, levels):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "6"})
     chance = random.Random(window)
     rows = [(n, " ".join(chance.choices("abc", k=chance.randrange(60)))) for n in range(1, 80)]
     cleaned = remove_repeated_passages(documents(spark, rows), window, levels).collect()

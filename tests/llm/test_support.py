@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from meterhouse import folders
 from meterhouse.llm.support import fitting, steps, tasks
 from meterhouse.llm.support.rows import number_rows
-from meterhouse.llm.support.sightings import look_locally
+from meterhouse.llm.support.sightings import Lookout
 from meterhouse.llm.support.words import Words, window_hashes
 from tests.builders import bag
 from tests.llm.corpus import documents, labels
@@ -57,12 +57,15 @@ def test_a_memo_stays_right_when_it_is_full(max_bytes, asked):
     assert "".join(seen) == asked
 
 
-def test_a_chunk_sends_one_document_for_a_common_fingerprint():
-    fingerprints = np.array([7] * 1000 + [8], np.uint64)
-    local = look_locally(fingerprints, np.arange(1001)[::-1].copy())
+def test_a_task_sends_one_document_for_a_common_fingerprint():
+    fingerprints, lookout = np.array([7] * 1000 + [8], np.uint64), Lookout()
+    local = lookout.look(fingerprints, np.arange(1001)[::-1])
     assert len(set(local.route)) == 1001
     assert local.route[-2:].tolist() == [7, 8]
     assert (local.has_earlier.sum(), local.has_other.sum()) == (999, 1000)
+    for first_id, sent in ((2000, 0), (4000, 0), (-2000, 1)):
+        later = lookout.look(fingerprints, first_id + np.arange(1001))
+        assert ((later.route == 7).sum(), later.has_other.sum()) == (sent, 1000)
 
 
 def test_a_hot_group_is_numbered_by_many_tasks_and_always_alike(spark, configure):
@@ -87,6 +90,13 @@ def test_steps_lie_in_the_shared_folder_and_leave_nothing_behind(spark):
     assert spark.conf.get(steps.RELEASE_SHUFFLES, None) is None
 
 
+def test_only_shuffled_rows_are_stored_to_fix_their_order(spark):
+    with steps.scratch_steps(spark, "test") as store:
+        fixed = steps.in_fixed_order(spark.range(9).repartition(2), store)
+        assert fixed.inputFiles()
+        assert steps.in_fixed_order(fixed, store) is fixed
+
+
 def test_a_sample_is_bounded_and_takes_only_clear_labels(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (5, None)])
     marks = labels(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (5, 0), (6, 1)])
