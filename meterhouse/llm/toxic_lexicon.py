@@ -1,5 +1,6 @@
 """Reading words through their disguises, and learning which of them mark toxic documents."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +26,8 @@ PLAIN_MARKS = {"[“”„«»]": '"', "[‘’–—…¡¿\u00a0]": " ", "[\u0
 STEM_LETTERS = (4, 5, 7)
 MIN_TOXIC_DOCUMENTS = 2
 MIN_PRECISION = 0.5
-# A term must make its documents' labels this much likelier than chance does, as a logarithm.
+# A term must make its documents' labels this much likelier than chance does, as a logarithm. A
+# larger sample has more words that can be lucky, and raises the bar to the logarithm of its size.
 MIN_EVIDENCE = 6.0
 # A term is under suspicion if one earlier term has this share of its toxic documents.
 EXPLAINED_SHARE = 0.6
@@ -69,13 +71,14 @@ def plain(words: pa.Array) -> pa.Array:
     return binary_array(letters, bounds).view(pa.string())
 
 
-def learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[Term]:
+def learn_terms(sample: DataFrame, size: int, toxic_share: float, max_terms: int) -> list[Term]:
     """Choose the words and stems that mark the documents with ``label`` 1 of a bounded sample.
 
     Words and then stems are taken by falling evidence. A term that mostly comes with one earlier
     term must have enough evidence without that one's documents. This turns away the harmless words
     of a toxic text that was copied often, and the stem of a single word.
     """
+    min_evidence = max(MIN_EVIDENCE, math.log1p(size))
 
     def evidence(toxic, clean, log):
         """Compare, for columns or for numbers, a term's own share of toxic with that of all."""
@@ -90,7 +93,7 @@ def learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[T
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .withColumn("evidence", evidence(toxic, clean, F.log))
         .where((toxic >= MIN_TOXIC_DOCUMENTS) & (toxic >= MIN_PRECISION * (toxic + clean)))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .where(F.col("evidence") >= min_evidence)
         .orderBy(F.desc("evidence"), "spelling")
         .limit(MAX_CANDIDATES)
         .orderBy(F.col("spelling").endswith(STEM_MARK), F.desc("evidence"), F.desc("spelling"))
@@ -110,7 +113,7 @@ def learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[T
         rows = owners[documents.get(number, [])]
         explained = has_term[rows, : len(terms)].sum(axis=0).max(initial=0)
         rest, clean = len(rows) - explained, candidate["clean"]
-        stands_alone = rest >= clean and evidence(rest, clean, np.log) >= MIN_EVIDENCE
+        stands_alone = rest >= clean and evidence(rest, clean, np.log) >= min_evidence
         if explained < EXPLAINED_SHARE * len(rows) or stands_alone:
             has_term[rows, len(terms)] = True
             terms.append(Term(candidate["spelling"], candidate["toxic"], clean))

@@ -179,7 +179,8 @@ def fit_toxicity_model(
         sample = store(drawn.select(doc_id(), "label", valid_text()))
         sizes = dict(sample.groupBy("label").count().collect())
         toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-        learned = learn_terms(sample, min((toxic + 1) / (toxic + clean + 2), 0.5), max_terms)
+        toxic_share = min((toxic + 1) / (toxic + clean + 2), 0.5)
+        learned = learn_terms(sample, toxic + clean, toxic_share, max_terms)
         lexicon = Lexicon(list({t.spelling: t for t in [*_seeds(seed_terms), *learned]}.values()))
         find = partial(_training_hits, Memo(lexicon.closest))
         hits = map_chunks(sample, find, f"{HIT_SCHEMA}, label int").toArrow().to_pandas()
