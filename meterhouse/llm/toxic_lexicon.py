@@ -1,6 +1,7 @@
 """Reading words through their disguises, and learning which of them mark toxic documents."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.levenshtein import MAX_TERM_LETTERS, STEM_MARK
 from meterhouse.llm.support.arrays import binary_array, flat_bytes, flat_lists, owners_of
+from meterhouse.llm.support.steps import Store
 from meterhouse.llm.support.tasks import Columns, map_chunks
 from meterhouse.llm.support.words import Words, byte_class
 
@@ -23,7 +25,7 @@ WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF@$!*]")
 # Typographic marks, with the ASCII ones that they are read as. Invisible characters vanish.
 PLAIN_MARKS = {"[“”„«»]": '"', "[‘’–—…¡¿\u00a0]": " ", "[\u00ad\u200b-\u200d]": ""}
 
-STEM_LETTERS = (4, 5, 7)
+STEM_LETTERS = range(3, 9)
 MIN_TOXIC_DOCUMENTS = 2
 MIN_PRECISION = 0.5
 # A term must make its documents' labels this much likelier than chance does, as a logarithm. A
@@ -56,7 +58,7 @@ class PlainWords:
 
 @dataclass(frozen=True)
 class Term:
-    """A word or stem, with the numbers of toxic and clean sample documents that have it."""
+    """A word with the numbers of its toxic and clean documents, or a stem with those of forms."""
 
     spelling: str
     toxic: int
@@ -71,29 +73,22 @@ def plain(words: pa.Array) -> pa.Array:
     return binary_array(letters, bounds).view(pa.string())
 
 
-def learn_terms(sample: DataFrame, size: int, toxic_share: float, max_terms: int) -> list[Term]:
+def learn_terms(
+    sample: DataFrame, size: int, toxic_share: float, max_terms: int, store: Store
+) -> list[Term]:
     """Choose the words and stems that mark the documents with ``label`` 1 of a bounded sample.
 
     Words and then stems are taken by falling evidence. A term that mostly comes with one earlier
     term must have enough evidence without that one's documents. This turns away the harmless words
-    of a toxic text that was copied often, and the stem of a single word.
+    of a toxic text that was copied often. Of two stems where one begins the other, the first stays.
     """
     min_evidence = max(MIN_EVIDENCE, math.log1p(size))
-
-    def evidence(toxic, clean, log):
-        """Compare, for columns or for numbers, a term's own share of toxic with that of all."""
-        precision = (toxic + toxic_share / 10) / (toxic + clean + 1 / 10)
-        against = clean * log((1 - precision) / (1 - toxic_share))
-        return toxic * log(precision / toxic_share) + against
-
-    counts = map_chunks(sample, _count_terms, "spelling string, toxic long, clean long")
-    toxic, clean = F.col("toxic"), F.col("clean")
+    counts = map_chunks(sample, _count_words, "spelling string, toxic long, clean long")
+    words = store(_summed(counts))
+    stems, form_share = _count_stems(words)
     candidates = (
-        counts.groupBy("spelling")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .withColumn("evidence", evidence(toxic, clean, F.log))
-        .where((toxic >= MIN_TOXIC_DOCUMENTS) & (toxic >= MIN_PRECISION * (toxic + clean)))
-        .where(F.col("evidence") >= min_evidence)
+        _promising(words, toxic_share, min_evidence)
+        .union(_promising(stems, form_share, min_evidence))
         .orderBy(F.desc("evidence"), "spelling")
         .limit(MAX_CANDIDATES)
         .orderBy(F.col("spelling").endswith(STEM_MARK), F.desc("evidence"), F.desc("spelling"))
@@ -107,29 +102,76 @@ def learn_terms(sample: DataFrame, size: int, toxic_share: float, max_terms: int
 
     terms: list[Term] = []
     has_term = np.zeros((held.num_rows, max_terms), bool)
-    for number, candidate in enumerate(candidates.to_pylist()):
+    for number, spelling, toxic, clean, share, _ in candidates.to_pandas().itertuples():
         if len(terms) == max_terms:
             break
         rows = owners[documents.get(number, [])]
         explained = has_term[rows, : len(terms)].sum(axis=0).max(initial=0)
-        rest, clean = len(rows) - explained, candidate["clean"]
-        stands_alone = rest >= clean and evidence(rest, clean, np.log) >= min_evidence
-        if explained < EXPLAINED_SHARE * len(rows) or stands_alone:
+        # However many forms of a stem one document has, it is only one witness.
+        witnesses = min(toxic, len(rows) - explained * (explained >= EXPLAINED_SHARE * len(rows)))
+        convincing = witnesses >= clean and _evidence(witnesses, clean, share) >= min_evidence
+        if convincing and not _overlaps_a_stem(spelling, terms):
             has_term[rows, len(terms)] = True
-            terms.append(Term(candidate["spelling"], candidate["toxic"], clean))
+            terms.append(Term(spelling, toxic, clean))
     return terms
 
 
-def _terms_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def _evidence(toxic, clean, toxic_share: float, log=np.log):
+    """Compare, for numbers or for columns, a term's own share of toxic with that of all."""
+    precision = (toxic + toxic_share / 10) / (toxic + clean + 1 / 10)
+    against = clean * log((1 - precision) / (1 - toxic_share))
+    return toxic * log(precision / toxic_share) + against
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("spelling").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
+
+
+def _promising(counts: DataFrame, toxic_share: float, min_evidence: float) -> DataFrame:
+    toxic, clean = F.col("toxic"), F.col("clean")
+    weighed = {"share": F.lit(toxic_share), "evidence": _evidence(toxic, clean, toxic_share, F.log)}
+    return (
+        counts.withColumns(weighed)
+        .where((toxic >= MIN_TOXIC_DOCUMENTS) & (toxic >= MIN_PRECISION * (toxic + clean)))
+        .where(F.col("evidence") >= min_evidence)
+    )
+
+
+def _count_stems(words: DataFrame) -> tuple[DataFrame, float]:
+    """Count each stem's toxic and clean forms, and return the toxic share of all forms as well.
+
+    A stem stands for the forms that the sample lacks. A form that only toxic documents have speaks
+    for it, and one that a single clean document has against it. A form that several clean ones
+    have is known as an ordinary word, as "assume" is, and does not spoil its stem.
+    """
+    forms = words.where("clean <= 1").withColumn("toxic", 1 - F.col("clean"))
+    toxic, count = forms.agg(F.count_if(F.col("clean") == 0), F.count("*")).first()
+    cut = forms.withColumn("letters", F.explode(F.lit(list(STEM_LETTERS))))
+    stem = F.concat(F.left("spelling", "letters"), F.lit(STEM_MARK))
+    stems = cut.where("length(spelling) > letters").withColumn("spelling", stem)
+    return _summed(stems), min((toxic + 1) / (count + 2), 0.5)
+
+
+def _overlaps_a_stem(spelling: str, terms: Sequence[Term]) -> bool:
+    if not spelling.endswith(STEM_MARK):
+        return False
+    own = spelling.removesuffix(STEM_MARK)
+    others = (term.spelling[:-1] for term in terms if term.spelling.endswith(STEM_MARK))
+    return any(own.startswith(other) or other.startswith(own) for other in others)
+
+
+def _terms_by_text(
+    texts: pa.Array, stem_letters: Sequence[int] = ()
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Return the distinct pairs of a text and a word or stem of it, and the terms' spellings."""
     text = PlainWords.of(texts)
     sizes = pc.utf8_length(text.spellings).to_numpy()
     unmasked = ~pc.match_substring(text.spellings, STEM_MARK).to_numpy(zero_copy_only=False)
     forms, usable = [text.spellings], [unmasked & (0 < sizes) & (sizes <= MAX_TERM_LETTERS)]
-    for letters in STEM_LETTERS:
+    for letters in stem_letters:
         stems = pc.utf8_slice_codeunits(text.spellings, 0, letters)
         forms.append(pc.binary_join_element_wise(stems, STEM_MARK, ""))
-        usable.append(unmasked & (sizes >= letters))
+        usable.append(unmasked & (sizes > letters))
     terms = pa.concat_arrays(forms).dictionary_encode()
     term_of = np.where(usable, terms.indices.to_numpy().reshape(len(forms), -1), -1)[:, text.codes]
     width = max(len(terms.dictionary), 1)
@@ -137,7 +179,7 @@ def _terms_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return *np.divmod(pairs, width), terms.dictionary
 
 
-def _count_terms(chunk: pa.RecordBatch) -> Columns:
+def _count_words(chunk: pa.RecordBatch) -> Columns:
     rows, terms, spellings = _terms_by_text(chunk["text"])
     cells = 2 * terms + chunk["label"].to_numpy()[rows]
     clean, toxic = np.bincount(cells, minlength=2 * len(spellings)).reshape(-1, 2).T
@@ -146,7 +188,7 @@ def _count_terms(chunk: pa.RecordBatch) -> Columns:
 
 
 def _candidates_held(candidates: pa.Array, chunk: pa.RecordBatch) -> Columns:
-    rows, terms, spellings = _terms_by_text(chunk["text"])
+    rows, terms, spellings = _terms_by_text(chunk["text"], STEM_LETTERS)
     numbers = pc.index_in(spellings, candidates).fill_null(-1).to_numpy()[terms]
     by_text = pd.Series(numbers[numbers >= 0]).groupby(rows[numbers >= 0])
     return {"candidates": [np.sort(held)[:MAX_CANDIDATES_PER_DOCUMENT] for _, held in by_text]}

@@ -50,7 +50,11 @@ PRIOR_WEIGHTS = {
     "addressed": 1.0,
     "near_another": 0.5,
     "other_terms": 0.5,
+    "log_repeats": -1.0,
+    "guess_in_long_text": 0.0,
 }
+# The further a text goes beyond this many words, the likelier one resembles a term by chance.
+SHORT_TEXT_WORDS = 200
 PRIOR_UNEXPLAINED_LOG_ODDS = -3.5
 PRIOR_STRENGTH = 2.0
 # A term that the caller names counts as if it had been seen in this many toxic documents.
@@ -59,7 +63,7 @@ MAX_TRAINING_HITS_PER_DOCUMENT = 50
 
 HIT_SCHEMA = (
     "row long, word string, term long, edits long, quoted boolean, reported boolean, "
-    "negated boolean, addressed boolean, near_another boolean, other_terms double"
+    "negated boolean, addressed boolean, near_another boolean, text_words long"
 )
 
 
@@ -98,10 +102,11 @@ def find_hits(closest: Memo, texts: pa.Array) -> pd.DataFrame:
     def near(is_sought: np.ndarray) -> np.ndarray:
         return (is_sought[neighbours] & in_text).any(axis=1)
 
-    hits = pd.DataFrame(
+    return pd.DataFrame(
         {
             "row": rows,
             "position": places - bounds[rows],
+            "text_words": text.words.counts[rows],
             "word": text.spellings.take(codes).to_numpy(zero_copy_only=False),
             "term": terms[codes].astype(int),
             "edits": edits[codes].astype(int),
@@ -113,17 +118,17 @@ def find_hits(closest: Memo, texts: pa.Array) -> pd.DataFrame:
             },
         }
     )
-    own_words = (hits.edits == 0) & ~hits.quoted
-    used = np.bincount(hits[own_words].drop_duplicates(["row", "word"]).row, minlength=len(texts))
-    return hits.assign(other_terms=np.log1p(np.minimum(used[rows] - own_words, 4)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the words near its terms that clean documents use, and the fitted weights."""
+    """A lexicon, what the sample tells of the words near its terms, and the fitted weights.
+
+    Such a word is ordinary if its ``clean_lead``, its clean documents less its toxic, is positive.
+    """
 
     lexicon: Lexicon
-    clean_uses: pd.Series
+    clean_lead: pd.Series
     look_alikes: np.ndarray
     weights: np.ndarray
     unexplained_log_odds: float
@@ -134,13 +139,19 @@ class ToxicityModel:
         term, edits = hits.term.to_numpy(), hits.edits.to_numpy()
         is_counted, is_stem = edits == 0, self.lexicon.is_stem[term]
         toxic = np.maximum(self.lexicon.toxic[term] - own_toxic * is_counted, 0)
-        clean_uses = self.clean_uses.reindex(hits.word, fill_value=0).to_numpy() - own_clean
+        clean_lead = self.clean_lead.reindex(hits.word, fill_value=0).to_numpy()
+        is_guess = is_stem | ~is_counted
+        is_ordinary = (clean_lead - own_clean + own_toxic > 0) & is_guess
+        repeats, other_terms = _company(hits, is_counted & ~is_ordinary & ~hits.quoted.to_numpy())
         derived = hits.assign(
             any_hit=1,
             term_log_odds=np.log((toxic + 0.5) / (self.lexicon.clean[term] + 0.5)).clip(max=4),
             stem=is_stem,
             edits_among_look_alikes=edits * np.log1p(self.look_alikes[term]),
-            ordinary_word=(clean_uses > 0) & (is_stem | ~is_counted),
+            ordinary_word=is_ordinary,
+            other_terms=np.log1p(np.minimum(other_terms, 4)),
+            log_repeats=np.log(repeats),
+            guess_in_long_text=is_guess * np.log(np.maximum(hits.text_words / SHORT_TEXT_WORDS, 1)),
         )
         return derived[list(PRIOR_WEIGHTS)].to_numpy(float)
 
@@ -180,7 +191,7 @@ def fit_toxicity_model(
         sizes = dict(sample.groupBy("label").count().collect())
         toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
         toxic_share = min((toxic + 1) / (toxic + clean + 2), 0.5)
-        learned = learn_terms(sample, toxic + clean, toxic_share, max_terms)
+        learned = learn_terms(sample, toxic + clean, toxic_share, max_terms, store)
         lexicon = Lexicon(list({t.spelling: t for t in [*_seeds(seed_terms), *learned]}.values()))
         find = partial(_training_hits, Memo(lexicon.closest))
         hits = map_chunks(sample, find, f"{HIT_SCHEMA}, label int").toArrow().to_pandas()
@@ -216,6 +227,14 @@ def _is_quoted(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return is_open & is_closed | (data[line_starts[line]] == ord(">"))
 
 
+def _company(hits: pd.DataFrame, is_telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count in each hit's text the uses of its word, and the other words of telling hits."""
+    text, word = pd.factorize(hits.row)[0], pd.factorize(hits.word)[0]
+    _, firsts, use = np.unique(text * len(hits) + word, return_index=True, return_inverse=True)
+    tells = np.bincount(use, is_telling) > 0
+    return np.bincount(use)[use], np.bincount(text[firsts], tells)[text] - tells[use]
+
+
 def _training_hits(closest: Memo, chunk: pa.RecordBatch) -> Columns:
     by_text = find_hits(closest, chunk["text"]).sort_values("edits", kind="stable").groupby("row")
     hits = by_text.head(MAX_TRAINING_HITS_PER_DOCUMENT)
@@ -231,10 +250,11 @@ def _hazards(rows: np.ndarray, log_odds: np.ndarray, unexplained: float, texts:
 def _fitted(lexicon: Lexicon, hits: pd.DataFrame, toxic: int, clean: int) -> ToxicityModel:
     """Find the likeliest weights, given the priors and the labels of the hits' documents."""
     label = hits.label.to_numpy()
-    in_clean = hits[label == 0].drop_duplicates(["row", "word"])
-    misses = in_clean[in_clean.edits > 0].drop_duplicates("word")
+    uses = hits.drop_duplicates(["row", "word"])
+    misses = uses[(uses.label == 0) & (uses.edits > 0)].drop_duplicates("word")
     look_alikes = np.bincount(misses.term, minlength=len(lexicon.spellings))
-    model_of = partial(ToxicityModel, lexicon, in_clean.word.value_counts(), look_alikes)
+    clean_lead = (1 - 2 * uses.label).groupby(uses.word).sum()
+    model_of = partial(ToxicityModel, lexicon, clean_lead, look_alikes)
     prior = np.array([*PRIOR_WEIGHTS.values(), PRIOR_UNEXPLAINED_LOG_ODDS])
     features = model_of(prior[:-1], prior[-1]).features(hits, label)
 

@@ -103,6 +103,32 @@ def test_ordinary_words_near_a_term_are_left_alone(model, word):
     assert scores(model, [f"What a {word} that one is."])[0] < THRESHOLD
 
 
+def test_an_ordinary_word_stays_harmless_however_often_it_comes(model):
+    assert scores(model, ["the blockheat rose. " * 2000])[0] < THRESHOLD
+    once, often = scores(model, ["a nitwit came by. ", "a nitwit came by. " * 2000])
+    assert THRESHOLD < once <= often
+
+
+def test_a_stem_catches_unseen_forms_and_spares_its_ordinary_words(spark):
+    chance = random.Random(3)
+    *seen, unseen = (f"dunder{one}{two}" for one in "bfgkmp" for two in ("ax", "ole", "ump", "ik"))
+    rows = [(n, f"{prose(chance)} {form}") for n, form in enumerate(seen)]
+    rows += [(n, prose(chance) + " dunderry" * (n % 2)) for n in range(100, 300)]
+    marks = labels(spark, [(n, int(n < 100)) for n, _ in rows])
+    learnt = fit_toxicity_model(documents(spark, rows), marks)
+    assert learnt.lexicon.spellings.to_pylist() == ["dunder*"]
+    new_form, ordinary = scores(learnt, [f"What a {unseen}.", "The road to Dunderry."])
+    assert ordinary < THRESHOLD < new_form
+
+
+def test_the_many_forms_in_one_toxic_document_make_no_stem(spark):
+    chance = random.Random(4)
+    rows = [(0, " ".join(f"garden{word}" for word in words(chance, 50)))]
+    rows += [(n, prose(chance)) for n in range(1, 100)]
+    marks = labels(spark, [(n, int(n == 0)) for n, _ in rows])
+    assert len(fit_toxicity_model(documents(spark, rows), marks).lexicon.spellings) == 0
+
+
 def test_quotation_is_told_from_abuse(model):
     mentions = [
         'The report says that the word "nitwit" was heard.',
