@@ -4,6 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,8 +21,7 @@ from meterhouse.sources.trip_files import (
     fields_sql,
     find_trip_files,
     open_trip_files,
-    over_readable_files,
-    read_lines,
+    unpack_lines,
 )
 from meterhouse.tables import Warehouse
 
@@ -63,9 +63,10 @@ def convert_to_parquet(
 ) -> list[Conversion]:
     """Convert each file in ``source`` that has no complete output in ``target`` yet.
 
-    An output keeps its file's column names and order, with types inferred from all values. One
-    scan infers the types of all files, and the outputs are then written side by side. A file
-    that is damaged or has a line of the wrong field count fails and leaves no output.
+    An output keeps its file's column names and order, with types inferred from all values. Each
+    file is unpacked once, one scan infers the types of all, and the outputs are then written side
+    by side. A file that is damaged or has a line of the wrong field count fails and leaves no
+    output.
     """
     found = find_trip_files(spark, source)
     outputs = {
@@ -74,29 +75,35 @@ def convert_to_parquet(
         if months is None or month in months
     }
     pending = [e for e, path in outputs.items() if not folders.exists(spark, f"{path}/{COMPLETE}")]
-    inferred, opened = over_readable_files(
-        open_trip_files(spark, pending, quoted_fields),
-        lambda readable: infer_columns(spark, readable).collect(),
-    )
-    files = {file.name: file for file in opened if not file.damage}
-    columns = defaultdict(list)
-    for column in sorted(inferred, key=lambda column: column.position):
-        columns[column.file_name].append(column)
-
-    def convert(entry: folders.Entry) -> Conversion:
-        if entry not in pending:
-            stored = spark.read.parquet(outputs[entry])
-            return Conversion(entry.name, "skipped", stored.count(), len(stored.columns))
-        if entry.name not in files or columns[entry.name][0].ragged_lines:
-            log.warning("Cannot convert %s, which is ragged or unreadable", entry.name)
-            return Conversion(entry.name, "failed")
-        its_columns = columns[entry.name]
-        rows = _typed_rows(spark, files[entry.name], its_columns)
-        folders.replace_parquet(rows, outputs[entry])
-        row_count = its_columns[0].value_count + its_columns[0].null_count
-        return Conversion(entry.name, "converted", row_count, len(its_columns))
-
-    return run_concurrently(spark, convert, outputs)
+    opened = open_trip_files(spark, pending, quoted_fields)
+
+    with folders.scratch_folder(spark, "unpacked") as unpacked:
+        are_whole = run_concurrently(
+            spark, lambda file: unpack_lines(spark, file, f"{unpacked}/{file.name}"), opened
+        )
+        files = {file.name: file for file in compress(opened, are_whole)}
+        columns = defaultdict(list)
+        if files:
+            lines = spark.read.parquet(*(f"{unpacked}/{name}" for name in files))
+            inferred = infer_columns(spark, list(files.values()), lines).collect()
+            for column in sorted(inferred, key=lambda column: column.position):
+                columns[column.file_name].append(column)
+
+        def convert(entry: folders.Entry) -> Conversion:
+            if entry not in pending:
+                stored = spark.read.parquet(outputs[entry])
+                return Conversion(entry.name, "skipped", stored.count(), len(stored.columns))
+            if entry.name not in files or columns[entry.name][0].ragged_lines:
+                log.warning("Cannot convert %s, which is ragged or unreadable", entry.name)
+                return Conversion(entry.name, "failed")
+            its_columns = columns[entry.name]
+            its_lines = spark.read.schema(lines.schema).parquet(f"{unpacked}/{entry.name}")
+            rows = _typed_rows(its_lines, files[entry.name], its_columns)
+            folders.replace_parquet(rows, outputs[entry])
+            row_count = its_columns[0].value_count + its_columns[0].null_count
+            return Conversion(entry.name, "converted", row_count, len(its_columns))
+
+        return run_concurrently(spark, convert, outputs)
 
 
 def build_raw_tables(warehouse: Warehouse, target: str) -> dict[Service, DataFrame]:
@@ -111,9 +118,9 @@ def build_raw_tables(warehouse: Warehouse, target: str) -> dict[Service, DataFra
     return dict(zip(outputs, run_concurrently(spark, build, outputs)))
 
 
-def _typed_rows(spark: SparkSession, file: TripFile, columns: Sequence[Row]) -> DataFrame:
+def _typed_rows(lines: DataFrame, file: TripFile, columns: Sequence[Row]) -> DataFrame:
     """Cast a file's fields to their inferred types, which are known to fit them all."""
-    lines = read_lines(spark, [file]).where(~F.col("line").isin("", file.header_line))
+    spark, lines = lines.sparkSession, lines.where(~F.col("line").isin("", file.header_line))
     records = lines.selectExpr(f"{fields_sql([file])} AS fields")
     if repeats := columns[0].header_repeats:
         records = records.union(spark.range(repeats).select(F.lit(file.column_names)))

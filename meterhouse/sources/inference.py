@@ -33,23 +33,27 @@ DATA_TYPE_SQL = f"""
 """
 
 
-def infer_columns(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
+def infer_columns(
+    spark: SparkSession, files: Sequence[TripFile], lines: DataFrame | None = None
+) -> DataFrame:
     """Infer every file's column types from all its values, in one scan.
 
     One row per ``file_name`` and ``position``, with ``column_name``, ``value_count``,
     ``null_count`` and the narrowest ``data_type`` that fits: ``bigint``, ``double``,
     ``timestamp`` or ``string``. Lines with another field count than the header are left out
     and counted in the ``ragged_lines`` of position 1. A later line that repeats the header is
-    data like any other; ``header_repeats`` counts those.
+    data like any other; ``header_repeats`` counts those. The files are not opened if their
+    ``lines`` are given.
     """
     layouts = small_frame(
         spark,
         ((file.name, n, file.header_line, file.column_names) for n, file in enumerate(files)),
         "file_name string, file int, header string, names array<string>",
     )
+    if lines is None:
+        lines = read_lines(spark, files)
     fields = (
-        read_lines(spark, files)
-        .where("line != ''")
+        lines.where("line != ''")
         .join(broadcast_if_small(layouts), "file_name")
         .selectExpr("file", "names", "line = header AS is_header", f"{fields_sql(files)} AS fields")
         .selectExpr(

@@ -31,6 +31,7 @@ MIN_PACKED_BYTES_PER_TASK = 64 << 10
 MAX_PACKED_BYTES_PER_TASK = 16 << 20
 # Lines are dealt out in runs, so that a task does not write a little of every file.
 LINES_PER_RUN = 2048
+LINES_PER_UNPACKED_FILE = 1 << 20
 # Spark's CSV reader sets room aside for so many fields, and fails on a record with more.
 MAX_QUOTED_FIELDS = 1 << 20
 
@@ -133,17 +134,7 @@ def read_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
     One task must unpack a whole gzip file, but that is a tenth of the cost of parsing it, so its
     lines are dealt out to many.
     """
-    place = (
-        "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS ordinal",
-    )
-    if _are_quoted(files):
-        by_width = groupby(sorted(files, key=_width), _width)
-        lines = union_all(_read_quoted(spark, list(alike), place) for _, alike in by_width)
-    else:
-        text = spark.read.text([file.path for file in files], lineSep="\n")
-        lines = text.selectExpr(*place, "value AS line")
+    lines = _scan_lines(spark, files)
     whole = sum(file.size for file in files if file.quoted or file.name.endswith(".gz"))
     tasks = max(
         min(whole // MIN_PACKED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism),
@@ -152,6 +143,22 @@ def read_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
     return lines.repartition(tasks, F.expr(f"ordinal DIV {LINES_PER_RUN}")) if tasks > 1 else lines
 
 
+def unpack_lines(spark: SparkSession, file: TripFile, folder: str) -> bool:
+    """Write what :func:`read_lines` gives of a file to a new Parquet ``folder``, unless damaged.
+
+    This is for jobs that need the lines twice: many tasks can read the folder, with no shuffle.
+    Returns whether the whole file could be read.
+    """
+
+    def write(readable: list[TripFile]) -> bool:
+        if readable:
+            lines = _scan_lines(spark, readable)
+            lines.write.option("maxRecordsPerFile", LINES_PER_UNPACKED_FILE).parquet(folder)
+        return bool(readable)
+
+    return over_readable_files([file], write)[0]
+
+
 def fields_sql(files: Sequence[TripFile]) -> str:
     """Return the array of the fields of a record that :func:`read_lines` has read."""
     return "quoted_fields" if _are_quoted(files) else "split(line, ',')"
@@ -183,6 +190,19 @@ def over_readable_files(
             return result, list(files.values())
 
 
+def _scan_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
+    place = (
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS ordinal",
+    )
+    if _are_quoted(files):
+        by_width = groupby(sorted(files, key=_width), _width)
+        return union_all(_read_quoted(spark, list(alike), place) for _, alike in by_width)
+    text = spark.read.text([file.path for file in files], lineSep="\n")
+    return text.selectExpr(*place, "value AS line")
+
+
 def _are_quoted(files: Sequence[TripFile]) -> bool:
     dialects = {file.quoted for file in files}
     if len(dialects) > 1:

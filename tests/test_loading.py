@@ -26,7 +26,7 @@ from meterhouse.services import YELLOW
 from meterhouse.sources.external import lay_tables_over
 from meterhouse.sources.inference import describe_files
 from meterhouse.sources.landing import land_files
-from meterhouse.sources.trip_files import list_trip_files
+from meterhouse.sources.trip_files import list_trip_files, unpack_lines
 from meterhouse.tables import Table, Warehouse
 from tests.builders import (
     PICKUP,
@@ -327,6 +327,21 @@ def test_conversion_redoes_only_what_was_cut_short(spark, tmp_path):
     assert not cut.exists()
 
 
+def test_conversion_does_not_return_to_a_file_it_has_unpacked(spark, tmp_path, monkeypatch):
+    source, month = str(tmp_path / "csv"), date(2019, 1, 1)
+    packed = publish(source, month, many_trips(5000))
+
+    def unpack_and_spoil(*arguments):
+        is_whole = unpack_lines(*arguments)
+        cut_short(packed)
+        return is_whole
+
+    monkeypatch.setattr("meterhouse.loading.conversion.unpack_lines", unpack_and_spoil)
+    (report,) = convert_to_parquet(spark, source, str(tmp_path))
+    assert (report.status, report.row_count) == ("converted", 5000)
+    assert spark.read.parquet(output_path(str(tmp_path), YELLOW, month)).count() == 5000
+
+
 def test_quarantined_lines_keep_their_numbers_in_a_file_of_many_blocks(
     spark, warehouse, tmp_path, configure
 ):
