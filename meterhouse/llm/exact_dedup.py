@@ -51,29 +51,32 @@ def find_exact_copies(
     high_bits = F.shiftrightunsigned(F.xxhash64("content"), 64 - fingerprint_bits)
     fingerprint = high_bits.alias("fingerprint")
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    marks = stored(texts.withColumn("content", content).select("row_key", fingerprint, digest))
+    # Once stored, this tells apart rows that are equal in all else.
+    serial = F.monotonically_increasing_id().alias("serial")
+    normalised = texts.withColumn("content", content)
+    marks = stored(normalised.select("row_key", fingerprint, digest, serial))
 
     with scratch_steps(docs.sparkSession, "copies") as store:
         repeated = broadcast_if_tiny(store(repeated_fingerprints(marks, fingerprint_bits)))
-        suspects = store(marks.join(repeated, "fingerprint", "left_semi").select("row_key"))
+        by_row = marks.join(repeated, "fingerprint", "left_semi").groupBy("row_key", "digest")
+        suspects = store(by_row.agg(F.min("serial").alias("kept_serial")))
         preference = F.struct(-F.length("text"), F.isnull("row_key.doc_id"), "row_key")
         groups = (
-            texts.join(broadcast_if_tiny(suspects), "row_key", "left_semi")
+            texts.join(broadcast_if_tiny(suspects.select("row_key")), "row_key", "left_semi")
             .withColumn("content", content)
             .groupBy(fingerprint, "content")
-            .agg(F.min(preference).row_key.alias("keeper"), F.count("*").alias("group_size"))
+            .agg(F.min(preference).row_key.alias("row_key"), F.count("*").alias("group_size"))
+            .where("group_size > 1")
+            .select("row_key", digest, "group_size")
+            .join(suspects, ["row_key", "digest"])
         )
-        groups = stored(groups.where("group_size > 1").select(digest, "keeper", "group_size"))
+        groups = stored(groups.withColumnRenamed("row_key", "keeper"))
 
-    keeper = F.coalesce("keeper", "row_key")
-    # Partitioning by the digest too would let Spark leave a whole group in the task that joined it.
-    previous = F.lag("digest").over(Window.partitionBy("row_key").orderBy("digest"))
-    is_first = ~previous.eqNullSafe(F.col("digest"))
     return marks.join(groups, "digest", "left").select(
         "row_key.doc_id",
-        keeper.doc_id.alias("keep_id"),
+        F.coalesce("keeper", "row_key").doc_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        ((keeper == F.col("row_key")) & is_first).alias("kept"),
+        (F.coalesce("kept_serial", "serial") == F.col("serial")).alias("kept"),
         "digest",
         "row_key",
     )

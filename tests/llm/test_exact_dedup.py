@@ -57,6 +57,14 @@ def test_groups_and_keepers_are_exact(spark, bits):
     assert bag(found.drop("row_key")) == verdicts_by_brute_force(rows)
 
 
+def test_the_repeats_of_one_row_never_meet_in_one_task(spark):
+    rows = [(7, "the same row")] * 600 + [(n, f"text {n}") for n in range(100, 1300)]
+    found = find_exact_copies(documents(spark, rows, 4)).withColumn("task", F.spark_partition_id())
+    repeats = [row for row in found.collect() if row.doc_id == 7]
+    assert Counter(row.kept for row in repeats) == {True: 1, False: 599}
+    assert len({row.task for row in repeats}) > 1
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = cluttered(documents(spark, [*ODD_ROWS, (9005, "one  id")]))
     kept = drop_exact_copies(docs)
