@@ -68,7 +68,8 @@ def find_exact_copies(
             .agg(F.min(preference).row_key.alias("row_key"), F.count("*").alias("group_size"))
             .where("group_size > 1")
             .select("row_key", digest, "group_size")
-            .join(suspects, ["row_key", "digest"])
+            # An inner join would have the scan digest every text, to see that none gives null.
+            .join(suspects, ["row_key", "digest"], "left")
         )
         groups = stored(groups.withColumnRenamed("row_key", "keeper"))
 
