@@ -3,19 +3,27 @@
 import operator
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse import folders
+from meterhouse.functions.keys import fingerprint
 from meterhouse.functions.quoting import quoted
 from meterhouse.operators.relational import join_nulls_equal
-from meterhouse.operators.sizes import broadcast_if_small
-from meterhouse.session import run_concurrently
-from meterhouse.tables import Table
+from meterhouse.operators.sizes import broadcast_if_small, estimated_bytes, is_small
+from meterhouse.session import run_concurrently, small_frame
+from meterhouse.tables import Table, in_partitions
 
 STORED_TURN = -1
+# As many rows as a task can combine and write without spilling.
+ROWS_PER_TASK = 400_000
+# A partition's keys are counted in this many buckets, among which a hot key's stands out.
+KEY_BUCKETS = 64
+# A rewrite merges files that are smaller than this on average, and copies larger ones one by one.
+SMALL_FILE_BYTES = 1 << 20
 
 
 class MergeAudit(NamedTuple):
@@ -93,28 +101,100 @@ def upsert(
     table: Table,
     batch: DataFrame,
     key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
+    combine: Callable[..., DataFrame] | None = None,
+    *,
+    uncombined: bool = False,
 ) -> None:
     """Merge a batch with one row per key, at a cost that follows what it changes.
 
     New keys are appended, and only partitions in which a stored row really changes are rewritten.
     ``combine`` makes one row of a key's stored and new row; without it the new row wins. A row's
     partition must follow from its key. A stop loses no stored row, and a repeat changes nothing.
-    """
 
-    def matching(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
-        return join_nulls_equal(rows, broadcast_if_small(others.select(*key)), key, how)
-
-    table.ensure(batch.schema)
+    Hashes of the keys tell which rows may have been sent before, and only those are compared.
+    An ``uncombined`` batch may repeat keys and lack the columns that ``combine`` derives. It is
+    read again rather than saved, so it must give the same rows each time, and ``combine`` must
+    take a further column to group by as its second argument.
+    """
+    schema = (combine(batch) if uncombined else batch).schema
+    table.ensure(schema)
     with folders.scratch_folder(table.spark, "upsert") as scratch:
-        batch = folders.cut_lineage(batch, f"{scratch}/batch")
-        known = matching(table.read_partitions_of(batch), batch).select(*batch.columns)
-        known = folders.cut_lineage(known, f"{scratch}/known")
-        if not known.isEmpty():
-            resent = matching(batch, known)
-            merged = combine(known.union(resent)).select(*batch.columns) if combine else resent
-            changed = folders.cut_lineage(merged.subtract(known), f"{scratch}/changed")
+        if not uncombined:
+            batch = folders.cut_lineage(batch, f"{scratch}/batch")
+        arrange = _combiner(table, batch, key, combine) if uncombined else table.cluster
+        stored = table.read_partitions_of(batch).select(*schema.names)
+        if stored.isEmpty():
+            table.append(arrange(batch), clustered=False)
+            return
+
+        shared = contested_keys(_hashes(batch, key), _hashes(stored, key), ["key_hash"])
+        shared = folders.cut_lineage(shared.select("key_hash"), f"{scratch}/shared")
+        new = arrange(_by_hash(batch, shared, key, "left_anti"))
+        if not shared.isEmpty():
+            known = folders.cut_lineage(_by_hash(stored, shared, key), f"{scratch}/known")
+            resent = _by_hash(batch, shared, key)
+            merged = combine(known.select(*batch.columns).union(resent)) if combine else resent
+            changed = merged.select(*schema.names).subtract(known)
+            changed = folders.cut_lineage(changed, f"{scratch}/changed")
             if not changed.isEmpty():
-                unchanged = matching(table.read_partitions_of(changed), changed, "left_anti")
-                table.rewrite_partitions(unchanged.unionByName(changed))
-        table.append(matching(batch, known, "left_anti"))
+                _rewrite(table, key, known, changed, new)
+                return
+        table.append(new, clustered=False)
+
+
+def _hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.select(fingerprint(key).alias("key_hash"))
+
+
+def _by_hash(
+    rows: DataFrame, hashes: DataFrame, key: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    listed = broadcast_if_small(hashes.toDF("_listed_hash"))
+    return rows.join(listed, fingerprint(key) == F.col("_listed_hash"), how)
+
+
+def _rewrite(
+    table: Table, key: Sequence[str], known: DataFrame, changed: DataFrame, new: DataFrame
+) -> None:
+    """Put the changed rows in place and add the new ones, copying the rows that stay just once.
+
+    ``known`` holds all stored rows that hash like a changed one. Those with another key stay too.
+    """
+    columns = table.partition_by
+    is_touched = in_partitions(columns, table.partitions_of(changed)) if columns else "true"
+    touched, hashes = table.read().where(is_touched), _hashes(changed, key)
+    kept = _by_hash(touched, hashes, key, "left_anti")
+    has_small_files = estimated_bytes(touched) < SMALL_FILE_BYTES * len(touched.inputFiles())
+    if has_small_files or not is_small(hashes):
+        kept = table.cluster(kept)
+    alike = _by_hash(known.where(is_touched), hashes, key)
+    others = join_nulls_equal(alike, changed.select(*key), key, "left_anti")
+    table.rewrite_partitions(changed.union(others), added=[kept, new])
+
+
+def _combiner(
+    table: Table, batch: DataFrame, key: Sequence[str], combine: Callable[..., DataFrame]
+) -> Callable[[DataFrame], DataFrame]:
+    """Plan one shuffle that both combines rows of ``batch`` and clusters them for writing.
+
+    The batch's partitions are laid end to end and cut into tasks of equal size, and its key gives
+    a row its place within its partition. Where one key has enough copies to overload a task,
+    copies are combined beforehand as well.
+    """
+    label = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by))
+    buckets = batch.groupBy(label.alias("_label"), F.pmod(fingerprint(key), KEY_BUCKETS)).count()
+    sizes = sorted(buckets.groupBy("_label").agg(F.sum("count"), F.max("count")).collect())
+    *starts, total = accumulate((size for _, size, _ in sizes), initial=0)
+    spans = ((name, start, size) for (name, size, _), start in zip(sizes, starts))
+    spans = small_frame(table.spark, spans, "_label string, _start bigint, _size bigint")
+    has_hot_key = any(most - size / KEY_BUCKETS > ROWS_PER_TASK for _, size, most in sizes)
+    rows_each = min(ROWS_PER_TASK, total // table.spark.sparkContext.defaultParallelism + 1)
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        rows = combine(rows).select(*rows.columns) if has_hot_key else rows
+        placed = rows.join(F.broadcast(spans), label == F.col("_label"), "left")
+        task = (F.col("_start") + F.pmod(fingerprint(key), F.col("_size"))) / rows_each
+        dealt = placed.select(*rows.columns, task.cast("int").alias("_task"))
+        return combine(dealt.repartitionById(total // rows_each + 1, "_task"), "_task")
+
+    return arrange

@@ -11,9 +11,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether rows are known to be few enough to broadcast."""
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark one side of a join for broadcast if it is known to be small.
 
     A larger side is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows

@@ -205,9 +205,9 @@ class Table:
             folders.require_spark_output(self.spark, old.folder)
             (spare,) = set(self._folders) - {old.folder}
         folders.write_marker(self.spark, f"{spare}.layout")
-        folders.replace_parquet(self._clustered(rows), spare, self.partition_by)
+        folders.replace_parquet(self.cluster(rows), spare, self.partition_by)
         for batch in more_rows:
-            self._clustered(batch).write.parquet(spare, "append", self.partition_by)
+            self.cluster(batch).write.parquet(spare, "append", self.partition_by)
         self.unregister()
         version = [old.number + 1 if old else 0, self._layout_sql(rows.schema)]
         folders.write_marker(self.spark, f"{spare}.layout", json.dumps(version))
@@ -222,7 +222,7 @@ class Table:
         self.finish_change()
         columns = (F.col(quoted(name)).cast(kind).alias(name) for name, kind in self.read().dtypes)
         rows, written = rows.select(*columns), Observation()
-        rows = self._clustered(rows) if clustered else rows
+        rows = self.cluster(rows) if clustered else rows
         counted = rows.observe(written, F.expr("count(*) AS row_count"))
         with self._saving() as saved:
             counted.write.parquet(saved, partitionBy=self.partition_by)
@@ -239,19 +239,28 @@ class Table:
         """
         self.finish_change()
         self._write_note("rows", None)
-        self._overwrite(self._clustered(rows) if clustered else rows)
+        self._overwrite(self.cluster(rows) if clustered else rows)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+    def rewrite_partitions(
+        self, rows: DataFrame, partitions: Iterable[Partition] = (), added: Sequence[DataFrame] = ()
+    ) -> None:
         """Replace partitions by ``rows`` that were computed from those same partitions.
 
         Spark drops an old partition before it moves the new one in, so a stop in between would
         lose the only copy. That is why the rows are saved first. Those of ``partitions`` that
         get no row are emptied.
+
+        The same change then appends the ``added`` rows, from the tasks that they are in. These
+        are written once and ``rows`` twice, so the bulk of a partition is best given there.
         """
         with self._saving() as saved:
-            rows, partitions = folders.cut_lineage(rows, saved), set(map(tuple, partitions))
+            paths, partitions = {"rewritten": f"{saved}/rows"}, set(map(tuple, partitions))
+            rows = folders.cut_lineage(rows, paths["rewritten"])
+            for batch in added:
+                paths["appended"] = f"{saved}/added"
+                batch.write.parquet(paths["appended"], "append", self.partition_by)
             emptied = list(partitions and partitions - set(self.partitions_of(rows)))
-            self._change(rewritten=saved, emptied=emptied)
+            self._change(**paths, emptied=emptied)
 
     def finish_change(self) -> None:
         """Complete the append or rewrite that a stop has left open, if there is one."""
@@ -260,6 +269,15 @@ class Table:
             self.rescan()
             self._change(**change)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files.
+
+        Rebalancing also splits a partition that is too large for one task.
+        """
+        if FILE_NUMBER in rows.columns:
+            return rows.repartition(*self.partition_by, FILE_NUMBER)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def describe(self) -> DataFrame:
         """Return one row per column: ``position``, ``column_name`` and ``data_type``."""
         columns = ((place, *column) for place, column in enumerate(self.read().dtypes, start=1))
@@ -314,15 +332,21 @@ class Table:
         """Note a change whose rows are saved, and carry it out. Repeating this does no harm."""
         self._write_note("rows", None)
         self._write_note("change", change)
+        if "rewritten" in change:
+            self._rewrite_once(change["rewritten"], change["emptied"])
         if "appended" in change:
             self._move_in(change["appended"])
-        else:
-            self._overwrite(self._clustered(self.spark.read.parquet(change["rewritten"])))
-            for partition in change["emptied"]:
-                self._empty(partition)
         self._write_note("rows", change.get("rows"))
         self._write_note("change", None)
 
+    def _rewrite_once(self, saved: str, emptied: Iterable[Partition]) -> None:
+        """Overwrite partitions unless that is done, as files may have been moved in since."""
+        if not folders.exists(self.spark, done := f"{saved}/_IN_PLACE"):
+            self._overwrite(self.cluster(self.spark.read.parquet(saved)))
+            for partition in emptied:
+                self._empty(partition)
+            folders.write_marker(self.spark, done)
+
     def _move_in(self, saved: str) -> None:
         depth = len(self.partition_by)
         leaves = folders.find(self.spark, saved + "/*=*" * depth) if depth else []
@@ -348,15 +372,6 @@ class Table:
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files.
-
-        Rebalancing also splits a partition that is too large for one task.
-        """
-        if FILE_NUMBER in rows.columns:
-            return rows.repartition(*self.partition_by, FILE_NUMBER)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
 
 def _value_of(folder_name: str) -> str | None:
     value = folder_name.partition("=")[2]

@@ -46,7 +46,8 @@ class IncrementalFacts:
 
     def upsert(self, staged: DataFrame) -> None:
         """Merge staged rows into the table. Merging the same rows again changes nothing."""
-        merge.upsert(self.table, self._facts(staged), ["trip_id"], self._facts)
+        copies = self._with_partition(staged.select(*TRIP_KEY, *TRIP_DETAILS))
+        merge.upsert(self.table, copies, TRIP_KEY, self._facts, uncombined=True)
 
     def merge_deliveries(self, staged: DataFrame) -> DataFrame:
         """Merge the deliveries in ``staged`` that are not finished yet; report on all so far.
@@ -76,8 +77,8 @@ class IncrementalFacts:
             log_counts(is_finished=True)
         return _merge_report(merge_log.read())
 
-    def _facts(self, rows: DataFrame) -> DataFrame:
-        return self._with_partition(fact_trips(rows))
+    def _facts(self, rows: DataFrame, *dealt_by: str) -> DataFrame:
+        return self._with_partition(fact_trips(rows, dealt_by))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(*self.table.partition_by, period_of("pickup_datetime", self.period))

@@ -4,6 +4,8 @@ Models that are published as views are written once, as SQL with a placeholder p
 same text defines the view and answers the function.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from meterhouse.functions.keys import surrogate_key
@@ -84,13 +86,15 @@ def trip_id() -> Column:
     return surrogate_key(TRIP_KEY)
 
 
-def fact_trips(staged: DataFrame) -> DataFrame:
+def fact_trips(staged: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Reduce staged rows with a ``service_type`` to one row per trip, in a single shuffle.
 
     Where copies disagree, each column takes its own smallest value. Fact rows may be among the
-    input, so this also merges new deliveries into an existing table.
+    input, so this also merges new deliveries into an existing table. Rows that are already
+    ``dealt_by`` columns in which all copies of a trip agree are not shuffled again.
     """
-    trips = dedup_min(staged.selectExpr("service_type", *STAGED_COLUMNS), TRIP_KEY)
+    rows = staged.selectExpr("service_type", *STAGED_COLUMNS, *dealt_by)
+    trips = dedup_min(rows, [*TRIP_KEY, *dealt_by])
     return trips.withColumn("trip_id", trip_id()).selectExpr(
         "trip_id",
         f"{vendor_name_sql('vendor_id')} AS vendor_name",
