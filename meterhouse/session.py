@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,6 +30,10 @@ MAX_SHUFFLE_PARTITIONS = 200_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Where a session notes the last value that was set for it, as opposed to by it.
 SIZED_PARTITIONS = "meterhouse.shuffle.partitions"
+# A shuffle has a block for each pair of tasks, so beyond this many the tasks grow instead.
+MAX_SMALL_TASKS = 4096
+
+_sizing = Lock()
 
 
 def start_session(
@@ -63,12 +69,43 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def size_shuffles(spark: SparkSession, parquet_bytes: Callable[[], int]) -> None:
-    """Fit the number of shuffle partitions to a job's input, unless the session has chosen one."""
+def size_shuffles(
+    spark: SparkSession, parquet_bytes: Callable[[], int], bytes_per_task: int | None = None
+) -> None:
+    """Fit the number of shuffle partitions to a job's input, unless the session has chosen one.
+
+    Input that takes far more memory than disk also names its ``bytes_per_task``. Its scans and
+    adaptive shuffles are then cut that finely, even where the session has fewer partitions.
+    """
+    parquet_bytes = cache(parquet_bytes)
     if spark.conf.get(SHUFFLE_PARTITIONS, None) in (None, spark.conf.get(SIZED_PARTITIONS, None)):
         needed = min(parquet_bytes() // PARQUET_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
         for key in (SHUFFLE_PARTITIONS, SIZED_PARTITIONS):
             spark.conf.set(key, max(needed, spark.sparkContext.defaultParallelism))
+    _size_tasks(spark, parquet_bytes() // bytes_per_task if bytes_per_task else 0)
+
+
+def _size_tasks(spark: SparkSession, tasks: int) -> None:
+    """Spread scans and shuffles over so many tasks, and keep Spark from merging these again.
+
+    A job that needs no more tasks than there are cores gets Spark's defaults back.
+    """
+    tasks, partitions = min(tasks, MAX_SMALL_TASKS), int(spark.conf.get(SHUFFLE_PARTITIONS))
+    sized = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(tasks, partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    with _sizing:
+        for setting, value in sized.items():
+            note = f"meterhouse.sized.{setting}"
+            if spark.conf.get(setting, None) not in (None, spark.conf.get(note, None)):
+                continue
+            for key in (setting, note):
+                if tasks > spark.sparkContext.defaultParallelism:
+                    spark.conf.set(key, value)
+                else:
+                    spark.conf.unset(key)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -32,12 +32,11 @@ SCHEMAS = {
         "response_id bigint, fetched_at timestamp_ntz, http_status int, body string"
     ),
 }
+TRIP_TABLES = tuple(service.table_name for service in SERVICES)
 # The tables that grow, in the groups in which jobs read them.
-GROWING_TABLES = (
-    tuple(service.table_name for service in SERVICES),
-    ("trip_file_lines",),
-    ("product_responses",),
-)
+GROWING_TABLES = (TRIP_TABLES, ("trip_file_lines",), ("product_responses",))
+# About 400,000 trips, which take some thirty times as much memory while grouped and sorted.
+TRIP_BYTES_PER_TASK = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,8 @@ class Dataset:
         """Return where a table is stored."""
         for group in GROWING_TABLES:
             if table in group:
-                size_shuffles(self.spark, partial(self._bytes_of, group))
+                bytes_per_task = TRIP_BYTES_PER_TASK if group == TRIP_TABLES else None
+                size_shuffles(self.spark, partial(self._bytes_of, group), bytes_per_task)
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
