@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse import session
-from meterhouse.plans import audits
+from meterhouse.plans import audits, reports
 from meterhouse.services import SERVICES
 from meterhouse.session import size_shuffles, small_frame
 from meterhouse.sources import dataset
@@ -17,6 +17,7 @@ SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 JOBS = [
     audits.screen_implausible_trips,
+    reports.peak_concurrent_trips,
 ]
 
 
