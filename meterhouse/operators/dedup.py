@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from meterhouse.folders import cut_lineage
 from meterhouse.functions.keys import fingerprint
 from meterhouse.functions.quoting import quoted
-from meterhouse.operators.sizes import broadcast_if_small
+from meterhouse.operators.bloom import build_filter, probe_filter
+from meterhouse.operators.sizes import broadcast_if_small, is_small
+
+# A filter sized for this many keys can be broadcast. With more keys it only lets more rows through.
+MAX_FILTER_KEYS = 4_000_000
 
 
 def times_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
@@ -30,11 +34,19 @@ def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Most keys occur once and need no further thought. They are told apart by shuffling eight
     bytes per row, so a costly analysis of the copies sees only the few rows that remain. A single
-    row whose hash happens to equal another key's remains too.
+    row whose hash happens to equal another key's remains too. Where the repeated hashes are too
+    many to broadcast, a Bloom filter keeps most other rows out of the join's shuffle.
     """
-    hashed = rows.withColumn("key_hash", fingerprint(key))
-    repeated = cut_lineage(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
-    return hashed.join(broadcast_if_small(repeated), "key_hash", "left_semi").drop("key_hash")
+    hashed = rows.withColumn("_hash", fingerprint(key))
+    repeated = cut_lineage(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    if not is_small(repeated):
+        expected_keys = min(repeated.count(), MAX_FILTER_KEYS)
+        words = cut_lineage(build_filter(repeated, ["_hash"], expected_keys))
+        if is_small(words):
+            likely = probe_filter(hashed, ["_hash"], words, "_is_likely").where("_is_likely")
+            # Spark would move a semi join ahead of the filter.
+            return likely.join(repeated, "_hash").drop("_hash", "_is_likely")
+    return hashed.join(broadcast_if_small(repeated), "_hash", "left_semi").drop("_hash")
 
 
 def dedup_min(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse import folders
 from meterhouse.operators import merge, sizes
+from meterhouse.operators.dedup import possible_repeats
 from meterhouse.services import YELLOW
 from meterhouse.session import small_frame
 from meterhouse.warehouse import models
@@ -39,6 +40,28 @@ def test_an_upsert_writes_new_and_kept_trips_once(spark, warehouse):
     assert bag(facts.read()) == bag(models.fact_trips(first.union(second)))
 
 
+def test_merging_a_delivery_writes_new_and_kept_trips_once(spark, warehouse):
+    facts, first = IncrementalFacts(warehouse), staged_trips(spark, 0, TRIPS)
+    second = staged_trips(spark, TRIPS - 10, 2 * TRIPS, tip_amount=0.0, file_month=date(2019, 2, 1))
+    facts.merge_deliveries(first)
+    with measured(spark) as cost:
+        report = facts.merge_deliveries(first.union(second))
+    assert 2 * TRIPS <= cost.written < 2.01 * TRIPS
+    assert bag(report, "inserted", "updated") == {(TRIPS, 0): 1, (TRIPS, 10): 1}
+
+
+def test_single_rows_stay_out_of_the_shuffle_when_repeats_are_many(spark, monkeypatch, configure):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 50_000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    numbers = spark.range(200_000, numPartitions=8)
+    rows = numbers.selectExpr("nullif(id % 190000, 0) AS ride", "sha2(string(id), 512) AS text")
+    rows = folders.cut_lineage(rows)
+    with measured(spark) as cost:
+        found = bag(possible_repeats(rows, ["ride"]))
+    assert found == bag(rows.where("ride IS NULL OR ride < 10000"))
+    assert cost.shuffled_bytes < 200_000 * 128 / 3
+
+
 def test_the_copies_of_a_hot_trip_do_not_meet_in_one_task(spark, warehouse, monkeypatch, configure):
     monkeypatch.setattr(merge, "ROWS_PER_TASK", TRIPS // 10)
     configure({"spark.sql.files.minPartitionNum": "8"})
