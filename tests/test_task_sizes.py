@@ -18,6 +18,7 @@ MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 JOBS = [
     audits.screen_implausible_trips,
     reports.peak_concurrent_trips,
+    audits.quality_report,
 ]
 
 
