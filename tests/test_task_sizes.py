@@ -19,6 +19,7 @@ JOBS = [
     audits.screen_implausible_trips,
     reports.peak_concurrent_trips,
     audits.quality_report,
+    audits.check_unique,
 ]
 
 
