@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse import session
-from meterhouse.plans import audits, reports
+from meterhouse.plans import audits, inspection, reports
 from meterhouse.services import SERVICES
 from meterhouse.session import size_shuffles, small_frame
 from meterhouse.sources import dataset
@@ -20,6 +20,7 @@ JOBS = [
     reports.peak_concurrent_trips,
     audits.quality_report,
     audits.check_unique,
+    inspection.distinct_rows,
 ]
 
 
