@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import wraps
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,26 @@ def dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset(tune(spark), data_dir)
 
 
+def in_small_tasks(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Bound the memory of each task of a job that groups all trips and returns unordered rows.
+
+    Over large tables the job runs at once, in a session sized for it, and its result is stored in
+    the shared folder. It then no longer matters when, or with what settings, the caller reads it.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
+        sized = dataset(spark, data_dir).trip_session()
+        rows = job(sized, data_dir, *args, **options)
+        if sized is spark:
+            return rows
+        path = f"{folders.new_folder(spark, job.__name__)}/rows"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return run
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the raw trips of both services under common names."""
     return dataset(spark, data_dir).deliveries()

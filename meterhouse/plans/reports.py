@@ -29,48 +29,57 @@ def daily_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_rows(stats, "day", "dolocationid")
 
 
+@inputs.in_small_tasks
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue by service, year, borough and pickup zone, with subtotals at every level."""
     return revenue.revenue_rollup(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
+@inputs.in_small_tasks
 def quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each service's quarterly revenue with the same quarter a year before."""
     return revenue.quarterly_revenue_growth(inputs.trips(spark, data_dir))
 
 
+@inputs.in_small_tasks
 def vendor_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each month down by vendor and payment type, with shares and tip rates."""
     return revenue.vendor_payment_mix(inputs.trips(spark, data_dir))
 
 
+@inputs.in_small_tasks
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count trips and revenue between each pair of boroughs."""
     return revenue.borough_flow_matrix(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
+@inputs.in_small_tasks
 def top_routes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each service's ten busiest routes in each month."""
     return demand.top_routes_per_month(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
+@inputs.in_small_tasks
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each zone's pickups, dropoffs and net inflow by weekday and hour."""
     trips, zones = inputs.trips(spark, data_dir), inputs.zones(spark, data_dir)
     return demand.hourly_demand_profile(trips, zones)
 
 
+@inputs.in_small_tasks
 def rolling_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each zone a daily series without gaps, a weekly total and a score for unusual days."""
     trips, zones = inputs.trips(spark, data_dir), inputs.zones(spark, data_dir)
     return demand.rolling_zone_demand(trips, zones, inputs.FIRST_DAY, inputs.LAST_DAY)
 
 
+@inputs.in_small_tasks
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact median and 90th percentile of trip duration per route and year."""
     return timing.route_duration_percentiles(inputs.trips(spark, data_dir))
 
 
+@inputs.in_small_tasks
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most trips under way at once, per service and day."""
     return timing.peak_concurrent_trips(inputs.trips(spark, data_dir))
@@ -90,6 +99,7 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.distinct_trips_by_period(stored)
 
 
+@inputs.in_small_tasks
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper quantiles of the fare per service and month."""
     return estimates.fare_quantiles(inputs.trips(spark, data_dir))
@@ -109,6 +119,7 @@ def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return bloom.probe_filter(incoming.select(*key).distinct(), key, stored, "maybe_loaded")
 
 
+@inputs.in_small_tasks
 def stratified_trip_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 0
 ) -> DataFrame:

@@ -58,6 +58,7 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.fresh(spark).table("fact_trips").replace(inputs.trips(spark, data_dir))
 
 
+@inputs.in_small_tasks
 def monthly_revenue_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report trips and revenue per pickup month, pickup zone and service."""
     trips, zones = inputs.trips(spark, data_dir), inputs.zones(spark, data_dir)

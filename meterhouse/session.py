@@ -108,6 +108,36 @@ def _size_tasks(spark: SparkSession, tasks: int) -> None:
                     spark.conf.unset(key)
 
 
+def small_task_session(
+    spark: SparkSession, parquet_bytes: int, bytes_per_task: int
+) -> SparkSession:
+    """Return a session whose scans and shuffles have a task per ``bytes_per_task`` of input.
+
+    Spark reads its settings when a plan runs, so any job in the same session can undo another's.
+    Input that needs more tasks than ``spark`` has anyway therefore gets a copy of that session.
+    """
+    size_shuffles(spark, lambda: parquet_bytes, bytes_per_task)
+    tasks = max(
+        min(parquet_bytes // bytes_per_task, MAX_SMALL_TASKS),
+        min(parquet_bytes // PARQUET_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS),
+    )
+    cores = spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if tasks <= min(cores, partitions):
+        return spark
+    settings = spark.conf.getAll | {
+        "spark.sql.files.minPartitionNum": max(tasks, cores),
+        SHUFFLE_PARTITIONS: max(tasks, partitions),
+        # Merging goes by compressed bytes, which say little about the memory that groups take.
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    copy = spark.newSession()
+    for key, value in settings.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.unset(SIZED_PARTITIONS)
+    return copy
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn bookkeeping rows, such as one per file, into a DataFrame whose size Spark knows."""
     struct = StructType.fromDDL(schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import folders
 from meterhouse.services import NUMERIC_TYPES, SERVICES, Service, stack_services
-from meterhouse.session import size_shuffles
+from meterhouse.session import size_shuffles, small_task_session
 
 
 def raw_trip_schema(service: Service) -> str:
@@ -73,6 +73,10 @@ class Dataset:
         """Read all delivered trip records as one relation with a ``service`` column."""
         return stack_services(self.raw_by_service())
 
+    def trip_session(self) -> SparkSession:
+        """Return a session in which a task's share of the trips does not grow with the tables."""
+        return small_task_session(self.spark, self._bytes_of(TRIP_TABLES), TRIP_BYTES_PER_TASK)
+
     def _bytes_of(self, tables: tuple[str, ...]) -> int:
         present = folders.find(self.spark, f"{self.folder}/{{{','.join(tables)}}}.parquet")
         return sum(folders.total_size(self.spark, entry.path) for entry in present)

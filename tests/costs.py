@@ -8,7 +8,8 @@ from types import SimpleNamespace
 def measured(spark):
     """Count the rows ``written`` in the block, and those that its ``largest_task`` read.
 
-    ``shuffled_bytes`` is what all its stages sent on.
+    ``shuffled_bytes`` is what all its stages sent on, and ``largest_partition`` is the most rows
+    that one task got from a shuffle.
     """
     context, cost = spark.sparkContext._jsc.sc(), SimpleNamespace()
     store, as_list = context.statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
@@ -31,3 +32,6 @@ def measured(spark):
         for task in tasks
         if task.isDefined()
     )
+    cost.largest_partition = max(
+        task.get().shuffleReadMetrics().recordsRead() for task in tasks if task.isDefined()
+    )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from meterhouse import session
 from meterhouse.plans import audits, inspection, reports
 from meterhouse.services import SERVICES
-from meterhouse.session import size_shuffles, small_frame
+from meterhouse.session import size_shuffles, small_frame, small_task_session
 from meterhouse.sources import dataset
-from tests.builders import ZONES, raw_frame, trip
+from tests.builders import ZONES, bag, raw_frame, trip
 from tests.costs import measured
 
 TRIPS_PER_SERVICE, FILES_PER_SERVICE = 12_000, 24
@@ -22,6 +22,9 @@ JOBS = [
     audits.check_unique,
     inspection.distinct_rows,
 ]
+GROUPING_JOBS = [
+    reports.peak_concurrent_trips,
+]
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +71,35 @@ def test_tasks_are_sized_for_each_job_unless_the_session_has_chosen(spark):
     other.conf.set(MERGED_BYTES, "8m")
     assert sized(10_000, 10) == ["1000", "2000", "8m"]
     assert sized(10_000) == [None, None, "8m"]
+
+
+@pytest.mark.parametrize("job", GROUPING_JOBS, ids=lambda job: job.__name__)
+def test_tasks_stay_small_if_another_job_starts_before_the_result_is_read(
+    spark, data_dir, monkeypatch, job
+):
+    expected = bag(job(spark, data_dir))
+    monkeypatch.setattr(dataset.Dataset, "_bytes_of", lambda *_: FILES_PER_SERVICE * (8 << 20))
+    other = spark.newSession()
+    other.conf.set(session.SHUFFLE_PARTITIONS, 2)
+    other.conf.set(MERGED_BYTES, "1g")
+    with measured(other) as cost:
+        result = job(other, data_dir)
+        dataset.Dataset(other, data_dir).path("product_responses")
+        assert bag(result) == expected
+    assert 0 < cost.largest_partition < TRIPS_PER_SERVICE / 4
+    assert result.sparkSession is other
+
+
+@pytest.mark.parametrize(
+    ("parquet_bytes", "tasks"), [(8 << 30, 1024), (64 << 30, 4096), (1 << 40, 16384)]
+)
+def test_a_large_job_gets_a_sized_copy_of_the_session(spark, parquet_bytes, tasks):
+    other = spark.newSession()
+    other.conf.unset(session.SHUFFLE_PARTITIONS)
+    other.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    sized = small_task_session(other, parquet_bytes, 8 << 20)
+    size_shuffles(sized, lambda: parquet_bytes, 8 << 20)
+    assert small_task_session(other, 1, 8 << 20) is other
+    assert sized.conf.get(SCAN_TASKS) == sized.conf.get(session.SHUFFLE_PARTITIONS) == str(tasks)
+    assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert other.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
