@@ -150,7 +150,7 @@ def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one independent job per item side by side, and return the results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit(job), item) for item in items]
+        # Spark keeps a running query's id in the local properties, so each job needs its own copy.
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -1,6 +1,7 @@
 """Stored tables and shared folders."""
 
 from datetime import date
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from meterhouse import folders, session
 from meterhouse.loading.compaction import compact
 from meterhouse.operators.merge import MergeAudit, insert_new_rows, upsert
-from meterhouse.session import size_shuffles, small_frame, tune
+from meterhouse.session import run_concurrently, size_shuffles, small_frame, tune
 from meterhouse.sources.dataset import Dataset
 from meterhouse.tables import Table
 from tests.builders import Stop, bag, data_files, forget_catalog, local_path, stop, values
@@ -208,3 +209,15 @@ def test_shuffles_follow_the_tables_that_a_job_reads(spark, datasets, monkeypatc
         size = local_path(data.path(name)).stat().st_size
         data.read("taxi_zone_lookup")
         assert data.spark.conf.get(session.SHUFFLE_PARTITIONS) == str(size)
+
+
+def test_concurrent_jobs_do_not_share_their_local_properties(spark):
+    names, context = ["green", "yellow"], spark.sparkContext
+    all_set = Barrier(len(names), timeout=60)
+
+    def job(name):
+        context.setLocalProperty("service", name)
+        all_set.wait()
+        return context.getLocalProperty("service")
+
+    assert run_concurrently(spark, job, names) == names
