incremental_fact_trips: count and merge from the same scans

Symptom: Merging deliveries scanned the raw trips six to nine times a pass, finished months included.
Evidence: 53,176,900 rows were read for 3,286,008 raw trips; the counts and the upsert each worked out the partitions, the sizes and the repeated keys for themselves.
Fix: One scan finds the pending months with their partitions and sizes, later scans ask for those months only, and one saved search for copies serves both the counts and the upsert.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2070 -> 1621 s, shuffle 2.98 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 9.93 -> 5.88 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6618 -> 6025 s, shuffle 19.44 -> 17.04 GB, spill 0.00 -> 0.00 GB, read 59.55 -> 35.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2036 -> 1545 s, shuffle 2.89 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 5.74 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,6 +1,7 @@
 """Merging a batch into a stored table: insert-only, or as an upsert."""
 
 import operator
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
@@ -15,7 +16,7 @@ from meterhouse.functions.quoting import quoted
 from meterhouse.operators.relational import join_nulls_equal
 from meterhouse.operators.sizes import broadcast_if_small, estimated_bytes, is_small
 from meterhouse.session import run_concurrently, small_frame
-from meterhouse.tables import Table, in_partitions
+from meterhouse.tables import NULL_PARTITION, Partition, Table, in_partitions
 
 STORED_TURN = -1
 # As many rows as a task can combine and write without spilling.
@@ -34,6 +35,27 @@ class MergeAudit(NamedTuple):
     rows_after: int
 
 
+class Portion(NamedTuple):
+    """The size of the part of a batch that belongs in one partition and to one ``group``."""
+
+    partition: Partition
+    group: tuple
+    rows: int
+    fullest_bucket: int
+
+
+class Lookup(NamedTuple):
+    """What a caller has already learned by comparing an uncombined batch with the table.
+
+    ``sent`` and ``stored`` hold at least those rows of the batch and of the table whose key's
+    hash occurs on both sides. Copies among the sent rows may have been combined.
+    """
+
+    portions: Sequence[Portion]
+    sent: DataFrame
+    stored: DataFrame
+
+
 def contested_keys(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], turn: str = "0"
 ) -> DataFrame:
@@ -97,6 +119,30 @@ def insert_new_rows(
     return MergeAudit(before, inserted, before + inserted)
 
 
+def count_portions(
+    table: Table, batch: DataFrame, key: Sequence[str], group_by: Sequence[str] = ()
+) -> list[Portion]:
+    """Count a batch's rows per partition and per value of ``group_by``, in a single scan."""
+    columns = [*table.partition_by, *group_by]
+    buckets = batch.groupBy(*columns, F.pmod(fingerprint(key), KEY_BUCKETS)).count()
+    # A null key would cost each task of the aggregation a further page of memory.
+    texts = {c: F.expr(f"coalesce(string({c}), '{NULL_PARTITION}')") for c in table.partition_by}
+    groups = buckets.withColumns(texts).groupBy(*columns)
+    sizes = groups.agg(F.expr("sum(count) AS size"), F.expr("max(count) AS most"))
+    partition = F.array(*(F.nullif(name, F.lit(NULL_PARTITION)) for name in texts))
+    found = sizes.select(partition, *group_by, "size", "most").collect()
+    return [Portion(tuple(place), tuple(group), size, most) for place, *group, size, most in found]
+
+
+def read_partitions(table: Table, portions: Sequence[Portion]) -> DataFrame:
+    """Read the partitions that a counted batch belongs in, without reading the batch again."""
+    if not table.partition_by:
+        return table.read()
+    schema = ", ".join(f"{name} string" for name in table.partition_by)
+    places = small_frame(table.spark, {portion.partition for portion in portions}, schema)
+    return table.read_partitions_of(places)
+
+
 def upsert(
     table: Table,
     batch: DataFrame,
@@ -104,6 +150,7 @@ def upsert(
     combine: Callable[..., DataFrame] | None = None,
     *,
     uncombined: bool = False,
+    lookup: Lookup | None = None,
 ) -> None:
     """Merge a batch with one row per key, at a cost that follows what it changes.
 
@@ -114,25 +161,31 @@ def upsert(
     Hashes of the keys tell which rows may have been sent before, and only those are compared.
     An ``uncombined`` batch may repeat keys and lack the columns that ``combine`` derives. It is
     read again rather than saved, so it must give the same rows each time, and ``combine`` must
-    take a further column to group by as its second argument.
+    take a further column to group by as its second argument. Given a ``lookup``, such a batch is
+    read only to be written.
     """
     schema = (combine(batch) if uncombined else batch).schema
     table.ensure(schema)
     with folders.scratch_folder(table.spark, "upsert") as scratch:
         if not uncombined:
             batch = folders.cut_lineage(batch, f"{scratch}/batch")
-        arrange = _combiner(table, batch, key, combine) if uncombined else table.cluster
-        stored = table.read_partitions_of(batch).select(*schema.names)
+        if lookup:
+            portions, sent, stored = lookup
+        else:
+            portions = count_portions(table, batch, key) if uncombined else []
+            sent, stored = batch, table.read_partitions_of(batch)
+        arrange = _combiner(table, portions, key, combine) if uncombined else table.cluster
+        sent, stored = sent.select(*batch.columns), stored.select(*schema.names)
         if stored.isEmpty():
             table.append(arrange(batch), clustered=False)
             return
 
-        shared = contested_keys(_hashes(batch, key), _hashes(stored, key), ["key_hash"])
+        shared = contested_keys(_hashes(sent, key), _hashes(stored, key), ["key_hash"])
         shared = folders.cut_lineage(shared.select("key_hash"), f"{scratch}/shared")
         new = arrange(_by_hash(batch, shared, key, "left_anti"))
         if not shared.isEmpty():
             known = folders.cut_lineage(_by_hash(stored, shared, key), f"{scratch}/known")
-            resent = _by_hash(batch, shared, key)
+            resent = _by_hash(sent, shared, key)
             merged = combine(known.select(*batch.columns).union(resent)) if combine else resent
             changed = merged.select(*schema.names).subtract(known)
             changed = folders.cut_lineage(changed, f"{scratch}/changed")
@@ -173,21 +226,25 @@ def _rewrite(
 
 
 def _combiner(
-    table: Table, batch: DataFrame, key: Sequence[str], combine: Callable[..., DataFrame]
+    table: Table, portions: Sequence[Portion], key: Sequence[str], combine: Callable[..., DataFrame]
 ) -> Callable[[DataFrame], DataFrame]:
-    """Plan one shuffle that both combines rows of ``batch`` and clusters them for writing.
+    """Plan one shuffle that both combines rows of a counted batch and clusters them for writing.
 
     The batch's partitions are laid end to end and cut into tasks of equal size, and its key gives
     a row its place within its partition. Where one key has enough copies to overload a task,
     copies are combined beforehand as well.
     """
     label = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by))
-    buckets = batch.groupBy(label.alias("_label"), F.pmod(fingerprint(key), KEY_BUCKETS)).count()
-    sizes = sorted(buckets.groupBy("_label").agg(F.sum("count"), F.max("count")).collect())
-    *starts, total = accumulate((size for _, size, _ in sizes), initial=0)
-    spans = ((name, start, size) for (name, size, _), start in zip(sizes, starts))
+    sizes, excess = Counter(), Counter()
+    for partition, _, rows, fullest_bucket in portions:
+        name = "/".join(value for value in partition if value is not None)
+        sizes[name] += rows
+        excess[name] += fullest_bucket - rows / KEY_BUCKETS
+    names = sorted(sizes)
+    *starts, total = accumulate((sizes[name] for name in names), initial=0)
+    spans = ((name, start, sizes[name]) for name, start in zip(names, starts))
     spans = small_frame(table.spark, spans, "_label string, _start bigint, _size bigint")
-    has_hot_key = any(most - size / KEY_BUCKETS > ROWS_PER_TASK for _, size, most in sizes)
+    has_hot_key = any(rows > ROWS_PER_TASK for rows in excess.values())
     rows_each = min(ROWS_PER_TASK, total // table.spark.sparkContext.defaultParallelism + 1)
 
     def arrange(rows: DataFrame) -> DataFrame:

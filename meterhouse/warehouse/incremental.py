@@ -1,11 +1,14 @@
 """Keeping the fact table current by merging deliveries into it instead of rebuilding it."""
 
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse import folders
 from meterhouse.functions.times import Period, period_of
 from meterhouse.operators import merge
 from meterhouse.operators.dedup import possible_repeats, times_first
@@ -44,10 +47,10 @@ class IncrementalFacts:
         self.table.ensure(self._facts(staged).schema)
         return self.table
 
-    def upsert(self, staged: DataFrame) -> None:
+    def upsert(self, staged: DataFrame, lookup: merge.Lookup | None = None) -> None:
         """Merge staged rows into the table. Merging the same rows again changes nothing."""
         copies = self._with_partition(staged.select(*TRIP_KEY, *TRIP_DETAILS))
-        merge.upsert(self.table, copies, TRIP_KEY, self._facts, uncombined=True)
+        merge.upsert(self.table, copies, TRIP_KEY, self._facts, uncombined=True, lookup=lookup)
 
     def merge_deliveries(self, staged: DataFrame) -> DataFrame:
         """Merge the deliveries in ``staged`` that are not finished yet; report on all so far.
@@ -55,7 +58,7 @@ class IncrementalFacts:
         ``staged`` rows carry their ``file_month``. Any number of deliveries is merged in one
         pass, with the counts that merging them by ascending month would give. The counts are
         logged before the table changes and confirmed after, so a restart repeats the merge but
-        keeps the counts.
+        keeps the counts. Copies are searched for once, for both the counts and the merge.
         """
         table, merge_log = self.create(staged), self.warehouse.table("current_fact_trips_merges")
         merge_log.ensure(StructType.fromDDL(MERGE_LOG_SCHEMA))
@@ -63,18 +66,30 @@ class IncrementalFacts:
         entries = progress.collect()
         finished = [delivery for *delivery, is_finished in entries if is_finished]
 
-        pending = staged.where(f"NOT ({in_partitions(DELIVERY, finished)})")
-        stored = table.read_partitions_of(self._with_partition(pending))
-        counts = sorted(_count_changes(stored, pending).collect())
-
-        def log_counts(is_finished: bool) -> None:
+        staged = self._with_partition(staged.select(*TRIP_KEY, *TRIP_DETAILS, "file_month"))
+        unfinished = staged.where(f"NOT ({in_partitions(DELIVERY, finished)})")
+        portions = merge.count_portions(table, unfinished, TRIP_KEY, group_by=DELIVERY)
+        if not portions:
+            return _merge_report(merge_log.read())
+        staged_rows = Counter()
+        for portion in portions:
+            staged_rows[portion.group] += portion.rows
+        # Parquet skips row groups for a list of months to read, but not for a list to leave out.
+        deliveries = ((service, month and str(month)) for service, month in staged_rows)
+        pending = staged.where(in_partitions(DELIVERY, deliveries))
+
+        def log_counts(counts: list[tuple], is_finished: bool) -> None:
             rows = ((*row, n, is_finished) for n, row in enumerate(counts, start=len(entries)))
             merge_log.append(small_frame(table.spark, rows, MERGE_LOG_SCHEMA))
 
-        if counts:
-            log_counts(is_finished=False)
-            self.upsert(pending)
-            log_counts(is_finished=True)
+        with folders.scratch_folder(table.spark, "deliveries") as scratch:
+            copies = _monthly_copies(merge.read_partitions(table, portions), pending)
+            copies = folders.cut_lineage(copies, f"{scratch}/copies")
+            counts = _count_changes(staged_rows, copies)
+            sent, stored = copies.where("trip_id IS NULL"), copies.where("trip_id IS NOT NULL")
+            log_counts(counts, is_finished=False)
+            self.upsert(pending, merge.Lookup(portions, sent, stored))
+            log_counts(counts, is_finished=True)
         return _merge_report(merge_log.read())
 
     def _facts(self, rows: DataFrame, *dealt_by: str) -> DataFrame:
@@ -84,17 +99,25 @@ class IncrementalFacts:
         return rows.withColumn(*self.table.partition_by, period_of("pickup_datetime", self.period))
 
 
-def _count_changes(stored: DataFrame, pending: DataFrame) -> DataFrame:
-    """Count each delivery's rows, and the trips that it inserts, updates and leaves unchanged.
+def _monthly_copies(stored: DataFrame, pending: DataFrame) -> DataFrame:
+    """Reduce the rows that may have a copy to one per trip and month, with their ``copies``.
 
-    A row without any copy inserts a trip, so only the others are looked at closely. They are
-    reduced to one row per trip and month; the stored row has no month and comes first.
+    A stored row stays as it is. It has no month, and only it has a ``trip_id``.
     """
     copies = possible_repeats(pending.unionByName(stored, allowMissingColumns=True), TRIP_KEY)
-    key = times_first(copies, TRIP_KEY)
-    monthly = copies.groupBy(*key, "file_month").agg(
+    derived = (name for name in stored.columns if name not in (*TRIP_KEY, *TRIP_DETAILS))
+    return copies.groupBy(*times_first(copies, TRIP_KEY), "file_month", *derived).agg(
         F.expr("count(*) AS copies"), *(F.expr(f"min({c}) AS {c}") for c in TRIP_DETAILS)
     )
+
+
+def _count_changes(staged_rows: Mapping[tuple, int], monthly: DataFrame) -> list[tuple]:
+    """List each delivery's rows, and the trips that it inserts, updates and leaves unchanged.
+
+    A row without any copy inserts a trip, so only the ``monthly`` copies are looked at closely.
+    Among those of a trip, the stored row comes first.
+    """
+    key = times_first(monthly, TRIP_KEY)
     earlier = f"""OVER (PARTITION BY {", ".join(key)} ORDER BY file_month NULLS FIRST
                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     lowers = " OR ".join(
@@ -108,10 +131,12 @@ def _count_changes(stored: DataFrame, pending: DataFrame) -> DataFrame:
         F.expr("count_if(is_known AND lowers) AS updated"),
         F.expr("count_if(is_known AND NOT lowers) AS unchanged"),
     )
-    counted = pending.groupBy(*DELIVERY).count().join(outcomes, list(DELIVERY), "left").fillna(0)
-    return counted.selectExpr(
-        *DELIVERY, "count AS staged_rows", "count - repeats AS inserted", "updated", "unchanged"
-    )
+    found = {row[:2]: row[2:] for row in outcomes.where("file_month IS NOT NULL").collect()}
+    counts = []
+    for delivery, rows in sorted(staged_rows.items()):
+        repeats, updated, unchanged = found.get(delivery, (0, 0, 0))
+        counts.append((*delivery, rows, rows - repeats, updated, unchanged))
+    return counts
 
 
 def _merge_report(merge_log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def measured(spark):
-    """Count the rows ``written`` in the block, and those that its ``largest_task`` read.
+    """Count the rows ``read`` and ``written`` in the block, and those of its ``largest_task``.
 
     ``shuffled_bytes`` is what all its stages sent on, and ``largest_partition`` is the most rows
     that one task got from a shuffle.
@@ -25,6 +25,7 @@ def measured(spark):
     numbers = [number for number in range(first + 1, mark()) if tracker.getStageInfo(number)]
     stages = [store.lastStageAttempt(number) for number in numbers]
     tasks = [task.taskMetrics() for n in numbers for task in as_list(store.taskList(n, 0, 10**6))]
+    cost.read = sum(stage.inputRecords() for stage in stages)
     cost.written = sum(stage.outputRecords() for stage in stages)
     cost.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     cost.largest_task = max(

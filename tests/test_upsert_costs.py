@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse import folders
-from meterhouse.operators import merge, sizes
+from meterhouse.operators import dedup, merge, sizes
 from meterhouse.operators.dedup import possible_repeats
 from meterhouse.services import YELLOW
 from meterhouse.session import small_frame
@@ -19,6 +19,7 @@ from tests.costs import measured
 TRIPS = 20_000
 SCHEMA = "id int, note string, day date"
 MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
+JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
 ROWS = [(1, "a", MONDAY), (2, "b", MONDAY), (3, "c", TUESDAY), (None, "d", None)]
 
 
@@ -50,6 +51,77 @@ def test_merging_a_delivery_writes_new_and_kept_trips_once(spark, warehouse):
     assert bag(report, "inserted", "updated") == {(TRIPS, 0): 1, (TRIPS, 10): 1}
 
 
+def test_counting_and_merging_a_delivery_share_their_scans(spark, warehouse):
+    facts, first = IncrementalFacts(warehouse), staged_trips(spark, 0, TRIPS)
+    second = staged_trips(spark, TRIPS - 10, 2 * TRIPS, tip_amount=0.0, file_month=FEBRUARY)
+    with measured(spark) as cost:
+        facts.merge_deliveries(first)
+    assert cost.read < 4.1 * TRIPS
+    with measured(spark) as cost:
+        facts.merge_deliveries(second)
+    # Four scans of the delivery, and three of the partition that it changes.
+    assert cost.read < 7.1 * TRIPS
+    assert bag(facts.read()) == bag(models.fact_trips(first.union(second)))
+
+
+def test_finished_deliveries_are_read_at_most_once(spark, warehouse):
+    month = F.expr("make_date(2018, 1 + minute(pickup_datetime) % 12, 1)")
+    year = folders.cut_lineage(staged_trips(spark, 0, TRIPS).withColumn("file_month", month))
+    facts, latest = IncrementalFacts(warehouse), staged_trips(spark, 3 * TRIPS, 3 * TRIPS + 10)
+    facts.merge_deliveries(year)
+    with measured(spark) as cost:
+        report = facts.merge_deliveries(year.union(latest))
+    assert cost.read < 1.1 * TRIPS
+    assert values(report, "fact_rows")[-2:] == [TRIPS, TRIPS + 10]
+
+
+@pytest.mark.parametrize("hash_alike", [False, True])
+def test_deliveries_with_null_keys_and_repeats_merge_exactly(
+    spark, warehouse, monkeypatch, hash_alike
+):
+    for module in (dedup, merge) if hash_alike else ():
+        monkeypatch.setattr(module, "fingerprint", lambda _: F.col("vendor_id") % 2)
+    blank = trip(pickup_datetime=None, passenger_count=None, fare_amount=None, extra=None)
+    deliveries = {
+        JANUARY: [blank, blank, trip(), trip(vendorid=3), trip(vendorid=None)],
+        FEBRUARY: [blank | {"extra": 2.0}, blank | {"extra": 1.0}, trip(), trip(vendorid=5)],
+        MARCH: [blank, trip(tip_amount=0.0), trip(vendorid=2), trip(vendorid=2)],
+    }
+    rows = [one | {"file_month": month} for month, trips in deliveries.items() for one in trips]
+    staged = stage_services({YELLOW: raw_frame(spark, rows)}, keep=["file_month"])
+    facts = IncrementalFacts(warehouse)
+    assert not bag(facts.merge_deliveries(staged.limit(0)))
+    facts.merge_deliveries(staged.where(staged.file_month == JANUARY))
+    assert set(bag(facts.merge_deliveries(staged).drop("service_type"))) == {
+        (JANUARY, 4, 3, 0, 0, 3),
+        (FEBRUARY, 4, 1, 1, 1, 4),
+        (MARCH, 4, 1, 1, 1, 5),
+    }
+    assert bag(facts.read()) == bag(models.fact_trips(staged))
+
+
+def test_a_row_without_a_month_is_not_taken_for_a_stored_one(spark, warehouse):
+    facts = IncrementalFacts(warehouse)
+    facts.upsert(staged_trips(spark, 0, 1))
+    report = facts.merge_deliveries(staged_trips(spark, 0, 2, tip_amount=0.0, file_month=None))
+    assert bag(report, "file_month", "staged_rows") == {(None, 2): 1}
+    assert values(facts.read(), "tip_amount") == [0, 0]
+
+
+def test_a_hot_trip_is_noticed_when_spread_over_deliveries(
+    spark, warehouse, monkeypatch, configure
+):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", TRIPS // 10)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    month = F.expr("make_date(2018, 1 + int(monotonically_increasing_id() % 11), 1)")
+    staged = staged_trips(spark, 0, TRIPS, "id * (id % 2)").withColumn("file_month", month)
+    facts, staged = IncrementalFacts(warehouse), folders.cut_lineage(staged)
+    with measured(spark) as cost:
+        facts.merge_deliveries(staged)
+    assert cost.largest_partition < TRIPS // 2
+    assert bag(facts.read()) == bag(models.fact_trips(staged))
+
+
 def test_single_rows_stay_out_of_the_shuffle_when_repeats_are_many(spark, monkeypatch, configure):
     monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 50_000)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
