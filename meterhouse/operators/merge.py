@@ -3,10 +3,12 @@
 import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,42 +163,48 @@ def upsert(
     Hashes of the keys tell which rows may have been sent before, and only those are compared.
     An ``uncombined`` batch may repeat keys and lack the columns that ``combine`` derives. It is
     read again rather than saved, so it must give the same rows each time, and ``combine`` must
-    take a further column to group by as its second argument. Given a ``lookup``, such a batch is
-    read only to be written.
+    take a further column to group by as its second argument. Only its hashes are kept meanwhile,
+    on the executors' disks. Given a ``lookup``, such a batch is read only to be written.
     """
     schema = (combine(batch) if uncombined else batch).schema
     table.ensure(schema)
-    with folders.scratch_folder(table.spark, "upsert") as scratch:
-        if not uncombined:
-            batch = folders.cut_lineage(batch, f"{scratch}/batch")
+    with folders.scratch_folder(table.spark, "upsert") as scratch, ExitStack() as cleanup:
         if lookup:
             portions, sent, stored = lookup
+            hashes = _hashes(sent, key)
+        elif uncombined:
+            hashes = _hashes(batch, key, *table.partition_by).persist(StorageLevel.DISK_ONLY)
+            cleanup.callback(hashes.unpersist)
+            portions = count_portions(table, hashes, ["key_hash"])
+            sent, stored = batch, read_partitions(table, portions)
         else:
-            portions = count_portions(table, batch, key) if uncombined else []
-            sent, stored = batch, table.read_partitions_of(batch)
+            sent = batch = folders.cut_lineage(batch, f"{scratch}/batch")
+            hashes, stored = _hashes(batch, key), table.read_partitions_of(batch)
         arrange = _combiner(table, portions, key, combine) if uncombined else table.cluster
         sent, stored = sent.select(*batch.columns), stored.select(*schema.names)
-        if stored.isEmpty():
+        stored_hashes = _hashes(stored, key)
+        # Unlike isEmpty, first stops at the first file that has a row.
+        if stored_hashes.first() is None:
             table.append(arrange(batch), clustered=False)
             return
 
-        shared = contested_keys(_hashes(sent, key), _hashes(stored, key), ["key_hash"])
+        shared = contested_keys(hashes, stored_hashes, ["key_hash"])
         shared = folders.cut_lineage(shared.select("key_hash"), f"{scratch}/shared")
         new = arrange(_by_hash(batch, shared, key, "left_anti"))
-        if not shared.isEmpty():
+        if shared.first() is not None:
             known = folders.cut_lineage(_by_hash(stored, shared, key), f"{scratch}/known")
             resent = _by_hash(sent, shared, key)
             merged = combine(known.select(*batch.columns).union(resent)) if combine else resent
             changed = merged.select(*schema.names).subtract(known)
             changed = folders.cut_lineage(changed, f"{scratch}/changed")
-            if not changed.isEmpty():
-                _rewrite(table, key, known, changed, new)
+            if partitions := table.partitions_of(changed):
+                _rewrite(table, partitions, key, known, changed, new)
                 return
         table.append(new, clustered=False)
 
 
-def _hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.select(fingerprint(key).alias("key_hash"))
+def _hashes(rows: DataFrame, key: Sequence[str], *keep: str) -> DataFrame:
+    return rows.select(fingerprint(key).alias("key_hash"), *keep)
 
 
 def _by_hash(
@@ -207,14 +215,20 @@ def _by_hash(
 
 
 def _rewrite(
-    table: Table, key: Sequence[str], known: DataFrame, changed: DataFrame, new: DataFrame
+    table: Table,
+    partitions: Sequence[Partition],
+    key: Sequence[str],
+    known: DataFrame,
+    changed: DataFrame,
+    new: DataFrame,
 ) -> None:
     """Put the changed rows in place and add the new ones, copying the rows that stay just once.
 
-    ``known`` holds all stored rows that hash like a changed one. Those with another key stay too.
+    ``partitions`` are those of the changed rows. ``known`` holds all stored rows that hash like a
+    changed one. Those with another key stay too.
     """
     columns = table.partition_by
-    is_touched = in_partitions(columns, table.partitions_of(changed)) if columns else "true"
+    is_touched = in_partitions(columns, partitions) if columns else "true"
     touched, hashes = table.read().where(is_touched), _hashes(changed, key)
     kept = _by_hash(touched, hashes, key, "left_anti")
     has_small_files = estimated_bytes(touched) < SMALL_FILE_BYTES * len(touched.inputFiles())

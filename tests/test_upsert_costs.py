@@ -13,7 +13,7 @@ from meterhouse.session import small_frame
 from meterhouse.warehouse import models
 from meterhouse.warehouse.incremental import IncrementalFacts
 from meterhouse.warehouse.staging import stage_services
-from tests.builders import Stop, bag, forget_catalog, raw_frame, stop, trip, values
+from tests.builders import Stop, bag, data_files, forget_catalog, raw_frame, stop, trip, values
 from tests.costs import measured
 
 TRIPS = 20_000
@@ -41,6 +41,46 @@ def test_an_upsert_writes_new_and_kept_trips_once(spark, warehouse):
     assert bag(facts.read()) == bag(models.fact_trips(first.union(second)))
 
 
+def test_an_upsert_sizes_and_looks_up_a_batch_in_one_scan(spark, warehouse):
+    facts, first = IncrementalFacts(warehouse), staged_trips(spark, 0, TRIPS)
+    second = staged_trips(spark, TRIPS - 10, 2 * TRIPS, tip_amount=0.0)
+    with measured(spark) as cost:
+        facts.upsert(first)
+    assert cost.read < 2.1 * TRIPS
+    with measured(spark) as cost:
+        facts.upsert(second)
+    # Three scans of the batch, and three of the partition that it changes.
+    assert cost.read < 6.3 * TRIPS
+
+
+def test_batches_with_null_keys_repeats_or_no_rows_are_upserted_exactly(spark, warehouse):
+    blank = trip(pickup_datetime=None, passenger_count=None, extra=None)
+    batches = [[], [blank, blank, trip()], [], [blank | {"extra": 1.0}, blank, trip(vendorid=2)]]
+    facts, so_far = IncrementalFacts(warehouse), []
+    for batch in batches:
+        facts.upsert(stage_services({YELLOW: raw_frame(spark, batch)}))
+        so_far += batch
+    staged = stage_services({YELLOW: raw_frame(spark, so_far)})
+    assert bag(facts.read()) == bag(models.fact_trips(staged))
+
+
+def test_a_stopped_upsert_releases_its_hashes(spark, warehouse, monkeypatch):
+    persisted = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(persisted())
+    monkeypatch.setattr(merge.Table, "append", stop)
+    with pytest.raises(Stop):
+        IncrementalFacts(warehouse).upsert(staged_trips(spark, 0, 10))
+    assert set(persisted()) <= before
+
+
+def test_unchanged_rows_leave_an_unpartitioned_table_alone(spark, warehouse):
+    table, rows = warehouse.table("notes"), small_frame(spark, ROWS, SCHEMA)
+    table.replace(rows)
+    files = data_files(table)
+    merge.upsert(table, rows, ["id"])
+    assert data_files(table) == files
+
+
 def test_merging_a_delivery_writes_new_and_kept_trips_once(spark, warehouse):
     facts, first = IncrementalFacts(warehouse), staged_trips(spark, 0, TRIPS)
     second = staged_trips(spark, TRIPS - 10, 2 * TRIPS, tip_amount=0.0, file_month=date(2019, 2, 1))
