check_stored_warehouse: run a check that selections share once

Symptom: Checking the whole warehouse and then its fact table scanned and shuffled that table twice.
Evidence: The second selection read 3,127,771 rows and shuffled 107 MB in seven stages to find ten results that the first already had.
Fix: check_selections gives each selection its own report and hands on the results found so far; nothing is kept after the call, and unknown or unpublished models are still errors.
Effect: at 1 GB of input CPU 1070 -> 1054 s, shuffle 5.93 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.94 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 5561 -> 5324 s, shuffle 36.25 -> 29.81 GB, spill 0.00 -> 0.00 GB, read 26.01 -> 17.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1295 -> 1111 s, shuffle 5.97 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.95 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -1,8 +1,9 @@
 """The star schema as it was published: finding its relations again, and testing them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Row
@@ -60,12 +61,23 @@ def selection(model: str | None = None, upstream: bool = False) -> list[str]:
     return [name for name in INPUTS if name in wanted]
 
 
-def check_warehouse(warehouse: Warehouse, model: str | None = None) -> list[Row]:
+def check_warehouse(
+    warehouse: Warehouse, model: str | None = None, earlier: Iterable[Row] = ()
+) -> list[Row]:
     """Run all declared checks, or those of one model, on the relations as they stand.
 
     Nothing is built or written. A model that is unknown or was never published is an error.
+    ``earlier`` results are reused, so the relations must not have changed since they were found.
     """
-    return PublishedSchema(warehouse).check(selection(model))
+    return PublishedSchema(warehouse).check(selection(model), earlier)
+
+
+def check_selections(warehouse: Warehouse, models: Iterable[str | None]) -> list[list[Row]]:
+    """Give each selection its own report, running a check that several share only once."""
+    reports = []
+    for model in models:
+        reports.append(check_warehouse(warehouse, model, earlier=chain(*reports)))
+    return reports
 
 
 @dataclass(frozen=True)
@@ -97,12 +109,20 @@ class PublishedSchema:
             return bool(self.warehouse.published_query(relation))
         return self.warehouse.table(relation).exists()
 
-    def check(self, relations: Sequence[str] = tuple(INPUTS)) -> list[Row]:
+    def check(
+        self, relations: Sequence[str] = tuple(INPUTS), earlier: Iterable[Row] = ()
+    ) -> list[Row]:
         """Run the declared checks of some published relations. A failure is only reported.
 
-        A check against a dimension that has not been built has null failures.
+        A check against a dimension that has not been built has null failures. One that has an
+        ``earlier`` result is reported with it and not run again.
         """
-        checks = [check for check in WAREHOUSE_CHECKS if check.model in relations]
+        reused = {result[:3]: result for result in earlier if result.model in relations}
+        checks = [
+            check
+            for check in WAREHOUSE_CHECKS
+            if check.model in relations and (check.model, check.column, check.name) not in reused
+        ]
         needed = {model for check in checks for model, _ in check.needs()}
         published = {
             model: self.warehouse.spark.table(self.name_of(model))
@@ -112,7 +132,7 @@ class PublishedSchema:
         for model, column, check_name, failures, _ in results:
             if failures:
                 log.warning("%s.%s fails %s %s times", model, column, check_name, failures)
-        return results
+        return [*reused.values(), *results]
 
     def summarise(self, relations: Sequence[str] = tuple(INPUTS)) -> list[RelationSummary]:
         """Check and count some published relations."""

@@ -14,7 +14,7 @@ from meterhouse.session import small_frame
 from meterhouse.warehouse import models, stored_revenue
 from meterhouse.warehouse.build import WarehouseBuild
 from meterhouse.warehouse.incremental import IncrementalFacts
-from meterhouse.warehouse.published import INPUTS, check_warehouse, selection
+from meterhouse.warehouse.published import INPUTS, check_selections, check_warehouse, selection
 from meterhouse.warehouse.staging import stage_services, stage_trips
 from tests.builders import (
     Stop,
@@ -31,6 +31,7 @@ from tests.builders import (
     values,
     zone_frame,
 )
+from tests.costs import measured
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
 
@@ -162,6 +163,27 @@ def test_checks_alone_see_the_stored_rows_and_write_nothing(build):
     assert before == change_times()
 
 
+def test_selections_run_a_shared_check_once_per_call(spark, build):
+    warehouse, facts = build.warehouse, build.warehouse.table("fact_trips")
+    with pytest.raises(ValueError, match="has not been built"):
+        check_selections(warehouse, ["stg_green_tripdata"])
+    build.run()
+    of_facts, of_all = check_selections(warehouse, ["fact_trips", None])
+    assert (len(of_facts), len(of_all)) == (10, 14) and set(of_facts) < set(of_all)
+
+    facts.append(facts.read())
+    with measured(spark) as alone:
+        expected = check_warehouse(warehouse)
+    with measured(spark) as together:
+        reports = check_selections(warehouse, [None, "fact_trips", "stg_green_tripdata"])
+    assert together.read == alone.read
+    assert sorted(reports[0]) == sorted(expected) != sorted(of_all)
+    assert sorted(reports[1]) == sorted(check_warehouse(warehouse, "fact_trips"))
+    assert reports[2] == []
+    with pytest.raises(ValueError, match="Unknown model"):
+        check_selections(warehouse, ["stg_green_tripdata", "dim_drinks"])
+
+
 def test_a_retry_builds_only_what_is_left(build, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(models, "fact_trips", stop)
